@@ -50,7 +50,7 @@ def manifold_layout(points: DataFrame, k: int = NEIGHBORS, sweeps: int = SWEEPS)
         targets = Dimension(positions.toDF("neighbor_id", "x", "y"), ["neighbor_id"], row_bytes=48)
         placed = targets.rows.withColumnRenamed("neighbor_id", VEHICLE)
         drawn = sample(placed, REPELLERS, SEED + sweep, population).orderBy("draw_no").toArrow()
-        relax = partial(_relax, _as_complex(drawn), sweep, sweeps)
+        relax = partial(_relax, drawn, sweep, sweeps)
         positions = apply_per_group(
             targets.attach(links), ["cell", "shard"], relax, f"{VEHICLE} bigint, x double, y double"
         )
@@ -91,14 +91,15 @@ def _links(points: DataFrame, k: int) -> DataFrame:
 
 
 def _memberships(distances: np.ndarray) -> np.ndarray:
-    """Weights that fall from 1 at the nearest neighbour, at a rate that makes them add to log2 k."""
+    """Shares that fall off exponentially, at the rate that gives the nearest one 1 / log2 k."""
     excess = distances - distances[:, :1]
     excess = excess / np.maximum(excess[:, -1:], np.finfo(float).tiny)
     log_rate = np.zeros((len(excess), 1))
     for step in 8.0 / 2 ** np.arange(20):
         total = np.exp(-excess * np.exp(log_rate)).sum(axis=1, keepdims=True)
         log_rate += step * np.sign(total - np.log2(distances.shape[1]))
-    return np.exp(-excess * np.exp(log_rate))
+    weights = np.exp(-excess * np.exp(log_rate))
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
 def _as_complex(rows: pa.Table) -> np.ndarray:
@@ -109,31 +110,46 @@ def _limited(forces: np.ndarray) -> np.ndarray:
     return forces / np.maximum(np.abs(forces) / MAX_FORCE, 1)
 
 
-def _relax(repellers: np.ndarray, sweep: int, sweeps: int, block: pa.Table) -> pa.Table:
-    """Move a block's vehicles along the forces on them, in steps that shrink sweep by sweep."""
-    block = block.sort_by([(VEHICLE, "ascending"), ("place", "ascending")])
-    ids = np.unique(block[VEHICLE].to_numpy())
-    neighbors, weights, targets = (
-        column.reshape(len(ids), -1)
-        for column in (block["neighbor_id"].to_numpy(), block["weight"].to_numpy(), _as_complex(block))
-    )
-    weights = weights / weights.sum(axis=1, keepdims=True)
-    is_local = np.isin(neighbors, ids)
-    local_at = np.searchsorted(ids, neighbors[is_local])
-    position = targets[:, 0].copy()
-    random = np.random.default_rng([SEED, sweep, abs(int(ids[0]))])
+def _attraction(offsets: np.ndarray) -> np.ndarray:
+    squared = np.abs(offsets) ** 2 + 1e-12
+    bond = KERNEL_A * squared**KERNEL_B
+    return _limited(offsets * (2 * KERNEL_B * bond / (squared * (1 + bond))))
 
-    for epoch in range(sweep * EPOCHS_PER_SWEEP, (sweep + 1) * EPOCHS_PER_SWEEP):
-        targets[is_local] = position[local_at]
-        towards = targets - position[:, None]
-        squared = np.abs(towards) ** 2 + 1e-12
-        bond = KERNEL_A * squared**KERNEL_B
-        pull = (weights * _limited(towards * 2 * KERNEL_B * bond / (squared * (1 + bond)))).sum(axis=1)
 
-        away = position[:, None] - random.choice(repellers, (len(ids), REPELLERS_PER_EPOCH))
-        squared = np.abs(away) ** 2 + 1e-3
-        push = _limited(away * 2 * KERNEL_B / (squared * (1 + KERNEL_A * squared**KERNEL_B)))
+def _repulsion(offsets: np.ndarray) -> np.ndarray:
+    squared = np.abs(offsets) ** 2 + 1e-3
+    return _limited(offsets * (-2 * KERNEL_B / (squared * (1 + KERNEL_A * squared**KERNEL_B))))
+
 
+def _relax(repellers: pa.Table, sweep: int, sweeps: int, block: pa.Table) -> pa.Table:
+    """Move a block's vehicles along the forces on them, in steps that shrink epoch by epoch.
+
+    Positions are complex numbers. A link inside the block pulls on both its ends with half its
+    weight; a link that leaves the block pulls on its own end with all of it.
+    """
+    block = block.sort_by([(VEHICLE, "ascending"), ("place", "ascending")])
+    ids, ends = np.unique(
+        np.concatenate([block["neighbor_id"].to_numpy(), repellers[VEHICLE].to_numpy()]),
+        return_inverse=True,
+    )
+    position = np.empty(len(ids), complex)
+    position[ends] = np.concatenate([_as_complex(block), _as_complex(repellers)])
+    targets, repelling = np.split(ends, [block.num_rows])
+    sources = np.searchsorted(ids, block[VEHICLE].to_numpy())
+    own = np.unique(sources)
+
+    inside = np.isin(targets, own)
+    weights = block["weight"].to_numpy() / (1 + inside)
+    sources, targets = np.append(sources, targets[inside]), np.append(targets, sources[inside])
+    weights = np.append(weights, weights[inside])
+    weights /= np.maximum(np.bincount(sources, weights), 1)[sources]
+
+    random = np.random.default_rng([SEED, sweep, abs(int(ids[own[0]]))])
+    for epoch in range(sweep * EPOCHS_PER_SWEEP, (sweep + 1) * EPOCHS_PER_SWEEP):
+        pull = np.zeros_like(position)
+        np.add.at(pull, sources, weights * _attraction(position[targets] - position[sources]))
+        others = random.choice(repelling, (len(own), REPELLERS_PER_EPOCH))
+        push = _repulsion(position[others] - position[own, None]).mean(axis=1)
         step = 1 - epoch / (sweeps * EPOCHS_PER_SWEEP)
-        position += step * (pull + REPULSION / 2 * push.mean(axis=1))
-    return pa.table({VEHICLE: ids, "x": position.real, "y": position.imag})
+        position[own] += step * (pull[own] + REPULSION / 2 * push)
+    return pa.table({VEHICLE: ids[own], "x": position[own].real, "y": position[own].imag})

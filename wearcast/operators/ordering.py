@@ -61,7 +61,7 @@ def running_totals(
         sliced.unionByName(carries, allowMissingColumns=True)
         .withColumns(sums | totals)
         .where(F.col("_carry").isNull())
-        .drop("_slice", "_carry", *parts.values())
+        .select(*frame.columns, *sums, *totals)
     )
 
 

@@ -80,13 +80,13 @@ def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def precision_recall_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact precision-recall curve, with the ``positive_rate`` that chance would reach."""
-    precision = F.try_divide("tp", F.col("tp") + F.col("fp"))
+    is_origin = F.col("point_no") == 0
     return _with_origin(score_table(scored, by)).select(
         *by,
         "point_no",
         "threshold",
-        F.coalesce(precision, F.lit(1.0)).alias("precision"),
-        F.try_divide("tp", "n_positive").alias("recall"),
+        F.when(is_origin, 1.0).otherwise(F.expr("tp / (tp + fp)")).alias("precision"),
+        F.when(is_origin, 0.0).otherwise(F.try_divide("tp", "n_positive")).alias("recall"),
         F.expr("n_positive / (n_positive + n_negative)").alias("positive_rate"),
     )
 

@@ -17,10 +17,13 @@ from wearcast.layout import VEHICLE
 from wearcast.validation import require_columns
 
 # Read as text, the JSON values 5 and "5" look the same. So every string in a body, keys included,
-# is given this first character before the body is parsed.
+# is given this first character before the body is parsed. The same step breaks a bare Infinity,
+# which the parser would let through along with NaN.
 _MARK = "~"
-_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-_FEATURE_VALUE = r'^(-?[0-9].*|true|false|"?NaN"?)\z'
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)|Infinity|INF'
+
+# Numbers come back from the parser as text; NaN and those that overflow come back in quotes.
+_FEATURE_VALUE = r'^(-?[0-9].*|true|false|"?(NaN|-?Infinity)"?)\z'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
@@ -107,7 +110,7 @@ def _fault() -> Column:
 
 
 def _number(value: Column) -> Column:
-    number = F.when(~value.contains("NaN"), value.try_cast("double"))
+    number = F.when(~value.startswith('"'), value.try_cast("double"))
     return (
         F.when(value == "true", 1.0)
         .when(value == "false", 0.0)

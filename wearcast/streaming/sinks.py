@@ -57,8 +57,13 @@ def upsert(
     spark = outputs.spark
     schema = finish(spark.createDataFrame([], aggregates.schema)).schema
     table = KeyedTable(spark, outputs.path(name), keys, schema)
-    writer = aggregates.writeStream.outputMode(mode).foreachBatch(
-        lambda batch, batch_id: table.upsert(finish(batch), batch_id)
-    )
-    run(writer, outputs, name, interval)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in table.applied():
+            # A replayed batch is stored already, but must still run for its state to be saved.
+            batch.write.save(format="noop", mode="append")
+        else:
+            table.upsert(finish(batch), batch_id)
+
+    run(aggregates.writeStream.outputMode(mode).foreachBatch(store), outputs, name, interval)
     return table.read()

@@ -184,7 +184,9 @@ def answers(requests, trees):
             cells += content
     result = pd.DataFrame(rows, columns=["request_id", "row_no", "error_kind"])
     valid = result.row_no >= 0
-    chances = pd.Series(predict(trees, known(pd.DataFrame(cells, columns=FEATURES))), valid[valid].index)
+    chances = pd.Series(
+        predict(trees, known(pd.DataFrame(cells, columns=FEATURES))), valid[valid].index
+    )
     result.insert(2, "failure_probability", chances)
     result.insert(3, "failure_imminent", (chances >= 0.51).astype("boolean"))
     result.insert(4, "threshold_used", np.where(valid, 0.51, np.nan))
@@ -201,7 +203,9 @@ def read_upload_files(lines):
             len(fields) == len(names)
             and re.fullmatch("[+-]?[0-9]+", own)
             and -(2**63) <= int(own) < 2**63
-            and all(not f or n.startswith("spec_") or number.fullmatch(f) for n, f in zip(names, fields))
+            and all(
+                not f or n.startswith("spec_") or number.fullmatch(f) for n, f in zip(names, fields)
+            )
         )
 
     parsed = {}

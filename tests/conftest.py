@@ -9,23 +9,16 @@ import pytest
 from tests.support import JobRuns
 from wearcast.session import build_session
 
-# Tests run many short jobs, for which the JVM's quick compiler alone is the faster choice.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
-
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR to run jobs on")
+    parser.addoption(
+        "--tables", default="sf0.01", help="the folder in TEST_DATA_DIR to run jobs on"
+    )
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
-        "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
-    }
+    settings = {"spark.ui.showConsoleProgress": "false", "spark.log.level": "ERROR"}
     return build_session("local[*]", settings)
 
 

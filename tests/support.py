@@ -84,7 +84,8 @@ def deliver(folder, table, part, rows):
     """Add a file, from an Arrow table or a pandas frame, to a table folder."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    content = rows if isinstance(rows, pa.Table) else pa.Table.from_pandas(rows, preserve_index=False)
+    is_arrow = isinstance(rows, pa.Table)
+    content = rows if is_arrow else pa.Table.from_pandas(rows, preserve_index=False)
     pq.write_table(content, target / f"part-{part}.parquet")
 
 

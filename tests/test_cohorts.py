@@ -50,17 +50,22 @@ def assert_information_matches(ranking, cases, features):
     order = sorted(expected, key=lambda feature: (-round(expected[feature], 9), feature))
     ranking = ranking.sort_values("place")
     assert list(ranking.feature) == order[: len(ranking)]
-    assert list(ranking.mi) == pytest.approx([expected[name] for name in ranking.feature], abs=1e-11)
+    assert list(ranking.mi) == pytest.approx(
+        [expected[name] for name in ranking.feature], abs=1e-11
+    )
 
 
 def test_special_functions(spark):
     values = frame(spark, "n long", [(1,), (64,), (65,), (5000,)])
     for n, found in values.select("n", special.digamma(F.col("n"))).collect():
-        assert found == pytest.approx(math.fsum(1 / k for k in range(1, n)) - np.euler_gamma, abs=1e-13)
+        assert found == pytest.approx(
+            math.fsum(1 / k for k in range(1, n)) - np.euler_gamma, abs=1e-13
+        )
 
     pairs = [(0.1, 0.2), (-0.3, 0.3), (0.0, 0.0), (1e16, 1.0), (-1e-9, 7.7)]
     reach = special.upper_reach(F.col("centre"), F.col("radius"))
-    for centre, radius, end in frame(spark, "centre double, radius double", pairs).select("*", reach).collect():
+    intervals = frame(spark, "centre double, radius double", pairs)
+    for centre, radius, end in intervals.select("*", reach).collect():
         assert end - centre <= radius < math.nextafter(end, math.inf) - centre
 
 
@@ -74,7 +79,8 @@ def test_mutual_information_on_awkward_features(scattered, sizes):
 
 
 def test_mutual_information_needs_two_cases_of_each_type(spark):
-    assert separation.mutual_information(spark.createDataFrame(awkward_cases(9, 1)), ["flag"]).isEmpty()
+    cases = spark.createDataFrame(awkward_cases(9, 1))
+    assert separation.mutual_information(cases, ["flag"]).isEmpty()
 
 
 def test_mann_whitney_on_awkward_features(scattered):
@@ -85,14 +91,22 @@ def test_mann_whitney_on_awkward_features(scattered):
 
 
 def test_adjusted_p_values_skip_nulls_and_share_ties(spark):
-    tests = frame(spark, "feature string, p_value double", zip("abcde", [0.01, 0.03, 0.03, 0.6, None]))
+    tests = frame(
+        spark, "feature string, p_value double", zip("abcde", [0.01, 0.03, 0.03, 0.6, None])
+    )
     _, bonferroni, fdr = zip(*rows_of(separation.with_adjusted_p_values(tests).drop("p_value")))
     assert bonferroni == pytest.approx((0.04, 0.12, 0.12, 2.4, None))
     assert fdr == pytest.approx((0.04, 0.04, 0.04, 0.6, None))
 
 
 def test_effect_sizes_of_constant_and_scarce_features(spark):
-    rows = [("FP", 1, 0.1, 1), ("FP", 3, 0.1, 2), ("FP", 5, 0.1, 3), ("FN", 0, 7, 4), ("FN", 2, 7, None)]
+    rows = [
+        ("FP", 1, 0.1, 1),
+        ("FP", 3, 0.1, 2),
+        ("FP", 5, 0.1, 3),
+        ("FN", 0, 7, 4),
+        ("FN", 2, 7, None),
+    ]
     cases = frame(spark, "kind string, plain double, constant double, scarce double", rows)
     contrasts = cohorts.error_contrasts(cohorts.cohort_moments(cases, cases.columns[1:], "kind"))
     assert dict(rows_of(contrasts, "feature", "cohens_d")) == pytest.approx(
@@ -102,7 +116,9 @@ def test_effect_sizes_of_constant_and_scarce_features(spark):
 
 def test_an_absent_cluster_has_no_contrast(spark):
     members = frame(spark, "cluster int, x double", [(0, 1), (1, 4)])
-    contrasts = cohorts.cluster_contrasts(cohorts.cohort_moments(members, ["x"], "cluster"), 1, [0, 2])
+    contrasts = cohorts.cluster_contrasts(
+        cohorts.cohort_moments(members, ["x"], "cluster"), 1, [0, 2]
+    )
     assert rows_of(contrasts) == [(0, "x", 3.0, None, 1, 1)]
 
 

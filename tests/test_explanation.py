@@ -58,7 +58,9 @@ def respond(data_dir, test_rows):
 def grid(values, size):
     values = values[np.isfinite(values)]
     distinct = np.unique(values)
-    return distinct if len(distinct) < size else np.linspace(*np.quantile(values, [0.05, 0.95]), size)
+    return distinct if len(distinct) < size else np.linspace(
+        *np.quantile(values, [0.05, 0.95]), size
+    )
 
 
 def test_estimates_are_close_to_the_exact_shapley_values(spark, model, vehicles):
@@ -131,7 +133,9 @@ def test_contributions_match_plain_permutation_sampling(runs, test_rows, data_di
     turns = random.permuted(np.tile(np.arange(60), (len(background), 1)), axis=1)
     mixed = np.where(turns < np.arange(61)[:, None, None], values[vehicle], background)
     table = pd.DataFrame(mixed.reshape(-1, 60), columns=brute_force.FEATURES)
-    steps = np.diff(brute_force.predict(load(data_dir, "model_trees"), table).reshape(61, -1), axis=0)
+    steps = np.diff(
+        brute_force.predict(load(data_dir, "model_trees"), table).reshape(61, -1), axis=0
+    )
     expected = np.take_along_axis(steps.T, turns, axis=1).mean(axis=0)
 
     explained = runs[jobs.shapley_values].set_index(["vehicle_id", "feature"]).contribution
@@ -157,7 +161,7 @@ def test_summaries_agree_with_the_contributions(runs):
     assert set(local.vehicle_id) == set(explained.groupby("error_type").vehicle_id.min())
     for vehicle, listed in [*local.groupby("vehicle_id"), *drawn.groupby("vehicle_id")]:
         largest = explained[explained.vehicle_id == vehicle].nlargest(20, "size")
-        assert list(listed.sort_values("place").contribution) == pytest.approx(list(largest.contribution))
+        np.testing.assert_allclose(listed.sort_values("place").contribution, largest.contribution)
     for _, listed in local.groupby("error_type"):
         unexplained = listed.y_proba - listed.base_value - listed.remainder
         np.testing.assert_allclose(unexplained, listed.contribution.sum(), atol=1e-9)
@@ -198,6 +202,12 @@ def test_the_extended_report_tests_the_most_informative_features(runs, test_rows
     assert_information_matches(report, test_rows, brute_force.FEATURES)
     assert_tests_match(report, test_rows)
     np.testing.assert_allclose(report.p_adjusted, 20 * report.p_value)
-    sizes = {"top_contributions": 40, "dependence": 400, "ablation": 3, "brier": 2, "archetypes": 60}
+    sizes = {
+        "top_contributions": 40,
+        "dependence": 400,
+        "ablation": 3,
+        "brier": 2,
+        "archetypes": 60,
+    }
     assert {name: len(runs.written(job, name)) for name in sizes} == sizes
     assert set(runs.written(job, "calibration").band) == {"all", "mid"}

@@ -132,7 +132,9 @@ def test_a_recipe_fills_absent_sensors_and_rejects_repeated_vehicles(spark):
 
 def test_key_faults_count_repeated_ids_and_cover_empty_splits(spark, readouts):
     keyed = frame(spark, "split string, vehicle_id long", [("test", 1), ("test", 1), ("test", 9)])
-    faults = profile.key_faults(readouts.withColumn("split", F.lit("test")), keyed, keyed.distinct())
+    faults = profile.key_faults(
+        readouts.withColumn("split", F.lit("test")), keyed, keyed.distinct()
+    )
     counts = {(split, check): found for split, check, found in faults.collect()}
     assert len(counts) == 27
     assert {check: found for (_, check), found in counts.items() if found} == {
@@ -163,7 +165,9 @@ def test_full_matrix_matches_sql_and_pandas(runs, database, data_dir):
     }
     encoded = pd.concat([specs[keys], pd.DataFrame(flags)], axis=1)
     assert_same_rows(runs[jobs.encode_specs], encoded)
-    expected = matrix[keys].merge(encoded, "left").merge(database.sql(inputs_sql.LABELS).df(), "left")
+    expected = matrix[keys].merge(encoded, "left").merge(
+        database.sql(inputs_sql.LABELS).df(), "left"
+    )
     assert_same_rows(matrix.drop(columns=list(FLEET_LAYOUT.features)), expected)
 
     recipe = json.loads((runs.folder(jobs.build_split_features) / "recipe.json").read_text())
@@ -196,9 +200,16 @@ def test_profiles_are_written(runs):
     for table, columns in runs[job].groupby("table_name").column_name:
         parts = (runs.folder(job) / f"{table}_summary").glob("*.csv")
         assert set(pd.concat(map(pd.read_csv, parts)).column_name) == set(columns)
-    assert set(runs.written(job, "column_types").column_type) == {"bigint", "int", "double", "string"}
+    assert set(runs.written(job, "column_types").column_type) == {
+        "bigint",
+        "int",
+        "double",
+        "string",
+    }
     assert len(runs.written(job, "most_missing")) == 20
 
     histogram = runs.written(profiling.sequence_length_summary, "length_histogram")
     lengths = runs[profiling.sequence_length_summary].query("measure == 'length'")
-    assert dict(histogram.groupby("split").n_values.sum()) == dict(lengths.set_index("split").n_vehicles)
+    assert dict(histogram.groupby("split").n_values.sum()) == dict(
+        lengths.set_index("split").n_vehicles
+    )

@@ -55,7 +55,9 @@ def test_the_lowest_of_the_cheapest_thresholds_wins(scored):
 
 def test_a_score_reaches_exactly_the_thresholds_up_to_itself(spark):
     edges = [*CANDIDATE_THRESHOLDS, *np.nextafter(CANDIDATE_THRESHOLDS, 0).tolist(), 0.0, 1.0]
-    swept = thresholds.sweep(frame(spark, "y_true int, y_proba double", [(1, p) for p in edges]), [])
+    swept = thresholds.sweep(
+        frame(spark, "y_true int, y_proba double", [(1, p) for p in edges]), []
+    )
     assert rows_of(swept, "threshold", "tp") == [
         (threshold, sum(p >= threshold for p in edges)) for threshold in CANDIDATE_THRESHOLDS
     ]

@@ -81,7 +81,9 @@ def test_keyed_quantiles_agree_for_small_and_large_keys(scattered):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_in_a_large_dimension_equals_a_plain_join(spark, how):
     facts = frame(spark, "k int, n int", [(k, n) for n, k in enumerate([1] * 50 + [2, 9, 9, None])])
-    dimension = joins.Dimension(frame(spark, "k int, v string", [(1, "a"), (2, "b")]), ["k"], 2**30)
+    dimension = joins.Dimension(
+        frame(spark, "k int, v string", [(1, "a"), (2, "b")]), ["k"], max_bytes=50
+    )
     assert not dimension.is_small
     assert rows_of(dimension.attach(facts, how)) == rows_of(facts.join(dimension.rows, "k", how))
 
@@ -106,7 +108,18 @@ def test_components_of_a_shuffled_chain_a_pair_and_a_loner(spark):
 def test_folds_put_longer_runs_first_and_small_classes_in_the_lowest(scattered):
     rows = [(n, 0) for n in range(8)] + [(20, 1), (10, 1)]
     folded = sampling.with_folds(frame(scattered, "vehicle_id long, y int", rows), "y")
-    assert [fold for _, fold in rows_of(folded, "vehicle_id", "fold")] == [0, 0, 0, 1, 1, 1, 2, 2, 0, 1]
+    assert [fold for _, fold in rows_of(folded, "vehicle_id", "fold")] == [
+        0,
+        0,
+        0,
+        1,
+        1,
+        1,
+        2,
+        2,
+        0,
+        1,
+    ]
 
 
 def test_a_sample_ignores_row_order_and_id_order(spark):
@@ -141,7 +154,8 @@ def test_background_is_drawn_from_the_test_split_and_written(runs, data_dir):
 def test_error_samples_come_from_their_cohort(runs, data_dir):
     cases = load(data_dir, "review_cases")
     for kind, drawn in runs[jobs.error_samples].groupby("error_type"):
-        cohort = cases[(cases.y_true == (kind == "FN")) & ((cases.y_proba >= 0.51) == (kind == "FP"))]
+        missed = kind == "FN"
+        cohort = cases[(cases.y_true == missed) & ((cases.y_proba < 0.51) == missed)]
         assert len(drawn.merge(cohort, on=["vehicle_id", "y_proba"])) == min(5, len(cohort))
         assert set(drawn.cohort_size) == {len(cohort)}
         assert set(drawn.representative_id) == {cohort.vehicle_id.min()}
@@ -155,7 +169,11 @@ def test_sketched_quartiles_are_within_a_thousandth_in_rank(runs, data_dir):
     for row in estimates.itertuples():
         values = splits[row.split][row.sensor].to_numpy()
         values = values[np.isfinite(values)]
-        assert (row.n_known, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert (row.n_known, row.min_value, row.max_value) == (
+            len(values),
+            min(values),
+            max(values),
+        )
         for q, estimate in {0.25: row.q25, 0.5: row.q50, 0.75: row.q75}.items():
             assert (values < estimate).sum() <= (q + 0.001) * len(values) + 1
             assert (values <= estimate).sum() >= (q - 0.001) * len(values) - 1

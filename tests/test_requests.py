@@ -100,7 +100,9 @@ def test_packing_needs_every_feature(spark):
 @uses(scoring.pack_feature_requests)
 def test_packed_requests_read_back_exactly(runs, data_dir):
     packed = runs[scoring.pack_feature_requests].set_index("vehicle_id").sort_index()
-    expected = brute_force.known(load(data_dir, "fleet_features").set_index("vehicle_id").sort_index())
+    expected = brute_force.known(
+        load(data_dir, "fleet_features").set_index("vehicle_id").sort_index()
+    )
     objects = [row for body in packed.body for row in json.loads(body)["data"]]
     pd.testing.assert_frame_equal(
         pd.DataFrame(objects, packed.index, dtype=float), expected, check_exact=True
@@ -108,7 +110,8 @@ def test_packed_requests_read_back_exactly(runs, data_dir):
     assert set(map(len, objects)) == set(packed.n_keys) == {60}
     assert list(packed.n_null) == list(expected.isna().sum(axis=1))
     parts = (runs.folder(scoring.pack_feature_requests) / "requests").glob("*.txt")
-    assert sorted(line for part in parts for line in part.read_text().splitlines()) == sorted(packed.body)
+    lines = [line for part in parts for line in part.read_text().splitlines()]
+    assert sorted(lines) == sorted(packed.body)
 
 
 @pytest.fixture(scope="module")
@@ -122,7 +125,8 @@ def test_each_request_gets_one_right_response(job, runs, answers):
     assert_same_rows(runs[job], answers)
     parts = (runs.folder(job) / "responses").glob("*.json")
     responses = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
-    assert sorted(response["request_id"] for response in responses) == sorted(set(answers.request_id))
+    answered = [response["request_id"] for response in responses]
+    assert sorted(answered) == sorted(set(answers.request_id))
     assert all(("results" in response) != ("error" in response) for response in responses)
 
 

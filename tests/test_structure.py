@@ -95,7 +95,9 @@ def test_isolation_marks_planted_outliers_and_scores_copies_alike(spark):
     vectors = np.random.default_rng(0).normal(size=(600, 4))
     vectors[:5] = 12 + vectors[:5]
     vectors[11] = vectors[10]
-    marked = by_vehicle(to_pandas(isolation.mark_outliers(points_frame(spark, range(600), vectors))))
+    marked = by_vehicle(
+        to_pandas(isolation.mark_outliers(points_frame(spark, range(600), vectors)))
+    )
     assert (marked.outlier[:5] == -1).all() and sum(marked.outlier == -1) == 12
     assert marked.anomaly_score[10] == marked.anomaly_score[11]
 
@@ -103,7 +105,8 @@ def test_isolation_marks_planted_outliers_and_scores_copies_alike(spark):
 @uses(jobs.pca_imputed, jobs.pca_complete_cases)
 @pytest.mark.parametrize("job", [jobs.pca_imputed, jobs.pca_complete_cases])
 def test_principal_components_match_numpy(job, runs, cases):
-    values = brute_force.imputed(cases) if job is jobs.pca_imputed else brute_force.known(cases).dropna()
+    prepare = brute_force.imputed if job is jobs.pca_imputed else brute_force.known
+    values = prepare(cases).dropna()
     actual = by_vehicle(runs[job])
     coordinates, shares = brute_force.principal_components(values)
     assert list(actual.error_type) == list(cases.error_type[values.index])
@@ -122,7 +125,9 @@ def test_the_neighbor_graph_is_exact(runs, cases, true_neighbors):
     assert_same_rows(runs[jobs.neighbor_graph], expected)
     mix = by_vehicle(runs.written(jobs.neighbor_graph, "neighbor_mix"))
     counts = pd.crosstab(expected.vehicle_id, expected.neighbor_error_type)
-    np.testing.assert_array_equal(mix[["n_fp", "n_fn", "n_correct"]], counts[["FP", "FN", "Correct"]])
+    np.testing.assert_array_equal(
+        mix[["n_fp", "n_fn", "n_correct"]], counts[["FP", "FN", "Correct"]]
+    )
 
 
 @uses(jobs.approx_neighbor_graph)

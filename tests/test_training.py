@@ -56,9 +56,15 @@ def plain_boosting(values, labels, settings):
             for cut in np.unique(column[~np.isnan(column)])
             for goes_left in (column <= cut, ~(column > cut))
         ]
-        allowed = [pair for pair in sides if min(h[side].sum() for side in pair) >= settings.min_leaf_weight]
+        allowed = [
+            pair
+            for pair in sides
+            if min(h[side].sum() for side in pair) >= settings.min_leaf_weight
+        ]
         options = [(rows,), *(allowed if depth < settings.max_depth else [])]
-        best = max(options, key=lambda parts: sum(g[p].sum() ** 2 / (h[p].sum() + 1) for p in parts))
+        best = max(
+            options, key=lambda parts: sum(g[p].sum() ** 2 / (h[p].sum() + 1) for p in parts)
+        )
         if len(best) == 1:
             margins[rows] -= settings.learning_rate * g[rows].sum() / (h[rows].sum() + 1)
             return
@@ -106,7 +112,8 @@ def test_a_model_is_the_same_for_any_partitioning_and_company(spark, examples):
 def test_cross_validation_scores_each_fold_with_a_model_of_the_others(spark, examples):
     candidates = [BoostingSettings(1, 1), BoostingSettings(12, 3)]
     rows = spark.createDataFrame(examples)
-    search = to_pandas(selection.cross_validate(rows, FEATURES, candidates)).set_index("candidate_no")
+    ranking = selection.cross_validate(rows, FEATURES, candidates)
+    search = to_pandas(ranking).set_index("candidate_no")
     assert dict(search.place) == {1: 2, 2: 1}
 
     last_runs = [np.array_split(own.index, 3)[2] for _, own in examples.groupby("y_true")]
@@ -114,7 +121,9 @@ def test_cross_validation_scores_each_fold_with_a_model_of_the_others(spark, exa
     fitting = spark.createDataFrame(examples.drop(held_out.index))
     model = boosting.fit_ensemble(fitting, FEATURES, candidates[1])
     scores = model.predict(brute_force.known(held_out, FEATURES).to_numpy())
-    assert search.ap_fold_2[2] == pytest.approx(brute_force.average_precision(held_out.y_true, scores))
+    assert search.ap_fold_2[2] == pytest.approx(
+        brute_force.average_precision(held_out.y_true, scores)
+    )
 
 
 def test_drawn_settings_are_distinct_repeatable_and_checked():
@@ -128,7 +137,8 @@ def test_scoring_sends_equal_values_right_and_missing_ones_by_the_node(spark):
     values = [1.9, 2.0, None, float("nan"), float("-inf")]
     rows = frame(spark, "n int, x double", enumerate(values))
     model = ModelBundle(TreeEnsemble(["x"], [STUMP]))
-    assert [alarm for _, alarm in rows_of(decide(rows, model), "n", "failure_imminent")] == [0, 1, 1, 1, 1]
+    decisions = rows_of(decide(rows, model), "n", "failure_imminent")
+    assert [alarm for _, alarm in decisions] == [False, True, True, True, True]
     with pytest.raises(InputError, match="x"):
         decide(rows.drop("x"), model)
 
@@ -137,7 +147,9 @@ def test_saving_replaces_a_bundle_and_a_stop_is_noticed(spark, tmp_path):
     folder = str(tmp_path)
     ModelBundle(TreeEnsemble(["old"], [STUMP] * 3)).save(spark, folder)
     flags = (Flag("spec_0", "cät 1"),)
-    saved = ModelBundle(TreeEnsemble(["x", "y"], [STUMP]), BoostingSettings(), flags, 0.3, Costs(9, 2))
+    saved = ModelBundle(
+        TreeEnsemble(["x", "y"], [STUMP]), BoostingSettings(), flags, 0.3, Costs(9, 2)
+    )
     saved.save(spark, folder)
     loaded = ModelBundle.load(spark, folder)
     assert replace(loaded, ensemble=saved.ensemble) == saved
@@ -249,7 +261,9 @@ def test_the_whole_chain_decides_at_the_cheapest_validation_threshold(runs, spar
 
     def cost(threshold):
         flagged = validation.y_proba >= threshold
-        return 50 * sum(~flagged & (validation.y_true == 1)) + sum(flagged & (validation.y_true == 0))
+        return 50 * sum(~flagged & (validation.y_true == 1)) + sum(
+            flagged & (validation.y_true == 0)
+        )
 
     model = ModelBundle.load(spark, str(runs.folder(job) / "model"))
     assert set(decisions.threshold) == {min(CANDIDATE_THRESHOLDS, key=cost)} == {model.threshold}

@@ -53,7 +53,9 @@ def test_each_fault_is_named(spark):
         "5,1d,a": "bad_number",
     }
     lines = lines_of(spark, {"f": ['"vehicle_id",x,spec_0\r', "", "\r", *verdicts]})
-    checked = {row.line_text: row for row in uploads.data_lines(lines, uploads.headers(lines)).collect()}
+    checked = {
+        row.line_text: row for row in uploads.data_lines(lines, uploads.headers(lines)).collect()
+    }
     assert {text: row.rejection for text, row in checked.items()} == verdicts
     assert [checked[text].fields for text in list(verdicts)[:2]] == [
         ["1", "-.5e+3", 'a "b", c'],
@@ -94,7 +96,10 @@ def test_csv_survives_a_round_trip(spark, tmp_path):
 
 
 def test_split_folders_are_renamed_typed_and_checked(spark, tmp_path):
-    raw = {"operational_readouts": "vehicle_id,171_0\n7,3\n", "specifications": "vehicle_id,Spec_0\n7,1\n"}
+    raw = {
+        "operational_readouts": "vehicle_id,171_0\n7,3\n",
+        "specifications": "vehicle_id,Spec_0\n7,1\n",
+    }
     with pytest.raises(InputError, match="train_tte.csv"):
         csv_files.read_split_folders(spark, str(tmp_path))
     for split, kinds in csv_files.SPLIT_FILES.items():
@@ -103,7 +108,11 @@ def test_split_folders_are_renamed_typed_and_checked(spark, tmp_path):
             content = raw.get(kind, "\n".join(CONTENT[kind]))
             (tmp_path / split / f"{split}_{kind}.csv").write_text(content)
     tables = csv_files.read_split_folders(spark, str(tmp_path))
-    assert tables["readouts"].dtypes == [("vehicle_id", "bigint"), ("s171_0", "double"), ("split", "string")]
+    assert tables["readouts"].dtypes == [
+        ("vehicle_id", "bigint"),
+        ("s171_0", "double"),
+        ("split", "string"),
+    ]
     assert rows_of(tables["vehicle_specs"], "spec_0") == [("1",)] * 3
     assert rows_of(tables["eval_labels"]) == [(7, 4, "test"), (7, 4, "validation")]
 
@@ -117,7 +126,11 @@ def test_ingest_report_matches_a_plain_reader(runs, parsed):
         path = f"{row.upload}/{row.split}/{row.split}_{row.kind}.csv"
         names, valid, rejected = parsed.get(path, ([], {}, 0))
         cells = [cell for fields in valid.values() for cell in zip(names, fields)]
-        assert (row.present, row.valid_rows, row.rejected_rows) == (bool(names), len(valid), rejected)
+        assert (row.present, row.valid_rows, row.rejected_rows) == (
+            bool(names),
+            len(valid),
+            rejected,
+        )
         assert row.vehicles == len({int(field) for name, field in cells if name == "vehicle_id"})
         assert row.null_cells == sum(not field for _, field in cells)
         measures = [field for name, field in cells if not name.startswith(("vehicle_id", "spec_"))]
@@ -133,7 +146,9 @@ def test_column_families_match_the_headers(runs, parsed):
     expected = []
     for path, (names, _, _) in parsed.items():
         layout = SensorLayout.infer(names if path.endswith("_readouts.csv") else [])
-        expected += [(path, names.index(c), c, "counter", None, None, None) for c in layout.counters]
+        expected += [
+            (path, names.index(c), c, "counter", None, None, None) for c in layout.counters
+        ]
         expected += [
             (path, names.index(name), name, "bin", family, len(bins), position)
             for family, bins in layout.families.items()
@@ -155,7 +170,8 @@ def test_labels_match_a_plain_reader(runs, parsed):
             continue
         for line_no, fields in valid.items():
             row = dict(zip(names, fields))
-            label = float(row[source] == "4") if source == "class_label" else float(row[source] or "nan")
+            value = float(row[source] or "nan")
+            label = float(value == 4) if source == "class_label" else value
             expected.append((path, line_no, int(row["vehicle_id"]), source, label))
     actual = runs[jobs.normalize_upload_labels]
     assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))
@@ -170,7 +186,9 @@ def test_upload_features_follow_each_header(runs, parsed):
         names, valid, _ = parsed[path]
         rows = pd.DataFrame(list(valid.values()), columns=names).replace("", "nan").astype(float)
         rows, own = rows[rows.vehicle_id == vehicle], own.set_index("feature")
-        expected = {f"{name}_mean": rows[name].mean() for name in FLEET_LAYOUT.sensors if name in names}
+        expected = {
+            f"{name}_mean": rows[name].mean() for name in FLEET_LAYOUT.sensors if name in names
+        }
         for family, bins in SensorLayout.infer(names).families.items():
             masses = rows[[name for name in bins if name in FLEET_LAYOUT.bins]].fillna(0)
             centroids = masses @ np.arange(masses.shape[1]) / masses.sum(axis=1)

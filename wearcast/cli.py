@@ -45,7 +45,11 @@ JOB_MODULES = (
 
 # The options of the jobs that have the parameter of the same name.
 OPTIONS = {
-    "model_dir": ("--model", "FOLDER", "the model to apply; by default the one in the input folder"),
+    "model_dir": (
+        "--model",
+        "FOLDER",
+        "the model to apply; by default the one in the input folder",
+    ),
     "features": ("--features", "FILE", "a recipe.json that lists the features to train on"),
     "interval": ("--interval", "TIME", "keep running, with a batch every TIME, such as '1 minute'"),
 }

@@ -6,7 +6,7 @@ Python can assemble the same tree call by call.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 
 def quoted(name: str) -> str:
@@ -29,6 +29,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def struct(fields: Mapping[str, str]) -> str:
+    """A struct of named expressions."""
+    return f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in fields.items())})"
+
+
 def known(name: str) -> str:
     """A column as DOUBLE, with NaN and the infinities turned into null."""
     value = f"double({quoted(name)})"

@@ -75,10 +75,7 @@ def density_clusters(
     verdicts = graded.join(clusters, VEHICLE, "left").select(
         "vector", "n_near", "is_core", F.coalesce("cluster", F.lit(NOISE)).alias("cluster")
     )
-    row_bytes = 16 * (cells.pivots.shape[1] + 4)
-    return lookup(points.select(VEHICLE, "vector"), verdicts, ["vector"], row_bytes=row_bytes).drop(
-        "vector"
-    )
+    return lookup(points.select(VEHICLE, "vector"), verdicts, ["vector"]).drop("vector")
 
 
 def _visiting(points: DataFrame) -> DataFrame:
@@ -86,7 +83,7 @@ def _visiting(points: DataFrame) -> DataFrame:
 
 
 def _number_clusters(cores: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``cluster`` of the core points and of the points ``a`` that are linked to a core ``b``."""
+    """The ``cluster`` of each core point, and of each point ``a`` linked to a core ``b``."""
     members = connected_components(cores, links.where("between_cores"), VEHICLE)
     firsts = members.groupBy("component").agg(F.min(VEHICLE).alias("first"))
     numbers = ranked(firsts, [], ["first"]).select(

@@ -6,7 +6,7 @@ A tree under construction keeps its nodes in heap order: the children of node ``
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -139,9 +139,13 @@ class Sapling:
 
 
 def histograms(
-    block: Block, margins: np.ndarray, saplings: Sequence[Sapling], settings: BoostingSettings
+    block: Block,
+    margins: np.ndarray,
+    saplings: Sequence[Sapling],
+    wanted: Collection[int],
+    settings: BoostingSettings,
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """For each growing tree, the block's summed derivatives by open node, feature and bin.
+    """For each ``wanted`` tree, the block's summed derivatives by open node, feature and bin.
 
     A tree is fitted to the loss that is left by all earlier trees as they stand. The first and
     second derivative travel together as the real and imaginary part of one number.
@@ -149,7 +153,8 @@ def histograms(
     weights = np.where(block.labels, settings.positive_weight, 1.0) / GRADIENT_STEP
     for tree in saplings:
         nodes = tree.nodes_of(block.bins)
-        if width := len(tree.open_nodes):
+        if tree.number in wanted:
+            width = len(tree.open_nodes)
             slot_of = np.full(len(tree.value), -1)
             slot_of[tree.open_nodes] = np.arange(width)
             slots = slot_of[nodes]
@@ -165,7 +170,9 @@ def histograms(
         margins = margins + tree.value[nodes]
 
 
-def _sum_by_cell(bins: np.ndarray, slots: np.ndarray, width: int, amounts: np.ndarray) -> np.ndarray:
+def _sum_by_cell(
+    bins: np.ndarray, slots: np.ndarray, width: int, amounts: np.ndarray
+) -> np.ndarray:
     n_features = bins.shape[1]
     sums = np.zeros(width * n_features * BINS, complex)
     first_cells = np.arange(0, len(sums), BINS).reshape(width, n_features)
@@ -195,7 +202,9 @@ def best_splits(histogram: np.ndarray, settings: BoostingSettings) -> Splits:
     def leaf_value(sums: np.ndarray) -> np.ndarray:
         return -settings.learning_rate * sums.real / (sums.imag + settings.l2_penalty)
 
-    fits = (fit(left) + fit(right)) * (np.minimum(left.imag, right.imag) >= settings.min_leaf_weight)
+    fits = (fit(left) + fit(right)) * (
+        np.minimum(left.imag, right.imag) >= settings.min_leaf_weight
+    )
     nodes, best = np.arange(width), fits.argmax(axis=1)
     side, column, last_left_bin = np.unravel_index(best, (2, n_columns, BINS))
     children = leaf_value(np.column_stack([left[nodes, best], right[nodes, best]]))

@@ -97,7 +97,9 @@ def kmeans_clusters(points: DataFrame, k: int = 3, seed: int = SEED) -> DataFram
     assigned = points.withColumn("distances", distances).withColumn("centre", nearest)
 
     mean = sql.array(f"avg(vector[{axis}])" for axis in range(centres.shape[1]))
-    members = assigned.groupBy("centre").agg(F.min(VEHICLE).alias("first"), F.expr(mean).alias("mean"))
+    members = assigned.groupBy("centre").agg(
+        F.min(VEHICLE).alias("first"), F.expr(mean).alias("mean")
+    )
     clusters = sorted(members.collect(), key=lambda row: row.first)
     number = F.array_position(F.lit([row.centre for row in clusters]), F.col("centre")) - 1
     own_mean = F.array(*(doubles(row.mean) for row in clusters))[F.col("cluster")]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.columns import SEED, lottery
-from wearcast.functions.vectors import as_matrix, map_vectors
+from wearcast.functions.vectors import map_vectors
 from wearcast.layout import VEHICLE
 from wearcast.models.pca import PrincipalPlane
 from wearcast.operators.cells import Cells, apply_per_group
@@ -47,7 +47,7 @@ def manifold_layout(points: DataFrame, k: int = NEIGHBORS, sweeps: int = SWEEPS)
         points.sparkSession, [partial(_initial_positions, points), partial(_links, points, k)]
     )
     for sweep in range(sweeps if population > 1 else 0):
-        targets = Dimension(positions.toDF("neighbor_id", "x", "y"), ["neighbor_id"], row_bytes=48)
+        targets = Dimension(positions.toDF("neighbor_id", "x", "y"), ["neighbor_id"])
         placed = targets.rows.withColumnRenamed("neighbor_id", VEHICLE)
         drawn = sample(placed, REPELLERS, SEED + sweep, population).orderBy("draw_no").toArrow()
         relax = partial(_relax, drawn, sweep, sweeps)
@@ -70,7 +70,7 @@ def _initial_positions(points: DataFrame) -> DataFrame:
 
 
 def _links(points: DataFrame, k: int) -> DataFrame:
-    """Each vehicle's block and weighted links. A link to itself, at place 0, tracks its position."""
+    """Each vehicle's block and weighted links. Link 0, to itself, carries its own position."""
     graph = nearest_neighbors(points, k, APPROXIMATE_REACH)
     ordered = graph.groupBy(VEHICLE).agg(
         F.sort_array(F.collect_list(F.struct("place", "neighbor_id", "distance"))).alias("near")

@@ -114,7 +114,9 @@ def largest_contributions(contributions: DataFrame, count: int = 20) -> DataFram
     """Each vehicle's ``count`` largest contributions, with the ``remainder`` of the others."""
     unlisted = F.when(F.col("place") > count, F.col("contribution")).otherwise(0.0)
     return (
-        contributions.withColumn("place", place(F.abs("contribution").desc(), "feature", by=[VEHICLE]))
+        contributions.withColumn(
+            "place", place(F.abs("contribution").desc(), "feature", by=[VEHICLE])
+        )
         .withColumn("remainder", F.sum(unlisted).over(Window.partitionBy(VEHICLE)))
         .where(F.col("place") <= count)
     )

@@ -100,7 +100,9 @@ class TreeEnsemble:
         is_leaf = nodes["feature"] == LEAF
         children = np.column_stack([nodes["left"], nodes["right"]]) + roots.repeat(sizes)[:, None]
         successors = np.where(is_leaf[:, None], np.arange(len(nodes))[:, None], children).ravel()
-        columns = np.where(is_leaf, 0, nodes["feature"] + len(self.features) * ~nodes["missing_left"])
+        columns = np.where(
+            is_leaf, 0, nodes["feature"] + len(self.features) * ~nodes["missing_left"]
+        )
         return roots, columns, nodes["threshold"].copy(), successors, nodes["value"].copy(), is_leaf
 
     @cached_property

@@ -24,7 +24,9 @@ def with_bands(scored: DataFrame) -> DataFrame:
 def brier_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_rows`` and the mean squared error ``brier`` of each group's probabilities."""
     error = F.col("y_proba") - F.col("y_true")
-    return scored.groupBy(*by).agg(F.count("*").alias("n_rows"), F.avg(error * error).alias("brier"))
+    return scored.groupBy(*by).agg(
+        F.count("*").alias("n_rows"), F.avg(error * error).alias("brier")
+    )
 
 
 def calibration_bins(scored: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:

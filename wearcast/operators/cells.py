@@ -90,7 +90,9 @@ class Cells:
         def route(vectors: pa.Array, radii: pa.Array) -> pa.Array:
             points, reach = as_matrix(vectors), radii.to_numpy()
             parts = row_chunks(len(points), len(self.pivots))
-            return pa.concat_arrays([self._route(points[rows], reach[rows, None]) for rows in parts])
+            return pa.concat_arrays(
+                [self._route(points[rows], reach[rows, None]) for rows in parts]
+            )
 
         return route.asNondeterministic()("vector", radius)
 
@@ -123,7 +125,9 @@ class Cells:
         ``compare`` yields tuples with one array per column of ``schema``.
         """
         tiling = F.broadcast(
-            self._shard_counts(visitors, "rows").join(self._shard_counts(residents, "columns"), "cell")
+            self._shard_counts(visitors, "rows").join(
+                self._shard_counts(residents, "columns"), "cell"
+            )
         )
 
         def laid_out(points: DataFrame, own: str, other: str) -> DataFrame:

@@ -29,7 +29,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: str) -> DataFr
             .groupBy("node")
             .agg(F.min_by("other", priority).alias("merged")),
             ["node"],
-            row_bytes=32,
         )
         labelled = materialize(_relabelled(labelled, "component", merges))
         edges = _simplified(_relabelled(_relabelled(edges, "a", merges), "b", merges))

@@ -90,8 +90,8 @@ def class_report(
 
     def entry(name: str, weights: tuple[Column | int, Column | int], support: Column) -> Column:
         means = (
-            ((healthy[score] * weights[0] + failing[score] * weights[1]) / sum(weights)).alias(score)
-            for score in healthy
+            ((healthy[key] * weights[0] + failing[key] * weights[1]) / sum(weights)).alias(key)
+            for key in healthy
         )
         return F.struct(F.lit(name).alias("entry"), *means, support.alias("support"))
 

@@ -24,7 +24,9 @@ def equal_width_histogram(
     values = values.select(*by, *series, "value").dropna(subset=["value"])
     lowest, highest = F.min("value"), F.max("value")
     padding = F.when(lowest == highest, 0.5).otherwise(0.0)
-    ranges = values.groupBy(*by).agg((lowest - padding).alias("lo"), (highest + padding).alias("hi"))
+    ranges = values.groupBy(*by).agg(
+        (lowest - padding).alias("lo"), (highest + padding).alias("hi")
+    )
     ranged = lookup(values, ranges.withColumn("bins", F.lit(bins)), by)
 
     lo, hi, count = F.col("lo"), F.col("hi"), F.col("bins")
@@ -53,7 +55,9 @@ def equal_width_histogram(
 def score_histograms(cases: DataFrame) -> DataFrame:
     """Count the scores of each error type, in one ``panel`` for all cases and one for failures."""
     panels = F.when(F.col("y_true") == 1, F.lit(list(PANEL_BINS))).otherwise(F.lit(["all"]))
-    scores = cases.select(F.explode(panels).alias("panel"), "error_type", F.col("y_proba").alias("value"))
+    scores = cases.select(
+        F.explode(panels).alias("panel"), "error_type", F.col("y_proba").alias("value")
+    )
     bins = F.when(F.col("panel") == "all", PANEL_BINS["all"]).otherwise(PANEL_BINS["failures"])
     counts = equal_width_histogram(scores, ["panel"], bins, ["error_type"])
     return counts.drop("upper_edge").withColumnRenamed("n_values", "n_cases")
@@ -73,7 +77,9 @@ def kernel_density(values: DataFrame, series: str, points: int = 200) -> DataFra
             F.min("value").alias("lowest"),
             F.max("value").alias("highest"),
         )
-        .withColumns({"lo": F.min("lowest").over(everything), "hi": F.max("highest").over(everything)})
+        .withColumns(
+            {"lo": F.min("lowest").over(everything), "hi": F.max("highest").over(everything)}
+        )
         .where(F.col("lowest") < F.col("highest"))
         .withColumn("bandwidth", F.col("std") * F.col("n_rows") ** -0.2)
     )

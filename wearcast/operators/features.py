@@ -1,8 +1,7 @@
 """From readouts to one feature row per vehicle.
 
 Every feature is a built-in, mergeable aggregate. A vehicle's rows are therefore combined where
-they lie, the single shuffle carries one row per vehicle and task, and the same plans run on
-streams. Catalyst prunes the aggregates and the columns behind features that nobody selects.
+they lie, however many it has; only summaries are shuffled, and the same aggregates run on streams.
 """
 
 from __future__ import annotations
@@ -18,12 +17,17 @@ from wearcast.layout import (
     COUNTER_STATISTICS,
     COUNTERS,
     FLEET_LAYOUT,
+    HISTOGRAM_STATISTICS,
     STUDY_LENGTH,
     TIME,
     VEHICLE,
     SensorLayout,
+    suffixed,
 )
-from wearcast.operators.reshape import name_columns, numbered_values
+from wearcast.operators.reshape import aggregate, aggregate_columns, name_columns, numbered_values
+
+# Up to this many features are faster in one aggregation; more are faster stacked and pivoted.
+MAX_SIDE_BY_SIDE = 80
 
 
 def counter_aggregates(value: str, time: str = TIME) -> dict[str, str]:
@@ -68,12 +72,6 @@ def spread_aggregates(value: str) -> dict[str, str]:
     }
 
 
-def aggregate(frame: DataFrame, by: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
-    """Group by ``by`` and compute the named SQL aggregates."""
-    named = (F.expr(f"{text} AS {sql.quoted(name)}") for name, text in aggregates.items())
-    return frame.groupBy(*by).agg(*named)
-
-
 def identified(readouts: DataFrame) -> DataFrame:
     """The readouts that belong to a vehicle."""
     return readouts.where(F.col(VEHICLE).isNotNull())
@@ -98,38 +96,73 @@ def vehicle_features(
     readouts: DataFrame,
     keys: Sequence[str] = (VEHICLE,),
     layout: SensorLayout = FLEET_LAYOUT,
-    bin_indexes: Mapping[str, str] | None = None,
     only: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per key: ``n_readouts`` and the layout's numeric features, null where undefined.
 
-    ``only`` narrows the features to those named, which spares planning the others.
+    ``only`` narrows the features, and with them the columns that are read. Histogram totals and
+    centroids are derived unless the readouts have them already. Takes a stream too.
     """
-    available = {STUDY_LENGTH: f"max({TIME})"}
+    wanted = [name for name in layout.features if only is None or name in only]
+    rows = identified(readouts)
+    if not set(layout.shapes) <= set(rows.columns):
+        rows = rows.selectExpr("*", *histogram_shapes(layout))
+    build = _side_by_side if rows.isStreaming or len(wanted) <= MAX_SIDE_BY_SIDE else _pivoted
+    return build(rows, keys, layout, wanted)
+
+
+def _side_by_side(
+    rows: DataFrame, keys: Sequence[str], layout: SensorLayout, wanted: Sequence[str]
+) -> DataFrame:
+    available = {"n_readouts": "count(*)", STUDY_LENGTH: f"max({TIME})"}
     for counter in layout.counters:
-        described = counter_aggregates(counter)
-        available |= {f"{counter}_{name}": described[name] for name in COUNTER_STATISTICS}
+        available |= {f"{counter}_{name}": how for name, how in counter_aggregates(counter).items()}
     for series in layout.bins + layout.shapes:
-        available |= {f"{series}_{name}": text for name, text in spread_aggregates(series).items()}
-    wanted = {name: available[name] for name in layout.features if only is None or name in only}
+        available |= {f"{series}_{name}": how for name, how in spread_aggregates(series).items()}
+    sources = (TIME, *layout.sensors, *layout.shapes)
+    cleaned = rows.selectExpr(*keys, *(f"{sql.known(name)} {sql.quoted(name)}" for name in sources))
+    return aggregate(cleaned, keys, {name: available[name] for name in ("n_readouts", *wanted)})
+
 
-    cleaned = identified(readouts).selectExpr(
-        *keys,
-        *(f"{sql.known(name)} AS {sql.quoted(name)}" for name in (TIME, *layout.sensors)),
-        *histogram_shapes(layout, bin_indexes),
+def _pivoted(
+    rows: DataFrame, keys: Sequence[str], layout: SensorLayout, wanted: Sequence[str]
+) -> DataFrame:
+    """Summarize counters and histograms, which read different columns, then line them up."""
+    series = (*layout.bins, *layout.shapes, TIME)
+    counters = _counter_rows(rows, keys, COUNTER_STATISTICS, layout.counters).selectExpr(
+        *keys, "column_no", "0L AS n_readouts", f"{sql.array(COUNTER_STATISTICS)} AS cells"
     )
-    return aggregate(cleaned, keys, {"n_readouts": "count(*)", **wanted})
+    spreads = aggregate_columns(
+        rows, keys, series, lambda value: {"n_readouts": "count(*)", **spread_aggregates(value)}
+    ).selectExpr(
+        *keys, f"column_no + {len(layout.counters)}", "n_readouts", sql.array(HISTOGRAM_STATISTICS)
+    )
+    lined_up = {
+        "n_readouts": "max(n_readouts)",
+        "cells": "flatten(sort_array(collect_list(struct(column_no, cells))).cells)",
+    }
+    names = suffixed(layout.counters, COUNTER_STATISTICS) + suffixed(series, HISTOGRAM_STATISTICS)
+    places = {name: place for place, name in enumerate(names)}
+    places[STUDY_LENGTH] = places[f"{TIME}_max"]
+    return aggregate(counters.union(spreads), keys, lined_up).selectExpr(
+        *keys, "n_readouts", *(f"cells[{places[name]}] {sql.quoted(name)}" for name in wanted)
+    )
+
+
+def _counter_rows(
+    rows: DataFrame, keys: Sequence[str], statistics: Sequence[str], counters: Sequence[str]
+) -> DataFrame:
+    values = numbered_values(rows.withColumn(TIME, known(TIME)), counters, [*keys, TIME])
+    described = counter_aggregates("value")
+    return aggregate(values, [*keys, "column_no"], {name: described[name] for name in statistics})
 
 
 def counter_statistics(
     readouts: DataFrame, statistics: Sequence[str], counters: Sequence[str] = COUNTERS
 ) -> DataFrame:
     """One row per vehicle and ``counter`` with the chosen ``counter_aggregates``."""
-    timed = identified(readouts).withColumn(TIME, known(TIME))
-    values = numbered_values(timed, counters, [VEHICLE, TIME])
-    described = counter_aggregates("value")
-    chosen = {name: described[name] for name in statistics}
-    return name_columns(aggregate(values, [VEHICLE, "column_no"], chosen), counters, "counter")
+    rows = _counter_rows(identified(readouts), [VEHICLE], statistics, counters)
+    return name_columns(rows, counters, "counter")
 
 
 def counter_summaries(readouts: DataFrame, counters: Sequence[str] = COUNTERS) -> DataFrame:
@@ -147,15 +180,20 @@ def entropy_statistics(readouts: DataFrame, layout: SensorLayout = FLEET_LAYOUT)
         .selectExpr(VEHICLE, "column_no", f"{histograms.entropy('masses')} AS entropy")
     )
     spread = {f"entropy_{name}": text for name, text in spread_aggregates("entropy").items()}
-    summary = aggregate(entropies, [VEHICLE, "column_no"], {"n_readouts": "count(entropy)"} | spread)
+    summary = aggregate(
+        entropies, [VEHICLE, "column_no"], {"n_readouts": "count(entropy)"} | spread
+    )
     return name_columns(summary, list(layout.families), "family")
 
 
 def bin_statistics(readouts: DataFrame, bins: Sequence[str] = FLEET_LAYOUT.bins) -> DataFrame:
     """One row per vehicle and ``bin_name``: ``n_known``, mean, sample std and extremes."""
-    values = numbered_values(identified(readouts), bins, [VEHICLE])
-    aggregates = {"n_known": "count(value)"} | spread_aggregates("value")
-    summary = name_columns(aggregate(values, [VEHICLE, "column_no"], aggregates), bins, "bin_name")
+
+    def aggregates(value: str) -> dict[str, str]:
+        return {"n_known": f"count({value})", **spread_aggregates(value)}
+
+    numbered = aggregate_columns(identified(readouts), [VEHICLE], bins, aggregates)
+    summary = name_columns(numbered, bins, "bin_name")
     return summary.withColumnsRenamed({"min": "min_value", "max": "max_value"})
 
 

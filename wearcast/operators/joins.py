@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructType
 
 from wearcast.session import materialize
 from wearcast.validation import require_unique
@@ -14,18 +15,35 @@ BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 2_000
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """The size of a value in Spark's row format, rounded up."""
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, ArrayType):
+        start = F.lit(0).cast("long")
+        content = F.aggregate(
+            value, start, lambda size, item: size + _bytes(item, kind.elementType)
+        )
+    elif isinstance(kind, NumericType | BooleanType):
+        return F.lit(8)
+    else:
+        content = F.octet_length(value.cast("string"))
+    return 24 + F.coalesce(content, F.lit(0))
+
+
 class Dimension:
-    """A table with one row, of about ``row_bytes``, per key ``on``, ready to be joined to facts.
+    """A table with one row per key ``on``, ready to be joined to facts.
 
-    It is counted, and broadcast if it is small. Otherwise only its rows for the most frequent
+    It is measured, and broadcast if it is small. Otherwise only its rows for the most frequent
     fact keys are broadcast. Their facts are never shuffled, and no key that is shuffled holds
     more than 1 / ``HOT_KEYS`` of the facts.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], row_bytes: int = 128):
+    def __init__(self, rows: DataFrame, on: Sequence[str], max_bytes: int = BROADCAST_BYTES):
         self.rows = materialize(rows)
         self.on = list(on)
-        self.is_small = self.rows.count() * row_bytes <= BROADCAST_BYTES
+        size = self.rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0]
+        self.is_small = (size or 0) <= max_bytes
 
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join of the facts to the dimension."""
@@ -42,14 +60,10 @@ class Dimension:
 
 
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    row_bytes: int = 128,
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join facts to a ``Dimension`` that is needed only once."""
-    return Dimension(dimension, on, row_bytes).attach(facts, how)
+    return Dimension(dimension, on).attach(facts, how)
 
 
 def enrich(
@@ -58,10 +72,10 @@ def enrich(
     """Put a dimension's columns on every fact; facts without a match stay.
 
     A dimension column whose name is taken gets the suffix ``_{name}``. With ``validate``, a
-    dimension that repeats a key stops the job instead of multiplying facts.
+    dimension that repeats a key stops the job; without it, such a key multiplies its facts.
     """
-    if validate:
-        require_unique(dimension, on, name)
     clashes = (set(facts.columns) & set(dimension.columns)) - set(on)
     renamed = dimension.withColumnsRenamed({column: f"{column}_{name}" for column in clashes})
-    return lookup(facts, renamed, on, "left", row_bytes=32 * len(dimension.columns))
+    if not validate:
+        return facts.join(renamed, list(on), "left")
+    return lookup(facts, require_unique(renamed, on, name), on, "left")

@@ -38,7 +38,7 @@ def nearest_neighbors(
     points_per_pivot: int = POINTS_PER_PIVOT,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """For each vehicle, the ``place``, ``neighbor_id`` and ``distance`` of its ``k`` nearest others.
+    """The ``place``, ``neighbor_id`` and ``distance`` of each vehicle's ``k`` nearest others.
 
     Ties go to the smaller id. A vehicle's own cell gives a radius that holds ``k`` others, and the
     cells within ``reach`` times that radius are searched. At 1 the graph is exact; below 1 it is
@@ -69,7 +69,7 @@ def nearest_neighbors(
     )
     if eligible.where(F.col("copy_no") > k).isEmpty():
         return graph
-    return graph.unionByName(_links_of_surplus_copies(points, eligible, k, cells.pivots.shape[1]))
+    return graph.unionByName(_links_of_surplus_copies(points, eligible, k))
 
 
 def _with_radius(shard: pa.Table, pivots: np.ndarray, k: int, reach: float) -> pa.Table:
@@ -105,7 +105,7 @@ def _closest(visitors: pa.Table, residents: pa.Table, k: int) -> Iterator[tuple[
         yield guest_ids[rows][guest[best]], host_ids[host[best]], exact[best]
 
 
-def _links_of_surplus_copies(points: DataFrame, eligible: DataFrame, k: int, width: int) -> DataFrame:
+def _links_of_surplus_copies(points: DataFrame, eligible: DataFrame, k: int) -> DataFrame:
     """Link the copies of a point beyond the eligible ones to its ``k`` smallest ids."""
     crowds = (
         eligible.groupBy("vector")
@@ -113,7 +113,7 @@ def _links_of_surplus_copies(points: DataFrame, eligible: DataFrame, k: int, wid
         .where(F.size("ids") > k)
     )
     return (
-        lookup(points, crowds, ["vector"], row_bytes=8 * (2 * width + k + 8))
+        lookup(points, crowds, ["vector"])
         .where(F.col(VEHICLE) > F.col("ids")[k])
         .select(VEHICLE, F.posexplode(F.slice("ids", 1, k)).alias("place", "neighbor_id"))
         .withColumns({"place": F.col("place") + 1, "distance": F.lit(0.0)})

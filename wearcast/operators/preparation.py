@@ -39,7 +39,7 @@ class Imputer:
         return frame.select(VEHICLE, *keep, F.expr(filled).cast("array<double>").alias("vector"))
 
     def values(self, frame: DataFrame, *keep: str) -> DataFrame:
-        """One row per input row and feature: ``column_no``, ``was_missing`` and filled ``value``."""
+        """Per input row and ``column_no``: the filled ``value`` and whether it ``was_missing``."""
         median = doubles(self.medians.values())[F.col("column_no")]
         return numbered_values(frame, self.features, keep).withColumns(
             {"was_missing": F.isnull("value"), "value": F.coalesce("value", median)}

@@ -61,7 +61,7 @@ def quantile(q: float | Column) -> Column:
 def describe(
     values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """Per group: ``n_rows``, and ``n_known``, mean, sample std, extremes and quantiles of ``value``."""
+    """Per group: ``n_rows``, and the count, moments, extremes and quantiles of ``value``."""
     mean = F.try_divide("sum_total", "known_total")
     squares = F.sum(F.col("n") * (F.col("value") - mean) ** 2)
     count = F.max("known_total")
@@ -89,7 +89,9 @@ def column_quantiles(frame: DataFrame, columns: Sequence[str], q: float) -> dict
     """
     values = numbered_values(frame, columns).dropna()
     margin = 4 / SKETCH_ACCURACY
-    ends = F.percentile_approx("value", [max(q - margin, 0.0), min(q + margin, 1.0)], SKETCH_ACCURACY)
+    ends = F.percentile_approx(
+        "value", [max(q - margin, 0.0), min(q + margin, 1.0)], SKETCH_ACCURACY
+    )
     # Among few values the margin is less than one place, so they are all kept.
     bracket = F.when(F.count("*") > SKETCH_ACCURACY, ends).otherwise(
         F.array(F.min("value"), F.max("value"))

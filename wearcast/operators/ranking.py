@@ -123,7 +123,9 @@ def side_by_side(scored: DataFrame, by: Sequence[str], before: str, after: str)
     pair = scored.where(F.col("model_name").isin(before, after))
     columns = []
     for metric, short in (("roc_auc", "roc_auc"), ("average_precision", "ap")):
-        old, new = (F.max(F.when(F.col("model_name") == name, F.col(metric))) for name in (before, after))
+        old, new = (
+            F.max(F.when(F.col("model_name") == name, F.col(metric))) for name in (before, after)
+        )
         columns += [old.alias(f"{before}_{short}"), new.alias(f"{after}_{short}")]
         columns.append((new - old).alias(f"{short}_gain"))
     return ranking_metrics(pair, [*by, "model_name"]).groupBy(*by).agg(*columns)

@@ -1,10 +1,11 @@
-"""Choosing, aligning and unpivoting feature columns."""
+"""Working with many columns at once: choosing, aligning, unpivoting and aggregating them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import itertools
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -59,3 +60,46 @@ def name_columns(frame: DataFrame, columns: Sequence[str], name: str = "feature"
     """Replace ``column_no`` by the name of the column that it stands for."""
     named = frame.withColumn("column_no", texts(columns)[F.col("column_no")])
     return named.withColumnRenamed("column_no", name)
+
+
+def aggregate(frame: DataFrame, by: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+    """Group by ``by`` and compute the named SQL aggregates."""
+    named = (F.expr(f"{text} AS {sql.quoted(name)}") for name, text in aggregates.items())
+    return frame.groupBy(*by).agg(*named)
+
+
+def aggregate_columns(
+    frame: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    aggregates: Callable[[str], Mapping[str, str]],
+    width: int = 10,
+) -> DataFrame:
+    """One row per group and ``column_no``, with the SQL ``aggregates`` of the known values.
+
+    The columns are stacked ``width`` to a row. That stays below the 100 fields up to which Spark
+    compiles an aggregation as a whole, and needs far fewer hash lookups than a row per value.
+    """
+    slots = [f"_slot_{number}" for number in range(width)]
+    padded = [*map(sql.quoted, columns), *["NULL"] * (-len(columns) % width)]
+    rows = [
+        ", ".join([str(number * width), *(f"double({cell})" for cell in cells)])
+        for number, cells in enumerate(itertools.batched(padded or ["NULL"] * width, width))
+    ]
+    stacked = frame.selectExpr(
+        *by, f"stack({len(rows)}, {', '.join(rows)}) AS (_start, {', '.join(slots)})"
+    ).withColumns({slot: known(slot) for slot in slots})
+
+    summaries = sql.array(sql.struct(aggregates(slot)) for slot in slots)
+    return (
+        aggregate(stacked, [*by, "_start"], {"summaries": summaries})
+        .selectExpr(*by, "_start", "posexplode(summaries) AS (slot, summary)")
+        .selectExpr(*by, "_start + slot AS column_no", "summary.*")
+        .where(F.col("column_no") < len(columns))
+    )
+
+
+def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, so the optimizer can't copy them into each use."""
+    row = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return frame.select("*", F.inline(F.array(row)))

@@ -35,7 +35,8 @@ def sample(
     """
     population = frame.count() if population is None else population
     ticket = lottery(VEHICLE, seed=seed)
-    drawn = frame.where(shortlisted(ticket, count, population)).orderBy(ticket, VEHICLE).limit(count)
+    shortlist = frame.where(shortlisted(ticket, count, population))
+    drawn = shortlist.orderBy(ticket, VEHICLE).limit(count)
     return drawn.withColumns(
         {"draw_no": place(ticket, VEHICLE), "population": F.lit(population).cast("long")}
     )

@@ -30,7 +30,9 @@ def mann_whitney(cases: DataFrame, features: Sequence[str]) -> DataFrame:
         numbered_values(cases.where(is_misjudged()), features, ["error_type"])
         .dropna()
         .groupBy("column_no", "value")
-        .agg(*(F.count_if(F.col("error_type") == kind).alias(kind.lower()) for kind in ("FP", "FN")))
+        .agg(
+            *(F.count_if(F.col("error_type") == kind).alias(kind.lower()) for kind in ("FP", "FN"))
+        )
     )
     fp, fn = F.col("fp"), F.col("fn")
     tied = (fp + fn).cast("double")
@@ -136,7 +138,9 @@ def _others_within(radii: DataFrame) -> DataFrame:
     value, radius, edge = F.col("value"), F.col("radius"), F.col("edge")
     ends = {"start": -upper_reach(-value, radius), "end": upper_reach(value, radius)}
     marks = F.expr("stack(3, start, -1, value, 0, end, 1) AS (position, edge)")
-    events = materialize(radii.withColumns(ends)).select("column_no", "missed", value, "count", marks)
+    events = materialize(radii.withColumns(ends)).select(
+        "column_no", "missed", value, "count", marks
+    )
 
     cases = F.when(edge == 0, F.col("count")).otherwise(0)
     amounts = {"all": cases, "missed": cases * F.col("missed").cast("int")}

@@ -25,7 +25,9 @@ def histogram_traces(
 
     ``step_no`` numbers a vehicle's distinct time steps from 1.
     """
-    totals = {f"{family}_total": F.expr(histograms.total(bins)) for family, bins in families.items()}
+    totals = {
+        f"{family}_total": F.expr(histograms.total(bins)) for family, bins in families.items()
+    }
     timed = readouts.where(known(TIME).isNotNull()).withColumns(totals).select(*keys, TIME, *totals)
     traces = materialize(lookup(timed, vehicles, keys))
     steps = ranked(traces.select(*keys, TIME).distinct(), keys, [TIME])

@@ -66,7 +66,9 @@ def error_effect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mann_whitney_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each feature for a difference between false alarms and missed failures."""
-    return separation.with_adjusted_p_values(separation.mann_whitney(*inputs.cases(spark, data_dir)))
+    return separation.with_adjusted_p_values(
+        separation.mann_whitney(*inputs.cases(spark, data_dir))
+    )
 
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +112,11 @@ def error_vehicle_traces(
     The smallest id of each split and error type is marked ``representative``. Writes the
     ``traces`` sorted by vehicle and time.
     """
-    model, readouts = inputs.stored_model(spark, data_dir, model_dir), inputs.readouts(spark, data_dir)
-    matrix = model.recipe.matrix(readouts, inputs.labels(spark, data_dir), inputs.specs(spark, data_dir))
+    model = inputs.stored_model(spark, data_dir, model_dir)
+    readouts = inputs.readouts(spark, data_dir)
+    matrix = model.recipe.matrix(
+        readouts, inputs.labels(spark, data_dir), inputs.specs(spark, data_dir)
+    )
     judged = inputs.judged(matrix.withColumnRenamed(LABEL, "y_true"), model)
     errors = materialize(judged.where(is_misjudged()).select(*SPLIT_KEYS, "error_type"))
 

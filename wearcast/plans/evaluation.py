@@ -89,7 +89,9 @@ def choose_cost_threshold(
     )
     outputs = Outputs(spark, output_dir)
     swept = outputs.table(
-        "validation_sweep", thresholds.sweep(inputs.in_split(scored, "validation"), [], costs=model.costs)
+        "validation_sweep", thresholds.sweep(
+            inputs.in_split(scored, "validation"), [], costs=model.costs
+        )
     )
     model = replace(model, threshold=thresholds.cheapest_threshold(swept))
     steps = [

@@ -59,7 +59,8 @@ def _ranking(scores: str, keys: str) -> str:
 
 
 SPLIT_METRICS = f"""
-    SELECT * EXCLUDE (step_no, threshold), fp / (fp + tn + 1e-9) AS fpr, fn / (fn + tp + 1e-9) AS fnr
+    SELECT * EXCLUDE (step_no, threshold),
+           fp / (fp + tn + 1e-9) AS fpr, fn / (fn + tp + 1e-9) AS fnr
     FROM ({_sweep(USABLE_SCORES, "model_name, split", 1, "0.51::DOUBLE")})"""
 
 CLASSIFICATION_REPORT = f"""
@@ -111,7 +112,8 @@ PRECISION_RECALL_SWEEP = f"""
     FROM ({_sweep(USABLE_SCORES, "model_name, split", 20, "step_no * (0.98e0 / 19) + 0.01e0")})"""
 
 COST_SWEEP = f"""
-    SELECT *, (row_number() OVER (PARTITION BY model_name, split ORDER BY cost, step_no))::INT AS place
+    SELECT *,
+           (row_number() OVER (PARTITION BY model_name, split ORDER BY cost, step_no))::INT AS place
     FROM ({_sweep(USABLE_SCORES, "model_name, split", 99, _CANDIDATE)})"""
 
 CALIBRATION_CURVE = f"""

@@ -51,12 +51,21 @@ def shapley_values(spark: SparkSession, data_dir: str, model_dir: str | None = N
     )
 
 
-def shapley_local_top(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def shapley_local_top(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Explain one false alarm and one missed failure by their 20 largest contributions."""
     explainer, errors = _explainer_and_errors(spark, data_dir, model_dir)
     explained = explainer.explain(representatives(errors, ["error_type"]), "error_type", "y_proba")
     return shapley.largest_contributions(explained).select(
-        "error_type", "place", VEHICLE, "y_proba", "feature", "contribution", "base_value", "remainder"
+        "error_type",
+        "place",
+        VEHICLE,
+        "y_proba",
+        "feature",
+        "contribution",
+        "base_value",
+        "remainder",
     )
 
 
@@ -71,7 +80,7 @@ def shapley_cohort_importance(
 def fp_cluster_explanations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Explain three vehicles from each cluster of the model's false alarms. Writes the ``clusters``."""
+    """Explain three vehicles from each cluster of the false alarms. Writes the ``clusters``."""
     explainer, errors = _explainer_and_errors(spark, data_dir, model_dir)
     alarms = errors.where("error_type = 'FP'")
     clusters = Outputs(spark, output_dir).table(
@@ -91,7 +100,9 @@ def ice_curves(spark: SparkSession, data_dir: str, model_dir: str | None = None)
     return curves.select(VEHICLE, "feature", "point_no", "grid_value", "probability")
 
 
-def partial_dependence(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def partial_dependence(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Show how the mean probability responds as one key feature moves."""
     model, test = inputs.model_and_test_rows(spark, data_dir, model_dir)
     return dependence.mean_curves(model.ensemble, test, KEY_FEATURES)

@@ -70,7 +70,9 @@ def build_train_features_declared(
     writes = [
         partial(outputs.csv, "matrix", matrix),
         partial(outputs.report, "label_counts", profile.value_shares(matrix, [], LABEL)),
-        partial(outputs.report, "most_missing", gaps.orderBy(F.desc("n_missing"), "feature").limit(20)),
+        partial(
+            outputs.report, "most_missing", gaps.orderBy(F.desc("n_missing"), "feature").limit(20)
+        ),
         lambda: log.info("The train matrix has %d vehicles", matrix.count()),
     ]
     concurrently(spark, writes)
@@ -147,14 +149,18 @@ def incremental_feature_refresh(
     readouts, layout = _readouts_with_layout(spark, data_dir)
 
     def delivery(load_no: int) -> DataFrame:
-        statistics = features.bin_statistics(readouts.where(F.col("load_no") == load_no), layout.bins)
+        statistics = features.bin_statistics(
+            readouts.where(F.col("load_no") == load_no), layout.bins
+        )
         return statistics.withColumn("last_load", F.lit(load_no))
 
     folder = Outputs(spark, output_dir).path("bin_features")
-    table = KeyedTable(spark, folder, [VEHICLE, "bin_name"], delivery(0).schema)
+    table = KeyedTable(spark, folder, [VEHICLE], delivery(0).schema)
     pending = readouts.select("load_no").where(~F.col("load_no").isin(table.applied())).distinct()
-    for load_no in sorted(collect_bounded(pending, MAX_PENDING_LOADS, "pending loads")[0].to_pylist()):
+    for load_no in sorted(
+        collect_bounded(pending, MAX_PENDING_LOADS, "pending loads")[0].to_pylist()
+    ):
         vehicles = readouts.where(F.col("load_no") == load_no).select(VEHICLE).distinct()
-        earlier = table.read().join(vehicles, VEHICLE, "left_semi")
-        table.upsert(features.merge_bin_statistics(delivery(load_no), earlier), load_no)
+        merged = features.merge_bin_statistics(delivery(load_no), table.read(vehicles))
+        table.upsert(merged, load_no)
     return table.read()

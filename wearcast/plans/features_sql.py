@@ -39,7 +39,8 @@ HISTOGRAM_BIN_STATISTICS = f"""
 
 INCREMENTAL_FEATURE_REFRESH = f"""
     SELECT * FROM ({HISTOGRAM_BIN_STATISTICS})
-    JOIN (SELECT vehicle_id, max(load_no) AS last_load FROM readouts GROUP BY ALL) USING (vehicle_id)"""
+    JOIN (SELECT vehicle_id, max(load_no) AS last_load FROM readouts GROUP BY ALL)
+    USING (vehicle_id)"""
 
 _FAMILY_BINS = ", ".join(f"[{', '.join(bins)}]" for bins in FLEET_LAYOUT.families.values())
 
@@ -77,7 +78,8 @@ SPEC_VOCABULARY = f"""
                        ELSE 'encoded' END AS status
         FROM counts)
     SELECT *, CASE WHEN status = 'encoded' THEN
-        (row_number() OVER (PARTITION BY status ORDER BY spec_column, category) - 1)::INT END AS flag_no
+        (row_number() OVER (PARTITION BY status ORDER BY spec_column, category) - 1)::INT
+    END AS flag_no
     FROM judged"""
 
 BUILD_TRAIN_FEATURES_DECLARED = f"""

@@ -32,7 +32,9 @@ def ingest_uploads(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``absent_files``, which names what keeps an upload from landing.
     """
     outputs = Outputs(spark, output_dir)
-    report = outputs.table("file_report", lake.land_uploads(_lines(spark, data_dir), outputs.folder))
+    report = outputs.table(
+        "file_report", lake.land_uploads(_lines(spark, data_dir), outputs.folder)
+    )
     outputs.report("absent_files", report.where("NOT present").select("upload", SPLIT, "kind"))
     return report
 
@@ -76,7 +78,9 @@ def normalize_upload_labels(
     labels = (
         uploads.data_lines(lines, headers.where("source_column IS NOT NULL"), text_prefix=None)
         .where("rejection IS NULL")
-        .select("file_path", "line_no", VEHICLE, "source_column", uploads.binary_label().alias(LABEL))
+        .select(
+            "file_path", "line_no", VEHICLE, "source_column", uploads.binary_label().alias(LABEL)
+        )
     )
     placeholders = unlabelled.select("file_path", F.lit(1).alias("line_no"))
     return labels.unionByName(placeholders, allowMissingColumns=True)

@@ -66,7 +66,9 @@ def merge_training_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per split, the key faults that would drop, repeat or unlabel a vehicle."""
     return profile.key_faults(
-        inputs.readouts(spark, data_dir), inputs.labels(spark, data_dir), inputs.specs(spark, data_dir)
+        inputs.readouts(spark, data_dir),
+        inputs.labels(spark, data_dir),
+        inputs.specs(spark, data_dir),
     )
 
 
@@ -79,7 +81,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.col("label")
     target = F.when(F.col(SPLIT) == "train", label).otherwise(is_failure_class(label))
     negatives, positives = (
-        F.sum(F.when(target == value, F.col("n_vehicles")).otherwise(0)).over(Window.partitionBy(SPLIT))
+        F.sum(F.col("n_vehicles") * (target == value).cast("int")).over(Window.partitionBy(SPLIT))
         for value in (0, 1)
     )
     return shares.select(
@@ -106,7 +108,9 @@ def sequence_length_summary(
     """
     ranges = materialize(
         vehicle_time_ranges(spark, data_dir).select(
-            SPLIT, F.col("n_steps").cast("double").alias("length"), F.col("time_range").alias("range")
+            SPLIT,
+            F.col("n_steps").cast("double").alias("length"),
+            F.col("time_range").alias("range"),
         )
     )
     lengths = ranges.withColumnRenamed("length", "value")
@@ -122,7 +126,9 @@ def sensor_value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every sensor's known values in 50 equal-width bins."""
     readouts = inputs.readouts(spark, data_dir)
     sensors = SensorLayout.infer(readouts.columns).sensors
-    counts = equal_width_histogram(numbered_values(readouts, sensors), ["column_no"], HISTOGRAM_BINS)
+    counts = equal_width_histogram(
+        numbered_values(readouts, sensors), ["column_no"], HISTOGRAM_BINS
+    )
     return name_columns(counts, sensors, "sensor")
 
 

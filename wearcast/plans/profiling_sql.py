@@ -58,7 +58,8 @@ _FAULTS = {
     "no_spec": _unmatched("readouts", "vehicle_specs"),
     "label_without_readouts": _unmatched("outcomes", "readouts"),
     "spec_without_readouts": _unmatched("vehicle_specs", "readouts"),
-    "repeated_label_id": "SELECT split FROM outcomes GROUP BY split, vehicle_id HAVING count(*) > 1",
+    "repeated_label_id": """
+        SELECT split FROM outcomes GROUP BY split, vehicle_id HAVING count(*) > 1""",
     "repeated_spec_id": """
         SELECT split FROM vehicle_specs GROUP BY split, vehicle_id HAVING count(*) > 1""",
 }
@@ -104,7 +105,8 @@ SENSOR_VALUE_HISTOGRAMS = f"""
                min(value) - pad AS lo, max(value) + pad AS hi
         FROM cells GROUP BY sensor),
     counts AS (
-        SELECT sensor, least(floor((50 * (value - lo)) / (hi - lo)), 49)::INT AS bin_no, count(*) AS n
+        SELECT sensor, least(floor((50 * (value - lo)) / (hi - lo)), 49)::INT AS bin_no,
+               count(*) AS n
         FROM cells JOIN ranges USING (sensor) GROUP BY ALL)
     SELECT sensor, bin_no, lo + bin_no * (hi - lo) / 50 AS lower_edge,
            lo + (bin_no + 1) * (hi - lo) / 50 AS upper_edge, coalesce(n, 0) AS n_values

@@ -53,7 +53,9 @@ def analyse_errors(
         [
             lambda: principal_components(standardized(points)).select(VEHICLE, "pc1", "pc2"),
             lambda: _cluster_as(kmeans.kmeans_clusters(alarm_points), "fp_cluster"),
-            lambda: _cluster_as(density.density_clusters(standardized(alarm_points)), "density_cluster"),
+            lambda: _cluster_as(
+                density.density_clusters(standardized(alarm_points)), "density_cluster"
+            ),
             lambda: isolation.mark_outliers(points).select(VEHICLE, "outlier"),
         ],
     )

@@ -27,8 +27,10 @@ def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.with_holdout(cases.select(VEHICLE, "y_true"), "y_true")
 
 
-def background_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Draw the test vehicles that explanations are measured against; write them as ``background``."""
+def background_sample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Draw the test vehicles that explanations are measured against. Writes the ``background``."""
     test = inputs.in_split(inputs.fleet(spark, data_dir), "test").withColumnRenamed("y_true", LABEL)
     drawn = Outputs(spark, output_dir).table("background", sampling.sample(test, BACKGROUND_ROWS))
     return drawn.select("draw_no", VEHICLE, "population")

@@ -76,7 +76,9 @@ def score_request_stream(
     """Answer scoring requests as they arrive, once each, and return all results so far."""
     model = inputs.stored_model(spark, data_dir, model_dir)
     arriving = stream_table(spark, data_dir, "score_requests")
-    return result_rows(requests.answer_stream(arriving, model, Outputs(spark, output_dir), interval))
+    return result_rows(
+        requests.answer_stream(arriving, model, Outputs(spark, output_dir), interval)
+    )
 
 
 def stream_request_health(

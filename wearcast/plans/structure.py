@@ -60,10 +60,14 @@ def neighbor_graph(spark: SparkSession, data_dir: str, output_dir: str | None =
     kinds = points.select(VEHICLE, "error_type")
     links = nearest_neighbors(points)
     typed = lookup(
-        links.join(kinds, VEHICLE), kinds.toDF("neighbor_id", "neighbor_error_type"), ["neighbor_id"]
+        links.join(kinds, VEHICLE),
+        kinds.toDF("neighbor_id", "neighbor_error_type"),
+        ["neighbor_id"],
     )
     outputs = Outputs(spark, output_dir)
-    graph = outputs.table("graph", typed.select(*links.columns, "error_type", "neighbor_error_type"))
+    graph = outputs.table(
+        "graph", typed.select(*links.columns, "error_type", "neighbor_error_type")
+    )
     mix = (
         F.count_if(F.col("neighbor_error_type") == kind).alias(f"n_{kind.lower()}")
         for kind in ERROR_TYPES
@@ -107,12 +111,16 @@ def fp_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans.kmeans_clusters(imputed_points(*_false_alarms(spark, data_dir)))
 
 
-def fp_cluster_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fp_cluster_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Describe each cluster of false alarms by its feature means. Writes the ``clusters``."""
     return cohorts.cluster_profiles(_cluster_moments(spark, data_dir, output_dir))
 
 
-def fp_cluster_contrasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fp_cluster_contrasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Show what sets false-alarm cluster 1 apart from clusters 0 and 2. Writes the ``clusters``."""
     return cohorts.cluster_contrasts(_cluster_moments(spark, data_dir, output_dir), 1, [0, 2])
 

@@ -1,7 +1,7 @@
 """A Parquet table that takes idempotent upserts.
 
 Each upsert writes only its own rows, to a new folder, and then a marker that commits it. Readers
-take the newest committed row of each key. Nothing that is committed is ever rewritten, so a job
+take the newest committed rows of each key. Nothing that is committed is ever rewritten, so a job
 can stop at any point. Every so often an upsert writes a full snapshot instead, which bounds what
 a read has to merge; older folders are then no longer read and can be expired.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from wearcast.operators.ordering import top_per_group
+from wearcast.session import materialize
 from wearcast.sources import files
 
 SNAPSHOT_EVERY = 16
@@ -23,7 +23,7 @@ SNAPSHOT_EVERY = 16
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table in ``folder``, with one row of ``schema`` per value of ``keys``. One writer only."""
+    """The table in ``folder``, for one writer. Rows with equal non-null ``keys`` change as one."""
 
     spark: SparkSession
     folder: str
@@ -36,7 +36,7 @@ class KeyedTable:
         return [int(marker.rpartition("_")[2]) for marker in self._markers()]
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows by key. A batch id that is committed already changes nothing."""
+        """Replace all rows of the given rows' keys. A batch that is committed changes nothing."""
         applied = self.applied()
         if batch_id in applied:
             return
@@ -44,16 +44,26 @@ class KeyedTable:
         is_snapshot = version % self.snapshot_every == 0
         rows = rows.withColumn("_version", F.lit(version))
         if is_snapshot and version:
-            rows = self._newest(rows.unionByName(self._versions(self._live_folders())))
+            rows = materialize(rows)
+            rows = rows.unionByName(self._current().join(rows, list(self.keys), "left_anti"))
         rows.write.mode("overwrite").parquet(self._folder_of(version))
         marker = f"{version:010d}_{'snapshot' if is_snapshot else 'changes'}_{batch_id}"
         files.write_text(self.spark, files.child(self.folder, "commits", marker), "")
 
-    def read(self) -> DataFrame:
-        """The current content."""
-        folders = self._live_folders()
-        rows = self._versions(folders)
-        return (self._newest(rows) if len(folders) > 1 else rows).drop("_version")
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current content, or only that of the keys in ``wanted``."""
+        return self._current(wanted).select(self.schema.names)
+
+    def _current(self, wanted: DataFrame | None = None) -> DataFrame:
+        folders, keys = self._live_folders(), list(self.keys)
+        stored = StructType(list(self.schema)).add("_version", IntegerType())
+        rows = self.spark.read.schema(stored).parquet(*folders)
+        if len(folders) <= 1:
+            return rows if wanted is None else rows.join(wanted, keys, "left_semi")
+        newest = rows.groupBy(*keys).agg(F.max("_version").alias("_version"))
+        if wanted is not None:
+            newest = newest.join(wanted, keys, "left_semi")
+        return rows.join(newest, [*keys, "_version"], "left_semi")
 
     def _markers(self) -> list[str]:
         return files.list_names(self.spark, files.child(self.folder, "commits"))
@@ -65,10 +75,3 @@ class KeyedTable:
         markers = self._markers()
         start = max((at for at, marker in enumerate(markers) if "_snapshot_" in marker), default=0)
         return [self._folder_of(version) for version in range(start, len(markers))]
-
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
-        stored = StructType(list(self.schema)).add("_version", IntegerType())
-        return self.spark.read.schema(stored).parquet(*folders)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, self.keys, [F.desc("_version")], 1, "_age").drop("_age")

@@ -47,18 +47,20 @@ def land_uploads(lines: DataFrame, lake: str) -> DataFrame:
         )
         for table, (kinds, own) in TYPED_TABLES.items()
     }
-    tables[QUARANTINE] = checked.where("rejection IS NOT NULL").select(
-        "file_path", "line_no", "line_text", F.col("rejection").alias("reason"), *stamp
-    )
     writes = [
         partial(_replace_partitions, rows, files.child(lake, table), [SPLIT, "upload"])
         for table, rows in tables.items()
     ]
-    concurrently(lines.sparkSession, writes)
+
+    def audit() -> DataFrame:
+        audited = materialize(uploads.line_audit(checked, _FILE_KEYS))
+        rejected = audited.where("rejected IS NOT NULL").select("rejected.*", *stamp)
+        _replace_partitions(rejected, files.child(lake, QUARANTINE), [SPLIT, "upload"])
+        return uploads.file_statistics(audited, _FILE_KEYS)
+
+    statistics, *_ = concurrently(lines.sparkSession, [audit, *writes])
     loads = manifest.select("upload", "landed", load_id).distinct()
     _replace_partitions(loads, files.child(lake, LOADS), ["upload", "landed"])
-
-    statistics = uploads.file_statistics(checked, _FILE_KEYS)
     return manifest.join(statistics, _FILE_KEYS, "left").fillna(0)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wearcast.functions import sql
 from wearcast.functions.columns import known_array, texts
 from wearcast.layout import VEHICLE
+from wearcast.operators.reshape import computed_once
 from wearcast.validation import require_columns
 
 # Read as text, the JSON values 5 and "5" look the same. So every string in a body, keys included,
@@ -65,29 +66,23 @@ def parse_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
         objects="array<map<string, string>>",
         records=f"array<struct<{fields}>>",
     )
-    judged = _computed_once(
+    judged = computed_once(
         parsed,
         values=F.expr(f"transform(records, record -> {in_order})"),
         absent=F.array_except(texts(keys), F.flatten(F.transform("objects", F.map_keys))),
     )
     vectors = F.transform("values", lambda values: F.transform(values, _number))
-    return _computed_once(judged, fault=_fault()).select(
+    return computed_once(judged, fault=_fault()).select(
         *(column for column in requests.columns if column != "body"),
         F.when(F.isnull("fault"), vectors).alias("vectors"),
         "fault.*",
     )
 
 
-def _computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, so that the optimizer can't copy them into each use."""
-    row = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return frame.select("*", F.inline(F.array(row)))
-
-
 def _parse(frame: DataFrame, json: Column, /, **schemas: str) -> DataFrame:
     """Add the JSON text as read under each schema; null where it doesn't fit."""
     parsed = {name: F.from_json(json, schema, _STRICT_JSON) for name, schema in schemas.items()}
-    return _computed_once(frame, **parsed)
+    return computed_once(frame, **parsed)
 
 
 def _fault() -> Column:

@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from wearcast.functions import sql
 from wearcast.functions.columns import texts
 from wearcast.layout import FLEET_LAYOUT, SPLIT, SPLITS, TIME, VEHICLE, SensorLayout
-from wearcast.operators.features import vehicle_features
+from wearcast.operators.features import histogram_shapes, vehicle_features
 from wearcast.operators.joins import lookup
 from wearcast.operators.labels import LABEL_SOURCES, is_failure_class
+from wearcast.operators.reshape import computed_once
+from wearcast.session import materialize
 from wearcast.sources.csv_files import SPLIT_FILES, column_type
 
-HEADER_BYTES = 4_096
-
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _QUOTED = r'(?s)^"(.*)"\z'
 _INTEGER = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_NUMBER_OR_EMPTY = rf"^(?:{_DECIMAL})?+\z"
+_ONLY_NUMBERS = rf"^(?:(?:{_DECIMAL})?+,)*+(?:{_DECIMAL})?+\r?\z"
 _UPLOAD_PATH = r"^([^/]+)/([^/]+)/\2_([^/]+)\.csv\z"
 
 
@@ -41,8 +43,9 @@ def _fields(line: Column) -> Column:
 
 
 def _split_lines(lines: DataFrame, name: str) -> DataFrame:
-    content = F.regexp_replace("line_text", r"\r\z", "")
-    return lines.where(~F.col("line_text").isin("", "\r")).withColumn(name, _fields(content))
+    text = F.col("line_text")
+    content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return computed_once(lines.where(~text.isin("", "\r")), **{name: _fields(content)})
 
 
 def _integer(field: Column, sql_type: str) -> Column:
@@ -70,19 +73,20 @@ def data_lines(
 
     def is_malformed(name: Column, field: Column) -> Column:
         is_text = name.startswith(text_prefix) if text_prefix else F.lit(False)
-        return (field != "") & ~is_text & ~field.rlike(_DECIMAL)
+        return ~is_text & ~field.rlike(_NUMBER_OR_EMPTY)
 
+    # One match over the whole line clears most lines; only the others are checked field by field.
+    has_bad_number = ~F.col("line_text").rlike(_ONLY_NUMBERS) & F.array_contains(
+        F.zip_with("names", "fields", is_malformed), True
+    )
+    vehicle = _integer(F.get("fields", _place_in_header(VEHICLE)), "bigint")
     rejection = (
         F.when(F.size("fields") != F.size("names"), "wrong_field_count")
-        .when(F.col(VEHICLE).isNull(), "bad_vehicle_id")
-        .when(F.array_contains(F.zip_with("names", "fields", is_malformed), True), "bad_number")
-    )
-    headed = lookup(lines.where("line_no > 1"), file_headers, ["file_path"], row_bytes=HEADER_BYTES)
-    return (
-        _split_lines(headed, "fields")
-        .withColumn(VEHICLE, _integer(F.get("fields", _place_in_header(VEHICLE)), "bigint"))
-        .withColumn("rejection", rejection)
+        .when(vehicle.isNull(), "bad_vehicle_id")
+        .when(has_bad_number, "bad_number")
     )
+    headed = lookup(lines.where("line_no > 1"), file_headers, ["file_path"])
+    return computed_once(_split_lines(headed, "fields"), vehicle_id=vehicle, rejection=rejection)
 
 
 def with_places(file_headers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -103,7 +107,7 @@ def typed_fields(columns: Sequence[str], wanted: Sequence[str]) -> list[str]:
 
 
 def expected_files(lines: DataFrame) -> DataFrame:
-    """Keep the rows whose path an upload should have, and add ``upload``, ``split`` and ``kind``."""
+    """Keep the rows with a path that an upload owes; add ``upload``, ``split`` and ``kind``."""
     parts = {
         name: F.regexp_extract("file_path", _UPLOAD_PATH, group)
         for group, name in enumerate(("upload", SPLIT, "kind"), start=1)
@@ -119,7 +123,7 @@ def upload_manifest(lines: DataFrame) -> DataFrame:
         F.struct(
             F.lit(split).alias(SPLIT),
             F.lit(kind).alias("kind"),
-            F.bool_or(is_header & (F.col(SPLIT) == split) & (F.col("kind") == kind)).alias("present"),
+            F.max(is_header & (F.col(SPLIT) == split) & (F.col("kind") == kind)).alias("present"),
         )
         for split in SPLITS
         for kind in SPLIT_FILES[split]
@@ -132,25 +136,30 @@ def upload_manifest(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_statistics(checked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count the valid and rejected ``data_lines``, with control totals over the valid ones."""
+def line_audit(checked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shrink ``data_lines`` to the control figures of valid lines and the ``rejected`` lines."""
 
     def amount(name: Column, field: Column) -> Column:
         is_measure = (name != VEHICLE) & ~name.startswith("spec_") & (field != "")
         return F.when(is_measure, field.try_cast("double")).otherwise(0.0)
 
     valid = F.col("rejection").isNull()
+    evidence = F.struct("file_path", "line_no", "line_text", F.col("rejection").alias("reason"))
     amounts = F.zip_with("names", "fields", amount)
-    per_line = checked.select(
+    return checked.select(
         *by,
-        valid.alias("valid"),
+        F.when(~valid, evidence).alias("rejected"),
         F.when(valid, F.col(VEHICLE)).alias(VEHICLE),
         F.when(valid, F.size("fields") - F.size(F.array_remove("fields", ""))).alias("empty"),
         F.when(valid, F.aggregate(amounts, F.lit(0.0), lambda a, b: a + b)).alias("amount"),
     )
-    return per_line.groupBy(*by).agg(
-        F.count_if("valid").alias("valid_rows"),
-        F.count_if(~F.col("valid")).alias("rejected_rows"),
+
+
+def file_statistics(audited: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add up a ``line_audit``."""
+    return audited.groupBy(*by).agg(
+        F.count(VEHICLE).alias("valid_rows"),
+        F.count("rejected").alias("rejected_rows"),
         F.count_distinct(VEHICLE).alias("vehicles"),
         F.sum("empty").alias("null_cells"),
         F.sum("amount").alias("value_sum"),
@@ -175,7 +184,7 @@ def column_families(file_headers: DataFrame, layout: SensorLayout = FLEET_LAYOUT
             F.when(is_bin, "bin").otherwise("counter").alias("role"),
             "family",
             F.when(is_bin, F.count("*").over(members).cast("int")).alias("family_size"),
-            F.when(is_bin, F.row_number().over(members.orderBy("column_no")) - 1).alias("bin_position"),
+            F.when(is_bin, F.rank().over(members.orderBy("column_no")) - 1).alias("bin_position"),
         )
     )
 
@@ -217,14 +226,18 @@ def file_features(readout_lines: DataFrame, layout: SensorLayout = FLEET_LAYOUT)
         .selectExpr("file_path", VEHICLE, "bin_indexes", *typed_fields(columns, columns))
     )
     bin_indexes = {name: f"bin_indexes[{number}]" for number, name in enumerate(layout.bins)}
-    features = vehicle_features(readouts, ["file_path", VEHICLE], layout, bin_indexes)
+    shaped = readouts.selectExpr("* EXCEPT (bin_indexes)", *histogram_shapes(layout, bin_indexes))
+    features = vehicle_features(materialize(shaped), ["file_path", VEHICLE], layout)
 
+    # A feature is filled if its sensor is absent or, for a total or centroid, all of its family.
     sources = {sensor: (sensor,) for sensor in layout.sensors}
     sources |= {shape: layout.families[shape.rpartition("_")[0]] for shape in layout.shapes}
-    series = (sources.get(feature.rpartition("_")[0]) for feature in layout.features)
-    filled = sql.array(f"array_max({places(own)}) < 0" if own else "false" for own in series)
-    absences = file_headers.selectExpr("file_path", f"{filled} AS filled")
-    return lookup(features, absences, ["file_path"], row_bytes=HEADER_BYTES).selectExpr(
+    needs = texts(",".join(sources.get(name.rpartition("_")[0], ())) for name in layout.features)
+    filled = F.transform(
+        needs, lambda own: (own != "") & ~F.arrays_overlap("names", F.split(own, ","))
+    )
+    absences = file_headers.select("file_path", filled.alias("filled"))
+    return lookup(features, absences, ["file_path"]).selectExpr(
         "file_path",
         VEHICLE,
         *(

@@ -34,15 +34,16 @@ def land_readouts(
         "quarantined": readouts.withColumn("reason", reason).where("reason IS NOT NULL"),
     }
     streams = [
-        partial(sinks.append, rows, outputs, name, [SPLIT], interval) for name, rows in tables.items()
+        partial(sinks.append, rows, outputs, name, [SPLIT], interval)
+        for name, rows in tables.items()
     ]
     return concurrently(outputs.spark, streams)
 
 
 def track_counters(readouts: DataFrame, outputs: Outputs, interval: str | None = None) -> DataFrame:
     """Keep the table ``counter_features`` current, with one row per vehicle and counter."""
-    features, keys = counter_summaries(readouts), [VEHICLE, "counter"]
-    return sinks.upsert(features, outputs, "counter_features", keys, interval=interval)
+    features = counter_summaries(readouts)
+    return sinks.upsert(features, outputs, "counter_features", [VEHICLE], interval=interval)
 
 
 def track_risk(

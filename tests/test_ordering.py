@@ -47,8 +47,8 @@ def test_describe_handles_ties_single_values_and_empty_groups(scattered):
     assert actual.set_index("g")["std"]["same"] == 0
 
 
-@pytest.mark.parametrize("q", [0.5, 0.98])
-def test_column_quantiles_stay_exact_when_a_sketch_narrows_them(scattered, q):
+@pytest.mark.parametrize(("q", "sortable"), [(0.5, 0), (0.5, 20_000), (0.98, 0)])
+def test_column_quantiles_stay_exact_when_a_sketch_narrows_them(scattered, q, sortable):
     random = np.random.default_rng(0)
     table = pd.DataFrame(
         {
@@ -58,7 +58,7 @@ def test_column_quantiles_stay_exact_when_a_sketch_narrows_them(scattered, q):
             "empty": NAN,
         }
     )
-    actual = quantiles.column_quantiles(scattered.createDataFrame(table), list(table), q)
+    actual = quantiles.column_quantiles(scattered.createDataFrame(table), list(table), q, sortable)
     expected = table.replace(INF, NAN).quantile(q).dropna().to_dict()
     assert actual == pytest.approx(expected, rel=1e-12, abs=1e-6)
 

@@ -77,14 +77,14 @@ def test_training_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
     rows = spark.range(300).selectExpr("id AS vehicle_id", "sin(id) AS x", "int(x > 0.5) AS y_true")
     settings = BoostingSettings(n_trees=30, max_depth=2, learning_rate=0.3, seed=7)
     undisturbed = boosting.fit_ensemble(rows, ["x"], settings)
-    find_splits = boosting._find_splits
+    deepen = boosting._deepen
 
-    def after_a_loss(blocks, block_cells, active):
+    def after_a_loss(blocks, block_shape, active):
         if any(booster.settings == settings for booster in active.values()):
             blocks.unpersist(blocking=True)
-        return find_splits(blocks, block_cells, active)
+        return deepen(blocks, block_shape, active)
 
-    monkeypatch.setattr(boosting, "_find_splits", after_a_loss)
+    monkeypatch.setattr(boosting, "_deepen", after_a_loss)
     disturbed = boosting.fit_ensemble(rows, ["x"], settings)
     assert np.concatenate(disturbed.trees).tobytes() == np.concatenate(undisturbed.trees).tobytes()
 

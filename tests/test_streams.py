@@ -1,6 +1,7 @@
 """Streams and incremental jobs give the batch result across deliveries, stops and replays."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow.compute as pc
@@ -30,11 +31,9 @@ def forget_last_commit(output_dir):
             entry.unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
-    "job", [pytest.param(job, id=job.__name__, marks=uses(job)) for job in STREAMS]
-)
-def test_a_stream_resumes_after_a_crash(job, spark, runs, data_dir, tmp_path):
-    inbox, output_dir, table = tmp_path / "in", tmp_path / "out", STREAMS[job]
+def crash_and_resume(job, spark, data_dir, folder):
+    """Run on half the rows, crash, and run again once the rest has come. Requests come twice."""
+    inbox, output_dir, table = folder / "in", folder / "out", STREAMS[job]
     rows = pq.read_table(data_dir / f"{table}.parquet")
     halves = np.array_split(np.random.default_rng(0).permutation(rows.num_rows), 2)
     deliver(inbox, table, 0, rows.take(halves[0]))
@@ -44,9 +43,23 @@ def test_a_stream_resumes_after_a_crash(job, spark, runs, data_dir, tmp_path):
 
     forget_last_commit(output_dir)
     deliver(inbox, table, 1, rows if table == "score_requests" else rows.take(halves[1]))
-    resumed, at_once = to_pandas(job(spark, str(inbox), str(output_dir))), runs[job]
-    as_text = {"hour_start": str} if "hour_start" in resumed else {}
-    assert_same_rows(resumed.astype(as_text), at_once.astype(as_text))
+    return to_pandas(job(spark, str(inbox), str(output_dir)))
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, data_dir, tmp_path_factory):
+    with ThreadPoolExecutor() as pool:
+        yield {
+            job: pool.submit(crash_and_resume, job, spark, data_dir, tmp_path_factory.mktemp("run"))
+            for job in STREAMS
+        }
+
+
+@uses(*STREAMS)
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_resumes_after_a_crash(job, resumed, runs):
+    as_text = {"hour_start": str} if "hour_start" in runs[job] else {}
+    assert_same_rows(resumed[job].result().astype(as_text), runs[job].astype(as_text))
 
 
 @uses(features.incremental_feature_refresh)

@@ -94,10 +94,12 @@ def test_trees_that_grow_together_stay_close_to_the_textbook(spark, examples):
     assert np.abs(fitted - plain).mean() < 0.015
 
 
-def test_a_model_is_the_same_for_any_partitioning_and_company(spark, examples):
+def test_a_model_is_the_same_for_any_partitioning_and_company(spark, examples, monkeypatch):
     settings = BoostingSettings(n_trees=30, max_depth=3, learning_rate=0.1)
     rows = spark.createDataFrame(examples)
     alone = boosting.fit_ensemble(rows, FEATURES, settings)
+    monkeypatch.setattr(boosting, "MIN_TASK_CELLS", 1)
+    monkeypatch.setattr(boosting, "REDUCE_FAN_IN", 2)
     other, divided = boosting.fit_ensembles(
         rows.repartition(3), FEATURES, [replace(settings, seed=1), settings], min_block_rows=200
     )

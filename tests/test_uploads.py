@@ -8,7 +8,9 @@ from tests import brute_force
 from tests.support import assert_same_rows, frame, load, rows_of, uses
 from wearcast.layout import FLEET_LAYOUT, SensorLayout
 from wearcast.plans import ingest as jobs
+from wearcast.plans import inputs
 from wearcast.sources import csv_files, lake, uploads
+from wearcast.sources.tables import read_table
 from wearcast.validation import InputError
 
 LINES = "file_path string, line_no long, line_text string"
@@ -28,8 +30,7 @@ def lines_of(spark, files):
 def upload(name):
     return {
         f"{name}/{split}/{split}_{kind}.csv": list(CONTENT[kind])
-        for split, kinds in csv_files.SPLIT_FILES.items()
-        for kind in kinds
+        for split, kind in csv_files.DELIVERY_FILES
     }
 
 
@@ -38,6 +39,16 @@ def parsed(data_dir):
     return brute_force.read_upload_files(load(data_dir, "upload_lines"))
 
 
+def test_lines_are_numbered_across_the_parts_of_a_file(spark, tmp_path):
+    files = {"a/test/x.csv": [f"{n},é\r" * (n % 4) for n in range(300)], "b/train/y.csv": ["only"]}
+    for path, texts in files.items():
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_bytes("\n".join(texts).encode())
+    in_parts = spark.newSession()
+    in_parts.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    assert rows_of(uploads.read_lines(in_parts, str(tmp_path))) == rows_of(lines_of(spark, files))
+
+
 def test_each_fault_is_named(spark):
     verdicts = {
         '1,-.5e+3,"a ""b"", c"\r': None,
@@ -70,7 +81,7 @@ def test_loading_again_replaces_one_upload_and_spares_the_others(spark, tmp_path
     delivery = first | upload("b") | incomplete | {"d/notes.txt": ["x"]}
     report = lake.land_uploads(lines_of(spark, delivery), str(tmp_path))
     assert set(rows_of(report, "upload", "landed")) == {("a", True), ("b", True), ("c", False)}
-    quarantine = lake.read_landed(spark, str(tmp_path), "quarantine")
+    quarantine = read_table(spark, str(tmp_path), "quarantine")
     assert rows_of(quarantine, "file_path", "line_no", "reason") == [
         ("a/test/test_labels.csv", 3, "bad_vehicle_id")
     ]
@@ -79,13 +90,14 @@ def test_loading_again_replaces_one_upload_and_spares_the_others(spark, tmp_path
     second["a/train/train_operational_readouts.csv"][1] = "2.5,8,"
     del second["a/test/test_operational_readouts.csv"][1]
     lake.land_uploads(lines_of(spark, second), str(tmp_path))
-    readouts = lake.read_landed(spark, str(tmp_path), "readouts").where("split <> 'validation'")
-    assert rows_of(readouts, "upload", "split", "vehicle_id", "time_step", "s666_0", "s171_0") == [
-        ("a", "train", 8, 2.5, None, None),
-        ("b", "test", 7, 1.5, 20.0, None),
-        ("b", "train", 7, 1.5, 20.0, None),
+    readouts = read_table(spark, str(tmp_path), "readouts").where("split <> 'validation'")
+    assert rows_of(readouts, "split", "vehicle_id", "time_step", "s666_0", "s171_0") == [
+        ("test", 7, 1.5, 20.0, None),
+        ("train", 7, 1.5, 20.0, None),
+        ("train", 8, 2.5, None, None),
     ]
-    assert lake.read_landed(spark, str(tmp_path), "quarantine").isEmpty()
+    assert {row.in_study_repair for row in inputs.labels(spark, str(tmp_path)).collect()} == {1}
+    assert read_table(spark, str(tmp_path), "quarantine").isEmpty()
 
 
 def test_csv_survives_a_round_trip(spark, tmp_path):
@@ -102,11 +114,10 @@ def test_split_folders_are_renamed_typed_and_checked(spark, tmp_path):
     }
     with pytest.raises(InputError, match="train_tte.csv"):
         csv_files.read_split_folders(spark, str(tmp_path))
-    for split, kinds in csv_files.SPLIT_FILES.items():
-        (tmp_path / split).mkdir()
-        for kind in kinds:
-            content = raw.get(kind, "\n".join(CONTENT[kind]))
-            (tmp_path / split / f"{split}_{kind}.csv").write_text(content)
+    for split, kind in csv_files.DELIVERY_FILES:
+        (tmp_path / split).mkdir(exist_ok=True)
+        content = raw.get(kind, "\n".join(CONTENT[kind]))
+        (tmp_path / split / f"{split}_{kind}.csv").write_text(content)
     tables = csv_files.read_split_folders(spark, str(tmp_path))
     assert tables["readouts"].dtypes == [
         ("vehicle_id", "bigint"),
@@ -136,7 +147,8 @@ def test_ingest_report_matches_a_plain_reader(runs, parsed):
         measures = [field for name, field in cells if not name.startswith(("vehicle_id", "spec_"))]
         assert row.value_sum == pytest.approx(sum(map(float, filter(None, measures))))
 
-    landed = sum(len(runs.written(jobs.ingest_uploads, table)) for table in lake.TYPED_TABLES)
+    tables = [f"{table}.parquet" for table in csv_files.TABLE_OF_KIND.values()]
+    landed = sum(len(runs.written(jobs.ingest_uploads, table)) for table in tables)
     assert landed == report.valid_rows[report.landed].sum()
     assert len(runs.written(jobs.ingest_uploads, "absent_files")) == sum(~report.present)
 

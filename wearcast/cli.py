@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from wearcast.plans import (
@@ -97,7 +98,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         options["output_dir"] = arguments.output
     try:
         result = arguments.job(spark, arguments.input, **options)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         log.error("%s", error)
         return 1
     Outputs(spark, arguments.output).report("result", result)

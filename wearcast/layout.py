@@ -13,7 +13,8 @@ STUDY_LENGTH = "study_length_time_step"
 DECLARED_LENGTH = "length_of_study_time_step"
 
 SPLITS = ("train", "validation", "test")
-SPEC_COLUMNS = tuple(f"spec_{number}" for number in range(8))
+SPEC_PREFIX = "spec_"
+SPEC_COLUMNS = tuple(f"{SPEC_PREFIX}{number}" for number in range(8))
 
 # Sensor codes of the fleet: cumulative counters, and histogram families with their bin counts.
 COUNTERS = ("s171_0", "s666_0", "s427_0", "s837_0", "s309_0", "s835_0", "s370_0", "s100_0")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.decisions import DEFAULT_COSTS, PRODUCTION_THRESHOLD, Costs
 from wearcast.models.growth import BoostingSettings
-from wearcast.models.trees import LEAF, NODE, TreeEnsemble
+from wearcast.models.trees import LEAF, MAX_FEATURES, MAX_NODES, NODE, TreeEnsemble
 from wearcast.operators.encoding import Flag, flags_named
 from wearcast.operators.matrix import FeatureRecipe
 from wearcast.session import concurrently, literal_frame
@@ -25,10 +25,6 @@ from wearcast.sources.outputs import Outputs, is_unfinished
 from wearcast.sources.tables import table_path
 from wearcast.validation import InputError, collect_bounded
 
-# A model is sent to every task; at these sizes it takes about 40 MB.
-MAX_NODES = 1_000_000
-MAX_FEATURES = 20_000
-
 DETAILS_FILE = "model.json"
 THRESHOLD_FILE = "threshold.json"
 FEATURES_SCHEMA = "feature string, feature_no bigint"

@@ -6,6 +6,7 @@ A tree under construction keeps its nodes in heap order: the children of node ``
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -27,6 +28,19 @@ GRADIENT_STEP = 2.0**-16
 # Feature values summed at a time, few enough to stay in the processor's cache.
 _CACHED_CELLS = 8_000
 
+# A new heap node. Its `feature` says that it is neither split yet nor known to stay a leaf.
+_OPEN = -2
+_CHILD = np.array(
+    (0.0, 0.0, _OPEN, 0, False),
+    [
+        ("value", np.float64),
+        ("gain", np.float32),
+        ("feature", np.int16),
+        ("last_left_bin", np.uint8),
+        ("missing_left", np.bool_),
+    ],
+)
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -62,79 +76,55 @@ class Block(NamedTuple):
     margins: np.ndarray
 
 
-class Splits(NamedTuple):
-    """For each open node: its own value, and its best split with the values of both sides."""
-
-    value: np.ndarray
-    gain: np.ndarray
-    column: np.ndarray
-    last_left_bin: np.ndarray
-    missing_left: np.ndarray
-    child_values: np.ndarray
+class Sapling(NamedTuple):
+    """A tree that deepens by one level per pass. Its heap is bytes, which are cheap to send."""
 
+    number: int
+    depth: int = 0
+    is_growing: bool = True
+    heap: bytes = _CHILD.tobytes()
 
-class Sapling:
-    """A tree that deepens by one level per pass."""
-
-    def __init__(self, number: int, n_features: int, settings: BoostingSettings):
-        random = np.random.default_rng([settings.seed, number])
-        n_columns = max(1, int(n_features * settings.feature_sample))
-        size = 2 ** (settings.max_depth + 1) - 1
-        self.number = number
-        self.columns = np.sort(random.choice(n_features, n_columns, replace=False))
-        self.multiplier = random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-        self.depth = 0
-        self.open_nodes = np.array([0])
-        self.feature = np.full(size, LEAF, np.int32)
-        self.last_left_bin = np.zeros(size, np.uint8)
-        self.missing_left = np.zeros(size, bool)
-        self.value = np.zeros(size)
-        self.gain = np.zeros(size, np.float32)
+    @property
+    def nodes(self) -> np.ndarray:
+        return np.frombuffer(self.heap, _CHILD.dtype)
 
     @property
-    def is_growing(self) -> bool:
-        return len(self.open_nodes) > 0
+    def open_nodes(self) -> np.ndarray:
+        """The nodes of the deepest level, which the next pass may split."""
+        return np.flatnonzero(self.nodes["feature"] == _OPEN)
+
+    def draw(self, n_features: int, settings: BoostingSettings) -> tuple[np.uint64, np.ndarray]:
+        """The tree's random choices: a multiplier that shuffles row tickets, and its features."""
+        digest = hashlib.shake_128(f"{settings.seed} {self.number}".encode())
+        numbers = np.frombuffer(digest.digest(8 * (n_features + 1)), "<u8")
+        n_sampled = max(1, int(n_features * settings.feature_sample))
+        return numbers[0] | np.uint64(1), np.sort(numbers[1:].argsort()[:n_sampled])
 
     def nodes_of(self, bins: np.ndarray) -> np.ndarray:
         """The node that each row has reached so far."""
-        inner = np.arange(2**self.depth - 1)
-        goes_right = np.arange(BINS) > self.last_left_bin[inner, None]
-        goes_right[:, 0] = ~self.missing_left[inner]
-        stays = self.feature[inner, None] == LEAF
-        successors = np.where(stays, inner[:, None], 2 * inner[:, None] + 1 + goes_right).ravel()
-        columns = np.maximum(self.feature[inner], 0).astype(np.intp)
+        inner = self.nodes[: 2**self.depth - 1]
+        numbers = np.arange(len(inner))[:, None]
+        goes_right = np.arange(BINS) > inner["last_left_bin"][:, None]
+        goes_right[:, 0] = ~inner["missing_left"]
+        is_split = inner["feature"][:, None] >= 0
+        successors = np.where(is_split, 2 * numbers + 1 + goes_right, numbers).ravel()
+        columns = np.maximum(inner["feature"], 0).astype(np.intp)
         starts = np.arange(len(bins)) * bins.shape[1]
         at = np.zeros_like(starts)
         for _ in range(self.depth):
             at = successors[at * BINS + bins.take(starts + columns[at])]
         return at
 
-    def deepen(self, splits: Splits, max_depth: int) -> None:
-        """Split the open nodes that gain by it; the others stay leaves."""
-        chosen = splits.gain > 0
-        parents = self.open_nodes[chosen]
-        children = 2 * parents[:, None] + [1, 2]
-        self.value[self.open_nodes] = splits.value
-        self.value[children] = splits.child_values[chosen]
-        self.feature[parents] = self.columns[splits.column[chosen]]
-        self.last_left_bin[parents] = splits.last_left_bin[chosen]
-        self.missing_left[parents] = splits.missing_left[chosen]
-        self.gain[parents] = splits.gain[chosen]
-        self.depth += 1
-        self.open_nodes = children.ravel()[: None if self.depth < max_depth else 0]
-
     def as_tree(self, edges: np.ndarray) -> np.ndarray:
         """The finished tree, with the upper ``edges`` of bins as its thresholds."""
-        inner = np.flatnonzero(self.feature != LEAF)
-        used = np.unique([0, *(2 * inner + 1), *(2 * inner + 2)])
-        tree = leaves(self.value[used])
-        at = np.searchsorted(used, inner)
-        tree["feature"][at] = self.feature[inner]
-        tree["threshold"][at] = edges[self.feature[inner], self.last_left_bin[inner] - 1]
-        tree["left"][at] = np.searchsorted(used, 2 * inner + 1)
-        tree["right"][at] = np.searchsorted(used, 2 * inner + 2)
-        tree["missing_left"][at] = self.missing_left[inner]
-        tree["gain"][at] = self.gain[inner]
+        inner = np.flatnonzero(self.nodes["feature"] >= 0)
+        splits = self.nodes[inner]
+        used = np.append(0, 2 * inner[:, None] + [1, 2])
+        tree, at = leaves(self.nodes["value"][used]), np.searchsorted(used, inner)
+        for field in ("feature", "missing_left", "gain"):
+            tree[field][at] = splits[field]
+        tree["threshold"][at] = edges[splits["feature"], splits["last_left_bin"] - 1]
+        tree["left"][at], tree["right"][at] = np.arange(1, len(used)).reshape(-1, 2).T
         return tree
 
 
@@ -152,22 +142,23 @@ def histograms(
     """
     weights = np.where(block.labels, settings.positive_weight, 1.0) / GRADIENT_STEP
     for tree in saplings:
-        nodes = tree.nodes_of(block.bins)
+        reached = tree.nodes_of(block.bins)
         if tree.number in wanted:
-            width = len(tree.open_nodes)
-            slot_of = np.full(len(tree.value), -1)
-            slot_of[tree.open_nodes] = np.arange(width)
-            slots = slot_of[nodes]
-            draws = (block.tickets * tree.multiplier) >> np.uint64(40)
-            rows = np.flatnonzero((slots >= 0) & (draws < settings.row_sample * 2**24))
+            multiplier, features = tree.draw(block.bins.shape[1], settings)
+            is_drawn = (block.tickets * multiplier) >> np.uint64(40) < settings.row_sample * 2**24
+            is_open = tree.nodes["feature"] == _OPEN
+            rows = np.flatnonzero(is_open[reached] & is_drawn)
 
             chance, weight = sigmoid(margins[rows]), weights[rows]
             slope = np.rint((chance - block.labels[rows]) * weight)
             curvature = np.rint(chance * (1 - chance) * weight)
             derivatives = (slope + 1j * curvature) * GRADIENT_STEP
-            sums = _sum_by_cell(block.bins.take(rows, axis=0), slots[rows], width, derivatives)
-            yield tree.number, sums.take(tree.columns, axis=1)
-        margins = margins + tree.value[nodes]
+
+            slots = is_open.cumsum() - 1
+            bins = block.bins.take(rows, axis=0)
+            sums = _sum_by_cell(bins, slots[reached[rows]], slots[-1] + 1, derivatives)
+            yield tree.number, sums.take(features, axis=1)
+        margins = margins + tree.nodes["value"][reached]
 
 
 def _sum_by_cell(
@@ -183,10 +174,13 @@ def _sum_by_cell(
     return sums.reshape(width, n_features, BINS)
 
 
-def best_splits(histogram: np.ndarray, settings: BoostingSettings) -> Splits:
-    """Choose each open node's split by second-order gain (Chen and Guestrin, 2016).
+def deepened(
+    tree: Sapling, histogram: np.ndarray, n_features: int, settings: BoostingSettings
+) -> Sapling:
+    """Split each open node where the second-order gain is largest (Chen and Guestrin, 2016).
 
-    Every cut between bins is tried with the missing values on the left and on the right.
+    Every cut between bins is tried with the missing values on the left and on the right. Nodes
+    that nothing improves stay leaves.
     """
     width, n_columns, _ = histogram.shape
     running = histogram.cumsum(axis=2)
@@ -202,11 +196,24 @@ def best_splits(histogram: np.ndarray, settings: BoostingSettings) -> Splits:
     def leaf_value(sums: np.ndarray) -> np.ndarray:
         return -settings.learning_rate * sums.real / (sums.imag + settings.l2_penalty)
 
-    fits = (fit(left) + fit(right)) * (
-        np.minimum(left.imag, right.imag) >= settings.min_leaf_weight
-    )
-    nodes, best = np.arange(width), fits.argmax(axis=1)
+    heavy_enough = np.minimum(left.imag, right.imag) >= settings.min_leaf_weight
+    fits = (fit(left) + fit(right)) * heavy_enough
+    gain = fits.max(axis=1) - fit(whole)
+    slots = np.flatnonzero(gain > 0)
+    best = fits[slots].argmax(axis=1)
     side, column, last_left_bin = np.unravel_index(best, (2, n_columns, BINS))
-    children = leaf_value(np.column_stack([left[nodes, best], right[nodes, best]]))
-    gain = fits[nodes, best] - fit(whole)
-    return Splits(leaf_value(whole), gain, column, last_left_bin, side == 0, children)
+
+    open_nodes, depth = tree.open_nodes, tree.depth + 1
+    parents = open_nodes[slots]
+    nodes = np.frombuffer(bytearray(tree.heap + _CHILD.tobytes() * 2**depth), _CHILD.dtype)
+    nodes["feature"][nodes["feature"] == _OPEN] = LEAF
+    nodes["feature"][parents] = tree.draw(n_features, settings)[1][column]
+    nodes["last_left_bin"][parents] = last_left_bin
+    nodes["missing_left"][parents] = side == 0
+    nodes["gain"][parents] = gain[slots]
+    nodes["value"][open_nodes] = leaf_value(whole)
+    for children, sums in ((2 * parents + 1, left), (2 * parents + 2, right)):
+        nodes["feature"][children] = _OPEN
+        nodes["value"][children] = leaf_value(sums[slots, best])
+    is_growing = len(slots) > 0 and depth < settings.max_depth
+    return Sapling(tree.number, depth, is_growing, nodes.tobytes())

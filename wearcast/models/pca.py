@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.columns import doubles
+from wearcast.functions.vectors import as_matrix
+from wearcast.validation import InputError
 
 MIN_POINTS = 3
+MAX_FEATURES = 2_000
 
 
 @dataclass(frozen=True)
@@ -28,16 +31,15 @@ class PrincipalPlane:
 
         Each direction is signed so that its largest loading, the earliest on ties, is positive.
         """
-        widths = points.select(F.size("vector")).take(MIN_POINTS)
-        if len(widths) < MIN_POINTS:
+        firsts = points.select("vector").take(MIN_POINTS)
+        if len(firsts) < MIN_POINTS:
             return None
-        width = widths[0][0]
-        directions, shares = np.zeros((2, width)), np.zeros(2)
-        if found := min(2, width):
-            vectors = points.select(array_to_vector("vector").alias("vector"))
-            model = PCA(k=found, inputCol="vector").fit(vectors)
-            directions[:found] = model.pc.toArray().T
-            shares[:found] = np.nan_to_num(model.explainedVariance.toArray())
+        origin = np.array(firsts[0].vector)
+        directions, shares = np.zeros((2, len(origin))), np.zeros(2)
+        if found := min(2, len(origin)):
+            variances, axes = np.linalg.eigh(_scatter(points, origin))
+            directions[:found] = axes.T[::-1][:found]
+            shares[:found] = np.maximum(variances[::-1][:found], 0) / (variances.sum() or 1)
             leading = np.abs(directions).round(12).argmax(axis=1)
             directions *= np.sign(directions[[0, 1], leading])[:, None]
         return cls(directions, shares)
@@ -48,6 +50,28 @@ class PrincipalPlane:
         return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
 
 
+def _scatter(points: DataFrame, origin: np.ndarray) -> np.ndarray:
+    """The summed outer products of the centred vectors, from one matrix per task.
+
+    Measuring from ``origin``, one of the points, keeps large means from swamping the spread.
+    """
+    if len(origin) > MAX_FEATURES:
+        raise InputError(f"Principal components take at most {MAX_FEATURES:,} features")
+    size = len(origin) + 1
+
+    def products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            rows = np.column_stack([np.ones(batch.num_rows), as_matrix(batch["vector"]) - origin])
+            total += rows.T @ rows
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+
+    parts = points.select("vector").mapInArrow(products, "cell bigint, part double")
+    summed = parts.groupBy("cell").agg(F.sum("part")).toArrow().sort_by("cell")
+    moments = summed[1].to_numpy().reshape(size, size)
+    return moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]) / moments[0, 0]
+
+
 def principal_components(points: DataFrame) -> DataFrame:
     """Replace the centred ``vector`` by ``pc1``, ``pc2``, ``share1`` and ``share2``.
 

@@ -2,12 +2,12 @@
 
 Quantile ``q`` interpolates linearly at the 0-based place ``q * (n - 1)`` of the ``n`` sorted
 values. Spark's own exact ``percentile`` holds a group's distinct values in one task's memory;
-these operators don't.
+these operators do that only for groups that they have found to be small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,12 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 SKETCH_ACCURACY = 5_000
 SORTABLE_GROUP_ROWS = 2_000
+SORTABLE_BRACKET_VALUES = 20_000
 
 
-def _interpolate(q: float | Column, count: Column, value_at: Callable[[Column], Column]) -> Column:
-    place = q * (count - 1)
-    low, high = value_at(F.floor(place)), value_at(F.ceil(place))
-    return low + (high - low) * (place - F.floor(place))
+def _interpolate(low: Column, high: Column, place: Column) -> Column:
+    fraction = place - F.floor(place)
+    return F.when(low == high, low).otherwise(low * (1 - fraction) + high * fraction)
 
 
 def value_ranks(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -55,7 +55,7 @@ def quantile(q: float | Column) -> Column:
         F.min(F.when(F.col("known_so_far") > index, F.col("value")))
         for index in (F.floor(place), F.ceil(place))
     )
-    return low + (high - low) * F.max(place - F.floor(place))
+    return _interpolate(low, high, F.max(place))
 
 
 def describe(
@@ -81,30 +81,41 @@ def describe(
     )
 
 
-def column_quantiles(frame: DataFrame, columns: Sequence[str], q: float) -> dict[str, float]:
+def column_quantiles(
+    frame: DataFrame,
+    columns: Sequence[str],
+    q: float,
+    sortable_values: int = SORTABLE_BRACKET_VALUES,
+) -> dict[str, float]:
     """The exact quantile ``q`` of each column that has a known value.
 
     A sketch first brackets each quantile. Values outside the bracket are then moved onto its
     ends, which keeps the quantile but lets all except a sliver of them merge before the shuffle.
+    Slivers of up to ``sortable_values`` are sorted in memory, larger ones across tasks.
     """
     values = numbered_values(frame, columns).dropna()
     margin = 4 / SKETCH_ACCURACY
-    ends = F.percentile_approx(
-        "value", [max(q - margin, 0.0), min(q + margin, 1.0)], SKETCH_ACCURACY
-    )
+    levels = [max(q - margin, 0.0), min(q + margin, 1.0)]
+    ends = F.percentile_approx("value", levels, SKETCH_ACCURACY)
     # Among few values the margin is less than one place, so they are all kept.
-    bracket = F.when(F.count("*") > SKETCH_ACCURACY, ends).otherwise(
-        F.array(F.min("value"), F.max("value"))
+    is_few = F.count("*") <= SKETCH_ACCURACY
+    bracket = F.when(is_few, F.array(F.min("value"), F.max("value"))).otherwise(ends)
+    sliver = F.count("*") * F.when(is_few, 1.0).otherwise(3 * margin)
+    sketches = (
+        values.groupBy("column_no").agg(bracket.alias("bracket"), sliver.alias("sliver")).collect()
     )
-    brackets = dict(values.groupBy("column_no").agg(bracket).collect())
-    if not brackets:
+    if not sketches:
         return {}
+
+    brackets = {row.column_no: row.bracket for row in sketches}
     lows, highs = zip(*(brackets.get(number, (0.0, 0.0)) for number in range(len(columns))))
-    number = F.col("column_no")
-    clamped = F.least(F.greatest("value", doubles(lows)[number]), doubles(highs)[number])
-    ranks = value_ranks(values.withColumn("value", clamped), ["column_no"])
-    found = sorted(ranks.groupBy("column_no").agg(quantile(q)).collect())
-    return {columns[number]: value for number, value in found}
+    low, high = (doubles(bounds)[F.col("column_no")] for bounds in (lows, highs))
+    clamped = values.withColumn("value", F.least(F.greatest("value", low), high))
+    if max(row.sliver for row in sketches) <= sortable_values:
+        found = clamped.groupBy("column_no").agg(F.percentile("value", q))
+    else:
+        found = value_ranks(clamped, ["column_no"]).groupBy("column_no").agg(quantile(q))
+    return {columns[number]: value for number, value in sorted(found.collect())}
 
 
 def keyed_quantiles(
@@ -136,8 +147,10 @@ def _sorted_in_memory(
     lists = sql.array(f"collect_list({sql.known(column)})" for column in columns)
     count = F.size("values").cast("long")
 
-    def value_at(place: Column) -> Column:
-        return F.get("values", place.cast("int"))
+    def level(q: float) -> Column:
+        place = q * (count - 1)
+        low, high = (F.get("values", whole(place).cast("int")) for whole in (F.floor, F.ceil))
+        return _interpolate(low, high, place)
 
     levels = {"min_value": 0.0, **quantiles, "max_value": 1.0}
     return (
@@ -149,7 +162,7 @@ def _sorted_in_memory(
             key,
             "column_no",
             count.alias("n_known"),
-            *(_interpolate(q, count, value_at).alias(name) for name, q in levels.items()),
+            *(level(q).alias(name) for name, q in levels.items()),
         )
     )
 

@@ -1,4 +1,8 @@
-"""Jobs that bring raw CSV deliveries into the lake."""
+"""Jobs that bring raw CSV deliveries into the lake.
+
+Uploads are read from the table ``upload_lines`` or, where ``data_dir`` has no such table, from the
+files ``{upload}/{split}/{split}_{kind}.csv`` below it.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +12,18 @@ from pyspark.sql import functions as F
 from wearcast.functions import sql
 from wearcast.functions.columns import texts
 from wearcast.layout import FLEET_LAYOUT, LABEL, SPLIT, VEHICLE
-from wearcast.sources import lake, uploads
+from wearcast.sources import files, lake, uploads
 from wearcast.sources.csv_files import read_split_folders
 from wearcast.sources.outputs import Outputs
-from wearcast.sources.tables import read_table
+from wearcast.sources.tables import read_table, table_path
 
 _READOUT_FILES = r"_operational_readouts\.csv\z"
 _LABEL_FILES = r"_(tte|labels)\.csv\z"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    if not files.exists(spark, table_path(data_dir, "upload_lines")):
+        return uploads.read_lines(spark, data_dir)
     return read_table(spark, data_dir, "upload_lines", "file_path", "line_no", "line_text")
 
 
@@ -28,8 +34,8 @@ def _lines_of(spark: SparkSession, data_dir: str, path_pattern: str) -> DataFram
 def ingest_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land complete uploads as typed tables, and account for every file that an upload owes.
 
-    Writes ``readouts``, ``labels``, ``specifications``, the ``quarantine`` of rejected lines and
-    ``absent_files``, which names what keeps an upload from landing.
+    Writes the four raw tables, so that ``output_dir`` can be the ``data_dir`` of other jobs, the
+    ``quarantine.parquet`` of rejected lines, and the ``absent_files`` that keep uploads out.
     """
     outputs = Outputs(spark, output_dir)
     report = outputs.table(

@@ -9,25 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearcast.functions import sql
-from wearcast.layout import LABEL, SPLIT, SPLITS, VEHICLE
+from wearcast.layout import LABEL, SPEC_PREFIX, SPLIT, VEHICLE
 from wearcast.sources import files
 from wearcast.validation import InputError
 
 # The kinds of file that each split delivers, as {split}/{split}_{kind}.csv, and their tables.
-_EVALUATION_KINDS = {
+SPLIT_KINDS = {
+    "train": ("operational_readouts", "specifications", "tte"),
+    "validation": ("operational_readouts", "specifications", "labels"),
+    "test": ("operational_readouts", "specifications", "labels"),
+}
+TABLE_OF_KIND = {
     "operational_readouts": "readouts",
     "specifications": "vehicle_specs",
+    "tte": "train_tte",
     "labels": "eval_labels",
 }
-SPLIT_FILES = {
-    "train": {
-        "operational_readouts": "readouts",
-        "specifications": "vehicle_specs",
-        "tte": "train_tte",
-    },
-    "validation": _EVALUATION_KINDS,
-    "test": _EVALUATION_KINDS,
-}
+DELIVERY_FILES = tuple((split, kind) for split, kinds in SPLIT_KINDS.items() for kind in kinds)
 
 _INTEGER_TYPES = {VEHICLE: "bigint", LABEL: "int", "class_label": "int", "label": "int"}
 _DIALECT = {
@@ -58,7 +56,7 @@ def column_name(header_name: str) -> str:
 
 def column_type(name: str) -> str:
     """The SQL type of a raw table column."""
-    return "string" if name.startswith("spec_") else _INTEGER_TYPES.get(name, "double")
+    return "string" if name.startswith(SPEC_PREFIX) else _INTEGER_TYPES.get(name, "double")
 
 
 def _read_typed(spark: SparkSession, path: str) -> DataFrame:
@@ -70,9 +68,8 @@ def _read_typed(spark: SparkSession, path: str) -> DataFrame:
 def read_split_folders(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The raw tables, with a ``split`` column, from the nine CSV files below a folder."""
     sources = [
-        (table, split, files.child(folder, split, f"{split}_{kind}.csv"))
-        for split in SPLITS
-        for kind, table in SPLIT_FILES[split].items()
+        (TABLE_OF_KIND[kind], split, files.child(folder, split, f"{split}_{kind}.csv"))
+        for split, kind in DELIVERY_FILES
     ]
     absent = [path for _, _, path in sources if not files.exists(spark, path)]
     if absent:

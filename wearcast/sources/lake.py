@@ -1,4 +1,4 @@
-"""Landing checked uploads in typed tables that are divided by split and upload."""
+"""Landing checked uploads in the typed tables that the other jobs read."""
 
 from __future__ import annotations
 
@@ -6,79 +6,63 @@ import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.layout import DECLARED_LENGTH, FLEET_LAYOUT, LABEL, SPEC_COLUMNS, SPLIT, TIME, VEHICLE
 from wearcast.session import concurrently, materialize
-from wearcast.sources import files, uploads
-from wearcast.sources.csv_files import column_type
-
-# For each typed table: the kinds of file that feed it and the fields that it takes from them.
-TYPED_TABLES = {
-    "readouts": (["operational_readouts"], (TIME, *FLEET_LAYOUT.sensors)),
-    "labels": (["tte", "labels"], (DECLARED_LENGTH, LABEL, "class_label", "label")),
-    "specifications": (["specifications"], SPEC_COLUMNS),
-}
+from wearcast.sources import uploads
+from wearcast.sources.csv_files import TABLE_OF_KIND
+from wearcast.sources.tables import LOAD_ID, LOADS, UPLOAD, table_path
+
 QUARANTINE = "quarantine"
-LOADS = "loads"
 
-_FILE_KEYS = ["upload", SPLIT, "kind"]
-_STAMP_SCHEMA = "load_id string, split string, upload string"
+_READOUT_FIELDS = (TIME, *FLEET_LAYOUT.sensors)
+_FIELDS = (*_READOUT_FIELDS, *SPEC_COLUMNS, DECLARED_LENGTH, "class_label")
+_FILE_KEYS = [UPLOAD, SPLIT, "kind"]
 
 
 def land_uploads(lines: DataFrame, lake: str) -> DataFrame:
     """Land the complete uploads and quarantine rejected lines. Returns a report on every file.
 
-    Only the partitions of the given uploads are replaced. Their rows are stamped with a load id
-    that is recorded last, so ``read_landed`` never shows a mix of two loads.
+    The tables are divided by split and upload, and only the given uploads are replaced; a refused
+    one keeps its last complete version. Rows are stamped with a load id that is recorded last, so
+    ``read_table`` never shows part of a load, or a mix of two.
     """
-    fields = [field for _, own in TYPED_TABLES.values() for field in own]
     manifest = materialize(uploads.upload_manifest(lines))
-    file_headers = uploads.expected_files(uploads.headers(lines)).join(manifest, _FILE_KEYS)
-    load_id = F.lit(uuid.uuid4().hex).alias("load_id")
-    checked = uploads.data_lines(lines, uploads.with_places(file_headers, fields))
-
-    stamp = (load_id, SPLIT, "upload")
-    accepted = checked.where("landed AND rejection IS NULL")
-    tables = {
-        table: accepted.where(F.col("kind").isin(kinds)).select(
-            VEHICLE, *map(F.expr, uploads.typed_fields(fields, own)), *stamp
-        )
-        for table, (kinds, own) in TYPED_TABLES.items()
-    }
-    writes = [
-        partial(_replace_partitions, rows, files.child(lake, table), [SPLIT, "upload"])
-        for table, rows in tables.items()
-    ]
+    headers = uploads.expected_files(uploads.headers(lines)).join(manifest, _FILE_KEYS)
+    described = uploads.with_label_source(uploads.with_places(headers, _FIELDS))
+    checked = uploads.data_lines(lines, described)
+    load_id = F.concat(F.lit(f"{uuid.uuid4().hex}/"), UPLOAD).alias(LOAD_ID)
+
+    def store(table: str, rows: DataFrame, columns: Sequence, by: Sequence[str]) -> None:
+        writer = rows.select(*columns, load_id, *by).write.partitionBy(*by).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(lake, table))
+
+    def land(kind: str) -> None:
+        accepted = checked.where("landed AND rejection IS NULL").where(F.col("kind") == kind)
+        store(TABLE_OF_KIND[kind], accepted, [VEHICLE, *_content(kind)], [SPLIT, UPLOAD])
 
     def audit() -> DataFrame:
         audited = materialize(uploads.line_audit(checked, _FILE_KEYS))
-        rejected = audited.where("rejected IS NOT NULL").select("rejected.*", *stamp)
-        _replace_partitions(rejected, files.child(lake, QUARANTINE), [SPLIT, "upload"])
+        store(QUARANTINE, audited.where("rejected IS NOT NULL"), ["rejected.*"], [SPLIT, UPLOAD])
         return uploads.file_statistics(audited, _FILE_KEYS)
 
-    statistics, *_ = concurrently(lines.sparkSession, [audit, *writes])
-    loads = manifest.select("upload", "landed", load_id).distinct()
-    _replace_partitions(loads, files.child(lake, LOADS), ["upload", "landed"])
+    landings = [partial(land, kind) for kind in TABLE_OF_KIND]
+    statistics, *_ = concurrently(lines.sparkSession, [audit, *landings])
+    store(LOADS, manifest.dropDuplicates([UPLOAD]), [], [UPLOAD, "landed"])
     return manifest.join(statistics, _FILE_KEYS, "left").fillna(0)
 
 
-def _replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+def _content(kind: str) -> list[Column]:
+    """The typed columns that a kind of file gives."""
 
+    def typed(*names: str) -> list[Column]:
+        return [F.expr(field) for field in uploads.typed_fields(_FIELDS, names)]
 
-def read_landed(spark: SparkSession, lake: str, table: str) -> DataFrame:
-    """A lake table as of the last finished load of each upload.
-
-    A refused upload leaves the rows of its last complete version in place.
-    """
-    if table == QUARANTINE:
-        content = "file_path string, line_no bigint, line_text string, reason string"
-    else:
-        names = (VEHICLE, *TYPED_TABLES[table][1])
-        content = ", ".join(f"{name} {column_type(name)}" for name in names)
-    rows = spark.read.schema(f"{content}, {_STAMP_SCHEMA}").parquet(files.child(lake, table))
-    loads = spark.read.schema("load_id string, upload string").parquet(files.child(lake, LOADS))
-    return rows.join(loads, ["upload", "load_id"], "left_semi").drop("load_id")
+    if kind == "operational_readouts":
+        return typed(*_READOUT_FIELDS)
+    if kind == "specifications":
+        return typed(*SPEC_COLUMNS)
+    raw = DECLARED_LENGTH if kind == "tte" else "class_label"
+    return [*typed(raw), uploads.binary_label().alias(LABEL)]

@@ -18,6 +18,11 @@ STREAM_SCHEMAS = {
 
 MAX_BYTES_PER_TRIGGER = 256 * 2**30
 
+# The bookkeeping columns of landed uploads, and the table that lists their finished loads.
+UPLOAD = "upload"
+LOAD_ID = "load_id"
+LOADS = "loads"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
@@ -25,8 +30,15 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, *required: str) -> DataFrame:
-    """Read a table, and stop if it lacks a ``required`` column."""
-    return require_columns(spark.read.parquet(table_path(data_dir, table)), required, table)
+    """Read a table, and stop if it lacks a ``required`` column.
+
+    Of landed uploads, only the rows of the last finished load are read.
+    """
+    rows = spark.read.parquet(table_path(data_dir, table))
+    if LOAD_ID in rows.columns:
+        finished = spark.read.schema(f"{LOAD_ID} string").parquet(table_path(data_dir, LOADS))
+        rows = rows.join(finished, LOAD_ID, "left_semi").drop(LOAD_ID, UPLOAD)
+    return require_columns(rows, required, table)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

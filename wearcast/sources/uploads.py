@@ -9,18 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions import sql
 from wearcast.functions.columns import texts
-from wearcast.layout import FLEET_LAYOUT, SPLIT, SPLITS, TIME, VEHICLE, SensorLayout
+from wearcast.layout import FLEET_LAYOUT, SPEC_PREFIX, SPLIT, TIME, VEHICLE, SensorLayout
 from wearcast.operators.features import histogram_shapes, vehicle_features
 from wearcast.operators.joins import lookup
 from wearcast.operators.labels import LABEL_SOURCES, is_failure_class
 from wearcast.operators.reshape import computed_once
 from wearcast.session import materialize
-from wearcast.sources.csv_files import SPLIT_FILES, column_type
+from wearcast.sources import files
+from wearcast.sources.csv_files import DELIVERY_FILES, column_type
+from wearcast.sources.tables import UPLOAD
 
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _QUOTED = r'(?s)^"(.*)"\z'
@@ -31,6 +33,31 @@ _ONLY_NUMBERS = rf"^(?:(?:{_DECIMAL})?+,)*+(?:{_DECIMAL})?+\r?\z"
 _UPLOAD_PATH = r"^([^/]+)/([^/]+)/\2_([^/]+)\.csv\z"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the files ``{upload}/{split}/*.csv`` below a folder.
+
+    Large files are read in parts, each of which is numbered on from the line count of the earlier
+    ones. The lines are therefore never sorted.
+    """
+    part = ["file_path", "start"]
+    lines = materialize(
+        spark.read.text(files.child(folder, "*", "*", "*.csv"), lineSep="\n").select(
+            F.substring_index("_metadata.file_path", "/", -3).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("start"))
+    shifts = (
+        lines.groupBy(*part)
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+        .select(*part, (through - F.col("last")).alias("shift"))
+    )
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return lookup(lines, shifts, part).select("file_path", line_no, "line_text")
+
+
 def _fields(line: Column) -> Column:
     """Split a line at the commas outside double quotes, and unquote the fields."""
 
@@ -63,7 +90,7 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(
-    lines: DataFrame, file_headers: DataFrame, text_prefix: str | None = "spec_"
+    lines: DataFrame, file_headers: DataFrame, text_prefix: str | None = SPEC_PREFIX
 ) -> DataFrame:
     """The lines below the headers, with their ``fields``, ``vehicle_id`` and ``rejection``.
 
@@ -110,29 +137,30 @@ def expected_files(lines: DataFrame) -> DataFrame:
     """Keep the rows with a path that an upload owes; add ``upload``, ``split`` and ``kind``."""
     parts = {
         name: F.regexp_extract("file_path", _UPLOAD_PATH, group)
-        for group, name in enumerate(("upload", SPLIT, "kind"), start=1)
+        for group, name in enumerate((UPLOAD, SPLIT, "kind"), start=1)
     }
-    expected = [f"{split}/{kind}" for split in SPLITS for kind in SPLIT_FILES[split]]
+    expected = [f"{split}/{kind}" for split, kind in DELIVERY_FILES]
     return lines.withColumns(parts).where(F.concat_ws("/", SPLIT, "kind").isin(expected))
 
 
 def upload_manifest(lines: DataFrame) -> DataFrame:
     """Per upload and expected file: whether it is ``present``, and the upload ``landed`` whole."""
     is_header = (F.col("line_no") == 1) & ~F.col("line_text").isin("", "\r")
-    files = [
+    paths = lines.groupBy("file_path").agg(F.max(is_header).alias("has_header"))
+    has_header = F.col("has_header")
+    owed = [
         F.struct(
             F.lit(split).alias(SPLIT),
             F.lit(kind).alias("kind"),
-            F.max(is_header & (F.col(SPLIT) == split) & (F.col("kind") == kind)).alias("present"),
+            F.max(has_header & (F.col(SPLIT) == split) & (F.col("kind") == kind)).alias("present"),
         )
-        for split in SPLITS
-        for kind in SPLIT_FILES[split]
+        for split, kind in DELIVERY_FILES
     ]
     return (
-        expected_files(lines)
-        .groupBy("upload")
-        .agg(F.array(*files).alias("files"))
-        .select("upload", F.inline("files"), F.array_min("files.present").alias("landed"))
+        expected_files(paths)
+        .groupBy(UPLOAD)
+        .agg(F.array(*owed).alias("files"))
+        .select(UPLOAD, F.inline("files"), F.array_min("files.present").alias("landed"))
     )
 
 
@@ -140,7 +168,7 @@ def line_audit(checked: DataFrame, by: Sequence[str]) -> DataFrame:
     """Shrink ``data_lines`` to the control figures of valid lines and the ``rejected`` lines."""
 
     def amount(name: Column, field: Column) -> Column:
-        is_measure = (name != VEHICLE) & ~name.startswith("spec_") & (field != "")
+        is_measure = (name != VEHICLE) & ~name.startswith(SPEC_PREFIX) & (field != "")
         return F.when(is_measure, field.try_cast("double")).otherwise(0.0)
 
     valid = F.col("rejection").isNull()

@@ -238,6 +238,8 @@ def test_ablation_compares_three_groups_on_one_holdout(runs, data_dir):
     assert dict(groups.n_features) == {"all": 60, "no_slope": 56, "only_slope": 4}
     assert set(zip(groups.n_negative, groups.n_positive)) == {tuple((3 * sizes[[0, 1]] + 5) // 10)}
     np.testing.assert_allclose(groups.fnr, groups.fn / (groups.n_positive + 1e-9))
+    if sizes.sum() >= 5_000:
+        assert groups.fpr["all"] + groups.fnr["all"] < 0.95
 
 
 @uses(jobs.tune_model)
@@ -271,7 +273,10 @@ def test_the_whole_chain_decides_at_the_cheapest_validation_threshold(runs, spar
     assert set(decisions.threshold) == {min(CANDIDATE_THRESHOLDS, key=cost)} == {model.threshold}
     assert list(decisions.y_pred) == list(decisions.y_proba >= model.threshold)
 
-    matrix = runs.written(job, "features").query("split != 'train'")
+    built = runs.written(job, "features")
+    if sum(built.split == "train") >= 1_000:
+        assert held_out_auc(decisions) > 0.72
+    matrix = built.query("split != 'train'")
     rows = decisions.merge(matrix, on=["split", "vehicle_id"], validate="1:1")
     assert len(rows) == len(matrix) and len(model.ensemble.features) == 493 + len(model.flags)
     trees = runs.written(job, "model/model_trees.parquet")

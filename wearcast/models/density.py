@@ -20,7 +20,7 @@ from wearcast.operators.cells import (
     POINTS_PER_PIVOT,
     TILE_ROWS,
     Cells,
-    distances,
+    pair_distances,
     row_chunks,
     squared_distance_bounds,
 )
@@ -29,8 +29,10 @@ from wearcast.operators.joins import lookup
 from wearcast.operators.ordering import ranked
 from wearcast.session import materialize
 
+# A core point has so many points within this radius, in standard deviations.
 RADIUS = 1.2
 MIN_POINTS = 10
+
 NOISE = -1
 
 
@@ -108,7 +110,7 @@ def _within(
         low, high = squared_distance_bounds(guests[rows], hosts)
         near = high <= radius * radius
         guest, host = np.nonzero(~near & (low <= radius * radius))
-        near[guest, host] = distances(guests[rows][guest], hosts[host]) <= radius
+        near[guest, host] = pair_distances(guests[rows], hosts, (guest, host)) <= radius
         yield rows, near
 
 

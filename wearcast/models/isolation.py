@@ -22,6 +22,7 @@ from wearcast.operators.quantiles import column_quantiles
 from wearcast.operators.sampling import shortlisted
 from wearcast.session import materialize
 
+# The size of the forest and of each tree's sample, and the score quantile that outliers exceed.
 N_TREES = 100
 SAMPLE_ROWS = 256
 OUTLIER_QUANTILE = 0.98

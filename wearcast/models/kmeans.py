@@ -21,7 +21,10 @@ from wearcast.session import concurrently, literal_frame, materialize
 
 RESTARTS = 5
 MAX_ITERATIONS = 300
-ROWS_PER_PARTITION = 100_000
+
+# Partitions hold the smaller number of rows until there are so many, then up to the larger.
+PARTITION_ROWS = (2_000, 200_000)
+SMALL_PARTITIONS = 64
 
 # A run has converged once no centre moves by this share of the points' overall spread.
 TOLERANCE = 1e-3
@@ -46,8 +49,9 @@ def fit_clusterings(
     variance = sum(std * std for std in moments.stds)
     distinct = points.select("vector").distinct().take(max(cluster_counts) + 1)
     # MLlib's random draws follow the physical layout, so the layout is made a function of the ids.
+    most, fewest = (math.ceil(max(population, 1) / rows) for rows in PARTITION_ROWS)
     vectors = materialize(
-        points.repartition(math.ceil(max(population, 1) / ROWS_PER_PARTITION), VEHICLE)
+        points.repartition(max(fewest, min(most, SMALL_PARTITIONS)), VEHICLE)
         .sortWithinPartitions(VEHICLE)
         .select(array_to_vector("vector").alias("features"))
     )

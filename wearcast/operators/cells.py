@@ -47,13 +47,16 @@ def squared_distance_bounds(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, n
     return estimate - norms, estimate + norms
 
 
-def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The exact distances between corresponding rows."""
-    return np.sqrt(np.square(a - b).sum(axis=1))
+def pair_distances(a: np.ndarray, b: np.ndarray, pairs: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The exact distances between the given pairs of a row of ``a`` and a row of ``b``."""
+    squared = np.empty(len(pairs[0]))
+    for part in row_chunks(len(squared), a.shape[1]):
+        squared[part] = np.square(a[pairs[0][part]] - b[pairs[1][part]]).sum(axis=1)
+    return np.sqrt(squared)
 
 
 def row_chunks(rows: int, columns: int) -> Iterator[slice]:
-    """Slices of rows whose distance matrices to ``columns`` points stay small."""
+    """Slices of rows that keep a matrix with so many columns small."""
     return chunks(rows, max(MAX_MATRIX_CELLS // max(columns, 1), 64))
 
 
@@ -171,4 +174,5 @@ def apply_per_group(
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
     groups = frame.repartition(partitions, *keys).groupBy(*keys)
+    # The lambda lets `function` be a partial, whose type hints Spark can't read.
     return groups.applyInArrow(lambda group: function(group), schema)

@@ -17,7 +17,7 @@ from wearcast.operators.cells import (
     TILE_ROWS,
     Cells,
     apply_per_group,
-    distances,
+    pair_distances,
     row_chunks,
     squared_distance_bounds,
 )
@@ -50,13 +50,13 @@ def nearest_neighbors(
     cells = Cells.fit(eligible, points_per_pivot, tile_rows)
     residents = materialize(eligible.select(VEHICLE, "vector", cells.home().alias("cell")))
 
-    surveyed = apply_per_group(
+    bounded = apply_per_group(
         cells.sharded(residents),
         ["cell", "shard"],
         lambda shard: _with_radius(shard, cells.pivots, k, reach),
         f"{VEHICLE} bigint, vector array<double>, radius double, search_radius double",
     )
-    routed = materialize(surveyed.withColumn("cells", cells.reached(F.col("search_radius"))))
+    routed = materialize(bounded.withColumn("cells", cells.reached(F.col("search_radius"))))
     visitors = routed.select(VEHICLE, "vector", "radius", F.explode("cells").alias("cell"))
     candidates = cells.meet(
         visitors,
@@ -99,7 +99,7 @@ def _closest(visitors: pa.Table, residents: pa.Table, k: int) -> Iterator[tuple[
         if len(hosts) > k:
             limit = np.minimum(limit, np.partition(high, k, axis=1)[:, k])
         guest, host = np.nonzero((low <= limit[:, None]) & (guest_ids[rows, None] != host_ids))
-        exact = distances(guests[rows][guest], hosts[host])
+        exact = pair_distances(guests[rows], hosts, (guest, host))
         order = np.lexsort((host_ids[host], exact, guest))
         best = order[np.arange(len(order)) - np.searchsorted(guest, guest) < k]
         yield guest_ids[rows][guest[best]], host_ids[host[best]], exact[best]

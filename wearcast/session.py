@@ -28,13 +28,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# A session on one machine runs many short jobs, which start faster with the JVM's quick compiler.
+# Added for a session on one machine; a cluster brings its own sizing.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,10 @@ SNAPSHOT_EVERY = 16
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table in ``folder``, for one writer. Rows with equal non-null ``keys`` change as one."""
+    """The table in ``folder``. Rows with equal, non-null ``keys`` are replaced together.
+
+    There may be one writer at a time. An instance lists the commits once and then adds its own.
+    """
 
     spark: SparkSession
     folder: str
@@ -33,7 +37,7 @@ class KeyedTable:
 
     def applied(self) -> list[int]:
         """The ids of the committed batches, oldest first."""
-        return [int(marker.rpartition("_")[2]) for marker in self._markers()]
+        return [int(marker.rpartition("_")[2]) for marker in self._markers]
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace all rows of the given rows' keys. A batch that is committed changes nothing."""
@@ -49,6 +53,7 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(self._folder_of(version))
         marker = f"{version:010d}_{'snapshot' if is_snapshot else 'changes'}_{batch_id}"
         files.write_text(self.spark, files.child(self.folder, "commits", marker), "")
+        self._markers.append(marker)
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current content, or only that of the keys in ``wanted``."""
@@ -65,6 +70,7 @@ class KeyedTable:
             newest = newest.join(wanted, keys, "left_semi")
         return rows.join(newest, [*keys, "_version"], "left_semi")
 
+    @cached_property
     def _markers(self) -> list[str]:
         return files.list_names(self.spark, files.child(self.folder, "commits"))
 
@@ -72,6 +78,6 @@ class KeyedTable:
         return files.child(self.folder, f"v{version:010d}")
 
     def _live_folders(self) -> list[str]:
-        markers = self._markers()
+        markers = self._markers
         start = max((at for at, marker in enumerate(markers) if "_snapshot_" in marker), default=0)
         return [self._folder_of(version) for version in range(start, len(markers))]

@@ -10,10 +10,11 @@ from wearcast.functions.decisions import PRODUCTION_THRESHOLD, is_labelled
 from wearcast.layout import SPLIT
 from wearcast.operators import calibration, confusion, ranking, thresholds
 from wearcast.plans import inputs
-from wearcast.session import concurrently, materialize
+from wearcast.session import concurrently, literal_frame, materialize
 from wearcast.sources.outputs import Outputs
 
 BY_MODEL_AND_SPLIT = ("model_name", SPLIT)
+HELD_OUT = ("validation", "test")
 COARSE_THRESHOLDS = tuple(step * (0.98 / 19) + 0.01 for step in range(20))
 
 
@@ -83,7 +84,7 @@ def choose_cost_threshold(
     ``threshold.json`` makes the scoring jobs use the new threshold.
     """
     model = inputs.stored_model(spark, data_dir, model_dir)
-    held_out = inputs.in_split(inputs.fleet(spark, data_dir), "validation", "test")
+    held_out = inputs.in_split(inputs.fleet(spark, data_dir), *HELD_OUT)
     scored = materialize(
         model.ensemble.score(held_out.where(is_labelled())).select(SPLIT, "y_true", "y_proba")
     )
@@ -99,4 +100,9 @@ def choose_cost_threshold(
         lambda: outputs.report("cheapest", swept.orderBy("place").limit(10)),
         lambda: model.save(spark, outputs.path("model")),
     ]
-    return concurrently(spark, steps)[0]
+    metrics = concurrently(spark, steps)[0].drop("threshold")
+    every_split = literal_frame(
+        spark, [(split, model.threshold) for split in HELD_OUT], "split string, threshold double"
+    )
+    tallies = ["tn", "fp", "fn", "tp", "cost", "precision", "recall", "f1"]
+    return every_split.join(metrics, SPLIT, "left").fillna(0, tallies)

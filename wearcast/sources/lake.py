@@ -27,7 +27,7 @@ def land_uploads(lines: DataFrame, lake: str) -> DataFrame:
 
     The tables are divided by split and upload, and only the given uploads are replaced; a refused
     one keeps its last complete version. Rows are stamped with a load id that is recorded last, so
-    ``read_table`` never shows part of a load, or a mix of two.
+    ``read_table`` never mixes two loads. After a stop, an upload lacks rows until it is reloaded.
     """
     manifest = materialize(uploads.upload_manifest(lines))
     headers = uploads.expected_files(uploads.headers(lines)).join(manifest, _FILE_KEYS)

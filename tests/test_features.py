@@ -68,6 +68,14 @@ def test_hand_computed_features(built, feature, expected):
     assert built[feature].to_pylist() == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_wide_layout_gives_the_same_features_as_a_narrow_one(readouts, built):
+    extra = tuple(f"g_{number}" for number in range(features.MAX_SIDE_BY_SIDE // 4))
+    wide = SensorLayout(LAYOUT.counters, {"g": extra, **LAYOUT.families})
+    padded = readouts.withColumns(dict.fromkeys(extra, F.col("h_1")))
+    pivoted = features.vehicle_features(padded, layout=wide).select(built.column_names)
+    assert_same_rows(to_pandas(pivoted), built.to_pandas())
+
+
 def test_layout_keeps_column_order_and_omits_absent_sensors():
     layout = SensorLayout.infer(["s291_2", "s291_10", "s666_0", "s2910_1", "other"])
     assert layout == SensorLayout(("s666_0",), {"s291": ("s291_2", "s291_10")})

@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, frame, load, rows_of, to_pandas, use
 from wearcast.operators import joins, quantiles, sampling
 from wearcast.operators.components import connected_components
 from wearcast.operators.ordering import look_around, running_totals
+from wearcast.operators.traces import histogram_traces
 from wearcast.plans import profiling
 from wearcast.plans import sampling as jobs
 from wearcast.validation import InputError
@@ -95,6 +96,16 @@ def test_enrich_renames_clashes_and_rejects_repeated_keys(spark):
     assert rows_of(joined, "k", "note", "note_spec") == [(1, "x", "z"), (2, "y", None)]
     with pytest.raises(InputError, match="Repeated keys in spec"):
         joins.enrich(facts, dimension.union(dimension), ["k"], "spec")
+    unchecked = joins.enrich(facts, dimension.union(dimension), ["k"], "spec", validate=False)
+    assert rows_of(unchecked, "k") == [(1,), (1,), (2,)]
+
+
+def test_a_long_trace_numbers_its_distinct_times_and_keeps_repeats(scattered):
+    rows = [(1, n // 3, n) for n in range(120)] + [(1, NAN, 0), (2, 5, None), (3, 1, 1)]
+    readouts = frame(scattered, "vehicle_id int, time_step double, h_0 double", rows)
+    chosen = frame(scattered, "vehicle_id int", [(1,), (2,)])
+    traces = histogram_traces(readouts, chosen, ["vehicle_id"], {"h": ["h_0"]})
+    assert rows_of(traces) == [(1, n // 3 + 1, n // 3, n) for n in range(120)] + [(2, 1, 5, 0)]
 
 
 def test_components_of_a_shuffled_chain_a_pair_and_a_loner(spark):

@@ -128,6 +128,11 @@ def test_cross_validation_scores_each_fold_with_a_model_of_the_others(spark, exa
     )
 
 
+def test_ablation_without_labelled_rows_is_empty(spark):
+    rows = frame(spark, "vehicle_id int, y_true int, x double", [(1, None, 1.0)])
+    assert selection.ablate(rows, {"all": ["x"]}).isEmpty()
+
+
 def test_drawn_settings_are_distinct_repeatable_and_checked():
     drawn = selection.draw_settings(20)
     assert len(set(drawn)) == 20 and drawn == selection.draw_settings(20)

@@ -68,6 +68,20 @@ def test_a_dimension_is_measured_in_bytes(spark):
     assert not joins.Dimension(rows, ["id"], max_bytes=3_000).is_small
 
 
+@pytest.mark.parametrize("hot_key", ["NULL", "7"])
+@pytest.mark.parametrize("max_bytes", [0, 1_000])
+def test_a_third_of_the_facts_on_one_key_leaves_tasks_balanced(scattered, plan, hot_key, max_bytes):
+    facts = scattered.range(90_000, numPartitions=8).selectExpr(
+        f"if(id % 3 = 0, {hot_key}, id) AS k"
+    )
+    rows = scattered.range(90_000).selectExpr("id AS k", "-id AS v")
+    joined = joins.Dimension(rows, ["k"], max_bytes).attach(facts, "left")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 20_000
+    assert joined.where("NOT v <=> -k").isEmpty()
+    assert ("BroadcastExchange" in plan(joined)) == (max_bytes > 0 or hot_key == "NULL")
+
+
 def test_collecting_stops_at_its_bound(spark):
     with pytest.raises(InputError, match="More than 3 things"):
         collect_bounded(spark.range(4), 3, "things")

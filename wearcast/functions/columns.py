@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions import sql
@@ -12,6 +12,15 @@ from wearcast.functions import sql
 SEED = 42
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def known(name: str) -> Column:
     """A column as DOUBLE, null wherever it is missing: null, NaN or infinite."""
     return F.expr(sql.known(name))

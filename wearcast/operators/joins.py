@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructType
 
+from wearcast.functions import sql
+from wearcast.functions.columns import unused_name
 from wearcast.session import materialize
 from wearcast.validation import require_unique
 
+BROADCAST_SETTING = "spark.wearcast.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 2_000
 
@@ -31,32 +34,65 @@ def _bytes(value: Column, kind: DataType) -> Column:
     return 24 + F.coalesce(content, F.lit(0))
 
 
+def _measured(rows: DataFrame) -> int:
+    return rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def _is_hot(facts: DataFrame, on: Sequence[str]) -> Column:
+    """Whether a key is null or among the most frequent ones, which are known by their hashes."""
+    hashed = f"xxhash64({', '.join(map(sql.quoted, on))})"
+    frequent = facts.groupBy(F.expr(hashed).alias("key")).count().where("count > 1")
+    hottest = [f"{row.key}L" for row in frequent.orderBy(F.desc("count"), "key").take(HOT_KEYS)]
+    tests = [f"{sql.quoted(name)} IS NULL" for name in on]
+    if hottest:
+        tests.append(f"{hashed} IN ({', '.join(hottest)})")
+    return F.expr(" OR ".join(tests))
+
+
+def _salted_join(facts: DataFrame, rows: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join with a copy of the rows for each salt, so that one key's facts reach many tasks.
+
+    The salt follows a fact's partition, which stays the same when a task is run again.
+    """
+    salts = facts.sparkSession.sparkContext.defaultParallelism
+    salt = unused_name("salt", facts, rows)
+    copies = rows.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = facts.withColumn(salt, F.spark_partition_id() % salts)
+    return salted.join(copies.hint("merge"), [*on, salt], how).drop(salt)
+
+
 class Dimension:
-    """A table with one row per key ``on``, ready to be joined to facts.
+    """A table with one row, or a few, per key ``on``, ready to be joined to facts.
 
-    It is measured, and broadcast if it is small. Otherwise only its rows for the most frequent
-    fact keys are broadcast. Their facts are never shuffled, and no key that is shuffled holds
-    more than 1 / ``HOT_KEYS`` of the facts.
+    It is measured, and broadcast if it is small. Otherwise the facts with a null key or one of the
+    ``HOT_KEYS`` most frequent keys go around the shuffle: the rows that they need are measured in
+    turn and broadcast or, if even those are too large, joined under a salt. No key that is
+    shuffled whole holds more than 1 / ``HOT_KEYS`` of the facts.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], max_bytes: int = BROADCAST_BYTES):
+    def __init__(self, rows: DataFrame, on: Sequence[str], max_bytes: int | None = None):
+        configured = rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
         self.rows = materialize(rows)
         self.on = list(on)
-        size = self.rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0]
-        self.is_small = (size or 0) <= max_bytes
+        self.max_bytes = int(configured) if max_bytes is None else max_bytes
+        self.is_small = _measured(self.rows) <= self.max_bytes
 
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join of the facts to the dimension."""
+        """Inner, left, semi or anti join of the facts to the dimension.
+
+        A large dimension reads the facts three times, so store costly facts first.
+        """
         on = self.on
         if self.is_small:
             return facts.join(F.broadcast(self.rows), on, how)
 
-        frequent = facts.groupBy(*on).count().where("count > 1").orderBy(F.desc("count"))
-        hot_keys = F.broadcast(materialize(frequent.limit(HOT_KEYS).select(*on)))
-        hot_rows = F.broadcast(self.rows.join(hot_keys, on, "left_semi"))
-        hot = facts.join(hot_keys, on, "left_semi").join(hot_rows, on, how)
-        others = facts.join(hot_keys, on, "left_anti").join(self.rows.hint("merge"), on, how)
-        return hot.unionByName(others)
+        is_hot = _is_hot(facts, on)
+        hot_rows = self.rows.where(is_hot).dropna(subset=on)
+        if _measured(hot_rows) <= self.max_bytes:
+            hot = facts.where(is_hot).join(F.broadcast(hot_rows), on, how)
+        else:
+            hot = _salted_join(facts.where(is_hot), hot_rows, on, how)
+        return hot.unionByName(facts.where(~is_hot).join(self.rows.hint("merge"), on, how))
 
 
 def lookup(
@@ -76,6 +112,4 @@ def enrich(
     """
     clashes = (set(facts.columns) & set(dimension.columns)) - set(on)
     renamed = dimension.withColumnsRenamed({column: f"{column}_{name}" for column in clashes})
-    if not validate:
-        return facts.join(renamed, list(on), "left")
-    return lookup(facts, require_unique(renamed, on, name), on, "left")
+    return lookup(facts, require_unique(renamed, on, name) if validate else renamed, on, "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.columns import lottery
 from wearcast.operators.joins import Dimension
-from wearcast.session import materialize
+from wearcast.session import materialize, without_estimates
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, key: str) -> DataFrame:
@@ -43,4 +43,4 @@ def _relabelled(frame: DataFrame, column: str, merges: Dimension) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where("a < b").distinct())
+    return without_estimates(materialize(ordered.where("a < b").distinct()))

@@ -69,6 +69,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def without_estimates(stored: DataFrame) -> DataFrame:
+    """A materialized frame that no longer carries the size estimate of the plan that made it.
+
+    Joins multiply estimates, so in a loop their digits grow exponentially until planning stalls.
+    """
+    spark, rows = stored.sparkSession, stored._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scanned or materialized frame before costly per-row work.
 

@@ -111,6 +111,26 @@ def test_a_model_is_the_same_for_any_partitioning_and_company(spark, examples, m
     assert tuple(ranking.loc["constant"]) == (0, 0, 4)
 
 
+def test_each_of_twenty_rare_flags_among_many_rows_is_split_on(spark):
+    flags = [f"flag_{number}" for number in range(20)]
+    rows = spark.range(200_000).selectExpr(
+        "id AS vehicle_id",
+        "int(id % 20000 < 20 OR xxhash64(id) % 10 = 0) AS y_true",
+        *(f"int(id % 20000 = {number}) AS {flag}" for number, flag in enumerate(flags)),
+    )
+    model = boosting.fit_ensemble(rows, flags, BoostingSettings(4, 8, 0.3, 1.0, 1.0, 0.1))
+    assert set(np.concatenate(model.trees)["feature"]) == {LEAF, *range(20)}
+
+
+def test_more_bins_allow_a_split_near_the_extremes(spark):
+    rows = spark.range(5_000).selectExpr("id AS vehicle_id", "id AS x", "int(id >= 4960) AS y_true")
+    coarse, fine = (
+        boosting.fit_ensemble(rows, ["x"], BoostingSettings(1, 1, max_bins=bins)).trees[0][0]
+        for bins in (31, 255)
+    )
+    assert coarse["threshold"] < 4_900 and abs(fine["threshold"] - 4_960) < 10
+
+
 def test_cross_validation_scores_each_fold_with_a_model_of_the_others(spark, examples):
     candidates = [BoostingSettings(1, 1), BoostingSettings(12, 3)]
     rows = spark.createDataFrame(examples)
@@ -243,8 +263,17 @@ def test_ablation_compares_three_groups_on_one_holdout(runs, data_dir):
     assert dict(groups.n_features) == {"all": 60, "no_slope": 56, "only_slope": 4}
     assert set(zip(groups.n_negative, groups.n_positive)) == {tuple((3 * sizes[[0, 1]] + 5) // 10)}
     np.testing.assert_allclose(groups.fnr, groups.fn / (groups.n_positive + 1e-9))
-    if sizes.sum() >= 5_000:
-        assert groups.fpr["all"] + groups.fnr["all"] < 0.95
+
+
+def test_ablation_on_thousands_of_cases_beats_chance(spark, data_dir):
+    groups = jobs.feature_ablation(spark, str(data_dir.with_name("sf0.1")))
+    full = groups.where("feature_group = 'all'").first()
+    assert full.fpr + full.fnr < 0.95
+
+
+def test_the_whole_chain_on_a_thousand_vehicles_ranks_well(spark, data_dir):
+    decisions = jobs.readouts_to_decisions(spark, str(data_dir.with_name("sf0.1")))
+    assert held_out_auc(to_pandas(decisions)) > 0.72
 
 
 @uses(jobs.tune_model)
@@ -279,8 +308,6 @@ def test_the_whole_chain_decides_at_the_cheapest_validation_threshold(runs, spar
     assert list(decisions.y_pred) == list(decisions.y_proba >= model.threshold)
 
     built = runs.written(job, "features")
-    if sum(built.split == "train") >= 1_000:
-        assert held_out_auc(decisions) > 0.72
     matrix = built.query("split != 'train'")
     rows = decisions.merge(matrix, on=["split", "vehicle_id"], validate="1:1")
     assert len(rows) == len(matrix) and len(model.ensemble.features) == 493 + len(model.flags)

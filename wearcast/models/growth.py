@@ -17,16 +17,16 @@ from wearcast.functions.columns import SEED
 from wearcast.functions.vectors import chunks, sigmoid
 from wearcast.models.trees import LEAF, leaves
 
-# Bin 0 holds the missing values; the others hold quantile ranges of the known ones.
-BINS = 32
+# A bin number is one byte. Bin 0 holds the missing values; the others hold ranges of known ones.
+MAX_BINS = 255
 MAX_DEPTH = 10
 
 # Gradients are rounded to multiples of this step. Their sums are then exact, and the model is
 # the same whatever the partitioning or the order in which partial sums meet.
 GRADIENT_STEP = 2.0**-16
 
-# Feature values summed at a time, few enough to stay in the processor's cache.
-_CACHED_CELLS = 8_000
+# Rows summed at a time, few enough to stay in the processor's cache.
+_CACHED_ROWS = 8_192
 
 # A new heap node. Its `feature` says that it is neither split yet nor known to stay a leaf.
 _OPEN = -2
@@ -47,7 +47,9 @@ class BoostingSettings:
     """The settings of gradient-boosted trees with logistic loss.
 
     ``min_leaf_weight`` bounds the sum of the loss's second derivatives in a leaf, and
-    ``l2_penalty`` shrinks leaf values. Rows and features are sampled anew for each tree.
+    ``l2_penalty`` shrinks leaf values. Rows and features are sampled anew for each tree. A
+    feature's known values fall into at most ``max_bins`` quantile ranges; more allow splits nearer
+    to its extremes, and cost more in choosing them.
     """
 
     n_trees: int = 300
@@ -59,11 +61,13 @@ class BoostingSettings:
     positive_weight: float = 1.0
     l2_penalty: float = 1.0
     seed: int = SEED
+    max_bins: int = 31
 
     def __post_init__(self) -> None:
         amounts = (self.n_trees, self.learning_rate, self.positive_weight, self.l2_penalty)
         shares = (self.row_sample, self.feature_sample)
-        if min(*amounts, *shares) <= 0 or max(shares) > 1 or not 1 <= self.max_depth <= MAX_DEPTH:
+        is_sized = 1 <= self.max_depth <= MAX_DEPTH and 2 <= self.max_bins <= MAX_BINS
+        if min(*amounts, *shares) <= 0 or max(shares) > 1 or not is_sized:
             raise ValueError(f"Settings out of range: {self}")
 
 
@@ -100,11 +104,11 @@ class Sapling(NamedTuple):
         n_sampled = max(1, int(n_features * settings.feature_sample))
         return numbers[0] | np.uint64(1), np.sort(numbers[1:].argsort()[:n_sampled])
 
-    def nodes_of(self, bins: np.ndarray) -> np.ndarray:
+    def nodes_of(self, bins: np.ndarray, max_bins: int) -> np.ndarray:
         """The node that each row has reached so far."""
         inner = self.nodes[: 2**self.depth - 1]
         numbers = np.arange(len(inner))[:, None]
-        goes_right = np.arange(BINS) > inner["last_left_bin"][:, None]
+        goes_right = np.arange(max_bins + 1) > inner["last_left_bin"][:, None]
         goes_right[:, 0] = ~inner["missing_left"]
         is_split = inner["feature"][:, None] >= 0
         successors = np.where(is_split, 2 * numbers + 1 + goes_right, numbers).ravel()
@@ -112,7 +116,7 @@ class Sapling(NamedTuple):
         starts = np.arange(len(bins)) * bins.shape[1]
         at = np.zeros_like(starts)
         for _ in range(self.depth):
-            at = successors[at * BINS + bins.take(starts + columns[at])]
+            at = successors[at * (max_bins + 1) + bins.take(starts + columns[at])]
         return at
 
     def as_tree(self, edges: np.ndarray) -> np.ndarray:
@@ -141,8 +145,9 @@ def histograms(
     second derivative travel together as the real and imaginary part of one number.
     """
     weights = np.where(block.labels, settings.positive_weight, 1.0) / GRADIENT_STEP
+    n_bins = settings.max_bins + 1
     for tree in saplings:
-        reached = tree.nodes_of(block.bins)
+        reached = tree.nodes_of(block.bins, settings.max_bins)
         if tree.number in wanted:
             multiplier, features = tree.draw(block.bins.shape[1], settings)
             is_drawn = (block.tickets * multiplier) >> np.uint64(40) < settings.row_sample * 2**24
@@ -155,25 +160,16 @@ def histograms(
             derivatives = (slope + 1j * curvature) * GRADIENT_STEP
 
             slots = is_open.cumsum() - 1
-            bins = block.bins.take(rows, axis=0)
-            sums = _sum_by_cell(bins, slots[reached[rows]], slots[-1] + 1, derivatives)
-            yield tree.number, sums.take(features, axis=1)
+            first_cells = slots[reached[rows]] * n_bins
+            sums = np.zeros((len(features), (slots[-1] + 1) * n_bins), complex)
+            for part in chunks(len(rows), _CACHED_ROWS):
+                starts, amounts = first_cells[part], derivatives[part]
+                for own, bins in zip(sums, block.bins.take(rows[part], axis=0).T[features]):
+                    np.add.at(own, starts + bins, amounts)
+            yield tree.number, sums.reshape(len(features), -1, n_bins).swapaxes(0, 1)
         margins = margins + tree.nodes["value"][reached]
 
 
-def _sum_by_cell(
-    bins: np.ndarray, slots: np.ndarray, width: int, amounts: np.ndarray
-) -> np.ndarray:
-    n_features = bins.shape[1]
-    sums = np.zeros(width * n_features * BINS, complex)
-    first_cells = np.arange(0, len(sums), BINS).reshape(width, n_features)
-    for part in chunks(len(bins), _CACHED_CELLS // n_features):
-        cells = first_cells.take(slots[part], axis=0)
-        cells += bins[part]
-        np.add.at(sums, cells.ravel(), amounts[part].repeat(n_features))
-    return sums.reshape(width, n_features, BINS)
-
-
 def deepened(
     tree: Sapling, histogram: np.ndarray, n_features: int, settings: BoostingSettings
 ) -> Sapling:
@@ -182,7 +178,7 @@ def deepened(
     Every cut between bins is tried with the missing values on the left and on the right. Nodes
     that nothing improves stay leaves.
     """
-    width, n_columns, _ = histogram.shape
+    width, n_columns, n_bins = histogram.shape
     running = histogram.cumsum(axis=2)
     whole = running[:, 0, -1]
     left = np.stack([running, running - histogram[:, :, :1]], axis=1)
@@ -201,7 +197,7 @@ def deepened(
     gain = fits.max(axis=1) - fit(whole)
     slots = np.flatnonzero(gain > 0)
     best = fits[slots].argmax(axis=1)
-    side, column, last_left_bin = np.unravel_index(best, (2, n_columns, BINS))
+    side, column, last_left_bin = np.unravel_index(best, (2, n_columns, n_bins))
 
     open_nodes, depth = tree.open_nodes, tree.depth + 1
     parents = open_nodes[slots]

@@ -76,8 +76,16 @@ def test_a_wide_layout_gives_the_same_features_as_a_narrow_one(readouts, built):
     assert_same_rows(to_pandas(pivoted), built.to_pandas())
 
 
-def test_layout_keeps_column_order_and_omits_absent_sensors():
-    layout = SensorLayout.infer(["s291_2", "s291_10", "s666_0", "s2910_1", "other"])
+@pytest.mark.parametrize("order", [[0, 2, 10], [10, 0, 2], [2, 10]])
+def test_a_centroid_goes_by_bin_numbers_whatever_columns_there_are(spark, order):
+    masses = {0: 0.0, 2: 3.0, 10: 1.0}
+    row = spark.range(1).select(*(F.lit(masses[n]).alias(f"s291_{n}") for n in order))
+    shapes = row.selectExpr(*features.histogram_shapes(SensorLayout.infer(row.columns)))
+    assert rows_of(shapes) == [(4.0, 4.0)]
+
+
+def test_layout_orders_bins_by_number_and_omits_absent_sensors():
+    layout = SensorLayout.infer(["s291_10", "s291_2", "s666_0", "s2910_1", "other"])
     assert layout == SensorLayout(("s666_0",), {"s291": ("s291_2", "s291_10")})
     assert (len(FLEET_LAYOUT.sensors), len(FLEET_LAYOUT.features)) == (105, 493)
 

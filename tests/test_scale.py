@@ -11,6 +11,7 @@ from wearcast import session
 from wearcast.models import boosting
 from wearcast.models.growth import BoostingSettings
 from wearcast.operators import features, joins, sampling
+from wearcast.operators.components import connected_components
 from wearcast.operators.ordering import ranked
 from wearcast.plans import evaluation, inputs
 from wearcast.validation import InputError, collect_bounded
@@ -37,6 +38,14 @@ def test_the_feature_build_shuffles_only_summaries(spark, data_dir, plan):
     assert not any("Python" in step or "Join" in step for step in steps)
 
 
+@pytest.mark.parametrize("build", [features.vehicle_features, features.counter_summaries])
+def test_no_feature_sorts_exploded_readouts(spark, data_dir, plan, build):
+    steps = operators(plan(build(inputs.readouts(spark, str(data_dir)))))
+    scans = re.findall(r"\w+Aggregate(?: (?:Sort|Project|Filter|Generate))* Scan", " ".join(steps))
+    assert len(scans) == steps.count("Scan") and any("Generate" in scan for scan in scans)
+    assert not any("Sort" in scan and "Generate" in scan for scan in scans)
+
+
 def test_a_few_features_read_a_few_columns_and_shuffle_once(spark, data_dir, plan):
     readouts = inputs.readouts(spark, str(data_dir))
     explained = plan(features.vehicle_features(readouts, only=["s666_0_slope", "s397_3_max"]))
@@ -82,6 +91,12 @@ def test_a_third_of_the_facts_on_one_key_leaves_tasks_balanced(scattered, plan,
     assert ("BroadcastExchange" in plan(joined)) == (max_bytes > 0 or hot_key == "NULL")
 
 
+def test_a_chain_of_many_steps_is_connected_without_planning_slowing_down(spark):
+    nodes = spark.range(30_000)
+    edges = nodes.where("id > 0").selectExpr("id - 1 AS a", "id AS b")
+    assert connected_components(nodes, edges, "id").select("component").distinct().count() == 1
+
+
 def test_collecting_stops_at_its_bound(spark):
     with pytest.raises(InputError, match="More than 3 things"):
         collect_bounded(spark.range(4), 3, "things")

@@ -16,13 +16,9 @@ def total(bins: Sequence[str]) -> str:
     return "(" + " + ".join(map(_mass, bins)) + ")"
 
 
-def centroid(bins: Sequence[str], indexes: Sequence[str] | None = None) -> str:
-    """The mass-weighted mean bin index; null if the total is 0.
-
-    A bin's index is its place in ``bins`` unless ``indexes`` gives an expression for each.
-    """
-    weights = range(len(bins)) if indexes is None else indexes
-    moment = " + ".join(f"{weight} * {_mass(name)}" for weight, name in zip(weights, bins))
+def centroid(bins: Sequence[str], indexes: Sequence[int | str]) -> str:
+    """The mass-weighted mean of the bins' indexes, numbers or SQL; null if the total is 0."""
+    moment = " + ".join(f"{index} * {_mass(name)}" for index, name in zip(indexes, bins))
     return f"try_divide({moment}, {total(bins)})"
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import sys
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 VEHICLE = "vehicle_id"
@@ -31,6 +32,12 @@ def suffixed(names: Iterable[str], suffixes: Sequence[object]) -> tuple[str, ...
     return tuple(f"{name}_{suffix}" for name in names for suffix in suffixes)
 
 
+def bin_index(name: str, default: int) -> int:
+    """The number after the last underscore of a bin's name, or else the default."""
+    number = name.rpartition("_")[2]
+    return int(number) if number.isdecimal() else default
+
+
 @dataclass(frozen=True)
 class SensorLayout:
     """Which readout columns are counters, and which are the ordered bins of each histogram."""
@@ -45,13 +52,22 @@ class SensorLayout:
         counters: Iterable[str] = COUNTERS,
         families: Iterable[str] = tuple(FAMILY_SIZES),
     ) -> SensorLayout:
-        """The layout that a table really has. Bins keep the table's column order."""
+        """The layout that a table really has. Bins go by their number, not by column order."""
+        in_order = sorted(columns, key=lambda column: bin_index(column, sys.maxsize))
         bins = {
-            family: tuple(column for column in columns if column.startswith(f"{family}_"))
+            family: tuple(column for column in in_order if column.startswith(f"{family}_"))
             for family in families
         }
-        return cls(
-            tuple(counter for counter in counters if counter in columns),
+        return cls(tuple(counters), bins).present_in(columns)
+
+    def present_in(self, columns: Collection[str]) -> SensorLayout:
+        """The layout without the sensors that have no column."""
+        bins = {
+            family: tuple(name for name in members if name in columns)
+            for family, members in self.families.items()
+        }
+        return SensorLayout(
+            tuple(counter for counter in self.counters if counter in columns),
             {family: members for family, members in bins.items() if members},
         )
 

@@ -22,13 +22,24 @@ from wearcast.layout import (
     TIME,
     VEHICLE,
     SensorLayout,
+    bin_index,
     suffixed,
 )
-from wearcast.operators.reshape import aggregate, aggregate_columns, name_columns, numbered_values
+from wearcast.operators.reshape import (
+    aggregate,
+    aggregate_columns,
+    aggregate_stacks,
+    name_columns,
+    numbered_values,
+)
 
 # Up to this many features are faster in one aggregation; more are faster stacked and pivoted.
 MAX_SIDE_BY_SIDE = 80
 
+# These compare (time, value) pairs, which Spark can't hold in a hash table. They get a narrow
+# aggregation of their own, one row per readout, so that all other statistics need no sort.
+ENDPOINT_STATISTICS = ("first", "last", "delta", "rate")
+
 
 def counter_aggregates(value: str, time: str = TIME) -> dict[str, str]:
     """SQL aggregates that describe a counter. Missing values and times must be null.
@@ -39,10 +50,10 @@ def counter_aggregates(value: str, time: str = TIME) -> dict[str, str]:
     y, t = sql.quoted(value), sql.quoted(time)
     is_point = f"{y} IS NOT NULL AND {t} IS NOT NULL"
     point, timed = f"if({is_point}, struct({t} AS t, {y} AS y), NULL)", f"if({is_point}, {y}, NULL)"
-    first, last = f"min({point})", f"max({point})"
+    first, last, when = f"min({point})", f"max({point})", f"if({is_point}, {t}, NULL)"
 
     def line(fitted: str, if_constant: str) -> str:
-        return f"""CASE WHEN {first}.t = {last}.t THEN NULL
+        return f"""CASE WHEN min({when}) = max({when}) THEN NULL
                         WHEN min({timed}) = max({timed}) THEN {if_constant} ELSE {fitted} END"""
 
     return {
@@ -54,7 +65,7 @@ def counter_aggregates(value: str, time: str = TIME) -> dict[str, str]:
         "mean": f"avg({y})",
         "std": f"if(min({y}) = max({y}), 0D, stddev_pop({y}))",
         "slope": line(f"regr_slope({y}, {t})", "0D"),
-        "intercept": line(f"regr_intercept({y}, {t})", f"{first}.y"),
+        "intercept": line(f"regr_intercept({y}, {t})", f"min({timed})"),
         "r2": line(f"regr_r2({y}, {t})", "NULL"),
         "rate": f"try_divide({last}.y - {first}.y, {last}.t - {first}.t)",
     }
@@ -82,11 +93,15 @@ def histogram_shapes(
 ) -> list[str]:
     """Select expressions for a readout's ``{family}_total`` and ``{family}_centroid`` columns.
 
-    ``bin_indexes`` maps each bin to a SQL expression for its index, where that varies by row.
+    A bin's index is the number in its name, or else its place in the layout. Where it varies by
+    row, ``bin_indexes`` maps each bin to a SQL expression for it.
     """
     shapes = []
     for family, bins in layout.families.items():
-        indexes = bin_indexes and [bin_indexes[name] for name in bins]
+        indexes = [
+            bin_indexes[name] if bin_indexes else bin_index(name, place)
+            for place, name in enumerate(bins)
+        ]
         shapes.append(f"{histograms.total(bins)} AS {sql.quoted(f'{family}_total')}")
         shapes.append(f"{histograms.centroid(bins, indexes)} AS {sql.quoted(f'{family}_centroid')}")
     return shapes
@@ -119,37 +134,72 @@ def _side_by_side(
         available |= {f"{counter}_{name}": how for name, how in counter_aggregates(counter).items()}
     for series in layout.bins + layout.shapes:
         available |= {f"{series}_{name}": how for name, how in spread_aggregates(series).items()}
-    sources = (TIME, *layout.sensors, *layout.shapes)
-    cleaned = rows.selectExpr(*keys, *(f"{sql.known(name)} {sql.quoted(name)}" for name in sources))
-    return aggregate(cleaned, keys, {name: available[name] for name in ("n_readouts", *wanted)})
+    cleaned = _cleaned(rows, keys, (TIME, *layout.sensors, *layout.shapes))
+    names = ("n_readouts", *wanted)
+    ends = [name for name in suffixed(layout.counters, ENDPOINT_STATISTICS) if name in wanted]
+    if rows.isStreaming or not ends:
+        return aggregate(cleaned, keys, {name: available[name] for name in names})
+
+    # A struct of the keys joins null keys too, and both sides arrive partitioned by it.
+    keyed = cleaned.withColumn("_keys", F.struct(*keys))
+    hashed, endpoints = (
+        aggregate(keyed, ["_keys"], {name: available[name] for name in own})
+        for own in ([name for name in names if name not in ends], ends)
+    )
+    return hashed.join(endpoints, "_keys").selectExpr("_keys.*", *map(sql.quoted, names))
+
+
+def _cleaned(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*keys, *(f"{sql.known(name)} {sql.quoted(name)}" for name in columns))
 
 
 def _pivoted(
     rows: DataFrame, keys: Sequence[str], layout: SensorLayout, wanted: Sequence[str]
 ) -> DataFrame:
-    """Summarize counters and histograms, which read different columns, then line them up."""
+    """Summarize endpoints, counter moments and histograms apart, then line them up."""
+    ends = [name for name in COUNTER_STATISTICS if name in ENDPOINT_STATISTICS]
+    others = [name for name in COUNTER_STATISTICS if name not in ends]
     series = (*layout.bins, *layout.shapes, TIME)
-    counters = _counter_rows(rows, keys, COUNTER_STATISTICS, layout.counters).selectExpr(
-        *keys, "column_no", "0L AS n_readouts", f"{sql.array(COUNTER_STATISTICS)} AS cells"
-    )
-    spreads = aggregate_columns(
+
+    def cells(statistics: Sequence[str]) -> str:
+        return f"flatten(transform(summaries, s -> {sql.array(f's.{x}' for x in statistics)}))"
+
+    spreads = aggregate_stacks(
         rows, keys, series, lambda value: {"n_readouts": "count(*)", **spread_aggregates(value)}
-    ).selectExpr(
-        *keys, f"column_no + {len(layout.counters)}", "n_readouts", sql.array(HISTOGRAM_STATISTICS)
     )
+    parts = spreads.selectExpr(
+        *keys,
+        f"first_column + {len(layout.counters)} AS place",
+        "summaries[0].n_readouts AS n_readouts",
+        f"{cells(HISTOGRAM_STATISTICS)} AS cells",
+    )
+    if layout.counters:
+        endpoints = _endpoints(rows, keys, ends, layout.counters)
+        moments = _by_counter(rows, keys, others, layout.counters)
+        parts = parts.union(endpoints.selectExpr(*keys, "-1", "0L", cells(ends)))
+        parts = parts.union(moments.selectExpr(*keys, "column_no", "0L", sql.array(others)))
     lined_up = {
         "n_readouts": "max(n_readouts)",
-        "cells": "flatten(sort_array(collect_list(struct(column_no, cells))).cells)",
+        "cells": "flatten(sort_array(collect_list(struct(place, cells))).cells)",
     }
-    names = suffixed(layout.counters, COUNTER_STATISTICS) + suffixed(series, HISTOGRAM_STATISTICS)
-    places = {name: place for place, name in enumerate(names)}
+    names = suffixed(layout.counters, ends) + suffixed(layout.counters, others)
+    places = {name: at for at, name in enumerate(names + suffixed(series, HISTOGRAM_STATISTICS))}
     places[STUDY_LENGTH] = places[f"{TIME}_max"]
-    return aggregate(counters.union(spreads), keys, lined_up).selectExpr(
+    return aggregate(parts, keys, lined_up).selectExpr(
         *keys, "n_readouts", *(f"cells[{places[name]}] {sql.quoted(name)}" for name in wanted)
     )
 
 
-def _counter_rows(
+def _endpoints(
+    rows: DataFrame, keys: Sequence[str], statistics: Sequence[str], counters: Sequence[str]
+) -> DataFrame:
+    """Per key, ``summaries``: for each counter a struct of the statistics."""
+    described = map(counter_aggregates, counters)
+    summaries = sql.array(sql.struct({name: own[name] for name in statistics}) for own in described)
+    return aggregate(_cleaned(rows, keys, (TIME, *counters)), keys, {"summaries": summaries})
+
+
+def _by_counter(
     rows: DataFrame, keys: Sequence[str], statistics: Sequence[str], counters: Sequence[str]
 ) -> DataFrame:
     values = numbered_values(rows.withColumn(TIME, known(TIME)), counters, [*keys, TIME])
@@ -161,8 +211,17 @@ def counter_statistics(
     readouts: DataFrame, statistics: Sequence[str], counters: Sequence[str] = COUNTERS
 ) -> DataFrame:
     """One row per vehicle and ``counter`` with the chosen ``counter_aggregates``."""
-    rows = _counter_rows(identified(readouts), [VEHICLE], statistics, counters)
-    return name_columns(rows, counters, "counter")
+    rows = identified(readouts)
+    ends = [name for name in statistics if name in ENDPOINT_STATISTICS]
+    others = [name for name in statistics if name not in ends]
+    if rows.isStreaming or not ends or not counters:
+        return name_columns(_by_counter(rows, [VEHICLE], statistics, counters), counters, "counter")
+    described = (
+        _by_counter(rows, [VEHICLE], others or ["n_known"], counters)
+        .join(_endpoints(rows, [VEHICLE], ends, counters), VEHICLE)
+        .withColumns({name: F.col("summaries")[F.col("column_no")][name] for name in ends})
+    )
+    return name_columns(described.select(VEHICLE, "column_no", *statistics), counters, "counter")
 
 
 def counter_summaries(readouts: DataFrame, counters: Sequence[str] = COUNTERS) -> DataFrame:

@@ -68,14 +68,14 @@ def aggregate(frame: DataFrame, by: Sequence[str], aggregates: Mapping[str, str]
     return frame.groupBy(*by).agg(*named)
 
 
-def aggregate_columns(
+def aggregate_stacks(
     frame: DataFrame,
     by: Sequence[str],
     columns: Sequence[str],
     aggregates: Callable[[str], Mapping[str, str]],
     width: int = 10,
 ) -> DataFrame:
-    """One row per group and ``column_no``, with the SQL ``aggregates`` of the known values.
+    """Per group and ``first_column``: ``summaries``, the ``aggregates`` of ``width`` columns.
 
     The columns are stacked ``width`` to a row. That stays below the 100 fields up to which Spark
     compiles an aggregation as a whole, and needs far fewer hash lookups than a row per value.
@@ -87,14 +87,24 @@ def aggregate_columns(
         for number, cells in enumerate(itertools.batched(padded or ["NULL"] * width, width))
     ]
     stacked = frame.selectExpr(
-        *by, f"stack({len(rows)}, {', '.join(rows)}) AS (_start, {', '.join(slots)})"
+        *by, f"stack({len(rows)}, {', '.join(rows)}) AS (first_column, {', '.join(slots)})"
     ).withColumns({slot: known(slot) for slot in slots})
 
     summaries = sql.array(sql.struct(aggregates(slot)) for slot in slots)
+    return aggregate(stacked, [*by, "first_column"], {"summaries": summaries})
+
+
+def aggregate_columns(
+    frame: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    aggregates: Callable[[str], Mapping[str, str]],
+) -> DataFrame:
+    """One row per group and ``column_no``, with the SQL ``aggregates`` of the known values."""
     return (
-        aggregate(stacked, [*by, "_start"], {"summaries": summaries})
-        .selectExpr(*by, "_start", "posexplode(summaries) AS (slot, summary)")
-        .selectExpr(*by, "_start + slot AS column_no", "summary.*")
+        aggregate_stacks(frame, by, columns, aggregates)
+        .selectExpr(*by, "first_column", "posexplode(summaries) AS (slot, summary)")
+        .selectExpr(*by, "first_column + slot AS column_no", "summary.*")
         .where(F.col("column_no") < len(columns))
     )
 

@@ -13,7 +13,7 @@ from wearcast.functions import sql
 from wearcast.functions.columns import known
 from wearcast.layout import SPLIT, SPLITS, TIME, VEHICLE
 from wearcast.operators.features import identified
-from wearcast.operators.quantiles import describe
+from wearcast.operators.quantiles import describe_columns
 from wearcast.operators.reshape import name_columns, numbered_values
 from wearcast.session import literal_frame
 from wearcast.validation import require_columns
@@ -21,6 +21,10 @@ from wearcast.validation import require_columns
 # 2^14 registers give a standard error of about 0.8%.
 SKETCH_PRECISION = 14
 
+_DESCRIBED = """
+    column_no int, n_rows bigint, n_known bigint, mean double, std double, min_value double,
+    max_value double, q25 double, q50 double, q75 double"""
+
 
 def missing_profile(frame: DataFrame, columns: Sequence[str], name: str = "feature") -> DataFrame:
     """Per numeric column: ``n_rows``, ``n_missing`` and ``missing_share``. Empty without rows."""
@@ -58,7 +62,9 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
             parts.append(unpivot(frame, columns).withColumn("column_no", shifted))
             catalogue += [(table, name, kind) for name, kind in frame.dtypes if name in columns]
 
-    numbers = describe(reduce(DataFrame.union, measured), ["column_no"])
+    values = reduce(DataFrame.union, measured)
+    described = [tuple(each.values()) for each in describe_columns(values)]
+    numbers = literal_frame(values.sparkSession, described, _DESCRIBED)
     statistics = numbers.unionByName(
         _describe_texts(reduce(DataFrame.union, named)), allowMissingColumns=True
     )

@@ -8,7 +8,9 @@ these operators do that only for groups that they have found to be small.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,41 +83,66 @@ def describe(
     )
 
 
-def column_quantiles(
-    frame: DataFrame,
-    columns: Sequence[str],
-    q: float,
+def describe_columns(
+    values: DataFrame,
+    quantiles: Mapping[str, float] = QUARTILES,
     sortable_values: int = SORTABLE_BRACKET_VALUES,
-) -> dict[str, float]:
-    """The exact quantile ``q`` of each column that has a known value.
+) -> list[dict]:
+    """What ``describe`` gives for each ``column_no`` of a table, without sorting most values.
 
-    A sketch first brackets each quantile. Values outside the bracket are then moved onto its
-    ends, which keeps the quantile but lets all except a sliver of them merge before the shuffle.
-    Slivers of up to ``sortable_values`` are sorted in memory, larger ones across tasks.
+    One aggregation takes the counts, moments and extremes, and brackets each quantile by a sketch.
+    Values outside the brackets are then moved onto their ends, which keeps the quantiles but lets
+    all except slivers of them merge before the shuffle. Slivers of up to ``sortable_values`` are
+    sorted in memory, larger ones across tasks.
     """
-    values = numbered_values(frame, columns).dropna()
     margin = 4 / SKETCH_ACCURACY
-    levels = [max(q - margin, 0.0), min(q + margin, 1.0)]
-    ends = F.percentile_approx("value", levels, SKETCH_ACCURACY)
-    # Among few values the margin is less than one place, so they are all kept.
-    is_few = F.count("*") <= SKETCH_ACCURACY
-    bracket = F.when(is_few, F.array(F.min("value"), F.max("value"))).otherwise(ends)
-    sliver = F.count("*") * F.when(is_few, 1.0).otherwise(3 * margin)
-    sketches = (
-        values.groupBy("column_no").agg(bracket.alias("bracket"), sliver.alias("sliver")).collect()
+    levels = [min(max(q + shift, 0), 1) for q in quantiles.values() for shift in (-margin, margin)]
+    low, high = F.min("value"), F.max("value")
+    summaries = values.groupBy("column_no").agg(
+        F.count("*").alias("n_rows"),
+        F.count("value").alias("n_known"),
+        F.avg("value").alias("mean"),
+        (F.stddev_samp("value") * (low < high).cast("int")).alias("std"),
+        low.alias("min_value"),
+        high.alias("max_value"),
+        F.percentile_approx("value", doubles(levels), SKETCH_ACCURACY).alias("ends"),
     )
-    if not sketches:
-        return {}
-
-    brackets = {row.column_no: row.bracket for row in sketches}
-    lows, highs = zip(*(brackets.get(number, (0.0, 0.0)) for number in range(len(columns))))
-    low, high = (doubles(bounds)[F.col("column_no")] for bounds in (lows, highs))
-    clamped = values.withColumn("value", F.least(F.greatest("value", low), high))
-    if max(row.sliver for row in sketches) <= sortable_values:
-        found = clamped.groupBy("column_no").agg(F.percentile("value", q))
+    found = {row.column_no: row.asDict() | dict.fromkeys(quantiles) for row in summaries.collect()}
+    ends, largest_sliver = np.zeros((max(found, default=0) + 1, len(levels))), 0
+    for number, summary in found.items():
+        sketched, count = summary.pop("ends"), summary["n_known"]
+        if count > SKETCH_ACCURACY:
+            ends[number], count = sketched, count * 3 * margin * len(quantiles)
+        elif count:
+            # Among few values the margin is less than one place, so they are all kept.
+            ends[number] = [summary["min_value"], summary["max_value"]] * len(quantiles)
+        largest_sliver = max(largest_sliver, count)
+
+    bounds = [doubles(own)[F.col("column_no")] for own in ends.T]
+    inside = (
+        F.when(F.col("value") >= start, F.least("value", end)) for start, end in batched(bounds, 2)
+    )
+    moved = values.dropna().withColumn("value", F.greatest(F.least(*bounds), *inside))
+    if largest_sliver <= sortable_values:
+        merged = moved.groupBy("column_no", "value").count()
+        exact = F.percentile("value", doubles(quantiles.values()), F.col("count"))
     else:
-        found = value_ranks(clamped, ["column_no"]).groupBy("column_no").agg(quantile(q))
-    return {columns[number]: value for number, value in sorted(found.collect())}
+        merged = value_ranks(moved, ["column_no"])
+        exact = F.array(*map(quantile, quantiles.values()))
+    for number, results in merged.groupBy("column_no").agg(exact).collect():
+        found[number] |= zip(quantiles, results)
+    return [found[number] for number in sorted(found)]
+
+
+def column_quantiles(
+    frame: DataFrame,
+    columns: Sequence[str],
+    q: float,
+    sortable_values: int = SORTABLE_BRACKET_VALUES,
+) -> dict[str, float]:
+    """The exact quantile ``q`` of each column that has a known value."""
+    described = describe_columns(numbered_values(frame, columns), {"q": q}, sortable_values)
+    return {columns[each["column_no"]]: each["q"] for each in described if each["n_known"]}
 
 
 def keyed_quantiles(

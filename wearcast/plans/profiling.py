@@ -15,7 +15,7 @@ from wearcast.operators.labels import is_failure_class
 from wearcast.operators.quantiles import describe, sketched_quantiles
 from wearcast.operators.reshape import name_columns, numbered_values
 from wearcast.plans import inputs
-from wearcast.session import concurrently, materialize
+from wearcast.session import concurrently, materialize, spread
 from wearcast.sources.outputs import Outputs
 from wearcast.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def explore_training_data(
     Writes one CSV summary per table, the ``column_types`` and the ``most_missing`` readout columns.
     """
     tables = {
-        "readouts": inputs.in_split(inputs.readouts(spark, data_dir), "train"),
+        "readouts": spread(inputs.in_split(inputs.readouts(spark, data_dir), "train")),
         "train_tte": inputs.train_outcomes(spark, data_dir),
         "vehicle_specs": inputs.in_split(inputs.specs(spark, data_dir), "train"),
     }

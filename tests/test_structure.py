@@ -4,11 +4,13 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, points_frame, rows_of, to_pandas, uses
-from wearcast.models import isolation, kmeans
+from wearcast.functions.vectors import as_vectors
+from wearcast.models import density, isolation, kmeans
 from wearcast.models.density import density_clusters
 from wearcast.models.manifold import manifold_layout
 from wearcast.models.pca import principal_components
@@ -70,6 +72,25 @@ def test_density_clusters_of_a_chain_copies_and_shared_borders(scattered):
     assert_same_rows(to_pandas(found), expected)
 
 
+def test_crowded_balls_are_counted_and_linked_exactly(scattered):
+    random = np.random.default_rng(1)
+    centres = [(0, 0, 0), (1.3, 0, 0), (0, 2.6, 0), (9, 9, 9)]
+    crowds = [random.normal(centre, 0.12, (300, 3)) for centre in centres]
+    vectors = np.vstack([*crowds, random.uniform(-3, 5, (200, 3))])
+    ids = random.permutation(len(vectors))
+    found = density_clusters(points_frame(scattered, ids, vectors), tile_rows=200)
+    assert_same_rows(to_pandas(found), brute_force.density_clusters(ids, vectors))
+
+
+@pytest.mark.parametrize("size", [1_000, 4_000, 16_000])
+def test_a_dense_group_costs_no_pairwise_comparisons(size):
+    vectors = as_vectors(np.random.default_rng(0).normal(0, 0.04, (size, 60)))
+    tile = pa.table({"vehicle_id": range(size), "vector": vectors, "copies": [1] * size})
+    ((_, counts),) = density._count_near(tile, tile, density.RADIUS)
+    assert (counts == size).all()
+    assert all(near is None for *_, near in density._within(tile, tile, density.RADIUS))
+
+
 def test_kmeans_with_fewer_distinct_points_than_clusters(spark):
     points = points_frame(spark, [5, 3, 9], [[1, 1], [2, 2], [1, 1]])
     assert rows_of(kmeans.kmeans_clusters(points)) == [(3, 0, 0), (5, 1, 0), (9, 1, 0)]
@@ -149,6 +170,7 @@ def test_the_layout_keeps_more_neighbors_than_a_linear_projection(runs, cases, t
 
     layout = by_vehicle(runs[jobs.manifold_layout])
     assert list(layout.fp_cluster.notna()) == list(cases.error_type == "FP")
+    assert layout.density_cluster.notna().equals(layout.fp_cluster.notna())
     centred = brute_force.imputed(cases) - brute_force.imputed(cases).mean()
     linear = centred.to_numpy() @ np.linalg.svd(centred, full_matrices=False).Vh[:2].T
     assert kept(layout[["x", "y"]]) > kept(linear)

@@ -2,6 +2,8 @@
 
 Equal points are merged first. Neighbours are counted inside tiles, and each tile passes on only a
 spanning forest of its core points, so a dense group never turns into a table of all its pairs.
+Crowded balls of half the radius are counted and linked whole, wherever a visitor's distance to the
+centre decides for all their members; only the remaining pairs are compared.
 """
 
 from __future__ import annotations
@@ -35,6 +37,11 @@ MIN_POINTS = 10
 
 NOISE = -1
 
+# A tile looks for balls around so many of its residents, and uses those with enough members.
+BALL_SEEDS = 32
+MIN_BALL_POINTS = 32
+_SLACK = 1e-9
+
 
 def density_clusters(
     points: DataFrame,
@@ -51,7 +58,7 @@ def density_clusters(
     distinct = materialize(
         points.groupBy("vector").agg(F.min(VEHICLE).alias(VEHICLE), F.count("*").alias("copies"))
     )
-    cells = Cells.fit(distinct, points_per_pivot, tile_rows)
+    cells = Cells.fit(distinct, points_per_pivot, tile_rows).thinned(radius / 2)
     located = materialize(
         distinct.withColumns({"cell": cells.home(), "cells": cells.reached(F.lit(float(radius)))})
     )
@@ -101,12 +108,15 @@ def _number_clusters(cores: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _within(
-    visitors: pa.Table, residents: pa.Table, radius: float
+def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(points - centre, axis=1)
+
+
+def _compared(
+    guests: np.ndarray, hosts: np.ndarray, radius: float
 ) -> Iterator[tuple[slice, np.ndarray]]:
-    """For slices of the visitors: which residents lie within the radius, inclusive."""
-    guests, hosts = as_matrix(visitors["vector"]), as_matrix(residents["vector"])
-    for rows in row_chunks(len(guests), len(hosts)):
+    """For slices of the guests: which hosts lie within the radius, inclusive."""
+    for rows in row_chunks(len(guests) if len(hosts) else 0, len(hosts)):
         low, high = squared_distance_bounds(guests[rows], hosts)
         near = high <= radius * radius
         guest, host = np.nonzero(~near & (low <= radius * radius))
@@ -114,27 +124,59 @@ def _within(
         yield rows, near
 
 
+def _within(
+    visitors: pa.Table, residents: pa.Table, radius: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+    """Some visitors, some residents, and which pairs lie within the radius; None if all do."""
+    guests, hosts = as_matrix(visitors["vector"]), as_matrix(residents["vector"])
+    is_loose = np.ones(len(hosts), bool)
+    for seed in range(0, len(hosts), max(len(hosts) // BALL_SEEDS, MIN_BALL_POINTS)):
+        if not is_loose[seed]:
+            continue
+        centre = hosts[is_loose & (_distances(hosts, hosts[seed]) <= radius)].mean(axis=0)
+        spans = _distances(hosts, centre) * (1 + _SLACK)
+        ball = np.flatnonzero(is_loose & (spans <= radius / 2))
+        if len(ball) >= MIN_BALL_POINTS:
+            is_loose[ball] = False
+            away, span = _distances(guests, centre), spans[ball].max()
+            has_all = away * (1 + _SLACK) + span <= radius
+            yield np.flatnonzero(has_all), ball, None
+            unsure = np.flatnonzero(~has_all & (away * (1 - _SLACK) - span <= radius))
+            for rows, near in _compared(guests[unsure], hosts[ball], radius):
+                yield unsure[rows], ball, near
+    loose = np.flatnonzero(is_loose)
+    for rows, near in _compared(guests, hosts[loose], radius):
+        yield np.arange(rows.start, rows.stop), loose, near
+
+
 def _count_near(
     visitors: pa.Table, residents: pa.Table, radius: float
 ) -> Iterator[tuple[np.ndarray, ...]]:
     ids, copies = visitors[VEHICLE].to_numpy(), residents["copies"].to_numpy()
-    for rows, near in _within(visitors, residents, radius):
-        counts = near @ copies
-        yield ids[rows][counts > 0], counts[counts > 0]
+    counts = np.zeros(len(ids), np.int64)
+    for guests, hosts, near in _within(visitors, residents, radius):
+        counts[guests] += copies[hosts].sum() if near is None else near @ copies[hosts]
+    yield ids[counts > 0], counts[counts > 0]
 
 
 def _link_to_cores(
     visitors: pa.Table, residents: pa.Table, radius: float
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """Every link of a border visitor, and one link per core point that keeps the tile connected."""
+    """The links of border visitors, and one link per core point that keeps the tile connected.
+
+    The cores in a ball are all near each other, so its first one stands for them.
+    """
     guest_ids, host_ids = visitors[VEHICLE].to_numpy(), residents[VEHICLE].to_numpy()
     is_core = visitors["is_core"].to_numpy()
     ids = np.union1d(guest_ids, host_ids)
     guest_at, host_at = np.searchsorted(ids, guest_ids), np.searchsorted(ids, host_ids)
     roots = np.arange(len(ids))
-    for rows, near in _within(visitors, residents, radius):
-        guest, host = np.nonzero(near)
-        guest += rows.start
+    for guests, hosts, near in _within(visitors, residents, radius):
+        if near is None:
+            roots = _unite(roots, host_at[hosts], np.full(len(hosts), host_at[hosts[0]]))
+            near = np.ones((len(guests), 1), bool)
+        rows, columns = np.nonzero(near)
+        guest, host = guests[rows], hosts[columns]
         core = is_core[guest]
         yield guest_ids[guest[~core]], host_ids[host[~core]], core[~core]
         roots = _unite(roots, guest_at[guest[core]], host_at[host[core]])

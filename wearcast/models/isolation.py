@@ -67,9 +67,11 @@ def anomaly_scores(points: DataFrame, n_trees: int = N_TREES, seed: int = SEED)
         return pa.table({"tree_no": [tree_no], "nodes": [tree.tobytes()]})
 
     ticket = lottery("tree_no", VEHICLE, seed=seed)
-    entries = points.select(
-        VEHICLE, "vector", F.explode(F.sequence(F.lit(1), F.lit(n_trees))).alias("tree_no")
-    ).where(shortlisted(ticket, sample_rows, population))
+    drawing = F.filter(
+        F.sequence(F.lit(1), F.lit(n_trees)),
+        lambda tree_no: shortlisted(lottery(tree_no, VEHICLE, seed=seed), sample_rows, population),
+    )
+    entries = points.select(VEHICLE, "vector", F.explode(drawing).alias("tree_no"))
     tasks = min(n_trees, points.sparkSession.sparkContext.defaultParallelism)
     samples = top_per_group(
         entries.repartition(tasks, "tree_no"), ["tree_no"], [ticket, VEHICLE], sample_rows

@@ -3,7 +3,8 @@
 Links of the neighbour graph attract, and randomly drawn vehicles repel. Vehicles that are close
 in feature space share a block, so most links lie inside one. In each sweep every block moves its
 own vehicles for some epochs while all others are held still; one join then refreshes the
-positions at the far end of the links.
+positions at the far end of the links. Each sweep also deals all vehicles out to the blocks at
+random, as their repellers.
 """
 
 from __future__ import annotations
@@ -21,15 +22,14 @@ from wearcast.layout import VEHICLE
 from wearcast.models.pca import PrincipalPlane
 from wearcast.operators.cells import Cells, apply_per_group
 from wearcast.operators.joins import Dimension
-from wearcast.operators.neighbors import APPROXIMATE_REACH, NEIGHBORS, nearest_neighbors
+from wearcast.operators.neighbors import NEIGHBORS, nearest_neighbors
+from wearcast.operators.ordering import ranked
 from wearcast.operators.preparation import standardized
-from wearcast.operators.sampling import sample
 from wearcast.session import concurrently, materialize
 
 SWEEPS = 6
 EPOCHS_PER_SWEEP = 40
 POINTS_PER_BLOCK = 1_000
-REPELLERS = 2_048
 REPELLERS_PER_EPOCH = 10
 
 # Similarity in the plane is 1 / (1 + A * distance^(2 * B)); these keep points about 0.1 apart.
@@ -39,20 +39,31 @@ MAX_FORCE = 4.0
 INITIAL_SPREAD = 4.0
 
 
-def manifold_layout(points: DataFrame, k: int = NEIGHBORS, sweeps: int = SWEEPS) -> DataFrame:
-    """Each vehicle's coordinates ``x`` and ``y``."""
+def manifold_layout(
+    points: DataFrame, k: int = NEIGHBORS, sweeps: int = SWEEPS, reach: float = 1.0
+) -> DataFrame:
+    """Each vehicle's coordinates ``x`` and ``y``.
+
+    The links are those of ``nearest_neighbors``: exact, or cheaper with a ``reach`` below 1.
+    """
     points = materialize(points.select(VEHICLE, "vector"))
-    population = points.count()
     positions, links = concurrently(
-        points.sparkSession, [partial(_initial_positions, points), partial(_links, points, k)]
+        points.sparkSession,
+        [partial(_initial_positions, points), partial(_links, points, k, reach)],
     )
-    for sweep in range(sweeps if population > 1 else 0):
+    block = ["cell", "shard"]
+    numbered = ranked(links.select(*block).distinct(), [], block)
+    blocks = Dimension(numbered.selectExpr(*block, "place - 1 AS block_no"), ["block_no"])
+    n_blocks = blocks.rows.count()
+    for sweep in range(sweeps if n_blocks else 0):
         targets = Dimension(positions.toDF("neighbor_id", "x", "y"), ["neighbor_id"])
-        placed = targets.rows.withColumnRenamed("neighbor_id", VEHICLE)
-        drawn = sample(placed, REPELLERS, SEED + sweep, population).orderBy("draw_no").toArrow()
-        relax = partial(_relax, drawn, sweep, sweeps)
+        drawn = F.pmod(lottery("neighbor_id", seed=SEED + sweep), n_blocks)
+        repellers = blocks.attach(targets.rows.withColumn("block_no", drawn))
         positions = apply_per_group(
-            targets.attach(links), ["cell", "shard"], relax, f"{VEHICLE} bigint, x double, y double"
+            targets.attach(links).unionByName(repellers, allowMissingColumns=True),
+            block,
+            partial(_relax, sweep, sweeps),
+            f"{VEHICLE} bigint, x double, y double",
         )
     return positions
 
@@ -69,9 +80,9 @@ def _initial_positions(points: DataFrame) -> DataFrame:
     return projected.select(VEHICLE, *coordinates).toDF(VEHICLE, "x", "y")
 
 
-def _links(points: DataFrame, k: int) -> DataFrame:
+def _links(points: DataFrame, k: int, reach: float) -> DataFrame:
     """Each vehicle's block and weighted links. Link 0, to itself, carries its own position."""
-    graph = nearest_neighbors(points, k, APPROXIMATE_REACH)
+    graph = nearest_neighbors(points, k, reach)
     ordered = graph.groupBy(VEHICLE).agg(
         F.sort_array(F.collect_list(F.struct("place", "neighbor_id", "distance"))).alias("near")
     )
@@ -121,15 +132,17 @@ def _repulsion(offsets: np.ndarray) -> np.ndarray:
     return _limited(offsets * (-2 * KERNEL_B / (squared * (1 + KERNEL_A * squared**KERNEL_B))))
 
 
-def _relax(repellers: pa.Table, sweep: int, sweeps: int, block: pa.Table) -> pa.Table:
+def _relax(sweep: int, sweeps: int, block: pa.Table) -> pa.Table:
     """Move a block's vehicles along the forces on them, in steps that shrink epoch by epoch.
 
     Positions are complex numbers. A link inside the block pulls on both its ends with half its
     weight; a link that leaves the block pulls on its own end with all of it.
     """
+    repellers = block.filter(block["block_no"].is_valid()).sort_by("neighbor_id")
+    block = block.filter(block["block_no"].is_null())
     block = block.sort_by([(VEHICLE, "ascending"), ("place", "ascending")])
     ids, ends = np.unique(
-        np.concatenate([block["neighbor_id"].to_numpy(), repellers[VEHICLE].to_numpy()]),
+        np.concatenate([block["neighbor_id"].to_numpy(), repellers["neighbor_id"].to_numpy()]),
         return_inverse=True,
     )
     position = np.empty(len(ids), complex)
@@ -148,7 +161,7 @@ def _relax(repellers: pa.Table, sweep: int, sweeps: int, block: pa.Table) -> pa.
     for epoch in range(sweep * EPOCHS_PER_SWEEP, (sweep + 1) * EPOCHS_PER_SWEEP):
         pull = np.zeros_like(position)
         np.add.at(pull, sources, weights * _attraction(position[targets] - position[sources]))
-        others = random.choice(repelling, (len(own), REPELLERS_PER_EPOCH))
+        others = random.choice(repelling if len(repelling) else own, (len(own), REPELLERS_PER_EPOCH))
         push = _repulsion(position[others] - position[own, None]).mean(axis=1)
         step = 1 - epoch / (sweeps * EPOCHS_PER_SWEEP)
         position[own] += step * (pull[own] + REPULSION / 2 * push)

@@ -78,6 +78,14 @@ class Cells:
         drawn = sample(points, count, population=population).orderBy("draw_no")
         return cls(as_matrix(drawn.select("vector").toArrow()[0]), tile_rows)
 
+    def thinned(self, radius: float) -> Cells:
+        """Without the pivots near an earlier one, so that a dense group is not cut into cells."""
+        kept = np.ones(len(self.pivots), bool)
+        for rows in row_chunks(len(kept), len(kept)):
+            _, high = squared_distance_bounds(self.pivots[rows], self.pivots[: rows.stop])
+            kept[rows] = ~np.tril(high <= radius * radius, rows.start - 1).any(axis=1)
+        return Cells(self.pivots[kept], self.tile_rows)
+
     def home(self) -> Column:
         """The cell that ``vector`` lies in."""
 

@@ -18,7 +18,7 @@ from wearcast.operators.joins import lookup
 from wearcast.operators.neighbors import APPROXIMATE_REACH, nearest_neighbors
 from wearcast.operators.preparation import imputed_points, is_complete, standardized
 from wearcast.plans import inputs
-from wearcast.session import concurrently
+from wearcast.session import concurrently, materialize
 from wearcast.sources.outputs import Outputs
 
 
@@ -58,7 +58,7 @@ def neighbor_graph(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     points = _all_points(spark, data_dir)
     kinds = points.select(VEHICLE, "error_type")
-    links = nearest_neighbors(points)
+    links = materialize(nearest_neighbors(points))
     typed = lookup(
         links.join(kinds, VEHICLE),
         kinds.toDF("neighbor_id", "neighbor_error_type"),
@@ -84,20 +84,22 @@ def approx_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifold_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the cases out in a plane that keeps neighbours together, with their error type.
 
-    False alarms also get their k-means cluster as ``fp_cluster``.
+    False alarms also get their k-means cluster as ``fp_cluster``, and their ``density_cluster``.
     """
     cases, _ = inputs.cases(spark, data_dir)
-    positions, clusters = concurrently(
+    positions, clusters, dense = concurrently(
         spark,
         [
             lambda: manifold.manifold_layout(_all_points(spark, data_dir)),
             lambda: fp_kmeans_clusters(spark, data_dir),
+            lambda: fp_density_clusters(spark, data_dir),
         ],
     )
     return (
         cases.select(VEHICLE, "error_type")
         .join(positions, VEHICLE)
         .join(clusters.select(VEHICLE, F.col("cluster").alias("fp_cluster")), VEHICLE, "left")
+        .join(dense.select(VEHICLE, F.col("cluster").alias("density_cluster")), VEHICLE, "left")
     )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -37,14 +37,16 @@ class KeyedTable:
 
     def applied(self) -> list[int]:
         """The ids of the committed batches, oldest first."""
-        return [int(marker.rpartition("_")[2]) for marker in self._markers]
+        return list(self._markers)
+
+    def __contains__(self, batch_id: int) -> bool:
+        return batch_id in self._markers
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace all rows of the given rows' keys. A batch that is committed changes nothing."""
-        applied = self.applied()
-        if batch_id in applied:
+        if batch_id in self:
             return
-        version = len(applied)
+        version = len(self._markers)
         is_snapshot = version % self.snapshot_every == 0
         rows = rows.withColumn("_version", F.lit(version))
         if is_snapshot and version:
@@ -53,7 +55,7 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(self._folder_of(version))
         marker = f"{version:010d}_{'snapshot' if is_snapshot else 'changes'}_{batch_id}"
         files.write_text(self.spark, files.child(self.folder, "commits", marker), "")
-        self._markers.append(marker)
+        self._markers[batch_id] = marker
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current content, or only that of the keys in ``wanted``."""
@@ -63,21 +65,22 @@ class KeyedTable:
         folders, keys = self._live_folders(), list(self.keys)
         stored = StructType(list(self.schema)).add("_version", IntegerType())
         rows = self.spark.read.schema(stored).parquet(*folders)
-        if len(folders) <= 1:
-            return rows if wanted is None else rows.join(wanted, keys, "left_semi")
-        newest = rows.groupBy(*keys).agg(F.max("_version").alias("_version"))
         if wanted is not None:
-            newest = newest.join(wanted, keys, "left_semi")
-        return rows.join(newest, [*keys, "_version"], "left_semi")
+            rows = rows.join(wanted, keys, "left_semi")
+        if len(folders) <= 1:
+            return rows
+        age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     @cached_property
-    def _markers(self) -> list[str]:
-        return files.list_names(self.spark, files.child(self.folder, "commits"))
+    def _markers(self) -> dict[int, str]:
+        names = files.list_names(self.spark, files.child(self.folder, "commits"))
+        return {int(name.rpartition("_")[2]): name for name in names}
 
     def _folder_of(self, version: int) -> str:
         return files.child(self.folder, f"v{version:010d}")
 
     def _live_folders(self) -> list[str]:
-        markers = self._markers
+        markers = self._markers.values()
         start = max((at for at, marker in enumerate(markers) if "_snapshot_" in marker), default=0)
         return [self._folder_of(version) for version in range(start, len(markers))]

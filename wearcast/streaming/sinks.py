@@ -59,7 +59,7 @@ def upsert(
     table = KeyedTable(spark, outputs.path(name), keys, schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.applied():
+        if batch_id in table:
             # A replayed batch is stored already, but must still run for its state to be saved.
             batch.write.save(format="noop", mode="append")
         else:

@@ -1,14 +1,17 @@
 """Checking, typing and landing CSV deliveries. All malformed lines here are made up."""
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, load, rows_of, uses
+from tests.support import assert_same_rows, frame, load, rows_of, to_pandas, uses
 from wearcast.layout import FLEET_LAYOUT, SensorLayout
+from wearcast.models.bundle import ModelBundle
+from wearcast.plans import features, inputs, profiling, scoring, streams, training
 from wearcast.plans import ingest as jobs
-from wearcast.plans import inputs
 from wearcast.sources import csv_files, lake, uploads
 from wearcast.sources.tables import read_table
 from wearcast.validation import InputError
@@ -79,7 +82,7 @@ def test_loading_again_replaces_one_upload_and_spares_the_others(spark, tmp_path
     first["a/test/test_labels.csv"].append("#ERR,1")
     del incomplete["c/train/train_tte.csv"]
     delivery = first | upload("b") | incomplete | {"d/notes.txt": ["x"]}
-    report = lake.land_uploads(lines_of(spark, delivery), str(tmp_path))
+    report = lake.land_uploads(lines_of(spark, delivery), str(tmp_path)).files
     assert set(rows_of(report, "upload", "landed")) == {("a", True), ("b", True), ("c", False)}
     quarantine = read_table(spark, str(tmp_path), "quarantine")
     assert rows_of(quarantine, "file_path", "line_no", "reason") == [
@@ -98,6 +101,101 @@ def test_loading_again_replaces_one_upload_and_spares_the_others(spark, tmp_path
     ]
     assert {row.in_study_repair for row in inputs.labels(spark, str(tmp_path)).collect()} == {1}
     assert read_table(spark, str(tmp_path), "quarantine").isEmpty()
+    assert pd.read_parquet(tmp_path / "quarantine.parquet").empty
+    assert len(pd.read_parquet(tmp_path / "readouts.parquet")) == 5
+
+
+def write_files(folder, delivery):
+    for path, lines in delivery.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_text("\n".join(lines))
+    return str(folder)
+
+
+def test_a_corrected_upload_leaves_no_quarantine_and_feeds_the_other_jobs(spark, tmp_path):
+    faulty, tables = upload("a"), str(tmp_path / "the lake")
+    faulty["a/test/test_labels.csv"].append("#ERR,1")
+    del faulty["a/train/train_tte.csv"]
+    lake.land_uploads(lines_of(spark, faulty | upload("b")), tables)
+    assert read_table(spark, tables, "quarantine").count() == 1
+    lake.land_uploads(lines_of(spark, upload("a") | upload("b")), tables)
+    assert read_table(spark, tables, "quarantine").isEmpty()
+
+    counts = profiling.approx_vehicle_counts(spark, tables).where("split = 'train'")
+    assert rows_of(counts, "load_no", "n_rows") == [(1, 1), (2, 1)]
+    assert set(rows_of(features.incremental_feature_refresh(spark, tables), "last_load")) == {(2,)}
+    assert inputs.specs(spark, tables).count() == inputs.labels(spark, tables).count() == 3
+    with pytest.raises(InputError, match="count again"):
+        streams.stream_counter_features(spark, tables)
+
+
+def test_raw_headers_are_reported_or_renamed(spark, tmp_path):
+    delivery, path = upload("a"), "a/train/train_operational_readouts.csv"
+    delivery[path][0] = "time_step,vehicle_id,666_0"
+    delivery["a/test/test_labels.csv"][0] = "vehicle_id,outcome"
+    unlabelled = ("a/test/test_labels.csv", ["outcome"], True)
+    landing = lake.land_uploads(lines_of(spark, delivery), str(tmp_path))
+    assert rows_of(landing.header_faults) == [unlabelled, (path, ["666_0"], False)]
+
+    delivery["a/train/train_specifications.csv"][0] = "vehicle_id,Spec_0"
+    landing = lake.land_uploads(lines_of(spark, delivery), str(tmp_path), raw_headers=True)
+    assert rows_of(landing.header_faults) == [unlabelled]
+    assert rows_of(inputs.readouts(spark, str(tmp_path)), "s666_0") == [(20.0,)] * 3
+    assert rows_of(inputs.specs(spark, str(tmp_path)), "spec_0") == [("Cat1, rebuilt",)] * 3
+
+
+def test_pooled_uploads_merge_equal_lines_and_quarantine_conflicts(spark, tmp_path):
+    delivery = upload("a") | upload("b") | upload("c")
+    del delivery["c/train/train_tte.csv"]
+    delivery["b/train/train_tte.csv"] = ["vehicle_id,outcome", "7,0"]
+    delivery["b/test/test_labels.csv"] = ["vehicle_id,label", "7,1", "7,"]
+    delivery["b/validation/validation_specifications.csv"].append("7,Cat2")
+    raw, output_dir = write_files(tmp_path / "raw", delivery), tmp_path / "out"
+    decisions = training.uploads_to_model(spark, raw, str(output_dir))
+    assert rows_of(decisions.drop("n_missing")) == [
+        ("test", 7, 2, True, None, None, None, None),
+        ("train", 7, 2, False, 1, None, None, None),
+        ("validation", 7, 2, True, 1, None, None, None),
+    ]
+    conflicts = pd.read_parquet(output_dir / "conflicts")
+    assert sorted(zip(conflicts.reason, conflicts.file_path.str[0], conflicts.line_no)) == [
+        (f"conflicting_{what}", *line)
+        for what in ("label", "specification")
+        for line in [("a", 2), ("b", 2), ("b", 3)]
+    ]
+    with pytest.raises(InputError, match="not written completely"):
+        ModelBundle.load(spark, str(output_dir / "model"))
+
+
+@uses(training.uploads_to_model)
+def test_the_sample_uploads_give_a_model_that_scores_them_alike(runs, parsed, spark):
+    lines, folder = defaultdict(lambda: defaultdict(list)), runs.folder(training.uploads_to_model)
+    report = runs.written(training.uploads_to_model, "lake/file_report")
+    for file in report[report.landed].itertuples():
+        names, valid, _ = parsed[f"{file.upload}/{file.split}/{file.split}_{file.kind}.csv"]
+        source = next((s for s in ("in_study_repair", "class_label", "label") if s in names), None)
+        for row in (dict(zip(map(str.lower, names), fields)) for fields in valid.values()):
+            own = lines[file.split, int(row["vehicle_id"])]
+            if source == "class_label":
+                own["label"].append(str(int(row[source] == "4")))
+            elif source:
+                own["label"].append(row[source])
+            else:
+                own[file.kind].append(tuple(row.get(f"spec_{n}", "") for n in range(8)))
+    expected = []
+    for key, own in lines.items():
+        labels, specs = set(own["label"]), set(own["specifications"])
+        label = float(min(labels) or "nan") if len(labels) == 1 else None
+        if count := len(own["operational_readouts"]):
+            expected.append((*key, count, max(len(labels), len(specs)) > 1, label))
+    decisions = runs[training.uploads_to_model]
+    columns = ["split", "vehicle_id", "n_readouts", "conflict", "y_true"]
+    assert_same_rows(decisions[columns], pd.DataFrame(expected, columns=columns))
+    assert list(decisions.y_pred) == list(decisions.y_proba >= decisions.threshold)
+
+    risks = scoring.readouts_to_risk(spark, str(folder / "lake"), model_dir=str(folder / "model"))
+    both = decisions.merge(to_pandas(risks), on=["split", "vehicle_id"], validate="1:1")
+    np.testing.assert_allclose(both.failure_probability, decisions.y_proba, atol=1e-9)
 
 
 def test_csv_survives_a_round_trip(spark, tmp_path):
@@ -164,7 +262,7 @@ def test_column_families_match_the_headers(runs, parsed):
         expected += [
             (path, names.index(name), name, "bin", family, len(bins), position)
             for family, bins in layout.families.items()
-            for position, name in enumerate(bins)
+            for position, name in enumerate(sorted(bins, key=names.index))
         ]
     actual = runs[jobs.upload_column_families]
     assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))
@@ -185,6 +283,10 @@ def test_labels_match_a_plain_reader(runs, parsed):
             value = float(row[source] or "nan")
             label = float(value == 4) if source == "class_label" else value
             expected.append((path, line_no, int(row["vehicle_id"]), source, label))
+    unlabelled = runs.written(jobs.normalize_upload_labels, "unlabelled_files")
+    assert dict(zip(unlabelled.file_path, map(list, unlabelled["columns"]))) == {
+        path: parsed[path][0] for path, line_no, *_ in expected if line_no == 1
+    }
     actual = runs[jobs.normalize_upload_labels]
     assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))
 
@@ -202,7 +304,7 @@ def test_upload_features_follow_each_header(runs, parsed):
             f"{name}_mean": rows[name].mean() for name in FLEET_LAYOUT.sensors if name in names
         }
         for family, bins in SensorLayout.infer(names).families.items():
-            masses = rows[[name for name in bins if name in FLEET_LAYOUT.bins]].fillna(0)
+            masses = rows[[x for x in names if x in bins and x in FLEET_LAYOUT.bins]].fillna(0)
             centroids = masses @ np.arange(masses.shape[1]) / masses.sum(axis=1)
             expected[f"{family}_total_mean"] = masses.sum(axis=1).mean()
             expected[f"{family}_centroid_mean"] = centroids.mean()

@@ -46,13 +46,16 @@ JOB_MODULES = (
 
 # The options of the jobs that have the parameter of the same name.
 OPTIONS = {
-    "model_dir": (
-        "--model",
-        "FOLDER",
-        "the model to apply; by default the one in the input folder",
+    "model_dir": ("--model", "the model to apply; by default the one in the input folder", {}),
+    "features": ("--features", "a recipe.json that lists the features to train on", {}),
+    "interval": ("--interval", "keep running, with a batch this often, such as '1 minute'", {}),
+    "fn_cost": ("--fn-cost", "the cost of a missed failure", {"type": int}),
+    "fp_cost": ("--fp-cost", "the cost of a false alarm", {"type": int}),
+    "raw_headers": (
+        "--raw-headers",
+        "read headers such as 171_0 and Spec_0 as s171_0 and spec_0",
+        {"action": "store_true"},
     ),
-    "features": ("--features", "FILE", "a recipe.json that lists the features to train on"),
-    "interval": ("--interval", "TIME", "keep running, with a batch every TIME, such as '1 minute'"),
 }
 
 
@@ -77,9 +80,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, metavar="FOLDER", help="the input tables")
         command.add_argument("--output", required=True, metavar="FOLDER", help="where to write")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        for parameter in OPTIONS.keys() & inspect.signature(job).parameters:
-            flag, metavar, explanation_text = OPTIONS[parameter]
-            command.add_argument(flag, dest=parameter, metavar=metavar, help=explanation_text)
+        for parameter in filter(OPTIONS.__contains__, inspect.signature(job).parameters):
+            flag, purpose, how = OPTIONS[parameter]
+            command.add_argument(
+                flag, dest=parameter, help=purpose, default=argparse.SUPPRESS, **how
+            )
     return parser
 
 
@@ -91,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = build_session(arguments.master)
 
-    options = {name: value for name, value in vars(arguments).items() if name in OPTIONS and value}
+    options = {name: value for name, value in vars(arguments).items() if name in OPTIONS}
     if "features" in options:
         options["features"] = files.read_json(spark, options["features"])["features"]
     if "output_dir" in inspect.signature(arguments.job).parameters:

@@ -31,6 +31,11 @@ def known_array(names: Iterable[str]) -> Column:
     return F.expr(sql.array(map(sql.known, names))).cast("array<double>")
 
 
+def null_count(names: Iterable[str]) -> Column:
+    """How many of the columns are null."""
+    return F.size(F.filter(F.expr(sql.array(map(sql.quoted, names))), F.isnull))
+
+
 def doubles(values: Iterable[float]) -> Column:
     """A literal ``array<double>``."""
     return F.expr(sql.array(map(sql.double, values))).cast("array<double>")

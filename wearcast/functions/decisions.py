@@ -26,6 +26,17 @@ class Costs:
     fn_cost: int = 50
     fp_cost: int = 1
 
+    def __post_init__(self) -> None:
+        if min(self.fn_cost, self.fp_cost) < 0:
+            raise ValueError(f"Costs can't be negative: {self}")
+
+    def overridden(self, fn_cost: int | None, fp_cost: int | None) -> Costs:
+        """These costs, except for those that are given."""
+        return Costs(
+            self.fn_cost if fn_cost is None else fn_cost,
+            self.fp_cost if fp_cost is None else fp_cost,
+        )
+
     def total(self) -> Column:
         """The cost of the confusion counts in the columns ``fn`` and ``fp``."""
         return self.fn_cost * F.col("fn") + self.fp_cost * F.col("fp")

@@ -1,24 +1,25 @@
 """A model together with everything needed to serve it, and how that is stored.
 
 A model folder holds the tables ``model_trees`` and ``model_features``. Folders written here also
-hold ``model.json``, with the settings and the flag vocabulary, and ``threshold.json``.
+hold ``model.json``, with the settings and the feature recipe, and ``threshold.json``.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.decisions import DEFAULT_COSTS, PRODUCTION_THRESHOLD, Costs
+from wearcast.layout import SensorLayout
 from wearcast.models.growth import BoostingSettings
 from wearcast.models.trees import LEAF, MAX_FEATURES, MAX_NODES, NODE, TreeEnsemble
 from wearcast.operators.encoding import Flag, flags_named
-from wearcast.operators.matrix import FeatureRecipe
+from wearcast.operators.matrix import ColumnNames, FeatureRecipe
 from wearcast.session import concurrently, literal_frame
 from wearcast.sources import files
 from wearcast.sources.outputs import Outputs, is_unfinished
@@ -43,12 +44,19 @@ class ModelBundle:
     flags: tuple[Flag, ...] | None = None
     threshold: float = PRODUCTION_THRESHOLD
     costs: Costs = DEFAULT_COSTS
+    layout: SensorLayout | None = None
+    names: ColumnNames = ColumnNames()
+
+    def with_recipe(self, recipe: FeatureRecipe) -> ModelBundle:
+        """The bundle with all it needs to build its features as the recipe did for training."""
+        return replace(self, flags=recipe.flags, layout=recipe.layout, names=recipe.names)
 
     @property
     def recipe(self) -> FeatureRecipe:
         """How to build the model's features from readouts and specifications."""
         features = self.ensemble.features
-        return FeatureRecipe(features, self.flags or tuple(flags_named(features)))
+        flags = self.flags or tuple(flags_named(features))
+        return FeatureRecipe(features, flags, self.layout, self.names)
 
     @property
     def policy(self) -> dict[str, float]:
@@ -77,8 +85,13 @@ class ModelBundle:
         with outputs.as_one_set():
             for name, table in tables.items():
                 outputs.table(name, table.coalesce(1))
-            settings = self.settings and asdict(self.settings)
-            outputs.json(DETAILS_FILE, {"settings": settings, "flags": self.recipe.flags})
+            details = {
+                "settings": self.settings and asdict(self.settings),
+                "flags": self.recipe.flags,
+                "layout": self.layout and asdict(self.layout),
+                "names": asdict(self.names),
+            }
+            outputs.json(DETAILS_FILE, details)
             outputs.json(THRESHOLD_FILE, self.policy)
 
     @classmethod
@@ -97,9 +110,15 @@ class ModelBundle:
             tuple(Flag(*flag) for flag in details.get("flags", ())),
             threshold,
             Costs(**policy),
+            _parse_layout(**details["layout"]) if details.get("layout") else None,
+            ColumnNames(**details.get("names", {})),
         )
 
 
+def _parse_layout(counters: list[str], families: Mapping[str, list[str]]) -> SensorLayout:
+    return SensorLayout(tuple(counters), {name: tuple(bins) for name, bins in families.items()})
+
+
 def _node_records(tree: np.ndarray, features: Sequence[str]) -> list[tuple]:
     return [
         (None, None, None, None, None, value, None)

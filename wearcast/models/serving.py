@@ -22,7 +22,7 @@ def decide(rows: DataFrame, model: ModelBundle) -> DataFrame:
 
 
 def vehicle_risk(numeric: DataFrame, specs: DataFrame, model: ModelBundle) -> DataFrame:
-    """The risk of each vehicle, from the ``numeric_features`` of the model's recipe."""
+    """The risk of each vehicle, from its recipe's ``numeric_features`` and ``unique_specs``."""
     decided = decide(model.recipe.complete(numeric, specs), model)
     return decided.select(*SPLIT_KEYS, "n_readouts", "failure_probability", "failure_imminent")
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wearcast.layout import SPLIT, TIME, VEHICLE, SensorLayout
+from wearcast.layout import LABEL, SPLIT, TIME, VEHICLE, SensorLayout
 from wearcast.operators.encoding import Flag, encode, fit_flags
 from wearcast.operators.features import vehicle_features
 from wearcast.operators.labels import binary_labels
@@ -15,29 +16,68 @@ from wearcast.operators.reshape import align
 from wearcast.session import concurrently
 from wearcast.validation import require_columns, require_unique
 
+log = logging.getLogger(__name__)
+
 SPLIT_KEYS = (SPLIT, VEHICLE)
 
 
+@dataclass(frozen=True)
+class ColumnNames:
+    """What the caller's tables call the vehicle, time and label. Results use the standard names."""
+
+    vehicle: str = VEHICLE
+    time: str = TIME
+    label: str = LABEL
+
+    def standardized(self, frame: DataFrame) -> DataFrame:
+        """The frame with the standard names in place of these."""
+        names = {self.vehicle: VEHICLE, self.time: TIME, self.label: LABEL}
+        changes = {own: standard for own, standard in names.items() if own != standard}
+        return frame.withColumnsRenamed(changes) if changes else frame
+
+
 @dataclass(frozen=True)
 class FeatureRecipe:
-    """The ordered features of a matrix and the specification flags among them."""
+    """The ordered features of a matrix, the specification flags among them, and their sources."""
 
     features: tuple[str, ...]
     flags: tuple[Flag, ...]
+    layout: SensorLayout | None = None
+    names: ColumnNames = ColumnNames()
 
     @classmethod
-    def fit(cls, train_readouts: DataFrame, train_specs: DataFrame) -> FeatureRecipe:
-        """Take the sensors from the readouts' columns and the flags from the specifications."""
-        spec_columns = [column for column in train_specs.columns if column not in SPLIT_KEYS]
-        flags = tuple(fit_flags(train_specs, spec_columns))
-        numeric = SensorLayout.infer(train_readouts.columns).features
-        return cls(numeric + tuple(flag.name for flag in flags), flags)
+    def fit(
+        cls,
+        train_readouts: DataFrame,
+        train_specs: DataFrame,
+        layout: SensorLayout | None = None,
+        names: ColumnNames = ColumnNames(),
+    ) -> FeatureRecipe:
+        """Take the flags from the specifications, and the sensors from ``layout``.
+
+        Without a layout they are those of the standard fleet that the readouts have.
+        """
+        readouts, specs = map(names.standardized, (train_readouts, train_specs))
+        sensors = layout or SensorLayout.infer(readouts.columns)
+        require_columns(readouts, sensors.sensors, "the readouts")
+        if unused := set(readouts.columns) - {*SPLIT_KEYS, TIME, "load_no", *sensors.sensors}:
+            log.warning("Readout columns outside the sensor layout: %s", ", ".join(sorted(unused)))
+        flags = tuple(fit_flags(specs, [name for name in specs.columns if name not in SPLIT_KEYS]))
+        return cls(sensors.features + tuple(flag.name for flag in flags), flags, layout, names)
+
+    def sensors_of(self, readouts: DataFrame) -> SensorLayout:
+        """The recipe's sensors that the readouts have a column for."""
+        columns = readouts.columns
+        return self.layout.present_in(columns) if self.layout else SensorLayout.infer(columns)
+
+    def unique_specs(self, specs: DataFrame, keys: Sequence[str] = SPLIT_KEYS) -> DataFrame:
+        """The specifications for ``complete``; stops if they would multiply a vehicle."""
+        return require_unique(self.names.standardized(specs), keys, "the specifications")
 
     def numeric_features(self, readouts: DataFrame, keys: Sequence[str] = SPLIT_KEYS) -> DataFrame:
         """``n_readouts`` and the recipe's sensor features per vehicle. Also takes a stream."""
-        require_columns(readouts, [*keys, TIME], "the readouts")
-        layout = SensorLayout.infer(readouts.columns)
-        return vehicle_features(readouts, keys, layout, only=self.features)
+        rows = require_columns(self.names.standardized(readouts), [*keys, TIME], "the readouts")
+        return vehicle_features(rows, keys, self.sensors_of(rows), only=self.features)
 
     def complete(
         self, numeric: DataFrame, specs: DataFrame, keys: Sequence[str] = SPLIT_KEYS
@@ -48,7 +88,8 @@ class FeatureRecipe:
         readouts have no column for are 0.
         """
         flagged = numeric.join(encode(specs, self.flags, keys), list(keys), "left")
-        return align(flagged, self.features, [*keys, "n_readouts"])
+        others = [name for name in numeric.columns if name not in self.features]
+        return align(flagged, self.features, others)
 
     def matrix(
         self,
@@ -61,12 +102,12 @@ class FeatureRecipe:
 
         Labels and specifications are joined after the aggregation, at one row per vehicle.
         """
-        labels = binary_labels(outcomes, keys)
-        concurrently(
+        labels = binary_labels(self.names.standardized(outcomes), keys)
+        _, specs = concurrently(
             readouts.sparkSession,
             [
                 lambda: require_unique(labels, keys, "the labels"),
-                lambda: require_unique(specs, keys, "the specifications"),
+                lambda: self.unique_specs(specs, keys),
             ],
         )
         features = self.complete(self.numeric_features(readouts, keys), specs, keys)

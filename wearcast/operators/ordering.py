@@ -21,15 +21,18 @@ def running_totals(
     by: Sequence[str],
     order: Sequence[str | Column],
     amounts: Mapping[str, Column],
+    combined_by: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> DataFrame:
     """Add ``{name}_so_far`` (up to and including the row) and ``{name}_total`` for each amount.
 
-    ``order`` must be unique within a group, so aggregate ties first or add a tie-breaker.
+    ``order`` must be unique within a group, so aggregate ties first or add a tie-breaker. Amounts
+    are summed, unless ``combined_by`` names ``min`` or ``max`` for them.
 
     The rows are range-partitioned into slices. Each slice adds up its own rows, starting from a
     carry row that holds the sum of the group's earlier slices.
     """
     parts = {name: f"_{name}_part" for name in amounts}
+    merged = {name: (combined_by or {}).get(name, F.sum)(part) for name, part in parts.items()}
     # Range boundaries are sampled; materializing fixes them for both passes below.
     sliced = materialize(
         frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
@@ -40,13 +43,13 @@ def running_totals(
     whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carries = (
         sliced.groupBy(*by, "_slice")
-        .agg(*(F.sum(part).alias(part) for part in parts.values()))
+        .agg(*(merged[name].alias(part) for name, part in parts.items()))
         .select(
             *by,
             "_slice",
             F.lit(True).alias("_carry"),
-            *(F.sum(part).over(whole).alias(f"{name}_total") for name, part in parts.items()),
-            *(F.sum(part).over(earlier).alias(part) for part in parts.values()),
+            *(merged[name].over(whole).alias(f"{name}_total") for name in parts),
+            *(merged[name].over(earlier).alias(part) for name, part in parts.items()),
         )
     )
 
@@ -55,7 +58,7 @@ def running_totals(
         .orderBy(F.desc_nulls_last("_carry"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    sums = {f"{name}_so_far": F.sum(part).over(so_far) for name, part in parts.items()}
+    sums = {f"{name}_so_far": merged[name].over(so_far) for name in parts}
     totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in parts}
     return (
         sliced.unionByName(carries, allowMissingColumns=True)

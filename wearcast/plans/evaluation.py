@@ -5,13 +5,15 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wearcast.functions.decisions import PRODUCTION_THRESHOLD, is_labelled
-from wearcast.layout import SPLIT
-from wearcast.operators import calibration, confusion, ranking, thresholds
+from wearcast.functions.decisions import CANDIDATE_THRESHOLDS, PRODUCTION_THRESHOLD, is_labelled
+from wearcast.layout import SPLIT, VEHICLE
+from wearcast.operators import calibration, confusion, isotonic, ranking, thresholds
 from wearcast.plans import inputs
 from wearcast.session import concurrently, literal_frame, materialize
 from wearcast.sources.outputs import Outputs
+from wearcast.sources.tables import read_table
 
 BY_MODEL_AND_SPLIT = ("model_name", SPLIT)
 HELD_OUT = ("validation", "test")
@@ -75,26 +77,54 @@ def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.brier_scores(banded, [*BY_MODEL_AND_SPLIT, "band"])
 
 
+def recalibrate_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn each model's scores into failure probabilities by an isotonic map fitted on validation.
+
+    Writes the ``calibration_maps``, which ``isotonic.apply_maps`` applies to later scores, the
+    ``calibrated_scores``, and the ``brier_scores`` before and after.
+    """
+    logged = read_table(spark, data_dir, "score_log").where(F.col("y_proba").between(0.0, 1.0))
+    scores = logged.select(*BY_MODEL_AND_SPLIT, VEHICLE, "y_true", "y_proba")
+    fitting, by = inputs.in_split(scores, "validation").where(is_labelled()), ["model_name"]
+    outputs = Outputs(spark, output_dir)
+    with outputs.as_one_set():
+        maps = outputs.table("calibration_maps", isotonic.fit_maps(fitting, by))
+        calibrated = outputs.table("calibrated_scores", isotonic.apply_maps(scores, maps, by))
+        errors = (
+            F.avg((F.col(score) - F.col("y_true")) ** 2).alias(name)
+            for name, score in (("brier_before", "y_proba"), ("brier_after", "calibrated_proba"))
+        )
+        labelled = calibrated.where(is_labelled()).groupBy(*BY_MODEL_AND_SPLIT)
+        outputs.report("brier_scores", labelled.agg(F.count("*").alias("n_rows"), *errors))
+    return calibrated
+
+
 def choose_cost_threshold(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    fn_cost: int | None = None,
+    fp_cost: int | None = None,
 ) -> DataFrame:
     """Pick the model's cheapest threshold on validation, then evaluate it there and on test.
 
     Writes the ``validation_sweep``, its ``cheapest`` ten rows, and a copy of the ``model`` whose
-    ``threshold.json`` makes the scoring jobs use the new threshold.
+    ``threshold.json`` makes the scoring jobs use the new threshold and costs. Costs that are not
+    given are the model's. Without labelled validation rows all thresholds tie, and the lowest wins.
     """
     model = inputs.stored_model(spark, data_dir, model_dir)
+    model = replace(model, costs=model.costs.overridden(fn_cost, fp_cost))
     held_out = inputs.in_split(inputs.fleet(spark, data_dir), *HELD_OUT)
     scored = materialize(
         model.ensemble.score(held_out.where(is_labelled())).select(SPLIT, "y_true", "y_proba")
     )
     outputs = Outputs(spark, output_dir)
-    swept = outputs.table(
-        "validation_sweep", thresholds.sweep(
-            inputs.in_split(scored, "validation"), [], costs=model.costs
-        )
-    )
-    model = replace(model, threshold=thresholds.cheapest_threshold(swept))
+    validation = inputs.in_split(scored, "validation")
+    swept = outputs.table("validation_sweep", thresholds.sweep(validation, [], costs=model.costs))
+    model = replace(model, threshold=thresholds.cheapest_threshold(swept, CANDIDATE_THRESHOLDS[0]))
     steps = [
         lambda: confusion.evaluation(scored, [SPLIT], model.threshold, model.costs),
         lambda: outputs.report("cheapest", swept.orderBy("place").limit(10)),

@@ -8,8 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.functions import sql
-from wearcast.functions.columns import known
+from wearcast.functions.columns import known, null_count
 from wearcast.layout import DECLARED_LENGTH, LABEL, SPLIT, STUDY_LENGTH, TIME, VEHICLE, SensorLayout
 from wearcast.operators import encoding, features, profile
 from wearcast.operators.matrix import SPLIT_KEYS, FeatureRecipe
@@ -76,13 +75,12 @@ def build_train_features_declared(
         lambda: log.info("The train matrix has %d vehicles", matrix.count()),
     ]
     concurrently(spark, writes)
-    cells = F.expr(sql.array(map(sql.quoted, recipe.features)))
     return matrix.select(
         VEHICLE,
         STUDY_LENGTH,
         LABEL,
         F.lit(len(recipe.features)).alias("n_features"),
-        F.size(F.filter(cells, F.isnull)).alias("n_missing"),
+        null_count(recipe.features).alias("n_missing"),
     )
 
 
@@ -144,7 +142,8 @@ def incremental_feature_refresh(
     """Fold the deliveries that are not yet applied into the stored ``bin_features`` table.
 
     A delivery costs its own rows and a lookup of its vehicles; earlier readouts are not read
-    again. Run the job with the same ``output_dir`` to resume or to catch up.
+    again. Run the job with the same ``output_dir`` to resume or to catch up. A reloaded upload
+    keeps its delivery number and is not applied again, so a correction needs a new ``output_dir``.
     """
     readouts, layout = _readouts_with_layout(spark, data_dir)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wearcast.functions import sql
 from wearcast.functions.columns import texts
 from wearcast.layout import FLEET_LAYOUT, LABEL, SPLIT, VEHICLE
+from wearcast.session import concurrently
 from wearcast.sources import files, lake, uploads
 from wearcast.sources.csv_files import read_split_folders
 from wearcast.sources.outputs import Outputs
@@ -31,18 +32,24 @@ def _lines_of(spark: SparkSession, data_dir: str, path_pattern: str) -> DataFram
     return _lines(spark, data_dir).where(F.col("file_path").rlike(path_pattern))
 
 
-def ingest_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, raw_headers: bool = False
+) -> DataFrame:
     """Land complete uploads as typed tables, and account for every file that an upload owes.
 
-    Writes the four raw tables, so that ``output_dir`` can be the ``data_dir`` of other jobs, the
-    ``quarantine.parquet`` of rejected lines, and the ``absent_files`` that keep uploads out.
+    Writes the four raw tables, so that ``output_dir`` can be the ``data_dir`` of batch jobs, and
+    the ``quarantine.parquet`` of rejected lines. Reports the ``absent_files`` that keep uploads
+    out, and the ``header_faults``: columns that match nothing, and label files without a label.
+    With ``raw_headers``, names such as ``171_0`` and ``Spec_0`` match too.
     """
     outputs = Outputs(spark, output_dir)
-    report = outputs.table(
-        "file_report", lake.land_uploads(_lines(spark, data_dir), outputs.folder)
-    )
-    outputs.report("absent_files", report.where("NOT present").select("upload", SPLIT, "kind"))
-    return report
+    landing = lake.land_uploads(_lines(spark, data_dir), outputs.folder, raw_headers)
+    writes = [
+        lambda: outputs.table("file_report", landing.files),
+        lambda: outputs.report("absent_files", landing.absent_files),
+        lambda: outputs.report("header_faults", landing.header_faults),
+    ]
+    return concurrently(spark, writes)[0]
 
 
 def ingest_split_folders(

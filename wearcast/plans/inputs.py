@@ -15,7 +15,7 @@ from wearcast.operators.labels import split_labels
 from wearcast.operators.matrix import FeatureRecipe
 from wearcast.operators.reshape import feature_columns
 from wearcast.session import concurrently
-from wearcast.sources.tables import read_table
+from wearcast.sources.tables import is_lake, read_table
 
 
 def in_split(frame: DataFrame, *splits: str) -> DataFrame:
@@ -28,19 +28,28 @@ def readouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readouts", SPLIT, VEHICLE, TIME)
 
 
+def _vehicle_table(spark: SparkSession, data_dir: str, table: str, *keys: str) -> DataFrame:
+    """A table of one row per vehicle. Uploads repeat lines, so identical landed rows are merged.
+
+    Rows that disagree stay, and stop the jobs that need a unique key.
+    """
+    rows = read_table(spark, data_dir, table, *keys)
+    return rows.distinct() if is_lake(spark, data_dir) else rows
+
+
 def specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle specifications."""
-    return read_table(spark, data_dir, "vehicle_specs", SPLIT, VEHICLE)
+    return _vehicle_table(spark, data_dir, "vehicle_specs", SPLIT, VEHICLE)
 
 
 def train_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared study length and outcome of the train vehicles."""
-    return read_table(spark, data_dir, "train_tte", VEHICLE)
+    return _vehicle_table(spark, data_dir, "train_tte", VEHICLE)
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The binary labels of all splits."""
-    evaluation_outcomes = read_table(spark, data_dir, "eval_labels", SPLIT, VEHICLE)
+    evaluation_outcomes = _vehicle_table(spark, data_dir, "eval_labels", SPLIT, VEHICLE)
     return split_labels(train_outcomes(spark, data_dir), evaluation_outcomes)
 
 

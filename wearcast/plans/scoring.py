@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.layout import SPLIT, VEHICLE
+from wearcast.functions.columns import known
+from wearcast.layout import DECLARED_LENGTH, LABEL, SPLIT, TIME, VEHICLE
 from wearcast.models import serving
 from wearcast.models.bundle import load_features
+from wearcast.operators.encoding import encode
+from wearcast.operators.histories import expanding_features
+from wearcast.operators.joins import lookup
+from wearcast.operators.matrix import SPLIT_KEYS
 from wearcast.operators.ordering import ranked
+from wearcast.operators.reshape import align
 from wearcast.plans import inputs
-from wearcast.session import spread
+from wearcast.session import materialize, spread
 from wearcast.sources.outputs import Outputs
 from wearcast.sources.requests import pack_requests
 from wearcast.sources.tables import read_table
+from wearcast.validation import require_unique
 
 
 def score_fleet(
@@ -36,11 +43,53 @@ def readouts_to_risk(
     """
     model = inputs.stored_model(spark, data_dir, model_dir)
     numeric = model.recipe.numeric_features(inputs.readouts(spark, data_dir))
-    risk = serving.vehicle_risk(numeric, inputs.specs(spark, data_dir), model)
+    specs = model.recipe.unique_specs(inputs.specs(spark, data_dir))
+    risk = serving.vehicle_risk(numeric, specs, model)
     listed = ranked(risk, [SPLIT], [F.desc("failure_probability"), VEHICLE]).drop("group_size")
     return Outputs(spark, output_dir).table("inspection_list", listed)
 
 
+def backtest_alarms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score each vehicle at each of its time steps, from what was known then, to time its alarms.
+
+    Writes these ``risk_histories``, and ``first_alarms`` with one row per vehicle: when it first
+    raised an alarm, if ever, and how long before its repair. Only train knows the repair times.
+    """
+    model, keys = inputs.stored_model(spark, data_dir, model_dir), list(SPLIT_KEYS)
+    recipe, readouts = model.recipe, inputs.readouts(spark, data_dir)
+    specs = recipe.unique_specs(inputs.specs(spark, data_dir))
+    histories = expanding_features(readouts, keys, recipe.sensors_of(readouts), recipe.features)
+    flagged = lookup(histories, encode(specs, recipe.flags, keys), keys, "left")
+    steps = [*keys, TIME, "n_readouts"]
+    risks = materialize(
+        serving.decide(align(flagged, recipe.features, steps), model).select(
+            *steps, "failure_probability", "failure_imminent"
+        )
+    )
+
+    outcomes = require_unique(inputs.train_outcomes(spark, data_dir), [VEHICLE], "the outcomes")
+    repairs = outcomes.where(F.col(LABEL) == 1).select(
+        F.lit("train").alias(SPLIT), VEHICLE, known(DECLARED_LENGTH).alias("repair_time")
+    )
+    outputs = Outputs(spark, output_dir)
+    with outputs.as_one_set():
+        first_alarms = outputs.table(
+            "first_alarms",
+            risks.groupBy(*keys)
+            .agg(F.min(F.when(F.col("failure_imminent"), F.col(TIME))).alias("first_alarm_time"))
+            .join(repairs, keys, "left")
+            .withColumn("time_to_repair", F.col("repair_time") - F.col("first_alarm_time")),
+        )
+        timed = lookup(risks, first_alarms, keys).select(
+            *risks.columns,
+            F.col(TIME).eqNullSafe(F.col("first_alarm_time")).alias("first_alarm"),
+            (F.col("repair_time") - F.col(TIME)).alias("time_to_repair"),
+        )
+        return outputs.table("risk_histories", timed)
+
+
 def pack_feature_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -4,65 +4,174 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.functions.columns import texts
 from wearcast.layout import DECLARED_LENGTH, FLEET_LAYOUT, LABEL, SPEC_COLUMNS, SPLIT, TIME, VEHICLE
+from wearcast.operators.joins import Dimension
+from wearcast.operators.labels import LABEL_SOURCES
+from wearcast.operators.ordering import ranked
 from wearcast.session import concurrently, materialize
-from wearcast.sources import uploads
+from wearcast.sources import files, uploads
 from wearcast.sources.csv_files import TABLE_OF_KIND
-from wearcast.sources.tables import LOAD_ID, LOADS, UPLOAD, table_path
+from wearcast.sources.tables import LOAD_ID, LOADS, ORIGIN, UPLOAD, is_lake, table_path
+from wearcast.validation import collect_bounded
 
 QUARANTINE = "quarantine"
-
-_READOUT_FIELDS = (TIME, *FLEET_LAYOUT.sensors)
-_FIELDS = (*_READOUT_FIELDS, *SPEC_COLUMNS, DECLARED_LENGTH, "class_label")
+MAX_EMPTIED_PARTITIONS = 100_000
+
+# The columns that each kind of file gives to its table, besides the vehicle and the label.
+_READOUTS = "operational_readouts"
+_LABEL_KINDS = ("tte", "labels")
+_COLUMNS = {
+    _READOUTS: (TIME, *FLEET_LAYOUT.sensors),
+    "specifications": SPEC_COLUMNS,
+    "tte": (DECLARED_LENGTH,),
+    "labels": ("class_label",),
+}
 _FILE_KEYS = [UPLOAD, SPLIT, "kind"]
 
 
-def land_uploads(lines: DataFrame, lake: str) -> DataFrame:
-    """Land the complete uploads and quarantine rejected lines. Returns a report on every file.
+class Landing(NamedTuple):
+    """The reports on a load: every expected file, the absent ones, and the doubtful headers."""
+
+    files: DataFrame
+    absent_files: DataFrame
+    header_faults: DataFrame
+
+
+@dataclass(frozen=True)
+class _Load:
+    """One load's writes. Its id covers either an upload's tables or the upload's quarantine."""
+
+    lake: str
+    manifest: DataFrame
+    token: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    def _id(self, content: str) -> Column:
+        return F.concat(F.lit(f"{self.token}/{content}/"), UPLOAD).alias(LOAD_ID)
+
+    def _replaced(self, content: str) -> DataFrame:
+        """The uploads whose content this load replaces; a refused one keeps its tables."""
+        concerned = self.manifest if content == QUARANTINE else self.manifest.where("landed")
+        return concerned.select(UPLOAD, "load_no", self._id(content)).distinct()
+
+    def _write(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
+        writer = rows.hint("rebalance", *by).write.partitionBy(*by).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(self.lake, table))
+
+    def store(self, table: str, rows: DataFrame) -> None:
+        """Replace the uploads' partitions of a table, also those that now have no row."""
+        spark, path = rows.sparkSession, table_path(self.lake, table)
+        content = QUARANTINE if table == QUARANTINE else "tables"
+        stamped = rows.select("*", self._id(content))
+        existed = files.exists(spark, path)
+        self._write(table, stamped, [SPLIT, UPLOAD])
+
+        emptied = []
+        if not any(name.startswith(SPLIT) for name in files.list_names(spark, path)):
+            # A table without any rows still needs one file, for its schema.
+            emptied = [files.child(path, f"{SPLIT}=train", f"{UPLOAD}=none")]
+        elif existed:
+            stored = spark.read.schema(stamped.schema).parquet(path)
+            folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+            earlier = stored.where(~F.col(LOAD_ID).startswith(self.token)).select(UPLOAD, folder)
+            stale = earlier.distinct().join(self._replaced(content), UPLOAD).select("folder")
+            found = collect_bounded(stale, MAX_EMPTIED_PARTITIONS, "partitions to empty")
+            emptied = list(map(unquote, found["folder"].to_pylist()))
+        for partition in emptied:
+            stamped.drop(SPLIT, UPLOAD).limit(0).write.mode("overwrite").parquet(partition)
+
+    def finish(self) -> None:
+        """Make this load's rows the current ones."""
+        tables, quarantine = (
+            self._replaced(content).withColumn("content", F.lit(content))
+            for content in ("tables", QUARANTINE)
+        )
+        self._write(LOADS, tables.union(quarantine), [UPLOAD, "content"])
+
+
+def _with_load_numbers(manifest: DataFrame, lake: str) -> DataFrame:
+    """Add ``load_no``. An upload gets the next free number when it first lands, and keeps it."""
+    spark = manifest.sparkSession
+    numbers = manifest.limit(0).select(UPLOAD, F.lit(0).alias("load_no"))
+    highest = 0
+    if is_lake(spark, lake):
+        reader = spark.read.schema(f"load_no int, {UPLOAD} string, content string")
+        numbers = reader.parquet(table_path(lake, LOADS)).where("content = 'tables'")
+        highest = numbers.agg(F.max("load_no")).first()[0] or 0
+    new = manifest.where("landed").select(UPLOAD).distinct().join(numbers, UPLOAD, "left_anti")
+    added = ranked(new, [], [UPLOAD]).select(UPLOAD, (F.col("place") + highest).cast("int"))
+    return manifest.join(numbers.select(UPLOAD, "load_no").union(added), UPLOAD, "left")
+
+
+def _parsed(lines: DataFrame, headers: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The data lines of these kinds of file, checked, typed and audited in one pass."""
+    columns = [name for kind in kinds for name in _COLUMNS[kind]]
+    described = uploads.with_places(headers.where(F.col("kind").isin(*kinds)), columns)
+    own = lines.where(F.col("file_path").rlike(rf"_({'|'.join(kinds)})\.csv\z"))
+    content = [
+        *map(F.expr, uploads.typed_fields(columns, columns)),
+        uploads.binary_label().alias(LABEL),
+        F.struct(UPLOAD, "file_path", "line_no", "source_column").alias(ORIGIN),
+    ]
+    checked = uploads.data_lines(own, described)
+    return materialize(uploads.line_audit(checked, [*_FILE_KEYS, *content]))
+
+
+def _header_faults(headers: DataFrame) -> DataFrame:
+    expected = F.lit(None)
+    for kind, columns in _COLUMNS.items():
+        names = texts([VEHICLE, *columns, *(LABEL_SOURCES if kind in _LABEL_KINDS else ())])
+        expected = F.when(F.col("kind") == kind, names).otherwise(expected)
+    return headers.select(
+        "file_path",
+        F.array_except("names", expected).alias("unmatched_columns"),
+        (F.col("kind").isin(*_LABEL_KINDS) & F.isnull("source_column")).alias("lacks_label"),
+    ).where("size(unmatched_columns) > 0 OR lacks_label")
+
+
+def land_uploads(lines: DataFrame, lake: str, raw_headers: bool = False) -> Landing:
+    """Land the complete uploads and quarantine rejected lines.
 
     The tables are divided by split and upload, and only the given uploads are replaced; a refused
     one keeps its last complete version. Rows are stamped with a load id that is recorded last, so
     ``read_table`` never mixes two loads. After a stop, an upload lacks rows until it is reloaded.
     """
-    manifest = materialize(uploads.upload_manifest(lines))
-    headers = uploads.expected_files(uploads.headers(lines)).join(manifest, _FILE_KEYS)
-    described = uploads.with_label_source(uploads.with_places(headers, _FIELDS))
-    checked = uploads.data_lines(lines, described)
-    load_id = F.concat(F.lit(f"{uuid.uuid4().hex}/"), UPLOAD).alias(LOAD_ID)
-
-    def store(table: str, rows: DataFrame, columns: Sequence, by: Sequence[str]) -> None:
-        writer = rows.select(*columns, load_id, *by).write.partitionBy(*by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(lake, table))
+    spark = lines.sparkSession
+    headers = materialize(
+        uploads.with_label_source(uploads.expected_files(uploads.headers(lines, raw_headers)))
+    )
+    preparations = [
+        lambda: materialize(_with_load_numbers(materialize(uploads.upload_manifest(lines)), lake)),
+        lambda: _parsed(lines, headers, [_READOUTS]),
+        lambda: _parsed(lines, headers, [kind for kind in _COLUMNS if kind != _READOUTS]),
+    ]
+    manifest, readouts, others = concurrently(spark, preparations)
+    audited = readouts.unionByName(others, allowMissingColumns=True)
+    load = _Load(lake, manifest)
+    landed = Dimension(manifest.where("landed").select(UPLOAD, "load_no").distinct(), [UPLOAD])
 
     def land(kind: str) -> None:
-        accepted = checked.where("landed AND rejection IS NULL").where(F.col("kind") == kind)
-        store(TABLE_OF_KIND[kind], accepted, [VEHICLE, *_content(kind)], [SPLIT, UPLOAD])
-
-    def audit() -> DataFrame:
-        audited = materialize(uploads.line_audit(checked, _FILE_KEYS))
-        store(QUARANTINE, audited.where("rejected IS NOT NULL"), ["rejected.*"], [SPLIT, UPLOAD])
-        return uploads.file_statistics(audited, _FILE_KEYS)
-
-    landings = [partial(land, kind) for kind in TABLE_OF_KIND]
-    statistics, *_ = concurrently(lines.sparkSession, [audit, *landings])
-    store(LOADS, manifest.dropDuplicates([UPLOAD]), [], [UPLOAD, "landed"])
-    return manifest.join(statistics, _FILE_KEYS, "left").fillna(0)
-
-
-def _content(kind: str) -> list[Column]:
-    """The typed columns that a kind of file gives."""
-
-    def typed(*names: str) -> list[Column]:
-        return [F.expr(field) for field in uploads.typed_fields(_FIELDS, names)]
-
-    if kind == "operational_readouts":
-        return typed(*_READOUT_FIELDS)
-    if kind == "specifications":
-        return typed(*SPEC_COLUMNS)
-    raw = DECLARED_LENGTH if kind == "tte" else "class_label"
-    return [*typed(raw), uploads.binary_label().alias(LABEL)]
+        rows, added = (readouts, ["load_no"]) if kind == _READOUTS else (others, [])
+        added += [LABEL] if kind in _LABEL_KINDS else []
+        accepted = landed.attach(rows.where(F.isnull("rejected") & (F.col("kind") == kind)))
+        columns = [VEHICLE, *_COLUMNS[kind], *added, ORIGIN, SPLIT, UPLOAD]
+        load.store(TABLE_OF_KIND[kind], accepted.selectExpr(*columns))
+
+    rejected = audited.where("rejected IS NOT NULL").select("rejected.*", SPLIT, UPLOAD)
+    landings = [partial(land, kind) for kind in _COLUMNS]
+    concurrently(spark, [*landings, partial(load.store, QUARANTINE, rejected)])
+    load.finish()
+    statistics = uploads.file_statistics(audited, _FILE_KEYS)
+    return Landing(
+        manifest.drop("load_no").join(statistics, _FILE_KEYS, "left").fillna(0),
+        manifest.where("NOT present").select(*_FILE_KEYS),
+        _header_faults(headers),
+    )

@@ -79,10 +79,14 @@ class Outputs:
         """Write one JSON document."""
         files.write_json(self.spark, self.path(name), value)
 
+    def withdraw(self) -> None:
+        """Mark the folder incomplete, so that readers refuse what it holds."""
+        self.json(STATUS_FILE, {"complete": False})
+
     @contextmanager
     def as_one_set(self) -> Iterator[None]:
         """Mark the folder incomplete until every output of the block has been written."""
-        self.json(STATUS_FILE, {"complete": False})
+        self.withdraw()
         yield
         self.json(STATUS_FILE, {"complete": True})
 

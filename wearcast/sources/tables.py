@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.layout import FLEET_LAYOUT
+from wearcast.operators.joins import lookup
 from wearcast.sources import files
-from wearcast.validation import require_columns
+from wearcast.validation import InputError, require_columns
 
 _SENSOR_FIELDS = ", ".join(f"{sensor} double" for sensor in FLEET_LAYOUT.sensors)
 
@@ -22,6 +23,7 @@ MAX_BYTES_PER_TRIGGER = 256 * 2**30
 UPLOAD = "upload"
 LOAD_ID = "load_id"
 LOADS = "loads"
+ORIGIN = "origin"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -29,20 +31,39 @@ def table_path(data_dir: str, table: str) -> str:
     return files.child(data_dir, f"{table}.parquet")
 
 
+def _finished_loads(rows: DataFrame, lake: str) -> DataFrame:
+    finished = rows.sparkSession.read.schema(f"{LOAD_ID} string").parquet(table_path(lake, LOADS))
+    return lookup(rows, finished.select(LOAD_ID), [LOAD_ID], "left_semi").drop(LOAD_ID, UPLOAD)
+
+
+def read_landed(spark: SparkSession, lake: str, table: str) -> DataFrame:
+    """The rows of each upload's last finished load, with their ``origin`` in its files."""
+    return _finished_loads(spark.read.parquet(table_path(lake, table)), lake)
+
+
+def is_lake(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder holds landed uploads."""
+    return files.exists(spark, table_path(data_dir, LOADS))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str, *required: str) -> DataFrame:
     """Read a table, and stop if it lacks a ``required`` column.
 
     Of landed uploads, only the rows of the last finished load are read.
     """
     rows = spark.read.parquet(table_path(data_dir, table))
-    if LOAD_ID in rows.columns:
-        finished = spark.read.schema(f"{LOAD_ID} string").parquet(table_path(data_dir, LOADS))
-        rows = rows.join(finished, LOAD_ID, "left_semi").drop(LOAD_ID, UPLOAD)
+    if LOAD_ID in rows.columns and is_lake(spark, data_dir):
+        rows = _finished_loads(rows, data_dir).drop(ORIGIN)
     return require_columns(rows, required, table)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read the files of a table as they arrive, with the table's declared schema."""
+    """Read the files of an append-only table as they arrive, with the table's declared schema."""
+    if table == "readouts" and is_lake(spark, data_dir):
+        raise InputError(
+            f"The readouts in {data_dir} are landed uploads. A reload replaces their files, which a"
+            " stream would count again; follow a folder that is only appended to"
+        )
     path = table_path(data_dir, table)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of a single file.

@@ -30,6 +30,8 @@ _INTEGER = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NUMBER_OR_EMPTY = rf"^(?:{_DECIMAL})?+\z"
 _ONLY_NUMBERS = rf"^(?:(?:{_DECIMAL})?+,)*+(?:{_DECIMAL})?+\r?\z"
+_RAW_SENSOR = r"^[0-9]+_[0-9]+\z"
+_RAW_SPEC = r"^Spec_(?=[0-9]+\z)"
 _UPLOAD_PATH = r"^([^/]+)/([^/]+)/\2_([^/]+)\.csv\z"
 
 
@@ -84,9 +86,17 @@ def _place_in_header(name: Column | str) -> Column:
     return (F.array_position("names", name) - 1).cast("int")
 
 
-def headers(lines: DataFrame) -> DataFrame:
-    """Per ``file_path`` with a header: its column ``names``."""
-    return _split_lines(lines.where("line_no = 1"), "names").select("file_path", "names")
+def _table_column(name: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(name, _RAW_SENSOR, "s$0"), _RAW_SPEC, SPEC_PREFIX)
+
+
+def headers(lines: DataFrame, raw: bool = False) -> DataFrame:
+    """Per ``file_path`` with a header: its column ``names``.
+
+    With ``raw``, names such as ``171_0`` and ``Spec_0`` are read as ``s171_0`` and ``spec_0``.
+    """
+    names = F.transform("names", _table_column).alias("names") if raw else "names"
+    return _split_lines(lines.where("line_no = 1"), "names").select("file_path", names)
 
 
 def data_lines(
@@ -164,8 +174,8 @@ def upload_manifest(lines: DataFrame) -> DataFrame:
     )
 
 
-def line_audit(checked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Shrink ``data_lines`` to the control figures of valid lines and the ``rejected`` lines."""
+def line_audit(checked: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+    """Shrink ``data_lines`` to ``keep``, valid lines' control figures and ``rejected`` lines."""
 
     def amount(name: Column, field: Column) -> Column:
         is_measure = (name != VEHICLE) & ~name.startswith(SPEC_PREFIX) & (field != "")
@@ -175,7 +185,7 @@ def line_audit(checked: DataFrame, by: Sequence[str]) -> DataFrame:
     evidence = F.struct("file_path", "line_no", "line_text", F.col("rejection").alias("reason"))
     amounts = F.zip_with("names", "fields", amount)
     return checked.select(
-        *by,
+        *keep,
         F.when(~valid, evidence).alias("rejected"),
         F.when(valid, F.col(VEHICLE)).alias(VEHICLE),
         F.when(valid, F.size("fields") - F.size(F.array_remove("fields", ""))).alias("empty"),

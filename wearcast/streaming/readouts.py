@@ -55,5 +55,5 @@ def track_risk(
 ) -> DataFrame:
     """Keep the table ``vehicle_risk`` current by scoring the vehicles that have new readouts."""
     features = model.recipe.numeric_features(readouts)
-    score = partial(vehicle_risk, specs=specs, model=model)
+    score = partial(vehicle_risk, specs=model.recipe.unique_specs(specs), model=model)
     return sinks.upsert(features, outputs, "vehicle_risk", SPLIT_KEYS, score, interval=interval)

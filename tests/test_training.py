@@ -118,14 +118,15 @@ def test_each_of_twenty_rare_flags_among_many_rows_is_split_on(spark):
         "int(id % 20000 < 20 OR xxhash64(id) % 10 = 0) AS y_true",
         *(f"int(id % 20000 = {number}) AS {flag}" for number, flag in enumerate(flags)),
     )
-    model = boosting.fit_ensemble(rows, flags, BoostingSettings(4, 8, 0.3, 1.0, 1.0, 0.1))
+    model = boosting.fit_ensemble(rows, flags, BoostingSettings(30, 5, 0.05, 1.0, 0.25, 0.1))
     assert set(np.concatenate(model.trees)["feature"]) == {LEAF, *range(20)}
 
 
 def test_more_bins_allow_a_split_near_the_extremes(spark):
     rows = spark.range(5_000).selectExpr("id AS vehicle_id", "id AS x", "int(id >= 4960) AS y_true")
+    stump = BoostingSettings(n_trees=1, max_depth=1, min_leaf_weight=0.1)
     coarse, fine = (
-        boosting.fit_ensemble(rows, ["x"], BoostingSettings(1, 1, max_bins=bins)).trees[0][0]
+        boosting.fit_ensemble(rows, ["x"], replace(stump, max_bins=bins)).trees[0][0]
         for bins in (31, 255)
     )
     assert coarse["threshold"] < 4_900 and abs(fine["threshold"] - 4_960) < 10

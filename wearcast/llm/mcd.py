@@ -79,7 +79,7 @@ def _shells(rows: DataFrame, dimensions: int) -> DataFrame:
     """Each shell's sums of the products of (1, vector) with itself."""
     terms = ["1D", *(f"vector[{i}]" for i in range(dimensions))]
     sums = (f"sum({one} * {other})" for one, other in combinations_with_replacement(terms, 2))
-    shell = "floor(32 * asinh(300 * ln((distance + 1e-6) / (edge + 1e-6))))"
+    shell = "floor(64 * asinh(300 * ln((distance + 1e-6) / (edge + 1e-6))))"
     return (
         rows.withColumn("distance", squared_distance(dimensions))
         .groupBy("scope", "log_determinant", F.expr(shell).alias("shell"))

@@ -150,6 +150,7 @@ def _relax(sweep: int, sweeps: int, block: pa.Table) -> pa.Table:
     targets, repelling = np.split(ends, [block.num_rows])
     sources = np.searchsorted(ids, block[VEHICLE].to_numpy())
     own = np.unique(sources)
+    repelling = repelling if len(repelling) else own
 
     inside = np.isin(targets, own)
     weights = block["weight"].to_numpy() / (1 + inside)
@@ -161,7 +162,7 @@ def _relax(sweep: int, sweeps: int, block: pa.Table) -> pa.Table:
     for epoch in range(sweep * EPOCHS_PER_SWEEP, (sweep + 1) * EPOCHS_PER_SWEEP):
         pull = np.zeros_like(position)
         np.add.at(pull, sources, weights * _attraction(position[targets] - position[sources]))
-        others = random.choice(repelling if len(repelling) else own, (len(own), REPELLERS_PER_EPOCH))
+        others = random.choice(repelling, (len(own), REPELLERS_PER_EPOCH))
         push = _repulsion(position[others] - position[own, None]).mean(axis=1)
         step = 1 - epoch / (sweeps * EPOCHS_PER_SWEEP)
         position[own] += step * (pull[own] + REPULSION / 2 * push)

@@ -57,6 +57,18 @@ def test_pages_come_back_exactly_and_copies_become_revisits(spark, tmp_path):
     assert rows_of(streamed, "archive", "offset", "payload") == stored
 
 
+def test_a_large_partition_becomes_several_archives_that_each_stand_alone(spark, tmp_path):
+    rows = [(n, None, prose(n, 30_000 if n == 77 else 200)) for n in range(300)]
+    folder, limit = tmp_path / "archives", 50_000
+    warc.write_archives(frame(spark, PAGES, rows).coalesce(1), str(folder), max_archive_bytes=limit)
+
+    records = rows_of(warc.read_archives(spark, str(folder)), "archive", "payload")
+    assert Counter(payload for _, payload in records) == Counter(row[2].encode() for row in rows)
+    counts = Counter(archive.rpartition("/")[2] for archive, _ in records)
+    assert len(counts) > 3
+    assert all((folder / name).stat().st_size <= limit or n == 1 for name, n in counts.items())
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     warc.write_archives(frame(spark, PAGES, []), str(tmp_path / "none"))
     assert warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "none"))).count() == 0

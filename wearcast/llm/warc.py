@@ -1,4 +1,4 @@
-"""Reading and writing Zstandard web archives (``.warc.zst``), one archive to a task."""
+"""Reading and writing Zstandard web archives (``.warc.zst``)."""
 
 from __future__ import annotations
 
@@ -32,10 +32,13 @@ PAGE_HEADER = "wearcast-page-id"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 MIN_REVISIT_BYTES = 100
+MAX_ARCHIVE_BYTES = 16 * 2**20
 MAX_LOADED_BYTES = 64 * 2**20
 DICTIONARY_BYTES = 32 * 2**10
 TRAINING_BYTES = 2**20
 
+_PADDING = warc_format.skippable_frame(warc_format.SKIPPABLE_FRAMES[0])
+
 RECORD_SCHEMA = """
     archive string, offset bigint, error string, record_type string, headers map<string,string>,
     payload binary, payload_bytes bigint, payload_digest string
@@ -66,8 +69,17 @@ def _page_record(page: tuple, date: str) -> bytes:
     return warc_format.serialize(headers, response if is_revisit else response + payload)
 
 
-def _archive_frames(pages: Iterator[tuple], date: str) -> Iterator[tuple[bytes]]:
-    """One archive. Its dictionary comes from its first records, unless they are too few."""
+def _dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
+    """A dictionary for records like these, unless they are too few to train one."""
+    samples = [record[:DICTIONARY_BYTES] for record in records]
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8)
+    except zstandard.ZstdError:
+        return None
+
+
+def _archives(pages: Iterator[tuple], date: str, max_bytes: int) -> Iterator[tuple[bytes]]:
+    """A partition's archives. Each opens with the dictionary of the partition's first records."""
     records = (_page_record(page, date) for page in pages)
     first, size = [], 0
     while size < TRAINING_BYTES and (record := next(records, None)):
@@ -75,15 +87,18 @@ def _archive_frames(pages: Iterator[tuple], date: str) -> Iterator[tuple[bytes]]
         size += min(len(record), DICTIONARY_BYTES)
     if not first:
         return
-    try:
-        samples = [record[:DICTIONARY_BYTES] for record in first]
-        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=256, d=8)
-    except zstandard.ZstdError:
-        dictionary = None
-    else:
-        yield (warc_format.skippable_frame(warc_format.DICTIONARY_FRAME, dictionary.as_bytes()),)
+    dictionary, opening = _dictionary(first), b""
+    if dictionary is not None:
+        opening = warc_format.skippable_frame(warc_format.DICTIONARY_FRAME, dictionary.as_bytes())
     encoder = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-    yield from ((encoder.compress(record),) for record in chain(first, records))
+
+    frames, room = bytearray(), max_bytes - len(opening) - len(_PADDING)
+    for frame in map(encoder.compress, chain(first, records)):
+        if frames and len(frames) + len(frame) > room:
+            yield (opening + frames,)
+            frames.clear()
+        frames += frame
+    yield (opening + frames,)
 
 
 def write_archives(
@@ -91,8 +106,9 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     captured_at: datetime | None = None,
+    max_archive_bytes: int = MAX_ARCHIVE_BYTES,
 ) -> None:
-    """Write a record for each ``(page_id, url, html)`` to a new folder, one archive a partition.
+    """Write a record for each ``(page_id, url, html)`` to archives in a new folder.
 
     Of equal payloads of at least ``min_revisit_bytes``, the smallest ``page_id`` is the response
     and the others are revisits without a payload. Rows that tie for it, repeated rows among them,
@@ -100,9 +116,10 @@ def write_archives(
     empty payload and a null url is ``about:blank``. Other columns are ignored, and an empty table
     gives a folder without records.
 
-    Spark's text writer commits the files, so any of its file systems will do and a task that is
-    run again leaves no second copy. Its line separator is an empty skippable frame, which readers
-    of the format pass over.
+    An archive exceeds ``max_archive_bytes`` only if its single record does, so partitions of any
+    size give archives that Spark can load. Its text writer commits them, one to a line: any of its
+    file systems will do, and a task that is run again leaves no second copy. The line ends in an
+    empty skippable frame, which readers of the format pass over.
     """
     spark = pages.sparkSession
     require_columns(pages, ["page_id", "url", "html"], "the pages")
@@ -116,11 +133,11 @@ def write_archives(
     )
     marked = lookup(rows, firsts, ["digest"], "left").select(*rows.columns, "first_id")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    frames = map_rows(marked, partial(_archive_frames, date=date), "frame binary")
+    packed = partial(_archives, date=date, max_bytes=max_archive_bytes)
+    archives = map_rows(marked, packed, "archive binary").select(F.col("archive").cast("string"))
 
-    separator = warc_format.skippable_frame(warc_format.SKIPPABLE_FRAMES[0]).decode("ascii")
-    writer = frames.select(F.col("frame").cast("string")).write.option("maxRecordsPerFile", 0)
-    writer.text(folder, compression="none", lineSep=separator)
+    writer = archives.write.option("maxRecordsPerFile", 1)
+    writer.text(folder, compression="none", lineSep=_PADDING.decode("ascii"))
     for name in files.list_names(spark, folder):
         if name.endswith(".txt"):
             written = files.child(folder, name)

@@ -26,9 +26,7 @@ from wearcast.operators.ordering import top_per_group
 from wearcast.session import materialize
 
 NEIGHBORS = 15
-
-# Few neighbours lie in cells that only the outer part of the search radius reaches.
-APPROXIMATE_REACH = 0.5
+LINKS = f"{VEHICLE} bigint, neighbor_id bigint, distance double"
 
 
 def nearest_neighbors(
@@ -45,8 +43,7 @@ def nearest_neighbors(
     cheaper and may name slightly farther neighbours, but still ``k`` of them.
     """
     points = points.select(VEHICLE, "vector")
-    # Of equal points only the k + 1 smallest ids can be anyone's neighbour.
-    eligible = materialize(top_per_group(points, ["vector"], [VEHICLE], k + 1, "copy_no"))
+    eligible = eligible_points(points, k)
     cells = Cells.fit(eligible, points_per_pivot, tile_rows)
     residents = materialize(eligible.select(VEHICLE, "vector", cells.home().alias("cell")))
 
@@ -58,18 +55,16 @@ def nearest_neighbors(
     )
     routed = materialize(bounded.withColumn("cells", cells.reached(F.col("search_radius"))))
     visitors = routed.select(VEHICLE, "vector", "radius", F.explode("cells").alias("cell"))
-    candidates = cells.meet(
-        visitors,
-        residents,
-        partial(_closest, k=k),
-        f"{VEHICLE} bigint, neighbor_id bigint, distance double",
-    )
+    candidates = cells.meet(visitors, residents, partial(closest, k=k), LINKS)
     graph = top_per_group(candidates, [VEHICLE], ["distance", "neighbor_id"], k).select(
         VEHICLE, "place", "neighbor_id", "distance"
     )
-    if eligible.where(F.col("copy_no") > k).isEmpty():
-        return graph
-    return graph.unionByName(_links_of_surplus_copies(points, eligible, k))
+    return with_surplus_copies(graph, points, eligible, k)
+
+
+def eligible_points(points: DataFrame, k: int) -> DataFrame:
+    """Of equal points, the ``k`` + 1 smallest ids, as no other can be anyone's neighbour."""
+    return materialize(top_per_group(points, ["vector"], [VEHICLE], k + 1, "copy_no"))
 
 
 def _with_radius(shard: pa.Table, pivots: np.ndarray, k: int, reach: float) -> pa.Table:
@@ -88,7 +83,7 @@ def _with_radius(shard: pa.Table, pivots: np.ndarray, k: int, reach: float) -> p
     return pa.table({VEHICLE: shard[VEHICLE], "vector": shard["vector"], **radii})
 
 
-def _closest(visitors: pa.Table, residents: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+def closest(visitors: pa.Table, residents: pa.Table, k: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Each visitor's at most ``k`` closest other residents within its radius."""
     guests, hosts = as_matrix(visitors["vector"]), as_matrix(residents["vector"])
     guest_ids, host_ids = visitors[VEHICLE].to_numpy(), residents[VEHICLE].to_numpy()
@@ -105,14 +100,18 @@ def _closest(visitors: pa.Table, residents: pa.Table, k: int) -> Iterator[tuple[
         yield guest_ids[rows][guest[best]], host_ids[host[best]], exact[best]
 
 
-def _links_of_surplus_copies(points: DataFrame, eligible: DataFrame, k: int) -> DataFrame:
-    """Link the copies of a point beyond the eligible ones to its ``k`` smallest ids."""
+def with_surplus_copies(
+    graph: DataFrame, points: DataFrame, eligible: DataFrame, k: int
+) -> DataFrame:
+    """Also link the copies of a point beyond the eligible ones, to its ``k`` smallest ids."""
+    if eligible.where(F.col("copy_no") > k).isEmpty():
+        return graph
     crowds = (
         eligible.groupBy("vector")
         .agg(F.sort_array(F.collect_list(VEHICLE)).alias("ids"))
         .where(F.size("ids") > k)
     )
-    return (
+    return graph.unionByName(
         lookup(points, crowds, ["vector"])
         .where(F.col(VEHICLE) > F.col("ids")[k])
         .select(VEHICLE, F.posexplode(F.slice("ids", 1, k)).alias("place", "neighbor_id"))

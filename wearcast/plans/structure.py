@@ -14,8 +14,9 @@ from wearcast.layout import VEHICLE
 from wearcast.models import density, isolation, kmeans, manifold
 from wearcast.models.pca import principal_components
 from wearcast.operators import cohorts
+from wearcast.operators.forest import NeighborForest
 from wearcast.operators.joins import lookup
-from wearcast.operators.neighbors import APPROXIMATE_REACH, nearest_neighbors
+from wearcast.operators.neighbors import nearest_neighbors
 from wearcast.operators.preparation import imputed_points, is_complete, standardized
 from wearcast.plans import inputs
 from wearcast.session import concurrently, materialize
@@ -77,8 +78,8 @@ def neighbor_graph(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def approx_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find nearly all of each case's 15 nearest neighbours, for a fraction of the comparisons."""
-    return nearest_neighbors(_all_points(spark, data_dir), reach=APPROXIMATE_REACH)
+    """Find nearly all of each case's 15 nearest neighbours, in near-linear time."""
+    return NeighborForest().graph(_all_points(spark, data_dir))
 
 
 def manifold_layout(spark: SparkSession, data_dir: str) -> DataFrame:

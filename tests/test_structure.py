@@ -14,6 +14,7 @@ from wearcast.models import density, isolation, kmeans
 from wearcast.models.density import density_clusters
 from wearcast.models.manifold import manifold_layout
 from wearcast.models.pca import principal_components
+from wearcast.operators.forest import NeighborForest
 from wearcast.operators.neighbors import nearest_neighbors
 from wearcast.plans import structure as jobs
 
@@ -54,13 +55,41 @@ def test_neighbors_among_copies_ties_and_far_points(scattered):
     assert_same_rows(to_pandas(graph), brute_force.neighbors(ids, vectors, 5))
 
 
+@pytest.mark.parametrize("search", [nearest_neighbors, NeighborForest().graph])
 @pytest.mark.parametrize("size", [0, 1, 4])
-def test_neighbors_of_fewer_points_than_asked_for(spark, size):
+def test_neighbors_of_fewer_points_than_asked_for(spark, size, search):
     ids, vectors = np.arange(size), np.arange(size)[:, None] ** 2
-    graph = nearest_neighbors(points_frame(spark, ids, vectors))
+    graph = search(points_frame(spark, ids, vectors))
     assert_same_rows(to_pandas(graph), brute_force.neighbors(ids, vectors))
 
 
+def test_the_forest_divides_large_nodes_and_grows_to_its_recall(scattered):
+    random = np.random.default_rng(0)
+    vectors = np.vstack([np.ones((600, 6)), random.normal(size=(1_200, 6)), 1e12 * np.eye(6)])
+    ids = random.permutation(len(vectors)) - 50
+    forest = NeighborForest(k=5, min_trees=3, leaf_rows=100, tile_rows=300)
+    graph = to_pandas(forest.graph(points_frame(scattered, ids, vectors)))
+    assert dict(graph.groupby("vehicle_id").neighbor_id.nunique()) == dict.fromkeys(ids, 5)
+    assert len(graph) == 5 * len(ids) and (graph.vehicle_id != graph.neighbor_id).all()
+    farthest = brute_force.neighbors(ids, vectors, 5).groupby("vehicle_id").distance.max()
+    assert 0.95 < np.mean(graph.distance <= graph.vehicle_id.map(farthest) * (1 + 1e-12)) < 1
+
+
+def test_a_forest_that_misses_its_recall_gives_way_to_the_exact_search(spark):
+    ids, vectors = np.arange(300), np.random.default_rng(0).normal(size=(300, 40))
+    forest = NeighborForest(k=3, min_trees=1, max_trees=1, leaf_rows=24)
+    graph = forest.graph(points_frame(spark, ids, vectors))
+    assert_same_rows(to_pandas(graph), brute_force.neighbors(ids, vectors, 3))
+
+
+@pytest.mark.parametrize("size", [2_000, 16_000, 128_000])
+def test_a_tree_compares_each_point_with_a_bounded_number_of_others(size):
+    random, forest = np.random.default_rng(0), NeighborForest()
+    leaves = list(forest.leaves(random.lognormal(0, 2, (size, 20)), random))
+    assert np.array_equal(np.sort(np.concatenate(leaves)), np.arange(size))
+    assert all(forest.k < len(leaf) <= forest.leaf_rows for leaf in leaves)
+
+
 def test_density_clusters_of_a_chain_copies_and_shared_borders(scattered):
     random = np.random.default_rng(0)
     chain = np.column_stack([np.arange(90) * 0.5, np.full(90, -9)])
@@ -97,6 +126,16 @@ def test_kmeans_with_fewer_distinct_points_than_clusters(spark):
     assert rows_of(kmeans.elbow(points)) == [(2, 3, pytest.approx(4 / 3), 0)]
 
 
+def test_kmeans_finds_planted_groups_under_any_partitioning(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    groups = [random.normal(centre, 1, (n, 4)) for centre, n in [(0, 300), (30, 60), (900, 2)]]
+    points = points_frame(spark, range(362), 1e9 + np.vstack(groups))
+    monkeypatch.setattr(kmeans, "MAX_COLLECTED_PARTS", 2)
+    one, many = (kmeans.fit_clusterings(points.repartition(n), [3, 4]) for n in (1, 5))
+    assert one[3].inertia == pytest.approx(sum(len(each) * each.var(0).sum() for each in groups))
+    np.testing.assert_allclose(one[4].centres - 1e9, many[4].centres - 1e9, atol=1e-5)
+
+
 @pytest.mark.parametrize(
     "method",
     [

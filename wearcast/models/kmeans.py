@@ -1,34 +1,44 @@
-"""K-means clustering with restarts and stable cluster numbers."""
+"""K-means clustering with restarts and stable cluster numbers.
+
+All numbers of clusters and all restarts share each pass over the points: a task adds up the
+members of every centre of every run, and only these sums leave it. Runs start from greedy
+k-means++ seeds (Arthur and Vassilvitskii, 2007), drawn from all points by tickets that depend on
+the vehicle ids and not on the partitioning.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import partial
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions import sql
 from wearcast.functions.columns import SEED, doubles
+from wearcast.functions.vectors import as_matrix, chunks
 from wearcast.layout import VEHICLE
+from wearcast.operators.cells import squared_distance_bounds
 from wearcast.operators.preparation import Scaler
-from wearcast.session import concurrently, literal_frame, materialize
+from wearcast.session import literal_frame, materialize
 
 RESTARTS = 5
 MAX_ITERATIONS = 300
 
-# Partitions hold the smaller number of rows until there are so many, then up to the larger.
-PARTITION_ROWS = (2_000, 200_000)
-SMALL_PARTITIONS = 64
+# Each seed is the best of this many drawn points.
+CANDIDATES = 3
 
 # A run has converged once no centre moves by this share of the points' overall spread.
 TOLERANCE = 1e-3
 
+CHUNK_ROWS = 2_048
+MAX_COLLECTED_PARTS = 64
+
 
 class Clustering(NamedTuple):
     """Cluster centres, one per row, and the sum of squared distances to them."""
@@ -37,6 +47,110 @@ class Clustering(NamedTuple):
     inertia: float
 
 
+class _Passes:
+    """Passes over stored points, each of which reduces them to one small array."""
+
+    def __init__(self, points: DataFrame):
+        self.points = materialize(points.select(VEHICLE, "vector"))
+        self.is_wide = self.points.rdd.getNumPartitions() > MAX_COLLECTED_PARTS
+
+    def fold(self, measure: Callable, merge: Callable, *columns: Column) -> np.ndarray:
+        """``merge`` the results of ``measure`` on the matrices of ``vector`` and ``columns``."""
+
+        def packed(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            for first in parts:
+                yield pa.record_batch({"part": [pickle.dumps(reduce(merge, parts, first))]})
+
+        def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces = (batch[rows] for batch in batches for rows in chunks(len(batch), CHUNK_ROWS))
+            return packed(measure(*map(as_matrix, piece.columns)) for piece in pieces)
+
+        def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return packed(pickle.loads(part.as_py()) for batch in batches for part in batch[0])
+
+        parts = self.points.select("vector", *columns).mapInArrow(measured, "part binary")
+        if self.is_wide:
+            parts = parts.repartition(MAX_COLLECTED_PARTS).mapInArrow(merged, "part binary")
+        return reduce(merge, (pickle.loads(row.part) for row in parts.collect()))
+
+
+def _gaps(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre, and its offset from it."""
+    nearest = squared_distance_bounds(points, centres)[1].argmin(axis=1)
+    return nearest, points - centres[nearest]
+
+
+def _squares(offsets: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", offsets, offsets)
+
+
+def _draw(seeds: np.ndarray, points: np.ndarray, clocks: np.ndarray) -> np.ndarray:
+    """For each restart and candidate, the winning score and then the winning point.
+
+    A weight over an exponential clock wins with a chance in proportion to that weight.
+    """
+    weights = [_squares(_gaps(points, own)[1]) if len(own) else [1] * len(points) for own in seeds]
+    scores = np.array(weights)[:, None] / clocks.T.reshape(len(seeds), CANDIDATES, -1)
+    return np.dstack([scores.max(axis=2), points[scores.argmax(axis=2)]])
+
+
+def _better_draw(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.where(one[..., :1] >= other[..., :1], one, other)
+
+
+def _costs(seeds: np.ndarray, candidates: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """For each restart, the sum of squared distances that each candidate would leave."""
+    costs = []
+    for own, offered in zip(seeds, candidates):
+        before = _squares(_gaps(points, own)[1])
+        costs.append([np.minimum(before, _squares(points - each)).sum() for each in offered])
+    return np.array(costs)
+
+
+def _seeds(passes: _Passes, count: int, restarts: int, width: int, seed: int) -> np.ndarray:
+    """``count`` distinct points for each restart; the first k of them seed k clusters."""
+    seeds, draws = np.empty((restarts, 0, width)), range(restarts * CANDIDATES)
+    for step in range(count):
+        tickets = (f"xxhash64({seed}, {VEHICLE}, {step}, {draw})" for draw in draws)
+        shares = (f"(shiftrightunsigned({ticket}, 12) + 0.5D) / {2**52}D" for ticket in tickets)
+        clocks = F.expr(sql.array(f"-ln({share})" for share in shares)).alias("clocks")
+        candidates = passes.fold(partial(_draw, seeds), _better_draw, clocks)[..., 1:]
+        best = passes.fold(partial(_costs, seeds, candidates), np.add).argmin(axis=1) if step else 0
+        seeds = np.hstack([seeds, candidates[np.arange(restarts), best, None]])
+    return seeds
+
+
+def _member_sums(runs: Sequence[np.ndarray], points: np.ndarray) -> np.ndarray:
+    """For each centre of each run: its members' count, summed squared distances and offsets."""
+    sums = []
+    for centres in runs:
+        nearest, offsets = _gaps(points, centres)
+        members = np.eye(len(centres))[:, nearest]
+        sums.append(np.c_[members.sum(axis=1), members @ _squares(offsets), members @ offsets])
+    return np.vstack(sums)
+
+
+def _converge(passes: _Passes, starts: Sequence[np.ndarray], tolerance: float) -> list[Clustering]:
+    """Move the centres of all runs to their members' means, until each run stands still."""
+    runs = [Clustering(centres, math.inf) for centres in starts]
+    moving = list(range(len(runs)))
+    for _ in range(MAX_ITERATIONS):
+        if not moving:
+            break
+        current = {number: runs[number].centres for number in moving}
+        sums = passes.fold(partial(_member_sums, list(current.values())), np.add)
+        moving = []
+        for number, centres in current.items():
+            own, sums = np.split(sums, [len(centres)])
+            occupied = own[:, 0] > 0
+            counts, shifts = own[occupied, 0], own[occupied, 2:] / own[occupied, :1]
+            inertia = own[:, 1].sum() - counts @ _squares(shifts)
+            runs[number] = Clustering(centres[occupied] + shifts, float(inertia))
+            if _squares(shifts).max() > tolerance**2:
+                moving.append(number)
+    return runs
+
+
 def fit_clusterings(
     points: DataFrame, cluster_counts: Sequence[int], restarts: int = RESTARTS, seed: int = SEED
 ) -> dict[int, Clustering]:
@@ -44,42 +158,21 @@ def fit_clusterings(
 
     A clustering has fewer centres than asked for only if there are fewer distinct points.
     """
-    population = points.count()
-    moments = Scaler.fit(points)
+    passes = _Passes(points)
+    moments = Scaler.fit(passes.points)
     variance = sum(std * std for std in moments.stds)
-    distinct = points.select("vector").distinct().take(max(cluster_counts) + 1)
-    # MLlib's random draws follow the physical layout, so the layout is made a function of the ids.
-    most, fewest = (math.ceil(max(population, 1) / rows) for rows in PARTITION_ROWS)
-    vectors = materialize(
-        points.repartition(max(fewest, min(most, SMALL_PARTITIONS)), VEHICLE)
-        .sortWithinPartitions(VEHICLE)
-        .select(array_to_vector("vector").alias("features"))
-    )
-
-    def run(k: int, restart: int) -> Clustering:
-        if k == 1:
-            return Clustering(np.array([moments.means]), population * variance)
-        if k >= len(distinct):
-            return Clustering(np.array(sorted(row.vector for row in distinct)), 0.0)
-        model = KMeans(
-            k=k,
-            seed=seed + restart,
-            initSteps=k,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE * math.sqrt(variance),
-        ).fit(vectors)
-        occupied = np.flatnonzero(model.summary.clusterSizes)
-        return Clustering(np.array(model.clusterCenters())[occupied], model.summary.trainingCost)
-
-    runs = [partial(run, k, restart) for k in cluster_counts for restart in range(restarts)]
-    results = concurrently(points.sparkSession, runs)
-    return {
-        k: min(
-            results[at * restarts : (at + 1) * restarts],
-            key=lambda result: (-len(result.centres), result.inertia),
-        )
-        for at, k in enumerate(cluster_counts)
-    }
+    distinct = passes.points.select("vector").distinct().take(max(cluster_counts) + 1)
+    apart = Clustering(np.array(sorted(row.vector for row in distinct)), 0.0)
+    together = Clustering(np.array([moments.means]), passes.points.count() * variance)
+    best = {k: together if k == 1 else apart for k in cluster_counts}
+
+    sought = [k for k in cluster_counts if 1 < k < len(distinct)]
+    seeds = _seeds(passes, max(sought, default=0), restarts, len(moments.means), seed)
+    starts = [own[:k] for k in sought for own in seeds]
+    runs = _converge(passes, starts, TOLERANCE * math.sqrt(variance))
+    for k, own in zip(sought, chunks(len(runs), restarts)):
+        best[k] = min(runs[own], key=lambda run: (-len(run.centres), run.inertia))
+    return best
 
 
 def _squared_distance(centre: Column) -> Column:

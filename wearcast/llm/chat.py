@@ -7,6 +7,7 @@ is put into every control string, so that only the template itself can open or c
 from __future__ import annotations
 
 import hashlib
+import pickle
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Sequence
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from itertools import accumulate, groupby
 from operator import itemgetter
 
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +96,7 @@ def choose_spans(
 
 
 def _stretches(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """The turns, sorted within their ``stretch``, after those that it borrows from earlier ones.
+    """The turns, each with its own ``stretch`` and again with every later one that borrows it.
 
     Only conversations of several stretches need their turns numbered beforehand.
     """
@@ -118,15 +120,28 @@ def _stretches(turns: DataFrame, budget: WindowBudget) -> DataFrame:
         "stretch", F.explode(F.sequence(own, until))
     )
     whole = long_ones.attach(rows, "left_anti").withColumn("stretch", F.lit(0))
-    return (
-        whole.unionByName(divided, allowMissingColumns=True)
-        .withColumn("conv_id", F.col("conversation.id"))
-        .repartition("conv_id", "stretch")
-        .sortWithinPartitions("conv_id", "stretch", "place", *order)
-        .select("conv_id", "stretch", "group_size", "place", "role", "text")
+    return whole.unionByName(divided, allowMissingColumns=True).select(
+        "conversation.id", "stretch", "group_size", "place", "turn", "role", "text"
     )
 
 
+def _packed(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Compress each run of adjacent turns of a stretch into one row, for a smaller shuffle."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    for stretch, run in groupby(rows, itemgetter(0, 1, 2)):
+        yield *stretch, compressor.compress(pickle.dumps([row[3:] for row in run]))
+
+
+def _unpacked(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Each stretch of sorted ``_packed`` rows, with the places, roles and texts of its turns."""
+    decompressor = zstandard.ZstdDecompressor()
+    for stretch, runs in groupby(rows, itemgetter(0, 1, 2)):
+        turns = (turn for *_, run in runs for turn in pickle.loads(decompressor.decompress(run)))
+        in_order = sorted((place, turn is None, turn, *said) for place, turn, *said in turns)
+        places, _, _, roles, texts = zip(*in_order)
+        yield *stretch, places, roles, texts
+
+
 def _render(
     turns: Sequence[tuple[str, str, str]], repeated: Sequence[int], new: range
 ) -> tuple[str, list[tuple[int, int]]]:
@@ -162,8 +177,7 @@ def format_windows(
 
     def windows(rows: Iterator[tuple]) -> Iterator[tuple]:
         count = counter.value
-        for (conv_id, stretch, length), members in groupby(rows, itemgetter(0, 1, 2)):
-            places, roles, texts = list(zip(*members))[3:]
+        for conv_id, stretch, length, places, roles, texts in _unpacked(rows):
             offset = stretch * budget.stretch_turns
             borrowed = bisect_right(places, offset) if stretch else 0
             headings = [TURN_START + escape(role).replace(":", "\\:") + ROLE_END for role in roles]
@@ -176,7 +190,13 @@ def format_windows(
                 sizes = (len(new), len(repeated), size, size > budget.max_tokens)
                 yield *where, *sizes, *_render(written, repeated, new)
 
-    return map_rows(_stretches(turns, budget), windows, WINDOW_SCHEMA)
+    runs = map_rows(
+        _stretches(turns, budget),
+        _packed,
+        "conv_id bigint, stretch bigint, length bigint, turns binary",
+    )
+    gathered = runs.repartition("conv_id", "stretch").sortWithinPartitions("conv_id", "stretch")
+    return map_rows(gathered, windows, WINDOW_SCHEMA)
 
 
 def _read_back(rows: Iterator[tuple]) -> Iterator[tuple]:

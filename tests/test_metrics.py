@@ -47,6 +47,18 @@ def test_scores_of_known_confusion_matrices(spark, counts, expected):
     assert tuple(scores) == pytest.approx(counts + expected, abs=5e-5)
 
 
+def test_merging_negatives_leaves_average_precision_exact(scattered, scored):
+    assert tuple(ranking.average_precision(scored, []).first()) == pytest.approx((3, 5, 2 / 3))
+    rows = scattered.range(6_000).selectExpr(
+        "nullif(id % 5, 0) AS part",
+        "int(id % 5 != 1 AND pmod(hash(id), 20) = 0) AS y_true",
+        "pmod(xxhash64(id), 700) / 700 AS y_proba",
+    )
+    expected = ranking.ranking_metrics(rows, ["part"]).drop("roc_auc").collect()
+    merged = {row.part: tuple(row) for row in ranking.average_precision(rows, ["part"]).collect()}
+    assert merged == {row.part: pytest.approx(tuple(row)) for row in expected}
+
+
 def test_the_lowest_of_the_cheapest_thresholds_wins(scored):
     assert thresholds.cheapest_threshold(thresholds.sweep(scored, [])) == CANDIDATE_THRESHOLDS[20]
     with pytest.raises(InputError, match="no labelled rows"):

@@ -6,8 +6,11 @@ columns ``by`` that divide it into groups. Equal scores are merged before any so
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,13 +28,20 @@ def class_tallies() -> list[Column]:
     return [F.count_if(outcome == 1).alias("pos"), F.count_if(outcome == 0).alias("neg")]
 
 
+def _score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    return scored.groupBy(*by, F.col("y_proba").alias("threshold")).agg(*class_tallies())
+
+
 def score_table(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per distinct score (``threshold``), numbered from the highest in ``point_no``.
 
     ``pos`` and ``neg`` count the rows with that score, ``tp`` and ``fp`` those with at least that
     score, and ``n_positive`` and ``n_negative`` the whole group.
     """
-    counts = scored.groupBy(*by, F.col("y_proba").alias("threshold")).agg(*class_tallies())
+    return _cumulated(_score_counts(scored, by), by)
+
+
+def _cumulated(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     amounts = {"pos": F.col("pos"), "neg": F.col("neg"), "points": F.lit(1)}
     return running_totals(counts, by, [F.desc("threshold")], amounts).withColumnsRenamed(
         {
@@ -118,6 +128,34 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return score_table(scored, by).groupBy(*by).agg(*_areas(precision))
 
 
+def _merge_negatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Move the negatives of sorted score counts down to their group's next score with a positive.
+
+    The last score of a group in a batch stays too, so that no negative is lost.
+    """
+    for batch in filter(len, batches):
+        *keys, _, pos, neg = batch.columns
+        stays = pos.to_numpy() > 0
+        stays[-1] = True
+        for key in keys:
+            codes = pc.dictionary_encode(key, null_encoding="encode").indices.to_numpy()
+            stays[:-1] |= codes[:-1] != codes[1:]
+        merged = np.diff(np.cumsum(neg.to_numpy())[stays], prepend=0)
+        yield pa.record_batch([*batch.filter(stays).columns[:-1], merged], schema=batch.schema)
+
+
+def average_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``ranking_metrics`` without ``roc_auc``, for less work where positives are rare.
+
+    Precision is needed only at the positives' scores, so only those are stored and summed up.
+    """
+    counts, order = _score_counts(scored, by), [*by, F.desc("threshold")]
+    in_order = counts.repartitionByRange(*order).sortWithinPartitions(*order)
+    cuts = materialize(in_order.mapInArrow(_merge_negatives, counts.schema))
+    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
+    return _cumulated(cuts, by).groupBy(*by).agg(*_areas(precision)).drop("roc_auc")
+
+
 def side_by_side(scored: DataFrame, by: Sequence[str], before: str, after: str) -> DataFrame:
     """The ranking metrics of two values of ``model_name`` in one row, with the second's gains."""
     pair = scored.where(F.col("model_name").isin(before, after))

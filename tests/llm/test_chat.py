@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import nulls_last, prose, with_clashing_columns
 from tests.support import frame, rows_of
-from wearcast.llm import chat, queries
+from wearcast.llm import bpe, chat, queries
 from wearcast.llm.chat import WindowBudget
+from wearcast.llm.token_counts import BYTE_RANKS, TokenCounter
 from wearcast.sources.tables import read_table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -51,6 +52,14 @@ def test_escaping_hides_control_strings_reversibly(text):
     assert chat.unescape(escaped) == text
 
 
+def test_token_counts_equal_the_encoders_even_for_very_long_runs():
+    count = TokenCounter(bpe.vocabulary_path(BYTE_RANKS))
+    encoder = bpe.Tokenizer(bpe.vocabulary_path(bpe.BYTE_VOCABULARY))
+    for text in ["", "It's 42 \t😀?!  x\n\ny ", *CONTROLS, prose(1, 300), prose(2, 300) * 200]:
+        assert count(text) == encoder.count(text)
+    assert count("a" + " " * 1_200_000 + "b") == 1_200_001
+
+
 def test_spans_by_hand():
     budget = WindowBudget(max_tokens=20, history_turns=2, history_tokens=8)
     assert list(chat.choose_spans([3, 5, 5, 4, 4, 6, 16, 30, 2], 0, True, budget)) == [

@@ -12,6 +12,7 @@ from wearcast.llm.simhash import near_duplicate_groups
 from wearcast.llm.site_templates import TemplateRemoval
 from wearcast.llm.substrings import remove_repeated_passages
 from wearcast.llm.text import words
+from wearcast.llm.token_counts import BYTE_RANKS, TokenCounter
 from wearcast.sources.outputs import Outputs
 from wearcast.sources.tables import read_table
 
@@ -24,8 +25,7 @@ def _spaced_digest(items: Column) -> Column:
 
 def chat_windows(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations as training windows of 2,048 byte-level tokens."""
-    tokenizer = bpe.Tokenizer(bpe.vocabulary_path(bpe.BYTE_VOCABULARY, tokenizer_dir))
-    return chat.format_windows(turns, tokenizer.count)
+    return chat.format_windows(turns, TokenCounter(bpe.vocabulary_path(BYTE_RANKS, tokenizer_dir)))
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

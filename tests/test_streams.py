@@ -94,3 +94,21 @@ def test_a_keyed_table_ignores_replays_and_unfinished_writes(spark, tmp_path):
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
     assert table.applied() == [10, -3, 11]
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
+
+
+def test_a_lookup_in_a_keyed_table_skips_most_of_its_rows(scattered, tmp_path):
+    rows = scattered.range(200_000).selectExpr("id AS k", "id AS v")
+    table = KeyedTable(scattered, str(tmp_path), ["k"], rows.schema)
+    table.upsert(rows, 0)
+    table.upsert(rows.where("k % 2 = 1").selectExpr("k", "-v AS v"), 1)
+    assert rows_of(table.read(frame(scattered, "k int", []))) == []
+
+    reader = scattered.newSession()
+    reader.conf.set("spark.sql.adaptive.enabled", "false")
+    table = KeyedTable(reader, str(tmp_path), ["k"], rows.schema)
+    found = table.read(frame(reader, "k int", [(6,), (7,)]))
+    assert sorted(map(tuple, found.collect())) == [(6, 6), (7, -7)]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in str(leaf)]
+    read = sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+    assert 0 < read < 100_000

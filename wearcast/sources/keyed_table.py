@@ -4,6 +4,9 @@ Each upsert writes only its own rows, to a new folder, and then a marker that co
 take the newest committed rows of each key. Nothing that is committed is ever rewritten, so a job
 can stop at any point. Every so often an upsert writes a full snapshot instead, which bounds what
 a read has to merge; older folders are then no longer read and can be expired.
+
+Rows are clustered by a hash bucket of their key, so a lookup skips the parts of the files that hold
+none of its buckets.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -20,6 +23,7 @@ from wearcast.session import materialize
 from wearcast.sources import files
 
 SNAPSHOT_EVERY = 16
+BUCKETS = 4_096
 
 
 @dataclass(frozen=True)
@@ -48,11 +52,12 @@ class KeyedTable:
             return
         version = len(self._markers)
         is_snapshot = version % self.snapshot_every == 0
-        rows = rows.withColumn("_version", F.lit(version))
+        rows = rows.withColumns({"_version": F.lit(version), "_bucket": self._bucket()})
         if is_snapshot and version:
             rows = materialize(rows)
             rows = rows.unionByName(self._current().join(rows, list(self.keys), "left_anti"))
-        rows.write.mode("overwrite").parquet(self._folder_of(version))
+        clustered = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        clustered.write.mode("overwrite").parquet(self._folder_of(version))
         marker = f"{version:010d}_{'snapshot' if is_snapshot else 'changes'}_{batch_id}"
         files.write_text(self.spark, files.child(self.folder, "commits", marker), "")
         self._markers[batch_id] = marker
@@ -64,14 +69,21 @@ class KeyedTable:
     def _current(self, wanted: DataFrame | None = None) -> DataFrame:
         folders, keys = self._live_folders(), list(self.keys)
         stored = StructType(list(self.schema)).add("_version", IntegerType())
-        rows = self.spark.read.schema(stored).parquet(*folders)
-        if wanted is not None:
-            rows = rows.join(wanted, keys, "left_semi")
+        rows = self.spark.read.schema(stored.add("_bucket", IntegerType())).parquet(*folders)
+        if wanted is not None and folders:
+            buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+            in_reach = rows.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+            # Rows stored without a bucket may have any key. An OR would keep Parquet from skipping.
+            rows = in_reach.union(rows.where("_bucket IS NULL")).join(wanted, keys, "left_semi")
         if len(folders) <= 1:
             return rows
         age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
+    def _bucket(self) -> Column:
+        typed = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(*typed), F.lit(BUCKETS)).cast("int")
+
     @cached_property
     def _markers(self) -> dict[int, str]:
         names = files.list_names(self.spark, files.child(self.folder, "commits"))

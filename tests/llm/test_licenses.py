@@ -73,6 +73,42 @@ def test_a_statement_is_found_at_the_end_of_a_long_text(stated, line, name):
     assert stated(f"{prose(1, 20_000)}\n{line}") == name
 
 
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "MIT OR Apache-2.0"),
+        ("# SPDX-License-Identifier: GPL-2.0+ WITH Some-note", "GPL-2.0 WITH Some-note"),
+        ("<!-- SPDX-License-Identifier: BSD-3-Clause-Clear -->", "BSD-3-Clause-Clear"),
+        (f"SPDX-License-Identifier: MIT OR ISC\n\n{NOTICES['MIT']}", "MIT OR ISC"),
+        (f"SPDX-License-Identifier: MIT OR ISC\n\n{NOTICES['Zlib']}", "(MIT OR ISC) AND Zlib"),
+    ],
+)
+def test_a_tag_is_read_exactly_and_hides_no_notice(stated, text, name):
+    assert stated(text) == name
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "All rights reserved. Distributed under the terms of the Gadget License.",
+        NOTICES["Apache-2.0"].replace("Apache", "Gadget"),
+        NOTICES["Apache-2.0"].replace("2.0", "7.5"),
+    ],
+)
+def test_an_unknown_licence_is_not_taken_for_one_with_like_wording(stated, text):
+    assert stated(text) == licenses.UNKNOWN
+
+
+def test_every_bundled_notice_counts_but_no_mention_or_part_of_one(stated):
+    notices = [NOTICES[name] for name in ("BSD-3-Clause", "ISC", "GPL-3.0", "BSD-3-Clause")]
+    text = "\n\n".join([*notices, "Mozilla Public License, Version 2.0"]).replace(" 3.", "\n\n3.")
+    assert stated(text) == "BSD-3-Clause AND GPL-3.0 AND ISC"
+
+
+def test_every_template_gives_its_own_licence(stated):
+    assert [(stated(wording), wording) for _, wording in TEMPLATES] == list(TEMPLATES)
+
+
 def test_files_inherit_from_the_nearest_licence_file(scattered):
     rng = random.Random(0)
 
@@ -101,6 +137,11 @@ def test_odd_files(spark):
         ("license.py", "x = 1", "MIT"),
         ("dual/LICENSE-APACHE", NOTICES["Apache-2.0"], "Apache-2.0"),
         ("dual/LICENSE-MIT", NOTICES["MIT"], "MIT"),
+        ("dual/COPYING3", f"{NOTICES['MIT']}\n\n{NOTICES['Apache-2.0']}", "Apache-2.0 AND MIT"),
+        ("named/LICENSE.APACHE", NOTICES["Apache-2.0"], "Apache-2.0"),
+        ("named/ISC-LICENSE.txt", NOTICES["ISC"], "ISC"),
+        ("named/driving_license.txt", "", "Apache-2.0 AND ISC"),
+        ("foreign.c", "// Licensed under the Gadget License.", licenses.UNKNOWN),
         *[("dual//deep/twice", None, "Apache-2.0 AND MIT")] * 2,
         ("vendor/licence.txt", "Ask us first.", licenses.UNKNOWN),
         ("vendor/file", "", licenses.UNKNOWN),

@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,11 +26,17 @@ from wearcast.session import materialize
 from wearcast.validation import InputError, require_columns
 
 UNKNOWN = "NOASSERTION"
+AND = " AND "
 MIN_COSINE = 0.7
 MAX_TEMPLATE_CHARS = 8 * 2**20
 
+# A shorter template only names its licence, as other licences' texts do too.
+MIN_NOTICE_WORDS = 20
+
+_FAMILY = r"(mit|isc|bsd|apache|[al]?gpl|mpl|epl|psf|zlib|cc0|lesser|lib)(-?v?\d(\.\d)?)?"
 LICENSE_FILE = (
-    r"(?i)(^|/)(un)?(licen[sc]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser|lib|mit|bsd))?$"
+    rf"(?i)(^|/)({_FAMILY}[-_])?(un)?(licen[sc]e|copying)\d?([-_][\w-]+(\.\d+)*)?"
+    rf"(\.{_FAMILY})?(\.(txt|md|rst))?$"
 )
 
 # A passage can be a notice only if it has one of these, in lower case.
@@ -50,6 +57,15 @@ CUES = (
 
 _TOKEN = re.compile(rb"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 _STATEMENT_OPENING = re.compile(rb"(licen[sc]ed|released|distributed) under|cc by|all rights|spdx")
+_ANY_GRANT = re.compile(rb"(licen[sc]ed|released|distributed) under [^.\n]{0,80}licen[sc]e")
+_OPERAND = rb"\(*\w+(?:[.-]\w+)*\+?\)*"
+_TAG = re.compile(rb"SPDX-License-Identifier: *(%b(?: (?:AND|OR|WITH) %b)*)" % (_OPERAND, _OPERAND))
+
+
+class _Match(NamedTuple):
+    template: int
+    cosine: float
+    lines: range
 
 
 def _tokens(passage: bytes) -> list[bytes]:
@@ -61,6 +77,23 @@ def _term_counts(tokens: Sequence[bytes]) -> Counter:
     return Counter([*tokens, *map(b" ".join, pairwise(tokens))])
 
 
+def _plain(tokens: Sequence[bytes]) -> set[bytes]:
+    """The distinct tokens, with version 2.0 as version 2."""
+    return {token.removesuffix(b".0") for token in tokens}
+
+
+def _marks(name: str, tokens: Sequence[bytes]) -> set[bytes]:
+    """The words and versions of a licence's identifier that its template has too."""
+    parts = [part for part in _tokens(name.encode().lower()) if not part.isdigit()]
+    return _plain(parts) & _plain(tokens)
+
+
+def _tag(text: bytes) -> str | None:
+    """The expression in a text's first SPDX tag. As in the templates, later versions go unsaid."""
+    found = _TAG.search(text)
+    return found and re.sub(r"-only\b|-or-later\b|\+", "", found[1].decode())
+
+
 def _has_cue(passage: bytes) -> bool:
     return any(cue in passage for cue in CUES)
 
@@ -96,7 +129,8 @@ class TemplateIndex:
             for term, weight in vector.items():
                 postings[term].append((number, weight / self._norms[number]))
         self._postings = {term: [*map(np.array, zip(*found))] for term, found in postings.items()}
-        self._grants = np.array([name != PROPRIETARY for name in self._licenses])
+        self._marks = list(map(_marks, self._licenses, worded))
+        self._is_notice = [len(tokens) >= MIN_NOTICE_WORDS for tokens in worded]
 
     def _weights(self, counts: Counter) -> dict[bytes, float]:
         rarity, unseen = self._rarity, self._unseen
@@ -112,45 +146,75 @@ class TemplateIndex:
                 products[templates] += weight * weights
         return products / (math.hypot(*vector.values()) or 1)
 
-    def _passages(self, text: bytes, is_license_file: bool) -> Iterator[list[bytes]]:
+    def _passages(self, text: bytes, is_license_file: bool) -> Iterator[tuple[range, list[bytes]]]:
         """A licence file whole; and each sentence, line and run of paragraphs from a cue on."""
-        if is_license_file:
-            yield _tokens(text)
-        if not _has_cue(text):
-            return
         lines = text.split(b"\n")
-        for line in filter(_has_cue, dict.fromkeys(lines)):
+        if is_license_file:
+            yield range(len(lines)), _tokens(text)
+        for line, at in {line: at for at, line in enumerate(lines) if _has_cue(line)}.items():
             sentences = dict.fromkeys([line, *re.split(rb"(?<=[.!?])\s", line)])
             for sentence in filter(_has_cue, sentences):
-                yield _tokens(sentence)
+                yield range(at, at + 1), _tokens(sentence)
                 if opening := _STATEMENT_OPENING.search(sentence, 1):
-                    yield _tokens(sentence[opening.start() :])
+                    yield range(at, at + 1), _tokens(sentence[opening.start() :])
 
-        kinds = groupby(lines, _line_kind)
-        paragraphs = [b" ".join(group) for (has_words, _), group in kinds if has_words]
+        kinds = groupby(range(len(lines)), lambda at: _line_kind(lines[at]))
+        places = [list(group) for (has_words, _), group in kinds if has_words]
+        paragraphs = [b" ".join(lines[at] for at in group) for group in places]
         worded = list(map(_tokens, paragraphs))
         for start in (n for n, paragraph in enumerate(paragraphs) if _has_cue(paragraph)):
             run: list[bytes] = []
-            while start < len(worded) and len(run) < self._longest:
-                run, start = run + worded[start], start + 1
-                yield run
+            for last in range(start, len(worded)):
+                run = run + worded[last]
+                yield range(places[start][0], places[last][-1] + 1), run
+                if len(run) >= self._longest:
+                    break
 
-    def match(self, text: bytes, is_license_file: bool, min_cosine: float) -> tuple:
-        """The licence that a whole text states and its cosine, or two nulls.
+    def _matches(self, text: bytes, is_license_file: bool, min_cosine: float) -> Iterator[_Match]:
+        """Each passage's nearest template, among those whose name and version it has.
 
-        Of the templates that some passage matches, the one with the most matched weight wins, so a
-        full notice beats a passing mention, and any grant beats "all rights reserved".
+        Notices of different licences can differ in nothing else, which hardly moves the cosine.
         """
-        best = np.zeros(len(self._licenses))
-        for tokens in self._passages(text.lower(), is_license_file):
+        for lines, tokens in self._passages(text, is_license_file):
             cosines = self.cosines(tokens)
-            nearest = cosines.argmax()
-            best[nearest] = max(best[nearest], cosines[nearest])
-        matched = np.flatnonzero(best >= min_cosine)
-        if not len(matched):
+            near = np.flatnonzero(cosines >= min_cosine)
+            if named := [number for number in near if self._marks[number] <= _plain(tokens)]:
+                nearest = max(named, key=cosines.__getitem__)
+                yield _Match(nearest, min(1.0, float(cosines[nearest])), lines)
+
+    def _strength(self, found: _Match) -> tuple:
+        is_grant = self._licenses[found.template] != PROPRIETARY
+        return is_grant, found.cosine * self._norms[found.template], -found.template
+
+    def _chosen(self, matches: Iterator[_Match]) -> list[_Match]:
+        """The strongest match, and then each full notice on lines that no stronger one has."""
+        chosen, taken = [], set()
+        for found in sorted(matches, key=self._strength, reverse=True):
+            if not chosen or self._is_notice[found.template] and taken.isdisjoint(found.lines):
+                chosen.append(found)
+                taken.update(found.lines)
+        return chosen
+
+    def match(self, text: bytes, is_license_file: bool, min_cosine: float) -> tuple:
+        """The licences that a whole text states and the strongest match's cosine, or two nulls.
+
+        A match is as strong as its matched weight, so a full notice beats a passing mention, and
+        any grant beats "all rights reserved". Several full notices are joined by AND. Outside
+        licence files, an SPDX tag is exact and overrules mentions. A grant that nothing identifies
+        gives NOASSERTION.
+        """
+        lowered = text.lower()
+        if not (is_license_file or _has_cue(lowered)):
             return None, None
-        winner = max(matched, key=lambda n: (self._grants[n], best[n] * self._norms[n]))
-        return self._licenses[winner], min(1.0, float(best[winner]))
+        chosen = self._chosen(self._matches(lowered, is_license_file, min_cosine))
+        names = {self._licenses[found.template] for found in chosen}
+        if not is_license_file and (tag := _tag(text)):
+            notices = {self._licenses[number] for number, *_ in chosen if self._is_notice[number]}
+            others = notices.difference(re.split("[ ()]", tag))
+            names = {f"({tag})" if others and " OR " in tag else tag, *others}
+        elif names <= {PROPRIETARY} and _ANY_GRANT.search(lowered):
+            return UNKNOWN, None
+        return AND.join(sorted(names)) or None, chosen[0].cosine if chosen else None
 
 
 def _folder(path: str) -> Column:
@@ -170,9 +234,9 @@ def inherit_licenses(scanned: DataFrame) -> DataFrame:
         return F.struct(F.col("repo").alias("repo"), folder.alias("folder")).alias("place")
 
     placed = scanned.withColumn("place", F.when(F.col("path").isNotNull(), place(_folder("path"))))
-    names = F.sort_array(F.collect_set(F.coalesce("own_license", F.lit(UNKNOWN))))
-    declared = placed.where("is_license_file").groupBy("place")
-    declared = declared.agg(F.array_join(names, " AND ").alias("inherited"))
+    name = F.explode(F.split(F.coalesce("own_license", F.lit(UNKNOWN)), AND)).alias("name")
+    names = F.array_join(F.sort_array(F.collect_set("name")), AND).alias("inherited")
+    declared = placed.where("is_license_file").select("place", name).groupBy("place").agg(names)
 
     folders = placed.where("place IS NOT NULL").select(F.col("place").alias("own")).distinct()
     depths = F.explode(F.sequence(F.lit(0), F.size("own.folder"))).alias("depth")
@@ -197,8 +261,9 @@ def scan_licenses(
     """The ``license`` of each of ``(doc_id, repo, path, text)``, and the evidence for it.
 
     ``own_license`` and ``cosine`` come from the file's whole text, wherever the notice stands, and
-    take precedence over the ``inherited`` licence. A licence file that matches no template passes
-    on NOASSERTION, not the licence above it. Files with neither have a null licence.
+    take precedence over the ``inherited`` licence. A file under an unknown licence has NOASSERTION,
+    not the licence above it, and a licence file that matches no template passes that on. Files with
+    neither an own nor an inherited licence have null.
 
     A null text states nothing, a null path inherits nothing, and a null repository is one of its
     own. Of equally good templates the first wins. Repeated rows are all returned, other columns

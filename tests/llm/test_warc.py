@@ -34,6 +34,29 @@ def dictionary_frame(content):
     return struct.pack("<II", 0x184D2A5D, len(content)) + content
 
 
+def test_chunked_bodies_are_joined_whichever_form_the_digest_covers(spark, tmp_path):
+    body, chunks = b"one\r\n0\r\n, two", b"8;x=y\r\none\r\n0\r\n\r\n5\r\n, two\r\n0\r\n\r\n"
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    # Each response is made up for the test, with what its digest covers and its expected payload.
+    cases = [
+        (chunked + chunks, body, body),
+        (chunked + chunks, chunks, body),
+        (chunked + body, body, body),
+        (chunked + chunks[:12], chunks[:12], chunks[:12]),
+        (b"HTTP/1.0 200 OK\n\n" + chunks, chunks, chunks),
+        (chunked + chunks, b"another body", None),
+    ]
+    extra = b"Content-Type: application/http\r\nWARC-Payload-Digest: sha1:%b\r\n"
+    records = [
+        record(response, extra=extra % base64.b32encode(hashlib.sha1(digested).digest()))
+        for response, digested, _ in cases
+    ]
+    (tmp_path / "crawl.warc.zst").write_bytes(b"".join(map(zstandard.compress, records)))
+    found = warc.read_archives(spark, str(tmp_path), strict=False).orderBy("offset").collect()
+    assert [row.payload for row in found] == [payload for *_, payload in cases]
+    assert [bool(row.error) for row in found] == [False] * 5 + [True]
+
+
 def test_pages_come_back_exactly_and_copies_become_revisits(spark, tmp_path):
     large, edge, small = prose(1, 300), "é" * 50, "s" * 99
     htmls = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n", *(prose(n, 200) for n in range(10, 70))]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wearcast.llm import warc_format
 from wearcast.llm.batches import map_rows
 from wearcast.llm.text import utf8
-from wearcast.llm.warc_format import BLANK_LINE, CorruptArchive, FrameReader
+from wearcast.llm.warc_format import CorruptArchive, FrameReader
 from wearcast.operators.joins import lookup
 from wearcast.session import materialize
 from wearcast.sources import files
@@ -149,13 +149,7 @@ def _record_fields(record: bytes) -> tuple:
     kind = headers["warc-type"]
     if kind == "revisit":
         return None, kind, headers, None, None, None
-    payload = block
-    if block and headers.get("content-type", "").lower().startswith("application/http"):
-        _, blank, payload = block.partition(BLANK_LINE)
-        if not blank:
-            raise CorruptArchive("the HTTP headers do not end")
-    if not headers.keys() & {"warc-truncated", "warc-segment-number"}:
-        warc_format.check_digest(headers.get("warc-payload-digest"), payload, "payload")
+    payload = warc_format.payload_of(headers, block)
     return None, kind, headers, payload, len(payload), hashlib.sha256(payload).hexdigest()
 
 
@@ -185,7 +179,7 @@ def read_archives(
     Every frame must hold exactly one record, with the required headers, its declared length and
     its declared digests. Damage stops the job; if not ``strict``, it gives a row with only the
     ``archive``, the frame's ``offset`` and the ``error``. The payload is the block without its HTTP
-    headers; revisits have none. An empty file or folder has no records.
+    headers and chunked coding; revisits have none. An empty file or folder has no records.
 
     Spark loads archives of up to ``max_loaded_bytes``. Larger ones are streamed frame by frame, so
     they must lie on a file system that PyArrow can open as well.

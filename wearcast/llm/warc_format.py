@@ -26,6 +26,10 @@ MAX_RECORD_BYTES = 2**30
 _DATE = r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?"
 _RUN_LENGTH_BLOCK = 1
 
+_HTTP_HEADERS_END = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
+
 
 class CorruptArchive(InputError):
     """A frame or record breaks the format."""
@@ -45,14 +49,15 @@ def serialize(headers: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([head.encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def check_digest(declared: str | None, content: bytes, what: str) -> None:
-    """Hold content to a digest in hex or base 32, if one of a usual algorithm is declared."""
+def has_digest(declared: str | None, content: bytes) -> bool:
+    """Whether content has a digest in hex or base 32; true if none of a usual kind is declared."""
     algorithm, _, value = (declared or "").lower().replace("-", "").partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(algorithm, content).digest()
-        if value != digest.hex():
-            if value.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
-                raise CorruptArchive(f"the {what} does not match its digest")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    digest = hashlib.new(algorithm, content).digest()
+    return value == digest.hex() or (
+        value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
+    )
 
 
 def parse(record: bytes) -> tuple[dict[str, str], bytes]:
@@ -73,10 +78,38 @@ def parse(record: bytes) -> tuple[dict[str, str], bytes]:
     if not re.fullmatch("[0-9]{1,18}", length) or rest[int(length) :] != BLANK_LINE:
         raise CorruptArchive("the block does not have its content-length")
     block = rest[: int(length)]
-    check_digest(headers.get("warc-block-digest"), block, "block")
+    if not has_digest(headers.get("warc-block-digest"), block):
+        raise CorruptArchive("the block does not match its digest")
     return headers, block
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The joined chunks of a body. One that is cut off, or was stored decoded, stays as it is."""
+    chunks, end = [], 0
+    while opening := _CHUNK_SIZE.match(body, end):
+        if not (size := int(opening[1], 16)):
+            return b"".join(chunks)
+        end = opening.end() + size
+        chunks.append(body[opening.end() : end])
+    return body
+
+
+def payload_of(headers: Mapping[str, str], block: bytes) -> bytes:
+    """A record's validated payload: its block, less any HTTP headers and chunked coding."""
+    sent = payload = block
+    if block and headers.get("content-type", "").lower().startswith("application/http"):
+        if not (blank := _HTTP_HEADERS_END.search(block)):
+            raise CorruptArchive("the HTTP headers do not end")
+        sent = block[blank.end() :]
+        payload = _unchunked(sent) if _CHUNKED.search(block, 0, blank.start()) else sent
+    declared = headers.get("warc-payload-digest")
+    is_partial = headers.keys() & {"warc-truncated", "warc-segment-number"}
+    # Crawlers disagree on whether the digest covers the chunks' framing.
+    if not (is_partial or has_digest(declared, payload) or has_digest(declared, sent)):
+        raise CorruptArchive("the payload does not match its digest")
+    return payload
+
+
 class FrameReader:
     """Reads an archive from a stream, holding one frame at a time."""
 

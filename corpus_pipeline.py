@@ -6,6 +6,9 @@ the last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,13 @@ from wearcast.llm.queries import CORPUS_MIX
 from wearcast.llm.simhash import drop_near_duplicates
 from wearcast.llm.substrings import remove_repeated_passages
 from wearcast.llm.text import columns_except
+from wearcast.session import build_session
+from wearcast.sources import files
 from wearcast.sources.outputs import Outputs
 from wearcast.sources.tables import read_table
+from wearcast.validation import InputError
+
+PROGRESS_FILE = "progress.json"
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -63,10 +71,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet, and read by the next."""
+def _finished_stages(outputs: Outputs, sf_dir: str) -> list[str]:
+    """The stages that the last run into these outputs has written whole."""
+    path = outputs.path(PROGRESS_FILE)
+    if not files.exists(outputs.spark, path):
+        return []
+    progress = files.read_json(outputs.spark, path)
+    if progress["input"] != sf_dir:
+        raise InputError(f"Can't resume: {outputs.folder} was made from {progress['input']}")
+    return progress["finished"]
+
+
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to ``documents``. Each is written as Parquet, and read by the next.
+
+    With ``resume``, the stages that the last run into ``output_dir`` finished are not run again.
+    The documents must not have changed since.
+    """
     outputs = Outputs(spark, output_dir)
+    finished = _finished_stages(outputs, str(sf_dir)) if resume else []
+    progress = {"input": str(sf_dir), "finished": finished}
     docs = read_table(spark, sf_dir, "documents")
+    outputs.json(PROGRESS_FILE, progress)
     for name, stage in STAGES:
-        docs = outputs.table(name, stage(spark, docs, sf_dir))
+        if name in finished:
+            docs = spark.read.parquet(outputs.path(name))
+        else:
+            docs = outputs.table(name, stage(spark, docs, sf_dir))
+            finished.append(name)
+            outputs.json(PROGRESS_FILE, progress)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized mix.")
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="where the documents are")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="where to write")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--resume", action="store_true", help="skip the stages already finished")
+    arguments = parser.parse_args(argv)
+    run(build_session(arguments.master), arguments.input, arguments.output, arguments.resume)
+
+
+if __name__ == "__main__":
+    main()

@@ -21,6 +21,7 @@ from tests.llm.corpus import (
 from tests.support import load, rows_of, uses
 from wearcast.llm import bpe, queries
 from wearcast.operators.joins import BROADCAST_SETTING
+from wearcast.validation import InputError
 
 
 @uses(corpus_pipeline.run, queries.quality_verdicts)
@@ -74,3 +75,24 @@ def test_nothing_in_gives_nothing_out(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
     assert pd.read_parquet(tmp_path / "bpe_encoding").empty
+
+
+def test_a_stopped_run_resumes_after_its_own_last_stage(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "text")]).write.parquet(str(tmp_path / "documents.parquet"))
+    called = []
+
+    def stage(spark, docs, sf_dir):
+        called.append(len(called))
+        if len(called) == 4:
+            raise ConnectionError
+        return docs.withColumn("text", F.concat("text", F.lit(f" {called[-1]}")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    arguments = ["--input", str(tmp_path), "--output", str(tmp_path)]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main([*arguments, "--resume"])
+    assert list(pd.read_parquet(tmp_path / "second").text) == ["text 2 4"]
+    with pytest.raises(InputError, match="was made from"):
+        corpus_pipeline.run(spark, "elsewhere", str(tmp_path), resume=True)

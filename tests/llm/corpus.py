@@ -55,6 +55,12 @@ def with_clashing_columns(docs):
     return docs.select("*", *extra, F.create_map(F.lit("k"), F.lit(1)).alias("tags"))
 
 
+def text_shuffles(result, capsys):
+    """How often a frame's plan shuffles documents that it has not aggregated."""
+    result.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput .*\b(?:doc|text)#", capsys.readouterr().out))
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

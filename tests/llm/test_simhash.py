@@ -12,10 +12,13 @@ from tests.llm.corpus import (
     nulls_last,
     prose,
     simhash_of,
+    text_shuffles,
     with_clashing_columns,
 )
 from tests.support import frame, load, rows_of, uses
 from wearcast.llm import queries, simhash
+from wearcast.operators.joins import BROADCAST_SETTING
+from wearcast.session import materialize
 
 
 def groups_of(rows):
@@ -78,6 +81,15 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(found) == Counter(expected)
 
 
+def test_texts_are_shuffled_once_if_the_copies_are_too_many_to_broadcast(spark, capsys):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "4000")
+    rows = [(n, prose(n % 3, 30)) for n in [0, *range(600)]]
+    kept = simhash.drop_near_duplicates(materialize(documents(session, rows)))
+    assert text_shuffles(kept, capsys) == 1
+    assert rows_of(kept, "doc_id") == [(0,), (1,), (2,)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0

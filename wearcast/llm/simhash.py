@@ -198,5 +198,6 @@ def drop_near_duplicates(
     verdicts = grouped.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
     affected = Dimension(verdicts.where("NOT stays OR count > 1").drop("count"), ["key"])
     rows = docs.select(F.struct("*").alias("doc"), row_key(docs).alias("key"))
-    repeated = affected.attach(rows).where("stays").dropDuplicates(["key"])
+    # Repeated rows are few even where copies are many, so their keys are measured apart.
+    repeated = lookup(rows, affected.rows.where("stays"), ["key"]).dropDuplicates(["key"])
     return affected.attach(rows, "left_anti").select("doc.*").union(repeated.select("doc.*"))

@@ -6,10 +6,19 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, base_counts, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    base_counts,
+    documents,
+    prose,
+    text_shuffles,
+    with_clashing_columns,
+)
 from tests.support import frame, load, uses
 from wearcast.llm import mcd, queries
 from wearcast.llm.quality import BASE_COUNTS, QualityRules
+from wearcast.operators.joins import BROADCAST_SETTING
+from wearcast.session import materialize
 
 
 def concentrated(points, floors, support):
@@ -75,6 +84,19 @@ def test_odd_rows_are_counted_and_filtered(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter([*rows[11:14], rows[15]])
 
 
+def test_no_text_is_shuffled_however_many_are_rejected(spark, capsys):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "4000")
+    # The junk is made up for the test: one text that shouts, and many stubs.
+    rows = [(n, prose(n, 200)) for n in range(60)] + [(60, prose(60, 200).upper())]
+    rows += [(n, "stub") for n in range(100, 1_100)]
+    kept = QualityRules().keep(materialize(documents(session, rows)))
+    assert text_shuffles(kept, capsys) == 0
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(60))
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert QualityRules().keep(documents(spark, [])).count() == 0
 

@@ -2,8 +2,8 @@
 
 Two fixed rules first fail texts that are too short or mostly repetition. The others become vectors
 of transformed statistics. Each language and source gets a robust estimate of where its vectors lie
-(``mcd``), and a document is rejected by its Mahalanobis distance from there. Texts are read once
-and never shuffled.
+(``mcd``), and a document is rejected by its Mahalanobis distance from there. Only counts are stored and
+aggregated for the estimates, and each document is then judged where it lies.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.llm import mcd
-from wearcast.llm.text import row_key, utf8
+from wearcast.llm.text import utf8
 from wearcast.operators.joins import Dimension, lookup
 from wearcast.session import materialize
 from wearcast.validation import require_columns
@@ -93,6 +93,12 @@ def text_counts(text: str | Column) -> Column:
     return counted(utf8(text))
 
 
+def _scopes() -> Column:
+    """A number for each of the ``SCOPES`` that a document belongs to."""
+    numbers = (F.xxhash64(F.to_json(F.struct(F.lit(len(by)), *by))) for by in SCOPES)
+    return F.array(*numbers).alias("scopes")
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """How documents ``(doc_id, text, lang, source)`` are judged.
@@ -117,27 +123,36 @@ class QualityRules:
         if not (0.5 <= self.support <= 1 and 0 < self.confidence < 1 and self.min_words > 0):
             raise ValueError("Need 0.5 <= support <= 1, 0 < confidence < 1 and min_words > 0")
 
-    def _verdicts(self, docs: DataFrame, key: Column) -> DataFrame:
-        scopes = F.array(*(F.xxhash64(F.to_json(F.struct(F.lit(len(by)), *by))) for by in SCOPES))
-        measured = docs.select(key, scopes, text_counts("text")).toDF("key", "scopes", "counts")
-        counted = materialize(measured).select("key", "scopes", "counts.*")
+    def _with_vectors(self, counted: DataFrame) -> DataFrame:
+        """Unpack ``counts``; add ``base_failed`` and, for the rows that pass, their ``vector``."""
         failed = (F.col("n_words") < self.min_words) | (
             100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
         )
         vector = F.array(*(mcd.on_grid(F.expr(coordinate)) for coordinate in COORDINATES))
-        rows = counted.withColumns({"base_failed": failed, "vector": F.when(~failed, vector)})
-
-        members = rows.where(~failed).select(F.explode("scopes").alias("scope"), "vector")
-        floors = list(COORDINATES.values())
-        estimates = Dimension(mcd.fit(members, floors, self.support, self.min_documents), ["scope"])
-
-        rows = rows.withColumn("distance", F.lit(None).cast("double"))
-        distance = F.coalesce("distance", F.sqrt(mcd.squared_distance(len(floors))))
-        for level in range(len(SCOPES)):
-            scoped = estimates.attach(rows.withColumn("scope", F.col("scopes")[level]), "left")
-            rows = scoped.withColumn("distance", distance).select(*rows.columns)
-        cutoff = mcd.chi_square_quantile(self.confidence, len(floors)) ** 0.5
+        rows = counted.select("*", "counts.*")
+        return rows.withColumns({"base_failed": failed, "vector": F.when(~failed, vector)})
+
+    def _measured(self, docs: DataFrame) -> DataFrame:
+        require_columns(docs, ["doc_id", "text", "lang", "source"], "the documents")
+        counted = docs.select("doc_id", _scopes(), text_counts("text").alias("counts"))
+        return self._with_vectors(materialize(counted))
+
+    def _estimates(self, measured: DataFrame) -> Dimension:
+        """For each language and source, the estimate of the narrowest scope that has one."""
+        passed = measured.where("NOT base_failed")
+        members = passed.select(F.explode("scopes").alias("scope"), "vector")
+        fitted = mcd.fit(members, list(COORDINATES.values()), self.support, self.min_documents)
+        groups = passed.select("scopes").distinct()
+        choices = groups.select("scopes", F.posexplode("scopes").alias("level", "scope"))
+        narrowest = F.min_by(F.struct("centre", "whitener"), "level").alias("estimate")
+        chosen = lookup(choices, fitted, ["scope"]).groupBy("scopes").agg(narrowest)
+        return Dimension(chosen.select("scopes", "estimate.*"), ["scopes"])
+
+    def _with_verdicts(self, rows: DataFrame) -> DataFrame:
+        """Add ``distance`` and ``kept`` to rows that have their vector and their estimate."""
+        cutoff = mcd.chi_square_quantile(self.confidence, len(COORDINATES)) ** 0.5
         is_ordinary = F.coalesce(F.col("distance") <= cutoff, F.lit(True))
+        rows = rows.withColumn("distance", F.sqrt(mcd.squared_distance(len(COORDINATES))))
         return rows.withColumn("kept", ~F.col("base_failed") & is_ordinary)
 
     def judge(self, docs: DataFrame) -> DataFrame:
@@ -145,13 +160,19 @@ class QualityRules:
 
         No other column passes. The distance is null where no estimate applies.
         """
-        require_columns(docs, ["doc_id", "text", "lang", "source"], "the documents")
-        verdicts = self._verdicts(docs, F.col("doc_id")).withColumnRenamed("key", "doc_id")
+        measured = self._measured(docs)
+        verdicts = self._with_verdicts(self._estimates(measured).attach(measured, "left"))
         return verdicts.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "distance")
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows that ``judge`` keeps, with all their columns."""
-        require_columns(docs, ["doc_id", "text", "lang", "source"], "the documents")
-        rejected = self._verdicts(docs, row_key(docs)).where("NOT kept").select("key").distinct()
-        rows = docs.select(F.struct("*").alias("doc"), row_key(docs).alias("key"))
-        return lookup(rows, rejected, ["key"], "left_anti").select("doc.*")
+        """The rows that ``judge`` keeps, with all their columns.
+
+        The texts are counted a second time. Joining them to their verdicts instead would shuffle
+        them all, as soon as the rejected ones are too many to broadcast.
+        """
+        estimates = self._estimates(self._measured(docs))
+        rows = estimates.attach(docs.select(F.struct("*").alias("doc"), _scopes()), "left")
+        counted = rows.withColumn("counts", text_counts("doc.text"))
+        verdicts = self._with_verdicts(self._with_vectors(counted))
+        # A filter would be pushed down, with a copy of the vector for each term of the distance.
+        return verdicts.select(F.inline(F.when(F.col("kept"), F.array("doc"))))

@@ -3,6 +3,8 @@
 All texts are made up for the tests.
 """
 
+import hashlib
+import heapq
 import random
 import re
 from collections import Counter
@@ -117,3 +119,46 @@ def base_counts(text):
     repeats = {at + i for at, triple in enumerate(triples) if seen[triple] > 1 for i in range(3)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats)
+
+
+def cheapest_edits(rows, costs=(1, 2, 5, 5)):
+    """The cost, audit and result of repairing ``(role, text, fault)`` rows, by best-first search."""
+    rerole, delete, insert, truncated = costs
+    queue, seen = [(0, "", 0, ())], set()
+    while True:
+        cost, audit, used, result = heapq.heappop(queue)
+        initials = "".join(role[:1] or "?" for role, _ in result)
+        if not re.fullmatch("s?(ua)*u?", initials) or (used, initials[-1:], len(audit)) in seen:
+            continue
+        seen.add((used, initials[-1:], len(audit)))
+        if used == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, list(result)
+        ways = [(insert, "I", 0, [(role, "")]) for role in ("user", "assistant")]
+        for role, text, fault in rows[used : used + 1]:
+            ways.append((delete, "D", 1, []))
+            if fault in (None, "truncated"):
+                extra = truncated * bool(fault)
+                ways.append((extra, "K", 1, [(role, text)]))
+                ways += [(extra + rerole, "R", 1, [(new, text)]) for new in ("user", "assistant")]
+        for price, edit, taken, added in ways:
+            heapq.heappush(queue, (cost + price, audit + edit, used + taken, (*result, *added)))
+
+
+def repair_of(rows, costs=(1, 2, 5, 5)):
+    """The report on one conversation's ``(turn, role, text)`` rows, and its repaired turns."""
+    rows = sorted((turn is not None, turn, role or "", text or "") for turn, role, text in rows)
+    said, faults = [row[2:] for row in rows], []
+    for place, (role, text) in enumerate(said):
+        tests = {
+            "blank": not words_of(text),
+            "duplicate": (role, text) in said[:place],
+            "truncated": not "".join(words_of(text)).endswith((".", "!", "?")),
+        }
+        faults.append(next((fault for fault, holds in tests.items() if holds), None))
+    turns = {turn for _, turn, *_ in rows} - {None}
+    gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+    illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in zip(said, said[1:]))
+    cost, audit, result = cheapest_edits([(*row, fault) for row, fault in zip(said, faults)], costs)
+    digest = hashlib.sha256("\n".join(map(":".join, result)).encode()).hexdigest()
+    counts = map(faults.count, ("blank", "duplicate", "truncated"))
+    return (gaps, *counts, illegal, cost, audit, digest), result

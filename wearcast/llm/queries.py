@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.llm import bpe, chat, warc
+from wearcast.llm.collocations import CollocationMiner
 from wearcast.llm.mixing import Mixture
 from wearcast.llm.quality import QualityRules
 from wearcast.llm.simhash import near_duplicate_groups
@@ -13,10 +14,14 @@ from wearcast.llm.site_templates import TemplateRemoval
 from wearcast.llm.substrings import remove_repeated_passages
 from wearcast.llm.text import words
 from wearcast.llm.token_counts import BYTE_RANKS, TokenCounter
+from wearcast.llm.toxicity import ToxicityLearner
+from wearcast.session import spread
 from wearcast.sources.outputs import Outputs
 from wearcast.sources.tables import read_table
 
 CORPUS_MIX = Mixture(weights=(5, 2, 1), share=1.0, max_epochs=3)
+REPORTED_COLLOCATIONS = 2_000
+TOXIC_FROM = 0.3
 
 
 def _spaced_digest(items: Column) -> Column:
@@ -77,3 +82,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint, in hex, and its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 most tightly bound phrases."""
+    found = CollocationMiner().mine(read_table(spark, data_dir, "documents"))
+    return found.where(F.col("rank") <= REPORTED_COLLOCATIONS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a quarter are ``held_out`` of the fit."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    model = ToxicityLearner().fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "n_clauses", "worst_clause"
+    )

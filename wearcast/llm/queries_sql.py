@@ -38,3 +38,40 @@ SELECT docs.doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_remov
 FROM (SELECT row_no, doc_id FROM docs) docs LEFT JOIN covered USING (row_no)
 GROUP BY row_no, docs.doc_id
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), worded AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), totals AS (
+    SELECT lang, sum(len(words)) AS n FROM worded GROUP BY lang
+), runs AS (
+    SELECT lang, size, unnest([array_to_string(words[i:i + size - 1], ' ')
+        FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    FROM worded, range(1, 6) sizes(size)
+), counts AS MATERIALIZED (
+    SELECT lang, size, phrase, count(*) AS f FROM runs GROUP BY ALL HAVING f >= 100
+), cuts AS (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k
+    FROM counts own
+    WHERE NOT EXISTS (
+        FROM counts longer
+        WHERE longer.lang = own.lang AND longer.size > own.size AND longer.f >= own.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))
+), weakest AS (
+    SELECT cuts.lang, cuts.phrase, a, head.f AS l, tail.f AS r, n::BIGINT AS n,
+        (1000::HUGEINT * a * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts
+    JOIN totals ON totals.lang = cuts.lang
+    JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import frame, load, rows_of, uses
 from wearcast.functions.decisions import CANDIDATE_THRESHOLDS
-from wearcast.operators import calibration, confusion, ranking, thresholds
+from wearcast.operators import calibration, confusion, precisions, ranking, thresholds
 from wearcast.operators.distributions import equal_width_histogram
+from wearcast.operators.joins import BROADCAST_SETTING
 from wearcast.plans import evaluation as jobs
 from wearcast.validation import InputError
 
@@ -47,16 +48,39 @@ def test_scores_of_known_confusion_matrices(spark, counts, expected):
     assert tuple(scores) == pytest.approx(counts + expected, abs=5e-5)
 
 
-def test_merging_negatives_leaves_average_precision_exact(scattered, scored):
-    assert tuple(ranking.average_precision(scored, []).first()) == pytest.approx((3, 5, 2 / 3))
-    rows = scattered.range(6_000).selectExpr(
+def test_many_average_precisions_match_a_known_one(scored):
+    found = precisions.average_precisions(scored, F.array("y_proba", F.lit(0.5)), 2, [])
+    assert rows_of(found) == [(1, 3, 5, pytest.approx(2 / 3)), (2, 3, 5, 3 / 8)]
+    assert precisions.average_precisions(scored.limit(0), F.array("y_proba"), 1, []).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+@pytest.mark.parametrize("range_rows", [500, 10**6])
+def test_counting_before_the_shuffle_leaves_average_precision_exact(
+    scattered, broadcast_bytes, range_rows
+):
+    session = scattered.newSession()
+    session.conf.set(BROADCAST_SETTING, str(broadcast_bytes))
+    rows = session.range(6_000).selectExpr(
         "nullif(id % 5, 0) AS part",
         "int(id % 5 != 1 AND pmod(hash(id), 20) = 0) AS y_true",
-        "pmod(xxhash64(id), 700) / 700 AS y_proba",
+        "array(pmod(xxhash64(id), 700) / 700, double(hash(id)), if(id % 3 = 0, id, -1D)) AS scores",
     )
-    expected = ranking.ranking_metrics(rows, ["part"]).drop("roc_auc").collect()
-    merged = {row.part: tuple(row) for row in ranking.average_precision(rows, ["part"]).collect()}
-    assert merged == {row.part: pytest.approx(tuple(row)) for row in expected}
+    long = rows.selectExpr("part", "y_true", "posexplode(scores) AS (at, y_proba)")
+    expected = ranking.ranking_metrics(long, ["part", "at"]).withColumn("at", F.col("at") + 1)
+    found = precisions.average_precisions(rows, F.col("scores"), 3, ["part"], range_rows)
+    assert rows_of(found) == list(map(pytest.approx, rows_of(expected.drop("roc_auc"))))
+
+
+def test_more_negatives_add_nothing_to_the_shuffle(spark):
+    def shuffled(size):
+        rows = spark.range(size, numPartitions=2).selectExpr("id", "int(id < 20) AS y_true")
+        scores = F.expr("transform(sequence(1, 300), round -> double(hash(id, round)))")
+        tallies = precisions.score_tallies(rows, scores, 300, [])
+        return tallies.agg(F.count("*"), F.sum(F.length("tally"))).first()
+
+    (few_rows, few_bytes), (rows, size) = shuffled(2_000), shuffled(20_000)
+    assert rows == few_rows == 600 and size < 1.05 * few_bytes
 
 
 def test_the_lowest_of_the_cheapest_thresholds_wins(scored):

@@ -83,7 +83,11 @@ class TreeEnsemble:
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The probabilities of a matrix of rows that has NaN for missing values."""
-        return sigmoid(self.leaf_values(rows).sum(axis=1))
+        return sigmoid(self.margins(rows))
+
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        """The log-odds of such rows. Being plain sums, they are the same on every machine."""
+        return self.leaf_values(rows).sum(axis=1)
 
     def leaf_values(self, rows: np.ndarray) -> np.ndarray:
         """A rows-by-trees matrix of the leaves reached. All trees descend a level at a time."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructType
 
@@ -18,6 +18,11 @@ BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 2_000
 
 
+def broadcast_bound(spark: SparkSession) -> int:
+    """The most bytes of a growing table that may be sent to every task."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """The size of a value in Spark's row format, rounded up."""
     if isinstance(kind, StructType):
@@ -71,10 +76,9 @@ class Dimension:
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str], max_bytes: int | None = None):
-        configured = rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES))
         self.rows = materialize(rows)
         self.on = list(on)
-        self.max_bytes = int(configured) if max_bytes is None else max_bytes
+        self.max_bytes = broadcast_bound(rows.sparkSession) if max_bytes is None else max_bytes
         self.is_small = _measured(self.rows) <= self.max_bytes
 
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:

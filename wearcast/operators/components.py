@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.columns import lottery
-from wearcast.operators.joins import Dimension
+from wearcast.operators.joins import Dimension, lookup
 from wearcast.session import materialize, without_estimates
 
 
@@ -16,10 +16,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: str) -> DataFr
     Each step merges every node into the first of itself and its neighbours in a random order.
     That shrinks even a long chain by a constant factor, so the number of steps is logarithmic
     (Bögeholz, Brand and Todor, 2020). The first step uses the id order, which collapses stars
-    around a smallest id at once.
+    around a smallest id at once. Only linked nodes take part; the others are read once, at the end.
     """
-    labelled = nodes.withColumn("component", F.col(key))
-    edges, step = _simplified(edges), 0
+    edges, step, linked = _simplified(edges), 0, None
     while not edges.isEmpty():
         ends = F.array("a", "b")
         priority = lottery("other", seed=step) if step else F.col("other")
@@ -30,10 +29,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, key: str) -> DataFr
             .agg(F.min_by("other", priority).alias("merged")),
             ["node"],
         )
-        labelled = materialize(_relabelled(labelled, "component", merges))
+        if step:
+            linked = materialize(_relabelled(linked, "component", merges))
+        else:
+            linked = merges.rows.toDF("member", "component")
         edges = _simplified(_relabelled(_relabelled(edges, "a", merges), "b", merges))
         step += 1
-    return labelled
+    if not step:
+        return nodes.withColumn("component", F.col(key))
+    labelled = lookup(nodes, linked.select(F.col("member").alias(key), "component"), [key], "left")
+    return labelled.withColumn("component", F.coalesce("component", key))
 
 
 def _relabelled(frame: DataFrame, column: str, merges: Dimension) -> DataFrame:

@@ -4,16 +4,17 @@ import math
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, points_frame, rows_of, to_pandas, uses
-from wearcast.functions.vectors import as_vectors
-from wearcast.models import density, isolation, kmeans
+from wearcast.functions.distances import squared_distance_bounds
+from wearcast.models import isolation, kmeans
 from wearcast.models.density import density_clusters
 from wearcast.models.manifold import manifold_layout
 from wearcast.models.pca import principal_components
+from wearcast.operators import cells, pivot_tree
+from wearcast.operators.cells import Cells
 from wearcast.operators.forest import NeighborForest
 from wearcast.operators.neighbors import nearest_neighbors
 from wearcast.plans import structure as jobs
@@ -111,13 +112,63 @@ def test_crowded_balls_are_counted_and_linked_exactly(scattered):
     assert_same_rows(to_pandas(found), brute_force.density_clusters(ids, vectors))
 
 
-@pytest.mark.parametrize("size", [1_000, 4_000, 16_000])
-def test_a_dense_group_costs_no_pairwise_comparisons(size):
-    vectors = as_vectors(np.random.default_rng(0).normal(0, 0.04, (size, 60)))
-    tile = pa.table({"vehicle_id": range(size), "vector": vectors, "copies": [1] * size})
-    ((_, counts),) = density._count_near(tile, tile, density.RADIUS)
-    assert (counts == size).all()
-    assert all(near is None for *_, near in density._within(tile, tile, density.RADIUS))
+def test_balls_with_too_few_members_to_be_cores(scattered):
+    random = np.random.default_rng(2)
+    vectors = np.vstack([random.normal((x, 0), 0.15, (60, 2)) for x in (0, 1.1, 2.2, 3.9, 9)])
+    ids = random.permutation(len(vectors))
+    found = density_clusters(points_frame(scattered, ids, vectors), 1.2, 125, tile_rows=60)
+    expected = brute_force.density_clusters(ids, vectors, 1.2, 125)
+    assert 0 < expected.is_core.sum() < (expected.cluster >= 0).sum() < len(ids)
+    assert_same_rows(to_pandas(found), expected)
+
+
+def test_a_dense_group_is_neither_shuffled_to_itself_nor_compared(spark, monkeypatch):
+    random, visits, meet = np.random.default_rng(0), [], Cells.meet
+
+    def counted(self, visitors, *others):
+        visits.append(visitors.selectExpr("count(*)", "count_if(cell < 0)").first())
+        return meet(self, visitors, *others)
+
+    monkeypatch.setattr(Cells, "meet", counted)
+    for size in (1_000, 4_000, 16_000):
+        vectors = np.vstack([random.normal(size=(500, 60)), random.normal(0, 0.04, (size, 60))])
+        found = density_clusters(points_frame(spark, range(500 + size), vectors), tile_rows=500)
+        sizes = rows_of(found.groupBy("cluster", "n_near").count())
+        assert sizes == [(-1, 1, 500), (0, size, size)]
+        assert all(rows <= 3 * len(vectors) and not to_balls for rows, to_balls in visits[-2:])
+
+
+@pytest.mark.parametrize("n_pivots", [500, 4_000, 32_000])
+def test_routing_meets_few_pivots_and_misses_no_cell(n_pivots, monkeypatch):
+    random, compared = np.random.default_rng(0), []
+    pivots, points = (random.lognormal(0, 2, (size, 3)) for size in (n_pivots, 1_500))
+    tree = pivot_tree.PivotTree.over(pivots)
+
+    def counted(a, b):
+        compared.append(len(a) * len(b))
+        return squared_distance_bounds(a, b)
+
+    monkeypatch.setattr(pivot_tree, "squared_distance_bounds", counted)
+    rows, homes = tree.visits(points)
+    assert list(rows) == list(range(len(points))) and sum(compared) < 120 * len(points)
+    distances = np.linalg.norm(points[:, None] - points, axis=2)
+    radii = np.sort(distances)[:, 3]
+    seekers, found = np.nonzero(distances <= radii[:, None])
+    assert set(zip(seekers, homes[found])) <= set(zip(*tree.visits(points, radii)))
+
+
+def test_cells_stay_small_and_exact_beyond_the_pivots_that_tasks_hold(scattered, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_PIVOTS", 4)
+    random = np.random.default_rng(3)
+    vectors = np.vstack([random.normal(size=(560, 2)), np.ones((40, 2))])
+    ids = random.permutation(len(vectors))
+    points = points_frame(scattered, ids, vectors)
+
+    index = Cells.fit(points, **SMALL_CELLS)
+    assert len(index.pivots) == 4 and len(index.subtrees) == 2
+    assert index.residents.count() == 600 and index.residents.select("cell").distinct().count() > 30
+    graph = nearest_neighbors(points, 3, **SMALL_CELLS)
+    assert_same_rows(to_pandas(graph), brute_force.neighbors(ids, vectors, 3))
 
 
 def test_kmeans_with_fewer_distinct_points_than_clusters(spark):

@@ -24,6 +24,11 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def as_lists(rows: np.ndarray, items: np.ndarray, length: int) -> pa.Array:
+    """``length`` lists, from items and the ascending rows that they belong to."""
+    return pa.ListArray.from_arrays(rows.searchsorted(np.arange(length + 1)), items)
+
+
 def chunks(length: int, size: int) -> Iterator[slice]:
     """Consecutive slices of at most ``size`` places that cover ``length``."""
     size = max(size, 1)

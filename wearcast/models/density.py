@@ -1,9 +1,8 @@
 """Exact density clustering (DBSCAN; Ester et al., 1996).
 
-Equal points are merged first. Neighbours are counted inside tiles, and each tile passes on only a
-spanning forest of its core points, so a dense group never turns into a table of all its pairs.
-Crowded balls of half the radius are counted and linked whole, wherever a visitor's distance to the
-centre decides for all their members; only the remaining pairs are compared.
+Equal points are merged first. Crowded balls are counted and linked by their summaries, before any
+shuffle. The remaining neighbours are counted inside tiles, and each tile passes on only a spanning
+forest of its core points, so a dense group never turns into a table of all its pairs.
 """
 
 from __future__ import annotations
@@ -16,16 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.functions.distances import pair_distances, row_chunks, squared_distance_bounds
 from wearcast.functions.vectors import as_matrix
 from wearcast.layout import VEHICLE
-from wearcast.operators.cells import (
-    POINTS_PER_PIVOT,
-    TILE_ROWS,
-    Cells,
-    pair_distances,
-    row_chunks,
-    squared_distance_bounds,
-)
+from wearcast.operators.balls import Balls
+from wearcast.operators.cells import POINTS_PER_PIVOT, TILE_ROWS, Cells
 from wearcast.operators.components import connected_components
 from wearcast.operators.joins import lookup
 from wearcast.operators.ordering import ranked
@@ -37,11 +31,6 @@ MIN_POINTS = 10
 
 NOISE = -1
 
-# A tile looks for balls around so many of its residents, and uses those with enough members.
-BALL_SEEDS = 32
-MIN_BALL_POINTS = 32
-_SLACK = 1e-9
-
 
 def density_clusters(
     points: DataFrame,
@@ -58,28 +47,33 @@ def density_clusters(
     distinct = materialize(
         points.groupBy("vector").agg(F.min(VEHICLE).alias(VEHICLE), F.count("*").alias("copies"))
     )
-    cells = Cells.fit(distinct, points_per_pivot, tile_rows).thinned(radius / 2)
-    located = materialize(
-        distinct.withColumns({"cell": cells.home(), "cells": cells.reached(F.lit(float(radius)))})
-    )
-
+    balls = Balls.fit(distinct, radius, tile_rows)
+    members, loose = balls.divide(distinct)
+    cells = Cells.fit(loose, points_per_pivot, tile_rows)
+    located = cells.residents.unionByName(members, allowMissingColumns=True)
+
+    def search(seekers: DataFrame, hosts: DataFrame, one_per_ball: bool) -> tuple[DataFrame, ...]:
+        """What the balls' summaries decide, and the visits that are left to make."""
+        seekers = seekers.drop("cell", "span")
+        decided, undecided = balls.decide(seekers, hosts, one_per_ball)
+        return decided, cells.visitors(seekers, F.lit(float(radius))).unionByName(undecided)
+
+    decided, visitors = search(located, located, one_per_ball=False)
     counts = cells.meet(
-        _visiting(located),
-        located.drop("cells"),
-        partial(_count_near, radius=radius),
-        f"{VEHICLE} bigint, n_near bigint",
-    )
+        visitors, located, partial(_count_near, radius=radius), f"{VEHICLE} bigint, n_near bigint"
+    ).union(decided.select(VEHICLE, "n_sure"))
     graded = materialize(
         located.join(counts.groupBy(VEHICLE).agg(F.sum("n_near").alias("n_near")), VEHICLE)
     ).withColumn("is_core", F.col("n_near") >= min_points)
 
     cores = graded.where("is_core")
+    decided, visitors = search(graded.where("n_near > copies"), cores, one_per_ball=True)
     links = cells.meet(
-        _visiting(graded.where("n_near > copies")),
-        cores.drop("cells"),
+        visitors,
+        cores,
         partial(_link_to_cores, radius=radius),
         "a bigint, b bigint, between_cores boolean",
-    )
+    ).union(decided.select(VEHICLE, F.explode("sure_ids"), "is_core"))
     clusters = _number_clusters(cores.select(VEHICLE), materialize(links))
     verdicts = graded.join(clusters, VEHICLE, "left").select(
         "vector", "n_near", "is_core", F.coalesce("cluster", F.lit(NOISE)).alias("cluster")
@@ -87,10 +81,6 @@ def density_clusters(
     return lookup(points.select(VEHICLE, "vector"), verdicts, ["vector"]).drop("vector")
 
 
-def _visiting(points: DataFrame) -> DataFrame:
-    return points.withColumn("cell", F.explode("cells")).drop("cells")
-
-
 def _number_clusters(cores: DataFrame, links: DataFrame) -> DataFrame:
     """The ``cluster`` of each core point, and of each point ``a`` linked to a core ``b``."""
     members = connected_components(cores, links.where("between_cores"), VEHICLE)
@@ -108,15 +98,12 @@ def _number_clusters(cores: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(points - centre, axis=1)
-
-
-def _compared(
-    guests: np.ndarray, hosts: np.ndarray, radius: float
+def _within(
+    visitors: pa.Table, residents: pa.Table, radius: float
 ) -> Iterator[tuple[slice, np.ndarray]]:
-    """For slices of the guests: which hosts lie within the radius, inclusive."""
-    for rows in row_chunks(len(guests) if len(hosts) else 0, len(hosts)):
+    """For slices of the visitors: which residents lie within the radius, inclusive."""
+    guests, hosts = as_matrix(visitors["vector"]), as_matrix(residents["vector"])
+    for rows in row_chunks(len(guests), len(hosts)):
         low, high = squared_distance_bounds(guests[rows], hosts)
         near = high <= radius * radius
         guest, host = np.nonzero(~near & (low <= radius * radius))
@@ -124,59 +111,26 @@ def _compared(
         yield rows, near
 
 
-def _within(
-    visitors: pa.Table, residents: pa.Table, radius: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
-    """Some visitors, some residents, and which pairs lie within the radius; None if all do."""
-    guests, hosts = as_matrix(visitors["vector"]), as_matrix(residents["vector"])
-    is_loose = np.ones(len(hosts), bool)
-    for seed in range(0, len(hosts), max(len(hosts) // BALL_SEEDS, MIN_BALL_POINTS)):
-        if not is_loose[seed]:
-            continue
-        centre = hosts[is_loose & (_distances(hosts, hosts[seed]) <= radius)].mean(axis=0)
-        spans = _distances(hosts, centre) * (1 + _SLACK)
-        ball = np.flatnonzero(is_loose & (spans <= radius / 2))
-        if len(ball) >= MIN_BALL_POINTS:
-            is_loose[ball] = False
-            away, span = _distances(guests, centre), spans[ball].max()
-            has_all = away * (1 + _SLACK) + span <= radius
-            yield np.flatnonzero(has_all), ball, None
-            unsure = np.flatnonzero(~has_all & (away * (1 - _SLACK) - span <= radius))
-            for rows, near in _compared(guests[unsure], hosts[ball], radius):
-                yield unsure[rows], ball, near
-    loose = np.flatnonzero(is_loose)
-    for rows, near in _compared(guests, hosts[loose], radius):
-        yield np.arange(rows.start, rows.stop), loose, near
-
-
 def _count_near(
     visitors: pa.Table, residents: pa.Table, radius: float
 ) -> Iterator[tuple[np.ndarray, ...]]:
     ids, copies = visitors[VEHICLE].to_numpy(), residents["copies"].to_numpy()
-    counts = np.zeros(len(ids), np.int64)
-    for guests, hosts, near in _within(visitors, residents, radius):
-        counts[guests] += copies[hosts].sum() if near is None else near @ copies[hosts]
+    counts = np.concatenate([near @ copies for _, near in _within(visitors, residents, radius)])
     yield ids[counts > 0], counts[counts > 0]
 
 
 def _link_to_cores(
     visitors: pa.Table, residents: pa.Table, radius: float
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """The links of border visitors, and one link per core point that keeps the tile connected.
-
-    The cores in a ball are all near each other, so its first one stands for them.
-    """
+    """The links of border visitors, and one link per core point that keeps the tile connected."""
     guest_ids, host_ids = visitors[VEHICLE].to_numpy(), residents[VEHICLE].to_numpy()
     is_core = visitors["is_core"].to_numpy()
     ids = np.union1d(guest_ids, host_ids)
     guest_at, host_at = np.searchsorted(ids, guest_ids), np.searchsorted(ids, host_ids)
     roots = np.arange(len(ids))
-    for guests, hosts, near in _within(visitors, residents, radius):
-        if near is None:
-            roots = _unite(roots, host_at[hosts], np.full(len(hosts), host_at[hosts[0]]))
-            near = np.ones((len(guests), 1), bool)
-        rows, columns = np.nonzero(near)
-        guest, host = guests[rows], hosts[columns]
+    for rows, near in _within(visitors, residents, radius):
+        guest, host = np.nonzero(near)
+        guest += rows.start
         core = is_core[guest]
         yield guest_ids[guest[~core]], host_ids[host[~core]], core[~core]
         roots = _unite(roots, guest_at[guest[core]], host_at[host[core]])

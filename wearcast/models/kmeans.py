@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from wearcast.functions import sql
 from wearcast.functions.columns import SEED, doubles
+from wearcast.functions.distances import squared_distance_bounds
 from wearcast.functions.vectors import as_matrix, chunks
 from wearcast.layout import VEHICLE
-from wearcast.operators.cells import squared_distance_bounds
 from wearcast.operators.preparation import Scaler
 from wearcast.session import literal_frame, materialize
 

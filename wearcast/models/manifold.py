@@ -21,8 +21,8 @@ from wearcast.functions.vectors import map_vectors
 from wearcast.layout import VEHICLE
 from wearcast.models.pca import PrincipalPlane
 from wearcast.operators.cells import Cells, apply_per_group
+from wearcast.operators.forest import NeighborForest
 from wearcast.operators.joins import Dimension
-from wearcast.operators.neighbors import NEIGHBORS, nearest_neighbors
 from wearcast.operators.ordering import ranked
 from wearcast.operators.preparation import standardized
 from wearcast.session import concurrently, materialize
@@ -40,16 +40,13 @@ INITIAL_SPREAD = 4.0
 
 
 def manifold_layout(
-    points: DataFrame, k: int = NEIGHBORS, sweeps: int = SWEEPS, reach: float = 1.0
+    points: DataFrame, forest: NeighborForest = NeighborForest(), sweeps: int = SWEEPS
 ) -> DataFrame:
-    """Each vehicle's coordinates ``x`` and ``y``.
-
-    The links are those of ``nearest_neighbors``: exact, or cheaper with a ``reach`` below 1.
-    """
+    """Each vehicle's coordinates ``x`` and ``y``. The links are those that the ``forest`` finds."""
     points = materialize(points.select(VEHICLE, "vector"))
     positions, links = concurrently(
         points.sparkSession,
-        [partial(_initial_positions, points), partial(_links, points, k, reach)],
+        [partial(_initial_positions, points), partial(_links, points, forest)],
     )
     block = ["cell", "shard"]
     numbered = ranked(links.select(*block).distinct(), [], block)
@@ -80,9 +77,9 @@ def _initial_positions(points: DataFrame) -> DataFrame:
     return projected.select(VEHICLE, *coordinates).toDF(VEHICLE, "x", "y")
 
 
-def _links(points: DataFrame, k: int, reach: float) -> DataFrame:
+def _links(points: DataFrame, forest: NeighborForest) -> DataFrame:
     """Each vehicle's block and weighted links. Link 0, to itself, carries its own position."""
-    graph = nearest_neighbors(points, k, reach)
+    graph = forest.graph(points)
     ordered = graph.groupBy(VEHICLE).agg(
         F.sort_array(F.collect_list(F.struct("place", "neighbor_id", "distance"))).alias("near")
     )
@@ -92,7 +89,7 @@ def _links(points: DataFrame, k: int, reach: float) -> DataFrame:
         map_vectors("near.distance", _memberships, "array<double>").alias("weights"),
     )
     cells = Cells.fit(points, POINTS_PER_BLOCK)
-    blocks = cells.sharded(materialize(points.select(VEHICLE, cells.home().alias("cell"))))
+    blocks = cells.sharded(cells.residents.select(VEHICLE, "cell"))
     return materialize(
         weighted.join(blocks, VEHICLE)
         .select("*", F.posexplode("ids").alias("place", "neighbor_id"))

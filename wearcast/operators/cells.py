@@ -1,127 +1,119 @@
 """Bringing nearby vectors together without comparing all pairs.
 
-Space is divided into the Voronoi cells of sampled pivots (Lu et al., 2012). A point resides in
-one cell and visits only those that its search radius reaches, which loses no neighbour. Crowded
-cells are cut into tiles, so the size of a task doesn't depend on how the points are distributed.
+Space is divided into the cells of sampled pivots (Lu et al., 2012), which are arranged as a tree. A
+point resides in one cell and visits only those that its search radius reaches, which loses no
+neighbour. The top of the tree goes to every task. If the points need more cells than that can hold,
+each cell gets a subtree of its own, which is stored in a table and meets only that cell's points.
+Crowded cells are cut into tiles, so the size of a task doesn't depend on how the points lie.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wearcast.functions.vectors import as_matrix, chunks, map_vectors
+from wearcast.functions.columns import lottery
+from wearcast.functions.vectors import as_lists, as_matrix
 from wearcast.layout import VEHICLE
+from wearcast.operators.joins import lookup
+from wearcast.operators.pivot_tree import PivotTree
 from wearcast.operators.sampling import sample
+from wearcast.session import materialize
 
 TILE_ROWS = 16_384
+
+# Cells start with so many points, and grow to an eighth of a tile once there are enough of them.
 POINTS_PER_PIVOT = 200
+ENOUGH_CELLS = 128
+CELLS_PER_TILE = 8
 
-# Bounds on the numbers in the pivots, which go to every task, and in one distance matrix.
+# Bounds on the pivots that go to every task, and on the numbers in them.
+MAX_PIVOTS = 2**14
 MAX_PIVOT_VALUES = 2**21
-MAX_PIVOTS = 2**16
-MAX_MATRIX_CELLS = 2**18
-
-_ROUNDING = 1e-12
-
 
-def squared_distance_bounds(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tight lower and upper bounds on the squared distance from each row of a to each row of b.
+# A cell's number has so many bits for each level of subtrees.
+MAX_LEVELS = 3
+LEVEL_BITS = 24
 
-    A matrix product is fast but inexact; the bounds let callers settle close calls exactly.
-    """
-    origin = b[len(b) // 2]
-    a, b = a - origin, b - origin
-    norms = np.add.outer((a * a).sum(axis=1), (b * b).sum(axis=1))
-    estimate = norms - a @ (2 * b).T
-    norms *= _ROUNDING
-    return estimate - norms, estimate + norms
+_REACH = "_reach"
 
 
-def pair_distances(a: np.ndarray, b: np.ndarray, pairs: tuple[np.ndarray, ...]) -> np.ndarray:
-    """The exact distances between the given pairs of a row of ``a`` and a row of ``b``."""
-    squared = np.empty(len(pairs[0]))
-    for part in row_chunks(len(squared), a.shape[1]):
-        squared[part] = np.square(a[pairs[0][part]] - b[pairs[1][part]]).sum(axis=1)
-    return np.sqrt(squared)
+def drawn_vectors(points: DataFrame, count: int, population: int) -> np.ndarray:
+    """The vectors of ``count`` random points, in random order."""
+    drawn = sample(points, count, population=population).orderBy("draw_no")
+    return as_matrix(drawn.select("vector").toArrow()[0])
 
 
-def row_chunks(rows: int, columns: int) -> Iterator[slice]:
-    """Slices of rows that keep a matrix with so many columns small."""
-    return chunks(rows, max(MAX_MATRIX_CELLS // max(columns, 1), 64))
+def extent(points: DataFrame) -> tuple[int, int]:
+    """The number of points, and the most of them that may be sent to every task."""
+    population, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return population, min(MAX_PIVOTS, MAX_PIVOT_VALUES // (width or 1))
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The Voronoi cells of some of the points."""
+    """A division of space, and the ``residents``: the points that shaped it, with their ``cell``.
+
+    ``top`` is the tree over the first ``pivots``. Each of ``subtrees`` has a ``tree`` per cell.
+    """
 
     pivots: np.ndarray
+    top: PivotTree
+    residents: DataFrame
     tile_rows: int = TILE_ROWS
+    subtrees: tuple[DataFrame, ...] = ()
 
     @classmethod
     def fit(
         cls, points: DataFrame, points_per_pivot: int = POINTS_PER_PIVOT, tile_rows: int = TILE_ROWS
     ) -> Cells:
-        """Draw up to 2 * sqrt(n) pivots, which balances routing work against comparing work."""
-        population, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-        affordable = min(MAX_PIVOTS, MAX_PIVOT_VALUES // (width or 1))
-        count = math.ceil(min(population / points_per_pivot, 2 * math.sqrt(population), affordable))
-        drawn = sample(points, count, population=population).orderBy("draw_no")
-        return cls(as_matrix(drawn.select("vector").toArrow()[0]), tile_rows)
-
-    def thinned(self, radius: float) -> Cells:
-        """Without the pivots near an earlier one, so that a dense group is not cut into cells."""
-        kept = np.ones(len(self.pivots), bool)
-        for rows in row_chunks(len(kept), len(kept)):
-            _, high = squared_distance_bounds(self.pivots[rows], self.pivots[: rows.stop])
-            kept[rows] = ~np.tril(high <= radius * radius, rows.start - 1).any(axis=1)
-        return Cells(self.pivots[kept], self.tile_rows)
-
-    def home(self) -> Column:
-        """The cell that ``vector`` lies in."""
-
-        def nearest(points: np.ndarray) -> np.ndarray:
-            return squared_distance_bounds(points, self.pivots)[1].argmin(axis=1).astype(np.int32)
-
-        return map_vectors("vector", nearest, "int", chunk_rows=128)
-
-    def reached(self, radius: Column) -> Column:
-        """The array of the cells that may hold a point within ``radius`` of ``vector``."""
-
-        @F.arrow_udf("array<int>")
-        def route(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-            points, reach = as_matrix(vectors), radii.to_numpy()
-            parts = row_chunks(len(points), len(self.pivots))
-            return pa.concat_arrays(
-                [self._route(points[rows], reach[rows, None]) for rows in parts]
-            )
-
-        return route.asNondeterministic()("vector", radius)
-
-    def _route(self, points: np.ndarray, radii: np.ndarray) -> pa.Array:
-        """A cell is out of reach if the plane that parts it from the point's own cell is."""
-        low, high = squared_distance_bounds(points, self.pivots)
-        apart = np.sqrt(squared_distance_bounds(self.pivots[high.argmin(axis=1)], self.pivots)[1])
-        # The slack allows for neighbours that rounding placed just across a plane.
-        slack = 8 * (high - low + _ROUNDING * radii * radii)
-        beyond = low - high.min(axis=1, keepdims=True) - slack
-        with np.errstate(invalid="ignore"):
-            in_reach = ~(beyond > 2 * radii * apart)
-        offsets = np.concatenate([[0], in_reach.sum(axis=1).cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, in_reach.nonzero()[1].astype(np.int32))
+        """Draw pivots in proportion to the points, for as many levels as they need."""
+        population, affordable = extent(points)
+        size = max(points_per_pivot, min(population / ENOUGH_CELLS, tile_rows / CELLS_PER_TILE))
+        wanted = population / size
+        levels = next((n for n in range(1, MAX_LEVELS) if affordable**n >= wanted), MAX_LEVELS)
+        fan_out = min(wanted ** (1 / levels), affordable)
+
+        pivots = drawn_vectors(points, math.ceil(fan_out), population)
+        top = PivotTree.over(pivots)
+        cells = cls(pivots, top, _from_top(top, points), tile_rows)
+        for level in range(2, levels + 1):
+            trees = _grown_subtrees(cells.residents, round(population / fan_out**level))
+            residents = cells._from_subtrees(trees, cells.residents)
+            cells = replace(cells, residents=residents, subtrees=(*cells.subtrees, trees))
+        return cells
+
+    def visitors(self, points: DataFrame, radius: Column) -> DataFrame:
+        """Each point, once for every ``cell`` that may hold a resident within ``radius`` of it."""
+        routed = _from_top(self.top, points.withColumn(_REACH, radius))
+        for trees in self.subtrees:
+            routed = self._from_subtrees(trees, routed)
+        return routed.drop(_REACH)
+
+    def _from_subtrees(self, trees: DataFrame, points: DataFrame) -> DataFrame:
+        """Move the points from their ``cell`` on to the cells of its subtree."""
+        kept = points.drop("cell").schema
+
+        def descend(guests: pa.Table, hosts: pa.Table) -> Iterator[tuple]:
+            tree, own = cloudpickle.loads(hosts["tree"][0].as_py()), guests.select(kept.names)
+            for batch in own.combine_chunks().to_batches():
+                yield *batch.columns, _cells_of(tree, *batch.select(_inputs(kept.names)).columns)
+
+        return _by_cell(self.meet(points, trees, descend, f"{kept.toDDL()}, cells array<bigint>"))
 
     def sharded(self, points: DataFrame) -> DataFrame:
         """Add ``shard``, which cuts each ``cell`` into parts of about ``tile_rows`` points."""
-        sized = points.join(F.broadcast(self._shard_counts(points, "shards")), "cell")
+        sized = self._with_cell_facts(points, self._shard_counts(points, "shards"))
         return sized.withColumn("shard", _shard("shards")).drop("shards")
 
     def meet(
@@ -135,15 +127,13 @@ class Cells:
 
         ``compare`` yields tuples with one array per column of ``schema``.
         """
-        tiling = F.broadcast(
-            self._shard_counts(visitors, "rows").join(
-                self._shard_counts(residents, "columns"), "cell"
-            )
+        tiling = self._shard_counts(visitors, "rows").join(
+            self._shard_counts(residents, "columns"), "cell"
         )
 
         def laid_out(points: DataFrame, own: str, other: str) -> DataFrame:
             return (
-                points.join(tiling, "cell")
+                self._with_cell_facts(points, tiling)
                 .withColumn(own, _shard(own))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
                 .withColumn("visiting", F.lit(own == "rows"))
@@ -163,9 +153,51 @@ class Cells:
         return apply_per_group(tiles, ["cell", "rows", "columns"], on_tile, schema)
 
     def _shard_counts(self, points: DataFrame, name: str) -> DataFrame:
-        """One row per occupied cell, so never more than ``MAX_PIVOTS``."""
         return points.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_rows).alias(name))
 
+    def _with_cell_facts(self, points: DataFrame, by_cell: DataFrame) -> DataFrame:
+        """Without subtrees the cells number no more than what went to every task already."""
+        if self.subtrees:
+            return lookup(points, by_cell, ["cell"])
+        return points.join(F.broadcast(by_cell), "cell")
+
+
+def _inputs(columns: list[str]) -> list[str]:
+    return [name for name in ("vector", _REACH) if name in columns]
+
+
+def _cells_of(tree: PivotTree, vectors: pa.Array, radii: pa.Array | None = None) -> pa.Array:
+    rows, cells = tree.visits(as_matrix(vectors), None if radii is None else radii.to_numpy())
+    return as_lists(rows, cells, len(vectors))
+
+
+def _by_cell(routed: DataFrame) -> DataFrame:
+    return materialize(routed).withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _from_top(top: PivotTree, points: DataFrame) -> DataFrame:
+    @F.arrow_udf("array<bigint>")
+    def route(*columns: pa.Array) -> pa.Array:
+        return _cells_of(top, *columns)
+
+    return _by_cell(points.withColumn("cells", route(*_inputs(points.columns))))
+
+
+def _grown_subtrees(residents: DataFrame, points_per_pivot: int) -> DataFrame:
+    """For each occupied cell, a ``tree`` over a share of its points, and over one at least."""
+    drawn = residents.where(F.pmod(lottery(VEHICLE), max(points_per_pivot, 1)) == 0)
+    anyone = residents.groupBy("cell").agg(F.min_by("vector", VEHICLE))
+    pivots = drawn.select("cell", "vector").union(anyone).distinct()
+
+    def grow(own: pa.Table) -> pa.Table:
+        numbers = (own["cell"][0].as_py() << LEVEL_BITS) + np.arange(own.num_rows)
+        tree = PivotTree.over(as_matrix(own.sort_by("ticket")["vector"]), numbers)
+        return pa.table({"cell": own["cell"][:1], "tree": [cloudpickle.dumps(tree)]})
+
+    shuffled = pivots.withColumn("ticket", lottery("vector"))
+    trees = apply_per_group(shuffled, ["cell"], grow, "cell bigint, tree binary")
+    return materialize(trees).withColumn(VEHICLE, F.col("cell"))
+
 
 def _shard(count: str) -> Column:
     return F.pmod(F.xxhash64(VEHICLE, F.lit("shard")), F.col(count))

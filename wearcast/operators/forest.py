@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.columns import SEED, lottery
+from wearcast.functions.distances import squared_distance_bounds
 from wearcast.functions.vectors import as_matrix
 from wearcast.layout import VEHICLE
-from wearcast.operators.cells import TILE_ROWS, apply_per_group, squared_distance_bounds
+from wearcast.operators.cells import TILE_ROWS, apply_per_group
 from wearcast.operators.joins import Dimension
 from wearcast.operators.neighbors import (
     LINKS,

@@ -10,17 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.functions.distances import pair_distances, row_chunks, squared_distance_bounds
 from wearcast.functions.vectors import as_matrix
 from wearcast.layout import VEHICLE
-from wearcast.operators.cells import (
-    POINTS_PER_PIVOT,
-    TILE_ROWS,
-    Cells,
-    apply_per_group,
-    pair_distances,
-    row_chunks,
-    squared_distance_bounds,
-)
+from wearcast.operators.cells import POINTS_PER_PIVOT, TILE_ROWS, Cells, apply_per_group
 from wearcast.operators.joins import lookup
 from wearcast.operators.ordering import top_per_group
 from wearcast.session import materialize
@@ -44,18 +37,15 @@ def nearest_neighbors(
     """
     points = points.select(VEHICLE, "vector")
     eligible = eligible_points(points, k)
-    cells = Cells.fit(eligible, points_per_pivot, tile_rows)
-    residents = materialize(eligible.select(VEHICLE, "vector", cells.home().alias("cell")))
-
+    cells = Cells.fit(eligible.select(VEHICLE, "vector"), points_per_pivot, tile_rows)
     bounded = apply_per_group(
-        cells.sharded(residents),
+        cells.sharded(cells.residents),
         ["cell", "shard"],
-        lambda shard: _with_radius(shard, cells.pivots, k, reach),
+        partial(_with_radius, pivots=cells.pivots, k=k, reach=reach),
         f"{VEHICLE} bigint, vector array<double>, radius double, search_radius double",
     )
-    routed = materialize(bounded.withColumn("cells", cells.reached(F.col("search_radius"))))
-    visitors = routed.select(VEHICLE, "vector", "radius", F.explode("cells").alias("cell"))
-    candidates = cells.meet(visitors, residents, partial(closest, k=k), LINKS)
+    visitors = cells.visitors(bounded, F.col("search_radius")).drop("search_radius")
+    candidates = cells.meet(visitors, cells.residents, partial(closest, k=k), LINKS)
     graph = top_per_group(candidates, [VEHICLE], ["distance", "neighbor_id"], k).select(
         VEHICLE, "place", "neighbor_id", "distance"
     )

@@ -15,6 +15,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def partition(spark: SparkSession, table: str, **values: str) -> str:
+    """The folder in which Spark stores the rows of a table that have these values."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return child(table, *map(names.getPartitionPathString, values, values.values()))
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +16,14 @@ from wearcast.layout import DECLARED_LENGTH, FLEET_LAYOUT, LABEL, SPEC_COLUMNS,
 from wearcast.operators.joins import Dimension
 from wearcast.operators.labels import LABEL_SOURCES
 from wearcast.operators.ordering import ranked
-from wearcast.session import concurrently, materialize
+from wearcast.session import concurrently, literal_frame, materialize
 from wearcast.sources import files, uploads
 from wearcast.sources.csv_files import TABLE_OF_KIND
 from wearcast.sources.tables import LOAD_ID, LOADS, ORIGIN, UPLOAD, is_lake, table_path
 from wearcast.validation import collect_bounded
 
 QUARANTINE = "quarantine"
+PARTITIONS = "load_partitions"
 MAX_EMPTIED_PARTITIONS = 100_000
 
 # The columns that each kind of file gives to its table, besides the vehicle and the label.
@@ -36,6 +36,8 @@ _COLUMNS = {
     "labels": ("class_label",),
 }
 _FILE_KEYS = [UPLOAD, SPLIT, "kind"]
+_PARTITION_KEYS = [UPLOAD, SPLIT, "table_name"]
+_PARTITION_SCHEMA = ", ".join(f"{name} string" for name in _PARTITION_KEYS)
 
 
 class Landing(NamedTuple):
@@ -46,6 +48,10 @@ class Landing(NamedTuple):
     header_faults: DataFrame
 
 
+def _content(table: str) -> str:
+    return QUARANTINE if table == QUARANTINE else "tables"
+
+
 @dataclass(frozen=True)
 class _Load:
     """One load's writes. Its id covers either an upload's tables or the upload's quarantine."""
@@ -66,27 +72,52 @@ class _Load:
         writer = rows.hint("rebalance", *by).write.partitionBy(*by).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(self.lake, table))
 
-    def store(self, table: str, rows: DataFrame) -> None:
-        """Replace the uploads' partitions of a table, also those that now have no row."""
-        spark, path = rows.sparkSession, table_path(self.lake, table)
-        content = QUARANTINE if table == QUARANTINE else "tables"
-        stamped = rows.select("*", self._id(content))
-        existed = files.exists(spark, path)
-        self._write(table, stamped, [SPLIT, UPLOAD])
-
-        emptied = []
-        if not any(name.startswith(SPLIT) for name in files.list_names(spark, path)):
-            # A table without any rows still needs one file, for its schema.
-            emptied = [files.child(path, f"{SPLIT}=train", f"{UPLOAD}=none")]
-        elif existed:
-            stored = spark.read.schema(stamped.schema).parquet(path)
-            folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
-            earlier = stored.where(~F.col(LOAD_ID).startswith(self.token)).select(UPLOAD, folder)
-            stale = earlier.distinct().join(self._replaced(content), UPLOAD).select("folder")
-            found = collect_bounded(stale, MAX_EMPTIED_PARTITIONS, "partitions to empty")
-            emptied = list(map(unquote, found["folder"].to_pylist()))
-        for partition in emptied:
-            stamped.drop(SPLIT, UPLOAD).limit(0).write.mode("overwrite").parquet(partition)
+    def store(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the uploads' partitions of the tables, also those that now have no row.
+
+        Every partition is recorded before it is first written. So the record, and not the other
+        uploads' files, shows what an earlier or a stopped load has left to be emptied.
+        """
+        spark = self.manifest.sparkSession
+        places = (rows.select(UPLOAD, SPLIT, F.lit(name)) for name, rows in tables.items())
+        filled = reduce(DataFrame.union, places).toDF(*_PARTITION_KEYS).distinct()
+        kept, stale = filled, []
+        if files.exists(spark, table_path(self.lake, PARTITIONS)):
+            kept, stale = self._compared_with_record(filled)
+        recorded = kept.union(literal_frame(spark, stale, _PARTITION_SCHEMA))
+        self._write(PARTITIONS, recorded, [UPLOAD])
+
+        stamped = {name: rows.select("*", self._id(_content(name))) for name, rows in tables.items()}
+
+        def empty(upload: str, split: str, table: str) -> None:
+            folder = files.partition(spark, table_path(self.lake, table), split=split, upload=upload)
+            stamped[table].drop(SPLIT, UPLOAD).limit(0).write.mode("overwrite").parquet(folder)
+
+        def fill(table: str) -> None:
+            self._write(table, stamped[table], [SPLIT, UPLOAD])
+            names = files.list_names(spark, table_path(self.lake, table))
+            if not any(name.startswith(SPLIT) for name in names):
+                # A table without any rows still needs one file, for its schema.
+                empty("none", "train", table)
+
+        writes = [partial(fill, table) for table in tables]
+        concurrently(spark, writes + [partial(empty, *partition) for partition in stale])
+        if stale:
+            self._write(PARTITIONS, kept, [UPLOAD])
+
+    def _compared_with_record(self, filled: DataFrame) -> tuple[DataFrame, list[tuple[str, ...]]]:
+        """The partitions that this load's uploads have after it, and those that it must empty."""
+        reader = filled.sparkSession.read.schema(_PARTITION_SCHEMA)
+        unfilled = materialize(
+            reader.parquet(table_path(self.lake, PARTITIONS))
+            .join(self.manifest.select(UPLOAD, "landed").distinct(), UPLOAD)
+            .join(filled, _PARTITION_KEYS, "left_anti")
+        )
+        is_replaced = F.col("landed") | (F.col("table_name") == QUARANTINE)
+        stale = unfilled.where(is_replaced).select(_PARTITION_KEYS)
+        spared = unfilled.where(~is_replaced).select(_PARTITION_KEYS)
+        found = collect_bounded(stale, MAX_EMPTIED_PARTITIONS, "partitions to empty")
+        return filled.union(spared), list(zip(*found.to_pydict().values()))
 
     def finish(self) -> None:
         """Make this load's rows the current ones."""
@@ -158,16 +189,14 @@ def land_uploads(lines: DataFrame, lake: str, raw_headers: bool = False) -> Land
     load = _Load(lake, manifest)
     landed = Dimension(manifest.where("landed").select(UPLOAD, "load_no").distinct(), [UPLOAD])
 
-    def land(kind: str) -> None:
+    def accepted(kind: str) -> DataFrame:
         rows, added = (readouts, ["load_no"]) if kind == _READOUTS else (others, [])
         added += [LABEL] if kind in _LABEL_KINDS else []
-        accepted = landed.attach(rows.where(F.isnull("rejected") & (F.col("kind") == kind)))
-        columns = [VEHICLE, *_COLUMNS[kind], *added, ORIGIN, SPLIT, UPLOAD]
-        load.store(TABLE_OF_KIND[kind], accepted.selectExpr(*columns))
+        own = landed.attach(rows.where(F.isnull("rejected") & (F.col("kind") == kind)))
+        return own.selectExpr(VEHICLE, *_COLUMNS[kind], *added, ORIGIN, SPLIT, UPLOAD)
 
     rejected = audited.where("rejected IS NOT NULL").select("rejected.*", SPLIT, UPLOAD)
-    landings = [partial(land, kind) for kind in _COLUMNS]
-    concurrently(spark, [*landings, partial(load.store, QUARANTINE, rejected)])
+    load.store({TABLE_OF_KIND[kind]: accepted(kind) for kind in _COLUMNS} | {QUARANTINE: rejected})
     load.finish()
     statistics = uploads.file_statistics(audited, _FILE_KEYS)
     return Landing(

@@ -96,7 +96,7 @@ def test_merged_bin_statistics_equal_one_build(readouts):
         return features.bin_statistics(rows, LAYOUT.bins).withColumn("last_load", F.lit(load_no))
 
     early = F.col("time_step").isin(2).eqNullSafe(True)
-    merged = features.merge_bin_statistics(part(~early, 1), part(early, 2)).drop("last_load")
+    merged = features.pool_bin_statistics(part(~early, 1).union(part(early, 2))).drop("last_load")
     assert_same_rows(to_pandas(merged), to_pandas(features.bin_statistics(readouts, LAYOUT.bins)))
 
 

@@ -4,6 +4,7 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -77,6 +78,18 @@ def test_deliveries_are_applied_once_in_any_order(spark, runs, data_dir, tmp_pat
     assert sorted((tmp_path / "out").rglob("*")) == written
 
 
+def test_a_plain_delivery_is_applied_again_when_it_grows_or_is_named(spark, tmp_path):
+    def refreshed(values, **options):
+        rows = {"vehicle_id": 1, "time_step": 0.0, "split": "train", "load_no": 4, "s167_0": values}
+        deliver(tmp_path / "in", "readouts", 0, pd.DataFrame(rows))
+        folders = str(tmp_path / "in"), str(tmp_path / "out")
+        return rows_of(features.incremental_feature_refresh(spark, *folders, **options), "mean")
+
+    assert refreshed([10.0]) == [(10,)]
+    assert refreshed([10.0, 20.0]) == [(15,)]
+    assert refreshed([10.0, 30.0], reapply=[4]) == [(20,)]
+
+
 def test_a_keyed_table_ignores_replays_and_unfinished_writes(spark, tmp_path):
     def rows(*pairs):
         return frame(spark, "k int, v string", pairs)

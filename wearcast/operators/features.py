@@ -256,38 +256,24 @@ def bin_statistics(readouts: DataFrame, bins: Sequence[str] = FLEET_LAYOUT.bins)
     return summary.withColumnsRenamed({"min": "min_value", "max": "max_value"})
 
 
-def merge_bin_statistics(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Fold earlier ``bin_statistics`` into new ones, as if their readouts had come together.
+def pool_bin_statistics(parts: DataFrame) -> DataFrame:
+    """Merge the ``bin_statistics`` of several deliveries, as if their readouts had come together.
 
-    Both carry ``last_load``. The result has the keys of ``new``. Variances are pooled as in Chan,
-    Golub and LeVeque (1983), which is stable for large values with a small spread.
+    The parts carry ``last_load``. Variances are pooled as in Chan, Golub and LeVeque (1983), and
+    means as offsets from the least, which is stable for large values with a small spread.
     """
-    n_new, n_old = F.col("new.n_known"), F.coalesce("old.n_known", F.lit(0))
-    count = n_new + n_old
-    shift = F.col("new.mean") - F.col("old.mean")
-    new_share = F.try_divide(n_new, count)
-    squares = sum(
-        F.coalesce(part, F.lit(0.0))
-        for part in (
-            F.col("new.std") ** 2 * (n_new - 1),
-            F.col("old.std") ** 2 * (n_old - 1),
-            shift * shift * n_old * new_share,
-        )
-    )
-    lowest = F.least("new.min_value", "old.min_value")
-    highest = F.greatest("new.max_value", "old.max_value")
-    variance = F.when(lowest < highest, squares / (count - 1)).when(count > 1, 0.0)
-    return (
-        new.alias("new")
-        .join(old.alias("old"), [VEHICLE, "bin_name"], "left")
-        .select(
-            VEHICLE,
-            "bin_name",
-            count.alias("n_known"),
-            F.coalesce(F.col("old.mean") + shift * new_share, "new.mean", "old.mean").alias("mean"),
-            F.sqrt(variance).alias("std"),
-            lowest.alias("min_value"),
-            highest.alias("max_value"),
-            F.greatest("new.last_load", "old.last_load").alias("last_load"),
-        )
+    own = f"OVER (PARTITION BY {VEHICLE}, bin_name)"
+    shifted = parts.withColumn("shift", F.expr(f"mean - min(mean) {own}")).withColumn(
+        "centre", F.expr(f"try_divide(sum(n_known * shift) {own}, sum(n_known) {own})")
     )
+    squares = "sum(coalesce(std * std * (n_known - 1), 0) + n_known * pow(shift - centre, 2))"
+    varies = "int(min(min_value) < max(max_value))"
+    pooled = {
+        "n_known": "sum(n_known)",
+        "mean": "min(mean) + max(centre)",
+        "std": f"sqrt(try_divide({squares}, sum(n_known) - 1)) * {varies}",
+        "min_value": "min(min_value)",
+        "max_value": "max(max_value)",
+        "last_load": "max(last_load)",
+    }
+    return aggregate(shifted, [VEHICLE, "bin_name"], pooled)

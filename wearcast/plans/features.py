@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,13 @@ from wearcast.operators.quantiles import keyed_quantiles
 from wearcast.operators.reshape import name_columns
 from wearcast.plans import inputs
 from wearcast.session import concurrently, materialize
-from wearcast.sources.keyed_table import KeyedTable
+from wearcast.sources.bin_store import BinStore
 from wearcast.sources.outputs import Outputs
-from wearcast.validation import collect_bounded
+from wearcast.sources.tables import deliveries
 
 log = logging.getLogger(__name__)
 
 SENSOR_QUANTILES = {"q10": 0.1, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q90": 0.9}
-MAX_PENDING_LOADS = 100_000
 
 
 def _readouts_with_layout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SensorLayout]:
@@ -137,29 +137,18 @@ def sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_feature_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reapply: Sequence[int] = ()
 ) -> DataFrame:
-    """Fold the deliveries that are not yet applied into the stored ``bin_features`` table.
+    """Bring the stored ``bin_features`` table up to date with new and corrected deliveries.
 
     A delivery costs its own rows and a lookup of its vehicles; earlier readouts are not read
-    again. Run the job with the same ``output_dir`` to resume or to catch up. A reloaded upload
-    keeps its delivery number and is not applied again, so a correction needs a new ``output_dir``.
+    again. Run the job with the same ``output_dir`` to resume or to catch up. It notices a reloaded
+    upload, and a delivery whose number of rows has changed. To correct values of a plain table in
+    place, name their deliveries in ``reapply``.
     """
     readouts, layout = _readouts_with_layout(spark, data_dir)
-
-    def delivery(load_no: int) -> DataFrame:
-        statistics = features.bin_statistics(
-            readouts.where(F.col("load_no") == load_no), layout.bins
-        )
-        return statistics.withColumn("last_load", F.lit(load_no))
-
-    folder = Outputs(spark, output_dir).path("bin_features")
-    table = KeyedTable(spark, folder, [VEHICLE], delivery(0).schema)
-    pending = readouts.select("load_no").where(~F.col("load_no").isin(table.applied())).distinct()
-    for load_no in sorted(
-        collect_bounded(pending, MAX_PENDING_LOADS, "pending loads")[0].to_pylist()
-    ):
-        vehicles = readouts.where(F.col("load_no") == load_no).select(VEHICLE).distinct()
-        merged = features.merge_bin_statistics(delivery(load_no), table.read(vehicles))
-        table.upsert(merged, load_no)
-    return table.read()
+    store = BinStore(readouts, layout.bins, Outputs(spark, output_dir).path("bin_features"))
+    for delivery in deliveries(spark, data_dir):
+        if delivery.load_no in reapply or not store.is_current(delivery):
+            store.apply(delivery)
+    return store.read()

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearcast.layout import FLEET_LAYOUT
 from wearcast.operators.joins import lookup
 from wearcast.sources import files
-from wearcast.validation import InputError, require_columns
+from wearcast.validation import InputError, collect_bounded, require_columns
 
 _SENSOR_FIELDS = ", ".join(f"{sensor} double" for sensor in FLEET_LAYOUT.sensors)
 
@@ -18,6 +23,7 @@ STREAM_SCHEMAS = {
 }
 
 MAX_BYTES_PER_TRIGGER = 256 * 2**30
+MAX_DELIVERIES = 100_000
 
 # The bookkeeping columns of landed uploads, and the table that lists their finished loads.
 UPLOAD = "upload"
@@ -57,6 +63,38 @@ def read_table(spark: SparkSession, data_dir: str, table: str, *required: str) -
     return require_columns(rows, required, table)
 
 
+class Delivery(NamedTuple):
+    """One load of readouts, with a ``version`` that changes when it is corrected."""
+
+    load_no: int
+    version: str
+    read: Callable[[], DataFrame]
+
+
+def deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
+    """The deliveries of the readouts, in order.
+
+    A landed upload has the id of its last load as its version, and reads only its own partitions.
+    In a plain table the version is the number of rows, which shows added and removed ones.
+    """
+    readouts = spark.read.parquet(table_path(data_dir, "readouts"))
+    if LOAD_ID in readouts.columns and is_lake(spark, data_dir):
+        named = readouts.drop(UPLOAD).schema.add(UPLOAD, "string")
+        readouts = spark.read.schema(named).parquet(table_path(data_dir, "readouts"))
+        reader = spark.read.schema(f"load_no int, {LOAD_ID} string, {UPLOAD} string, content string")
+        loads = reader.parquet(table_path(data_dir, LOADS)).where("content = 'tables'")
+        keys, listed = [UPLOAD, LOAD_ID], loads.withColumn("version", F.col(LOAD_ID))
+    else:
+        numbered = require_columns(readouts, ["load_no"], "readouts").dropna(subset="load_no")
+        keys, listed = ["load_no"], numbered.groupBy("load_no").agg(F.count("*").alias("version"))
+
+    def read(load: dict) -> DataFrame:
+        return reduce(lambda rows, key: rows.where(F.col(key) == load[key]), keys, readouts)
+
+    found = collect_bounded(listed, MAX_DELIVERIES, "deliveries").sort_by("load_no").to_pylist()
+    return [Delivery(load["load_no"], str(load["version"]), partial(read, load)) for load in found]
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read the files of an append-only table as they arrive, with the table's declared schema."""
     if table == "readouts" and is_lake(spark, data_dir):

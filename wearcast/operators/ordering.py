@@ -22,11 +22,13 @@ def running_totals(
     order: Sequence[str | Column],
     amounts: Mapping[str, Column],
     combined_by: Mapping[str, Callable[[str], Column]] | None = None,
+    inclusive: bool = True,
 ) -> DataFrame:
     """Add ``{name}_so_far`` (up to and including the row) and ``{name}_total`` for each amount.
 
     ``order`` must be unique within a group, so aggregate ties first or add a tie-breaker. Amounts
-    are summed, unless ``combined_by`` names ``min`` or ``max`` for them.
+    are summed, unless ``combined_by`` names ``min`` or ``max`` for them. Unless ``inclusive``, a
+    row's own amount is left out, so a group's first row has null so far.
 
     The rows are range-partitioned into slices. Each slice adds up its own rows, starting from a
     carry row that holds the sum of the group's earlier slices.
@@ -56,7 +58,7 @@ def running_totals(
     so_far = (
         Window.partitionBy(*by, "_slice")
         .orderBy(F.desc_nulls_last("_carry"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
     sums = {f"{name}_so_far": merged[name].over(so_far) for name in parts}
     totals = {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in parts}

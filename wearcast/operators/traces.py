@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions import histograms
-from wearcast.functions.columns import known
+from wearcast.functions.columns import known, known_array
 from wearcast.layout import TIME
+from wearcast.operators.features import identified
 from wearcast.operators.joins import lookup
 from wearcast.operators.ordering import ranked
+from wearcast.operators.reshape import name_columns
 from wearcast.session import materialize
+from wearcast.validation import require_columns
 
 
 def histogram_traces(
@@ -29,8 +32,28 @@ def histogram_traces(
         f"{family}_total": F.expr(histograms.total(bins)) for family, bins in families.items()
     }
     timed = readouts.where(known(TIME).isNotNull()).withColumns(totals).select(*keys, TIME, *totals)
-    traces = materialize(lookup(timed, vehicles, keys))
-    steps = ranked(traces.select(*keys, TIME).distinct(), keys, [TIME])
-    return lookup(traces, steps, [*keys, TIME]).select(
-        *vehicles.columns, F.col("place").alias("step_no"), TIME, *totals
+    traces = _with_step_numbers(materialize(lookup(timed, vehicles, keys)), keys)
+    return traces.select(*vehicles.columns, "step_no", TIME, *totals)
+
+
+def sensor_traces(readouts: DataFrame, keys: Sequence[str], sensors: Sequence[str]) -> DataFrame:
+    """One row per timed readout and ``sensor``, with its ``value`` or null, in time order.
+
+    Readouts are dealt out in ranges while they are still wide, and only then become a row per
+    sensor. A long history spans several partitions, which follow each other in time.
+    """
+    require_columns(readouts, sensors, "the readouts")
+    timed = identified(readouts).where(known(TIME).isNotNull())
+    steps = _with_step_numbers(timed.select(*keys, TIME, known_array(sensors).alias("row")), keys)
+    values = (
+        steps.repartitionByRange(*keys, TIME)
+        .select(*keys, F.posexplode("row").alias("column_no", "value"), "step_no", TIME)
+        .select(*keys, "column_no", "step_no", TIME, "value")
+        .sortWithinPartitions(*keys, "column_no", TIME)
     )
+    return name_columns(values, sensors, "sensor")
+
+
+def _with_step_numbers(timed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    steps = ranked(timed.select(*keys, TIME).distinct(), keys, [TIME])
+    return lookup(timed, steps.selectExpr(*keys, TIME, "place AS step_no"), [*keys, TIME])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.columns import place
-from wearcast.functions.decisions import is_misjudged
-from wearcast.layout import FLEET_LAYOUT, LABEL, SPLIT, STUDY_LENGTH, TIME, VEHICLE
-from wearcast.operators import cohorts, separation
+from wearcast.functions.decisions import is_labelled, is_misjudged
+from wearcast.layout import FLEET_LAYOUT, LABEL, SPEC_COLUMNS, SPLIT, STUDY_LENGTH, TIME, VEHICLE
+from wearcast.operators import cohorts, segments, separation
 from wearcast.operators.distributions import kernel_density, score_histograms
 from wearcast.operators.joins import lookup
 from wearcast.operators.matrix import SPLIT_KEYS
@@ -18,6 +20,7 @@ from wearcast.operators.traces import histogram_traces
 from wearcast.plans import inputs
 from wearcast.session import materialize
 from wearcast.sources.outputs import Outputs
+from wearcast.validation import require_unique
 
 # The features that head the archetype table, and the histogram families that traces show.
 ARCHETYPE_FEATURES = ("s158_9_max", "s397_0_max", "s427_0_slope", "s666_0_last", STUDY_LENGTH)
@@ -128,3 +131,46 @@ def error_vehicle_traces(
     families = {family: FLEET_LAYOUT.families[family] for family in TRACED_FAMILIES}
     traces = histogram_traces(readouts, marked, SPLIT_KEYS, families)
     return Outputs(spark, output_dir).table("traces", traces.orderBy(*SPLIT_KEYS, TIME))
+
+
+def segment_error_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float | None = None,
+    fn_cost: int | None = None,
+    fp_cost: int | None = None,
+) -> DataFrame:
+    """Show for which specifications, history lengths and labels the model goes wrong.
+
+    Vehicles are scored from their readouts. The threshold and costs are the model's unless given.
+    Writes the ``segments``, and per split the scored vehicles ``left_out`` for lack of a label.
+    """
+    model, keys = inputs.stored_model(spark, data_dir, model_dir), list(SPLIT_KEYS)
+    features = tuple(dict.fromkeys([*model.ensemble.features, STUDY_LENGTH]))
+    recipe = replace(model.recipe, features=features)
+    specs = recipe.unique_specs(inputs.specs(spark, data_dir))
+    labels = require_unique(inputs.graded_labels(spark, data_dir), keys, "the labels")
+    matrix = recipe.complete(recipe.numeric_features(inputs.readouts(spark, data_dir)), specs)
+    scored = materialize(
+        model.ensemble.score(matrix)
+        .select(*keys, STUDY_LENGTH, "y_proba")
+        .join(labels, keys, "left")
+        .join(specs.select(*keys, *SPEC_COLUMNS), keys, "left")
+    )
+    report = segments.segment_errors(
+        segments.with_quartile(scored.where(is_labelled()), [SPLIT], STUDY_LENGTH, "study_length"),
+        [SPLIT],
+        [*SPEC_COLUMNS, "label", "study_length"],
+        model.threshold if threshold is None else threshold,
+        model.costs.overridden(fn_cost, fp_cost),
+    )
+    left_out = scored.groupBy(SPLIT).agg(
+        F.count("*").alias("n_scored"),
+        (F.count("*") - F.count_if(is_labelled())).alias("n_unlabelled"),
+    )
+    outputs = Outputs(spark, output_dir)
+    with outputs.as_one_set():
+        outputs.report("left_out", left_out)
+        return outputs.table("segments", report)

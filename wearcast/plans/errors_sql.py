@@ -1,6 +1,6 @@
 """The results of the error-comparison jobs, stated in DuckDB SQL."""
 
-from wearcast.layout import FLEET_FEATURES
+from wearcast.layout import FLEET_FEATURES, SPEC_COLUMNS
 from wearcast.plans.inputs_sql import ERROR_TYPE, LABELS, SCORED_READOUT_VEHICLES, total, unpivoted
 
 _CASES = f"(SELECT *, {ERROR_TYPE} AS error_type FROM review_cases)"
@@ -88,3 +88,33 @@ ERROR_VEHICLE_TRACES = f"""
            {total("s459")} AS s459_total
     FROM readouts JOIN judged USING (split, vehicle_id)
     WHERE error_type <> 'Correct' AND isfinite(time_step)"""
+
+SEGMENT_ERROR_REPORT = f"""
+    WITH counted AS (
+        SELECT *, quantile_cont(age, [0.25, 0.5, 0.75]) OVER (PARTITION BY split) AS quartiles
+        FROM ({SCORED_READOUT_VEHICLES})
+        JOIN (SELECT split, vehicle_id, max(time_step) FILTER (isfinite(time_step)) AS age
+              FROM readouts GROUP BY ALL) USING (split, vehicle_id)
+        JOIN (SELECT *, in_study_repair AS y_true FROM ({LABELS})) USING (split, vehicle_id)
+        LEFT JOIN eval_labels USING (split, vehicle_id)
+        LEFT JOIN vehicle_specs USING (split, vehicle_id)
+        WHERE y_true IN (0, 1)),
+    cells AS (
+        SELECT * REPLACE (coalesce(segment, 'missing') AS segment)
+        FROM (SELECT split, y_true, y_proba, y_proba >= 0.51::DOUBLE AS flagged,
+                     unnest({[*SPEC_COLUMNS, "label", "study_length"]}) AS dimension,
+                     unnest([{", ".join(SPEC_COLUMNS)},
+                             if(split = 'train', y_true, class_label)::TEXT,
+                             'q' || (1 + list_sum([(q < age)::INT FOR q IN quartiles]))]) AS segment
+              FROM counted)),
+    ranked AS (
+        SELECT *, (rank() OVER own + count(*) OVER own) / 2 AS mid_rank
+        FROM cells WINDOW own AS (PARTITION BY split, dimension, segment ORDER BY y_proba))
+    SELECT split, dimension, segment,
+           count(*) FILTER (y_true = 0 AND NOT flagged) AS tn,
+           count(*) FILTER (y_true = 0 AND flagged) AS fp,
+           count(*) FILTER (y_true = 1 AND NOT flagged) AS fn,
+           count(*) FILTER (y_true = 1 AND flagged) AS tp,
+           50 * fn + fp AS cost, avg(y_proba) AS mean_probability,
+           (avg(mid_rank) FILTER (y_true = 1) - (fn + tp + 1) / 2) / nullif(tn + fp, 0) AS roc_auc
+    FROM ranked GROUP BY split, dimension, segment"""

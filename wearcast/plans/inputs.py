@@ -11,7 +11,7 @@ from wearcast.functions.decisions import is_judgeable, is_labelled
 from wearcast.layout import LABEL, SPLIT, TIME, VEHICLE
 from wearcast.models.bundle import ModelBundle
 from wearcast.operators.confusion import tag_errors
-from wearcast.operators.labels import split_labels
+from wearcast.operators.labels import binary_labels, split_labels
 from wearcast.operators.matrix import FeatureRecipe
 from wearcast.operators.reshape import feature_columns
 from wearcast.session import concurrently
@@ -53,6 +53,14 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_labels(train_outcomes(spark, data_dir), evaluation_outcomes)
 
 
+def graded_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The binary labels as ``y_true``, each beside the ``label`` that it was given as."""
+    train = train_outcomes(spark, data_dir).select(F.lit("train"), VEHICLE, LABEL, LABEL)
+    others = _vehicle_table(spark, data_dir, "eval_labels", SPLIT, VEHICLE, "class_label")
+    graded = binary_labels(others.where(F.col(SPLIT) != "train"), [SPLIT, VEHICLE, "class_label"])
+    return graded.union(train).toDF(SPLIT, VEHICLE, "label", "y_true")
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> tuple[FeatureRecipe, DataFrame]:
     """The recipe fitted on train, and the labelled feature matrix that it gives for all splits."""
     raw, builds = readouts(spark, data_dir), specs(spark, data_dir)

@@ -8,11 +8,13 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, load, rows_of, to_pandas, uses
-from wearcast.layout import FLEET_LAYOUT, SensorLayout
+from wearcast.layout import FLEET_LAYOUT, SPLITS, SensorLayout
 from wearcast.models.bundle import ModelBundle
+from wearcast.models.growth import BoostingSettings
 from wearcast.plans import features, inputs, profiling, scoring, streams, training
 from wearcast.plans import ingest as jobs
 from wearcast.sources import csv_files, lake, uploads
+from wearcast.sources.keyed_table import KeyedTable
 from wearcast.sources.tables import read_table
 from wearcast.validation import InputError
 
@@ -129,6 +131,82 @@ def test_a_corrected_upload_leaves_no_quarantine_and_feeds_the_other_jobs(spark,
         streams.stream_counter_features(spark, tables)
 
 
+def test_a_load_opens_no_file_of_another_upload_and_clears_up_after_a_stop(
+    spark, tmp_path, monkeypatch
+):
+    name = "week 1: 100%"
+    lake.land_uploads(lines_of(spark, upload(name) | upload("other")), str(tmp_path))
+    others = {path: path.read_bytes() for path in tmp_path.glob("*/split=*/upload=other/*.parquet")}
+    assert len(others) == 9
+    for path in others:
+        path.write_bytes(b"unreadable")
+
+    faulty = upload(name)
+    faulty[f"{name}/test/test_labels.csv"].append("#ERR,1")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(lake._Load, "finish", lambda _: 1 / 0)
+        lake.land_uploads(lines_of(spark, faulty), str(tmp_path))
+    shorter = upload(name)
+    del shorter[f"{name}/test/test_operational_readouts.csv"][1]
+    lake.land_uploads(lines_of(spark, shorter), str(tmp_path))
+
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert pd.read_parquet(tmp_path / "quarantine.parquet").empty
+    assert len(pd.read_parquet(tmp_path / "readouts.parquet")) == 5
+
+
+def test_stored_features_equal_one_build_after_corrections_and_stops(spark, tmp_path, monkeypatch):
+    tables, stored = str(tmp_path / "lake"), str(tmp_path / "stored")
+
+    def land(**lines_by_upload):
+        delivery = {}
+        for name, lines in lines_by_upload.items():
+            delivery |= {path: own[:1] for path, own in upload(name).items()}
+            delivery[f"{name}/train/train_operational_readouts.csv"] = ["vehicle_id,s167_0", *lines]
+        lake.land_uploads(lines_of(spark, delivery), tables)
+
+    def refreshed():
+        table = to_pandas(features.incremental_feature_refresh(spark, tables, stored))
+        one_build = to_pandas(features.histogram_bin_statistics(spark, tables))
+        assert_same_rows(table.drop(columns="last_load"), one_build)
+        own = table[table.bin_name == "s167_0"]
+        return sorted(zip(own.vehicle_id, own["mean"], own.min_value, own.last_load))
+
+    land(a=["7,20", "7,31", "9,4"], b=["7,9", "8,1", "9,6"])
+    assert refreshed() == [(7, 20, 9, 2), (8, 1, 1, 2), (9, 5, 4, 2)]
+    land(b=["7,99", "6,3"])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
+        refreshed()
+    assert refreshed() == [(6, 3, 3, 2), (7, 50, 20, 2), (9, 4, 4, 1)]
+    land(a=[], c=["8,2"])
+    assert refreshed() == [(6, 3, 3, 2), (7, 99, 99, 2), (8, 2, 2, 3)]
+
+
+def test_a_rerun_learns_from_a_corrected_upload(spark, tmp_path):
+    random, settings = np.random.default_rng(0), BoostingSettings(6, 2, 0.25, 1.0, 1.0)
+    levels = random.random(900).round(3)
+    failed = (levels + random.normal(0, 0.1, 900) > 0.8).astype(int)
+
+    def held_out_auc(train_labels):
+        delivery = upload("a")
+        for path in delivery:
+            own = range(SPLITS.index(path.split("/")[1]), 900, 3)
+            labels = train_labels if "tte" in path else failed
+            header, cells = ("s666_0", levels) if "readouts" in path else ("label", labels)
+            if "specifications" not in path:
+                delivery[path] = [f"vehicle_id,{header}", *(f"{n},{cells[n]}" for n in own)]
+        folders = write_files(tmp_path / "raw", delivery), str(tmp_path / "out")
+        decisions = to_pandas(training.uploads_to_model(spark, *folders, settings=settings))
+        assert len(decisions) == decisions.n_readouts.sum() == 900 and not decisions.conflict.any()
+        held_out = decisions[decisions.split != "train"]
+        return brute_force.roc_auc(held_out.y_true, held_out.y_proba)
+
+    assert held_out_auc(1 - failed) < 0.2
+    assert held_out_auc(failed) > 0.85
+
+
 def test_raw_headers_are_reported_or_renamed(spark, tmp_path):
     delivery, path = upload("a"), "a/train/train_operational_readouts.csv"
     delivery[path][0] = "time_step,vehicle_id,666_0"

@@ -24,6 +24,7 @@ GRID_QUANTILES = (0.05, 0.95)
 
 def feature_grids(rows: DataFrame, features: Sequence[str], size: int) -> dict[str, list[float]]:
     """Per feature: its distinct known values if fewer than ``size``, else an even grid."""
+    require_columns(rows, features, "the rows to vary")
     few = F.when(F.col("distinct_total") < size, F.col("value"))
     summaries = (
         value_ranks(numbered_values(rows, features).dropna(), ["column_no"])

@@ -8,6 +8,7 @@ the vehicle ids and not on the partitioning.
 
 from __future__ import annotations
 
+import logging
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
@@ -27,6 +28,10 @@ from wearcast.layout import VEHICLE
 from wearcast.operators.preparation import Scaler
 from wearcast.session import literal_frame, materialize
 
+log = logging.getLogger(__name__)
+
+CLUSTERS = 3
+MAX_ELBOW_CLUSTERS = 6
 RESTARTS = 5
 MAX_ITERATIONS = 300
 
@@ -148,6 +153,8 @@ def _converge(passes: _Passes, starts: Sequence[np.ndarray], tolerance: float) -
             runs[number] = Clustering(centres[occupied] + shifts, float(inertia))
             if _squares(shifts).max() > tolerance**2:
                 moving.append(number)
+    if moving:
+        log.warning("%d k-means runs still move after %d passes", len(moving), MAX_ITERATIONS)
     return runs
 
 
@@ -158,6 +165,8 @@ def fit_clusterings(
 
     A clustering has fewer centres than asked for only if there are fewer distinct points.
     """
+    if min(cluster_counts) < 1:
+        raise ValueError("There must be at least one cluster")
     passes = _Passes(points)
     moments = Scaler.fit(passes.points)
     variance = sum(std * std for std in moments.stds)
@@ -180,7 +189,7 @@ def _squared_distance(centre: Column) -> Column:
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
 
-def kmeans_clusters(points: DataFrame, k: int = 3, seed: int = SEED) -> DataFrame:
+def kmeans_clusters(points: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """Each vehicle's ``cluster`` and its ``distance`` to the mean of that cluster's members.
 
     Clusters are numbered from 0 by their smallest vehicle id.
@@ -205,7 +214,9 @@ def kmeans_clusters(points: DataFrame, k: int = 3, seed: int = SEED) -> DataFram
     )
 
 
-def elbow(points: DataFrame, cluster_counts: Sequence[int] = range(2, 7)) -> DataFrame:
+def elbow(
+    points: DataFrame, cluster_counts: Sequence[int] = range(2, MAX_ELBOW_CLUSTERS + 1)
+) -> DataFrame:
     """The ``inertia`` for each feasible number of clusters ``k``, beside that of one cluster."""
     clusterings = fit_clusterings(points, [1, *cluster_counts])
     n_cases = points.count()

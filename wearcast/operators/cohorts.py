@@ -6,7 +6,7 @@ per cohort and feature.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,15 +85,16 @@ def cluster_profiles(moments: DataFrame) -> DataFrame:
     )
 
 
-def cluster_contrasts(moments: DataFrame, focus: int, others: Sequence[int]) -> DataFrame:
+def cluster_contrasts(moments: DataFrame, focus: int, clusters: Iterable[int]) -> DataFrame:
     """Per other cluster and feature: how far the ``focus`` cluster's mean lies above it."""
     other = F.col("other_cluster")
+    others = F.lit([cluster for cluster in clusters if cluster != focus]).cast("array<int>")
 
     def ranking(measure: str) -> Column:
         return place(F.desc_nulls_last(measure), "feature", by=["other_cluster"])
 
     return (
-        moments.withColumn("other_cluster", F.explode(F.lit(list(others))))
+        moments.withColumn("other_cluster", F.explode(others))
         .where(F.col("cohort").isin(F.lit(focus), other))
         .groupBy("other_cluster", "feature")
         .agg(

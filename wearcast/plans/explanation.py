@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.functions.decisions import is_misjudged
 from wearcast.layout import STUDY_LENGTH, VEHICLE
 from wearcast.models import dependence, shapley
-from wearcast.models.kmeans import kmeans_clusters
+from wearcast.models.kmeans import CLUSTERS, kmeans_clusters
 from wearcast.models.shapley import ShapleyExplainer
 from wearcast.operators.preparation import imputed_points
 from wearcast.operators.sampling import representatives, sample_per_group
@@ -78,13 +79,17 @@ def shapley_cohort_importance(
 
 
 def fp_cluster_explanations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    n_clusters: int = CLUSTERS,
 ) -> DataFrame:
     """Explain three vehicles from each cluster of the false alarms. Writes the ``clusters``."""
     explainer, errors = _explainer_and_errors(spark, data_dir, model_dir)
     alarms = errors.where("error_type = 'FP'")
     clusters = Outputs(spark, output_dir).table(
-        "clusters", kmeans_clusters(imputed_points(alarms, explainer.model.features))
+        "clusters", kmeans_clusters(imputed_points(alarms, explainer.model.features), n_clusters)
     )
     drawn = alarms.join(sample_per_group(clusters, ["cluster"], SAMPLES_PER_CLUSTER), VEHICLE)
     explained = explainer.explain(drawn, "cluster", "draw_no", "y_proba")
@@ -93,24 +98,35 @@ def fp_cluster_explanations(
     )
 
 
-def ice_curves(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Show for each test vehicle how its probability responds as one key feature moves."""
+def ice_curves(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    varied: Sequence[str] = KEY_FEATURES,
+) -> DataFrame:
+    """Show for each test vehicle how its probability responds as one feature at a time moves."""
     model, test = inputs.model_and_test_rows(spark, data_dir, model_dir)
-    curves = dependence.individual_curves(model.ensemble, test, KEY_FEATURES)
+    curves = dependence.individual_curves(model.ensemble, test, varied)
     return curves.select(VEHICLE, "feature", "point_no", "grid_value", "probability")
 
 
 def partial_dependence(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    varied: Sequence[str] = KEY_FEATURES,
 ) -> DataFrame:
-    """Show how the mean probability responds as one key feature moves."""
+    """Show how the mean probability responds as one feature at a time moves."""
     model, test = inputs.model_and_test_rows(spark, data_dir, model_dir)
-    return dependence.mean_curves(model.ensemble, test, KEY_FEATURES)
+    return dependence.mean_curves(model.ensemble, test, varied)
 
 
 def partial_dependence_2d(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    pairs: Sequence[tuple[str, str]] = KEY_PAIRS,
 ) -> DataFrame:
     """Show how the mean probability responds as two features move together."""
     model, test = inputs.model_and_test_rows(spark, data_dir, model_dir)
-    return dependence.mean_surfaces(model.ensemble, test, KEY_PAIRS)
+    return dependence.mean_surfaces(model.ensemble, test, pairs)

@@ -21,6 +21,7 @@ from wearcast.plans import inputs
 from wearcast.plans.errors import ARCHETYPE_FEATURES
 from wearcast.plans.explanation import KEY_FEATURES
 from wearcast.plans.sampling import ERROR_SAMPLES
+from wearcast.plans.structure import FOCUS_CLUSTER
 from wearcast.session import concurrently, materialize
 from wearcast.sources.outputs import Outputs
 
@@ -28,7 +29,12 @@ TOP_FEATURES = 20
 
 
 def analyse_errors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    n_clusters: int = kmeans.CLUSTERS,
+    focus: int = FOCUS_CLUSTER,
 ) -> DataFrame:
     """Tag each labelled test vehicle with its error type, projection, clusters and outlier mark.
 
@@ -52,7 +58,7 @@ def analyse_errors(
         spark,
         [
             lambda: principal_components(standardized(points)).select(VEHICLE, "pc1", "pc2"),
-            lambda: _cluster_as(kmeans.kmeans_clusters(alarm_points), "fp_cluster"),
+            lambda: _cluster_as(kmeans.kmeans_clusters(alarm_points, n_clusters), "fp_cluster"),
             lambda: _cluster_as(
                 density.density_clusters(standardized(alarm_points)), "density_cluster"
             ),
@@ -74,7 +80,9 @@ def analyse_errors(
             score_histograms=lambda: score_histograms(cases),
             error_contrasts=lambda: cohorts.error_contrasts(by_type),
             cluster_profiles=lambda: cohorts.cluster_profiles(by_cluster),
-            cluster_contrasts=lambda: cohorts.cluster_contrasts(by_cluster, 1, [0, 2]),
+            cluster_contrasts=lambda: cohorts.cluster_contrasts(
+                by_cluster, focus, range(n_clusters)
+            ),
             outlier_counts=lambda: cohorts.outliers_by_error_type(vehicles),
             contributions=lambda: explainer.explain(examples, "error_type", "y_proba"),
             samples=lambda: sampling.sample_per_group(errors, ["error_type"], ERROR_SAMPLES),
@@ -87,7 +95,11 @@ def _cluster_as(clusters: DataFrame, name: str) -> DataFrame:
 
 
 def analyse_errors_extended(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    varied: Sequence[str] = KEY_FEATURES,
 ) -> DataFrame:
     """Find and test the 20 features that best tell missed failures from false alarms.
 
@@ -110,7 +122,7 @@ def analyse_errors_extended(
         stored = outputs.tables(
             separating_features=lambda: _separating_features(errors, features),
             top_contributions=top_contributions,
-            dependence=lambda: dependence.mean_curves(model.ensemble, test, KEY_FEATURES),
+            dependence=lambda: dependence.mean_curves(model.ensemble, test, varied),
             ablation=lambda: selection.ablate(cases, groups, threshold=model.threshold),
             calibration=lambda: calibration.calibration_bins(banded, ["band"]),
             brier=lambda: calibration.brier_scores(banded, ["band"]),

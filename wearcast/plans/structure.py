@@ -12,6 +12,7 @@ from wearcast.functions.columns import known_array
 from wearcast.functions.decisions import ERROR_TYPES
 from wearcast.layout import VEHICLE
 from wearcast.models import density, isolation, kmeans, manifold
+from wearcast.models.kmeans import CLUSTERS
 from wearcast.models.pca import principal_components
 from wearcast.operators import cohorts
 from wearcast.operators.forest import NeighborForest
@@ -21,6 +22,9 @@ from wearcast.operators.preparation import imputed_points, is_complete, standard
 from wearcast.plans import inputs
 from wearcast.session import concurrently, materialize
 from wearcast.sources.outputs import Outputs
+from wearcast.validation import InputError
+
+FOCUS_CLUSTER = 1
 
 
 def _all_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +36,11 @@ def _false_alarms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
     return cases.where("error_type = 'FP'"), features
 
 
-def _cluster_moments(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    clusters = Outputs(spark, output_dir).table("clusters", fp_kmeans_clusters(spark, data_dir))
+def _cluster_moments(
+    spark: SparkSession, data_dir: str, output_dir: str | None, n_clusters: int
+) -> DataFrame:
+    found = fp_kmeans_clusters(spark, data_dir, n_clusters)
+    clusters = Outputs(spark, output_dir).table("clusters", found)
     alarms, features = _false_alarms(spark, data_dir)
     return cohorts.cohort_moments(alarms.join(clusters, VEHICLE), features, "cluster")
 
@@ -82,7 +89,7 @@ def approx_neighbor_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return NeighborForest().graph(_all_points(spark, data_dir))
 
 
-def manifold_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifold_layout(spark: SparkSession, data_dir: str, n_clusters: int = CLUSTERS) -> DataFrame:
     """Lay the cases out in a plane that keeps neighbours together, with their error type.
 
     False alarms also get their k-means cluster as ``fp_cluster``, and their ``density_cluster``.
@@ -92,7 +99,7 @@ def manifold_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: manifold.manifold_layout(_all_points(spark, data_dir)),
-            lambda: fp_kmeans_clusters(spark, data_dir),
+            lambda: fp_kmeans_clusters(spark, data_dir, n_clusters),
             lambda: fp_density_clusters(spark, data_dir),
         ],
     )
@@ -104,28 +111,37 @@ def manifold_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fp_kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how tightly the false alarms cluster for two to six clusters."""
-    return kmeans.elbow(imputed_points(*_false_alarms(spark, data_dir)))
+def fp_kmeans_elbow(
+    spark: SparkSession, data_dir: str, n_clusters: int = kmeans.MAX_ELBOW_CLUSTERS
+) -> DataFrame:
+    """Show how tightly the false alarms cluster, for two clusters and up to ``n_clusters``."""
+    return kmeans.elbow(imputed_points(*_false_alarms(spark, data_dir)), range(2, n_clusters + 1))
 
 
-def fp_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the false alarms into three kinds by their unscaled features."""
-    return kmeans.kmeans_clusters(imputed_points(*_false_alarms(spark, data_dir)))
+def fp_kmeans_clusters(spark: SparkSession, data_dir: str, n_clusters: int = CLUSTERS) -> DataFrame:
+    """Group the false alarms into a few kinds by their unscaled features."""
+    return kmeans.kmeans_clusters(imputed_points(*_false_alarms(spark, data_dir)), n_clusters)
 
 
 def fp_cluster_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_clusters: int = CLUSTERS
 ) -> DataFrame:
     """Describe each cluster of false alarms by its feature means. Writes the ``clusters``."""
-    return cohorts.cluster_profiles(_cluster_moments(spark, data_dir, output_dir))
+    return cohorts.cluster_profiles(_cluster_moments(spark, data_dir, output_dir, n_clusters))
 
 
 def fp_cluster_contrasts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_clusters: int = CLUSTERS,
+    focus: int = FOCUS_CLUSTER,
 ) -> DataFrame:
-    """Show what sets false-alarm cluster 1 apart from clusters 0 and 2. Writes the ``clusters``."""
-    return cohorts.cluster_contrasts(_cluster_moments(spark, data_dir, output_dir), 1, [0, 2])
+    """Show what sets one cluster of false alarms apart from each other. Writes the ``clusters``."""
+    if not 0 <= focus < n_clusters:
+        raise InputError(f"There is no cluster {focus} among {n_clusters}, which count from 0")
+    moments = _cluster_moments(spark, data_dir, output_dir, n_clusters)
+    return cohorts.cluster_contrasts(moments, focus, range(n_clusters))
 
 
 def fp_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

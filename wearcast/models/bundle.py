@@ -1,7 +1,8 @@
 """A model together with everything needed to serve it, and how that is stored.
 
 A model folder holds the tables ``model_trees`` and ``model_features``. Folders written here also
-hold ``model.json``, with the settings and the feature recipe, and ``threshold.json``.
+hold ``model.json``, with the settings and the feature recipe, and ``threshold.json``. A folder of
+versions holds several of them, and stands for the one that is in service.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from wearcast.validation import InputError, collect_bounded
 
 DETAILS_FILE = "model.json"
 THRESHOLD_FILE = "threshold.json"
+SERVICE_FOLDER = "in_service"
 FEATURES_SCHEMA = "feature string, feature_no bigint"
 TREES_SCHEMA = """
     tree_no bigint,
@@ -97,6 +99,7 @@ class ModelBundle:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ModelBundle:
         """Read a model folder. Without a threshold file the production threshold applies."""
+        folder = _in_service(spark, folder)
         if is_unfinished(spark, folder):
             raise InputError(f"The model in {folder} was not written completely")
         details, policy = (
@@ -115,6 +118,24 @@ class ModelBundle:
         )
 
 
+def save_versions(
+    spark: SparkSession, folder: str, models: Mapping[str, ModelBundle], winner: str
+) -> None:
+    """Add the models to a folder of versions, as ``{number}_{name}``, and put one in service.
+
+    That is done last, by creating one empty file. A stopped call leaves the earlier winner in
+    service, and the next call writes over its remains. No finished version is ever changed.
+    """
+    number = len(files.list_names(spark, files.child(folder, SERVICE_FOLDER))) + 1
+    for name, model in models.items():
+        model.save(spark, files.child(folder, f"{number:06d}_{name}"))
+    files.write_text(spark, files.child(folder, SERVICE_FOLDER, f"{number:06d}_{winner}"), "")
+
+
+def _in_service(spark: SparkSession, folder: str) -> str:
+    return files.child(folder, *files.list_names(spark, files.child(folder, SERVICE_FOLDER))[-1:])
+
+
 def _parse_layout(counters: list[str], families: Mapping[str, list[str]]) -> SensorLayout:
     return SensorLayout(tuple(counters), {name: tuple(bins) for name, bins in families.items()})
 
@@ -130,7 +151,8 @@ def _node_records(tree: np.ndarray, features: Sequence[str]) -> list[tuple]:
 
 def load_features(spark: SparkSession, folder: str) -> list[str]:
     """The ordered features of the model in a folder."""
-    table = spark.read.schema(FEATURES_SCHEMA).parquet(table_path(folder, "model_features"))
+    path = table_path(_in_service(spark, folder), "model_features")
+    table = spark.read.schema(FEATURES_SCHEMA).parquet(path)
     listed = collect_bounded(table, MAX_FEATURES, "features in the model")
     return listed.sort_by([("feature_no", "ascending"), ("feature", "ascending")])[0].to_pylist()
 

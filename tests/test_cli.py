@@ -1,10 +1,15 @@
 """The command line."""
 
+import json
+from dataclasses import asdict, fields
+
 import pandas as pd
 import pytest
 
-from tests.support import deliver, uses
+from tests.support import deliver, load, uses
 from wearcast import cli
+from wearcast.models.growth import BoostingSettings
+from wearcast.models.selection import TUNED_SETTINGS
 from wearcast.plans import evaluation
 
 
@@ -30,3 +35,54 @@ def test_unusable_input_gives_a_message_and_a_failing_status(spark, tmp_path, ca
     arguments = ["explore_training_data", "--input", tmp_path, "--output", tmp_path / "out"]
     assert cli.main(list(map(str, arguments))) == 1
     assert "Columns absent from readouts: time_step" in caplog.text
+
+
+@pytest.fixture
+def run(spark, data_dir, tmp_path):
+    """Run a command on the sample tables, and return its result."""
+
+    def result_of(command):
+        assert cli.main([*command.split(), "--input", str(data_dir), "--output", str(tmp_path)]) == 0
+        return pd.read_parquet(tmp_path / "result")
+
+    return result_of
+
+
+def test_the_user_picks_the_features_to_chart(run):
+    curves = run("partial_dependence --vary s171_0_r2 spec_0_cat1")
+    assert dict(curves.groupby("feature").size()) == {"s171_0_r2": 100, "spec_0_cat1": 2}
+    assert len(run("partial_dependence_2d --pair spec_0_cat1 spec_3_cat1")) == 4
+
+
+def test_the_user_picks_the_clusters(run, tmp_path):
+    assert set(run("fp_cluster_contrasts --clusters 5 --focus 3").other_cluster) == {0, 1, 2, 4}
+    assert set(pd.read_parquet(tmp_path / "clusters").cluster) == set(range(5))
+
+
+def test_the_user_picks_the_traces(run, data_dir):
+    timed = load(data_dir, "readouts").query("abs(time_step) < inf").vehicle_id.value_counts()
+    first, second = map(int, timed.index[1:3])
+    traces = run(f"vehicle_sensor_traces --vehicles {first} {second} --sensors s459_7")
+    sizes = dict(traces.groupby(["vehicle_id", "sensor"]).size())
+    assert sizes == {(vehicle, "s459_7"): timed[vehicle] for vehicle in (first, second)}
+
+
+def test_given_settings_replace_only_themselves(run, tmp_path):
+    assert set(cli.SETTINGS) == {field.name for field in fields(BoostingSettings)}
+    weight = run("refit_tuned_model --n-trees 4 --max-bins 200").positive_weight[0]
+    changes = {"n_trees": 4, "max_bins": 200, "positive_weight": weight}
+    saved = json.loads((tmp_path / "model" / "model.json").read_text())
+    assert saved["settings"] == asdict(TUNED_SETTINGS) | changes
+
+
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("training_curve --max-bins 999", "Settings out of range"),
+        ("ice_curves --vary mileage", "rows to vary: mileage"),
+        ("rolling_usage_features --window 0", "positive length"),
+    ],
+)
+def test_unusable_options_give_a_message(spark, data_dir, tmp_path, caplog, command, message):
+    assert cli.main([*command.split(), "--input", str(data_dir), "--output", str(tmp_path)]) == 1
+    assert message in caplog.text

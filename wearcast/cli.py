@@ -10,11 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from wearcast.models.growth import BoostingSettings
 from wearcast.plans import (
+    alternatives,
     errors,
     evaluation,
     explanation,
     features,
+    histories,
     ingest,
     profiling,
     reports,
@@ -27,14 +30,15 @@ from wearcast.plans import (
 from wearcast.session import build_session
 from wearcast.sources import files
 from wearcast.sources.outputs import Outputs
-from wearcast.validation import InputError
 
 JOB_MODULES = (
     ingest,
     profiling,
     features,
+    histories,
     sampling,
     training,
+    alternatives,
     evaluation,
     scoring,
     streams,
@@ -51,6 +55,21 @@ OPTIONS = {
     "interval": ("--interval", "keep running, with a batch this often, such as '1 minute'", {}),
     "fn_cost": ("--fn-cost", "the cost of a missed failure", {"type": int}),
     "fp_cost": ("--fp-cost", "the cost of a false alarm", {"type": int}),
+    "threshold": ("--threshold", "the probability from which to raise an alarm", {"type": float}),
+    "without": ("--without", "the features to leave out", {"nargs": "*", "metavar": "FEATURE"}),
+    "varied": ("--vary", "the features to chart", {"nargs": "+", "metavar": "FEATURE"}),
+    "pairs": (
+        "--pair",
+        "two features to chart together; may be given again",
+        {"nargs": 2, "action": "append", "metavar": "FEATURE"},
+    ),
+    "n_clusters": ("--clusters", "the number of clusters of false alarms", {"type": int}),
+    "focus": ("--focus", "the cluster, from 0, to contrast with the others", {"type": int}),
+    "vehicles": ("--vehicles", "the vehicle ids; by default all", {"nargs": "+", "type": int}),
+    "sensors": ("--sensors", "the sensors; by default all", {"nargs": "+"}),
+    "window": ("--window", "the length of time that counts as recent", {"type": float}),
+    "horizon": ("--horizon", "the length of time to look ahead", {"type": float}),
+    "reapply": ("--reapply", "deliveries corrected in place", {"nargs": "+", "type": int}),
     "raw_headers": (
         "--raw-headers",
         "read headers such as 171_0 and Spec_0 as s171_0 and spec_0",
@@ -58,6 +77,20 @@ OPTIONS = {
     ),
 }
 
+# The options of the jobs that have ``settings``. Each replaces one of the job's own.
+SETTINGS = {
+    "n_trees": (int, "the number of trees"),
+    "max_depth": (int, "the depth of a tree"),
+    "learning_rate": (float, "the share of its correction that a tree applies"),
+    "row_sample": (float, "the share of the rows that a tree sees"),
+    "feature_sample": (float, "the share of the features that a tree sees"),
+    "min_leaf_weight": (float, "the least weight of a leaf"),
+    "positive_weight": (float, "the factor on the weight of the failures"),
+    "l2_penalty": (float, "the shrinkage of leaf values"),
+    "max_bins": (int, "the most ranges into which a feature's values fall"),
+    "seed": (int, "the seed of all random choices"),
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules, by name."""
@@ -80,11 +113,18 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, metavar="FOLDER", help="the input tables")
         command.add_argument("--output", required=True, metavar="FOLDER", help="where to write")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        for parameter in filter(OPTIONS.__contains__, inspect.signature(job).parameters):
+        parameters = inspect.signature(job).parameters
+        for parameter in filter(OPTIONS.__contains__, parameters):
             flag, purpose, how = OPTIONS[parameter]
             command.add_argument(
                 flag, dest=parameter, help=purpose, default=argparse.SUPPRESS, **how
             )
+        if "settings" in parameters:
+            group = command.add_argument_group("model settings")
+            for setting, (kind, purpose) in SETTINGS.items():
+                flag = "--" + setting.replace("_", "-")
+                default = getattr(parameters["settings"].default, setting)
+                group.add_argument(flag, type=kind, default=default, help=f"{purpose} ({default})")
     return parser
 
 
@@ -101,9 +141,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         options["features"] = files.read_json(spark, options["features"])["features"]
     if "output_dir" in inspect.signature(arguments.job).parameters:
         options["output_dir"] = arguments.output
+    settings = {name: value for name, value in vars(arguments).items() if name in SETTINGS}
     try:
+        if settings:
+            options["settings"] = BoostingSettings(**settings)
         result = arguments.job(spark, arguments.input, **options)
-    except (InputError, AnalysisException) as error:
+    except (ValueError, AnalysisException) as error:
         if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
             raise
         log.error("%s", error)

@@ -1,14 +1,16 @@
 """Main texts of pages whose articles are known. All sites are made up for the tests."""
 
 import html
+import random
 import re
 from collections import Counter
+from xml.etree.ElementTree import fromstring, tostring
 
 import pytest
 
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import frame, load, rows_of, uses
-from wearcast.llm import queries
+from wearcast.llm import html_tree, queries
 from wearcast.llm.site_templates import TemplateRemoval, host_of
 
 PAGES = "page_id bigint, url string, html string"
@@ -85,6 +87,68 @@ def test_a_template_belongs_to_its_host_and_copies_are_no_template(spark):
     assert (texts[100], texts[200]) == (article, f"{article}\n\nTake 200")
 
 
+SECTIONS = """<nav>{a}</nav><article class="search-result"><header><h1>{0}</h1></header>
+<section id="discussion"><header><h2>{1}</h2></header><p>{2}</section>
+<div id="ad-slot-3">{b}</div><div id="related-work"><p>{3}</div>
+<div class="promo"><h3>{a}</h3></div>
+<section id="binary-search"><h2 id="share">{4}</h2><p class="legal">{5}</section>
+<div class="related"><a href=/>{b}</a></div><div class="comments"><p>{d}</div></article>"""
+BODY = "<h2>{0}</h2><p>{1}<p>{2}<p>{3}<p>{4}<p>{5}</p>"
+WRAPPED = [
+    SECTIONS,
+    f'<nav>{{a}}</nav><div class="content sidebar-right"><article>{BODY}</article></div>'
+    '<div class="sidebar"><p>{c}</div><div id=comments><article><p>{d}</article></div>',
+    f"<form><div class=menu>{{a}}</div><article>{BODY}</article><footer>{{b}}</footer></form>",
+    f'<form><div class="page sidebar-left"><div class=menu>{{a}}</div><div>{BODY}</div></div>',
+    "<main><section><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</section><section>{5}</section></main>",
+]
+
+
+@pytest.mark.parametrize("count", [1, 20])
+def test_no_name_removes_a_wrapper_or_a_section_of_the_article(spark, count):
+    rows, expected = [], []
+    for page_id, (host, layout) in enumerate(list(enumerate(WRAPPED)) * count):
+        blocks = [" ".join(prose(f"{page_id} {n}", 30).split()) for n in range(6)]
+        fillers = {key: prose(f"{page_id}{key}", k) for key, k in zip("abcd", (2, 9, 15, 900))}
+        rows.append((page_id, f"//{host}.example", layout.format(*blocks, **fillers)))
+        expected.append((page_id, "\n\n".join(blocks), count > 1))
+    assert rows_of(extracted(spark, rows), "page_id", "text", "has_template") == expected
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><div class=z><h1>{title}</h1>{body}</div>BOX<div class=w><p>{a}</div></main>",
+        "<main><h1>{title}</h1>{body}BOX</main>",
+    ],
+)
+def test_the_counts_remove_a_box_that_most_pages_have_in_their_main_part(spark, layout):
+    boxed = site("a.example", layout.replace("BOX", "<div class=k><p>Join our list</div>"), 70)
+    bare = site("a.example", layout.replace("BOX", ""), 30, 70)
+    found = extracted(spark, boxed[0] + bare[0], markup_hints=False)
+    assert rows_of(found, "page_id", "text") == boxed[1] + bare[1]
+
+
+def test_templates_agree_with_a_plain_count_of_subtrees(spark):
+    rng, rows, counts = random.Random(0), [], Counter()
+    boxes = [f"<div><p>Box {n}</p><ul><li>Item {n % 3}</li></ul></div>" for n in range(12)]
+    for page_id, host in enumerate(["large"] * 60 + ["small"] * 6 + ["tiny"] * 2):
+        shown = "".join(box for n, box in enumerate(boxes) if rng.random() < (n / 11) ** 2)
+        page = f"<body>{shown}<article><h1>{prose(page_id, 9)}</h1></article></body>"
+        rows.append((page_id, f"//{host}", page))
+        subtrees = {tostring(each, "unicode") for each in fromstring(page).iterfind(".//*")}
+        counts.update((host, subtree) for subtree in subtrees)
+        counts[host] += 1
+
+    templates = TemplateRemoval().templates(frame(spark, PAGES, rows))
+    found = {row.host: row for row in templates.collect()}
+    assert set(found) == {"large", "small"}
+    for host, subtree in (key for key in counts if key[0] in found):
+        content, n = html_tree.parse(subtree)[1].content, counts[host, subtree]
+        assert (content in found[host].recurring) == (n >= max(3, 0.1 * counts[host]))
+        assert (content in found[host].constant) == (n >= max(4, 0.8 * counts[host]))
+
+
 def test_odd_pages(spark):
     cases = [
         (None, ""),

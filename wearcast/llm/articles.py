@@ -4,26 +4,42 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Iterator
+from typing import NamedTuple
 
-from wearcast.llm.html_tree import BLOCKS, PARAGRAPHS, Element
+from wearcast.llm.html_tree import BLOCKS, HEADINGS, PARAGRAPHS, Element
 
 # Elements that never show running text, and those that HTML defines as surroundings.
 CONTROLS = frozenset("button select datalist label svg canvas object audio video template".split())
 SURROUNDINGS = frozenset("nav aside footer menu dialog".split())
 
-# Words in classes, ids and roles that name a page's furniture.
-_FURNITURE = re.compile(
-    r"""(?<![a-z])(?:ads?|adv|advert\w*|adsbygoogle|sponsor\w*|promo\w*|banner
-    |(?:top|main|side|site|sub)?(?:nav|navbar|navigation|menu|menubar)|topbar|toolbar|breadcrumbs?
-    |pager|pagination|masthead|footer|contentinfo|copyright|legal|disclaimer|sidebar|complementary
-    |widgets?|related|recommended|share|sharing|social|cookies?|consent|gdpr|notices?|alert|dialog
-    |popup|modal|newsletter|subscribe|signup|login|search|comments?|commentlist|reply|replies
-    |discussion)(?![a-z])""",
-    re.VERBOSE,
+MAX_PROSE_IN_MENU = 0.25
+
+# Words in classes, ids and roles: for readers' comments, for the slots that sites also put inside
+# an article, and for other furniture. The last may just as well be the topic of a section.
+_COMMENT_WORDS = "comments?|commentlist|reply|replies"
+_SLOT_WORDS = rf"""{_COMMENT_WORDS}|ads?|adv|advert\w*|adsbygoogle|sponsor\w*|promo\w*|banner
+    |(?:top|main|side|site|sub)?(?:nav|navbar|navigation|menubar)|topbar|toolbar|breadcrumbs?|pager
+    |pagination|masthead|footer|contentinfo|sidebar|complementary|widgets?|share|sharing|social
+    |cookies?|consent|gdpr|notices?|popup|modal|newsletter|subscribe|signup"""
+_TOPIC_WORDS = """(?:top|main|side|site|sub)?menu|head(?:er)?|copyright|legal|disclaimer|related
+    |recommended|alert|dialog|login|search|discussion"""
+
+_COMMENTS, _SLOT, _FURNITURE = (
+    re.compile(rf"(?<![a-z])(?:{words})(?![a-z])", re.VERBOSE)
+    for words in (_COMMENT_WORDS, _SLOT_WORDS, f"{_SLOT_WORDS}|{_TOPIC_WORDS}")
 )
-# Classes that describe what an element has or is about, and not what it is.
-_QUALIFIERS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category|topic)[-_]\S*")
-_HEADER = re.compile(r"(?<![a-z])head(?:er)?(?![a-z])")
+# Classes that describe what an element has or is about, or name the article's own header.
+_QUALIFIERS = re.compile(
+    r"(?<![a-z])(?:(?:has|with|without|no|tag|category|topic)[-_]|(?:post|entry|article|story)"
+    r"[-_]*head)\S*"
+)
+
+
+class Location(NamedTuple):
+    """The subtrees that make up the article, and those outside which there is surely none of it."""
+
+    parts: list[int]
+    frames: list[int]
 
 
 def is_article(element: Element) -> bool:
@@ -36,6 +52,11 @@ def is_main(element: Element) -> bool:
     return element.tag == "main" or "role=main" in element.label
 
 
+def is_menu(element: Element) -> bool:
+    """Whether a block is mostly links."""
+    return element.tag in BLOCKS and element.prose < MAX_PROSE_IN_MENU * element.chars
+
+
 def outside(page: list[Element], removed: Collection[int], root: int = 0) -> Iterator[int]:
     """The elements from ``root`` down that lie in no removed subtree; more may go on the way."""
     number = root
@@ -59,31 +80,82 @@ def invisible(page: list[Element]) -> set[int]:
     return {n for n, each in enumerate(page) if each.tag in CONTROLS or "[hidden]" in each.label}
 
 
-def furniture(page: list[Element]) -> set[int]:
-    """The subtrees that the markup itself names as menus, notices, adverts, forms and so on.
+def _name(page: list[Element], element: Element) -> str:
+    """What the label says that an element is. Words within a sentence are never furniture."""
+    if not element.label:
+        return ""
+    is_worded = element.tag not in BLOCKS and page[element.parent].tag in (*PARAGRAPHS, "code")
+    return "" if is_worded else _QUALIFIERS.sub("", element.label)
+
+
+def furniture(page: list[Element], hidden: Collection[int]) -> set[int]:
+    """The subtrees that the markup names as menus, notices, adverts, forms and so on.
 
-    A wrapper around the article stays whatever it is called, and so does the article's own header.
+    The article is sought outside them, so its wrappers are not among them, whatever their names:
+    the elements around the main part or the headed article, and those without which the page would
+    be left with next to no prose.
     """
+    names = [_name(page, element) for element in page]
+    found = {
+        number
+        for number, (element, name) in enumerate(zip(page, names))
+        if element.tag in SURROUNDINGS
+        or element.tag == "form"
+        or (name and element.tag not in HEADINGS and _FURNITURE.search(name))
+    }
     headed = ancestors(page, (n for n, each in enumerate(page) if each.tag == "h1"))
     cores = [n for n, each in enumerate(page) if is_main(each) or n in headed and is_article(each)]
-    wrappers = ancestors(page, cores).union(cores)
-    wrappers |= {number for number in headed if 2 * page[number].prose > page[0].prose}
+    found -= ancestors(page, cores).union(cores)
+    found -= {number for number in headed if 2 * page[number].prose > page[0].prose}
+    own_end = 0
+    for number in sorted(headed):
+        if number < own_end and page[number].tag not in SURROUNDINGS:
+            found.discard(number)
+        elif is_main(page[number]) or is_article(page[number]):
+            own_end = page[number].end
+
+    # Each piece of prose belongs to the nearest named or hidden element above it, or to the page.
+    owners, prose, marked = [0], {0: page[0].prose}, set()
+    for number, element in enumerate(page[1:], 1):
+        owners.append(number if number in found or number in hidden else owners[element.parent])
+        if owners[-1] == number:
+            prose[number] = element.prose
+            prose[owners[element.parent]] -= element.prose
+        if is_article(element) or is_main(element):
+            marked.add(owners[-1])
+    barred = {n for n in found if page[n].tag in SURROUNDINGS or _COMMENTS.search(names[n])}
+    doubtful = [number for number in outside(page, barred.union(hidden)) if number in found]
+    claims = {number: prose[number] * (1 if number in marked else 1 / 3) for number in doubtful}
+    if 0 not in marked and claims and claims[best := max(claims, key=claims.get)] > prose[0]:
+        found -= {best, *ancestors(page, [best])}
+    return found
+
+
+def slots(page: list[Element], part: int, recurring: Collection[bytes]) -> set[int]:
+    """The adverts, forms, comments and the like within one part of the article.
+
+    A tag or a class may say what an element is. An id often just repeats a section's title, and
+    other words may be its topic, so these count only where the host's ``recurring`` hashes, or the
+    element's links, bear them out. What holds most of the article is no slot.
+    """
     found: set[int] = set()
-    article_end = 0
-    for number in outside(page, found):
+    headed = ancestors(page, (n for n in range(part, page[part].end) if page[n].tag in HEADINGS))
+    for number in outside(page, found, part):
         element = page[number]
-        label = element.label and _QUALIFIERS.sub("", element.label)
-        if element.tag == "header" or label and _HEADER.search(label):
-            is_own = number < article_end or re.search("post|entry|article|story", label)
-            is_named = not (is_own and number in headed) and element.tag not in PARAGRAPHS
+        name = "" if element.tag in HEADINGS else _name(page, element)
+        if element.tag in SURROUNDINGS or _COMMENTS.search(kind := name.partition("#")[0]):
+            is_slot = element.prose < page[part].prose
+        elif 3 * element.prose > 2 * page[part].prose and not _COMMENTS.search(name):
+            is_slot = False
+        elif element.tag == "form" or _SLOT.search(kind):
+            is_slot = True
+        elif _SLOT.search(name):
+            is_titled = number in headed or element.tag == "section"
+            is_slot = element.place in recurring or is_menu(element) or not is_titled
         else:
-            in_sentence = page[element.parent].tag in (*PARAGRAPHS, "code")
-            is_worded = in_sentence and element.tag not in BLOCKS
-            is_named = element.tag == "form" or label and not is_worded and _FURNITURE.search(label)
-        if (is_named or element.tag in SURROUNDINGS) and number not in wrappers:
+            is_slot = _FURNITURE.search(name) and (element.content in recurring or is_menu(element))
+        if is_slot and number != part:
             found.add(number)
-        elif is_article(element) or is_main(element):
-            article_end = max(article_end, element.end)
     return found
 
 
@@ -107,27 +179,53 @@ def _densest(page: list[Element], shown: list[int], ignored: Collection[bytes])
     return best
 
 
+def _core(page: list[Element], main: int, removed: Collection[int]) -> int:
+    """The innermost box in the main part that has its first heading and most of its prose.
+
+    One of several boxes of a kind is only a section.
+    """
+    headings = (n for n in outside(page, removed, main) if page[n].tag in HEADINGS)
+    core = main
+    for number in sorted(n for n in ancestors(page, [next(headings, main)]) if n > main):
+        box = page[number]
+        others = (page[n] for n in page[core].children if isinstance(n, int) and n != number)
+        if 3 * box.prose <= 2 * page[main].prose or any(
+            (other.tag, other.label) == (box.tag, box.label) for other in others
+        ):
+            break
+        core = number
+    return core
+
+
 def locate(
     page: list[Element], removed: Collection[int], template: Collection[bytes] = ()
-) -> tuple[list[int], bool]:
-    """The subtrees that make up the article, and whether all text around them is surely not.
+) -> Location:
+    """Find the article outside the removed subtrees.
 
     The markup is believed first. Next comes the place where most pages of the site have their
-    article, if ``template`` holds its hash, and then the densest prose.
+    article, if ``template`` holds its ``seat``, and then the densest prose.
     """
     shown = list(outside(page, removed))
     headlines = [n for n in shown if page[n].tag == "h1" and page[n].content not in template]
-    headed = ancestors(page, headlines)
+    headed, reached = ancestors(page, headlines), set(shown)
+    prose = page[0].prose - sum(page[n].prose for n in removed if page[n].parent in reached)
     for is_marked in (is_article, is_main):
         marked = [number for number in shown if is_marked(page[number])]
-        if with_headline := [number for number in marked if number in headed]:
-            return with_headline, True
-        prose = page[0].prose - sum(page[number].prose for number in removed)
-        if marked and (not headlines or 3 * sum(page[n].prose for n in marked) >= prose):
-            return marked + headlines[:1], True
-
-    usual = [number for number in shown if page[number].place in template]
+        frames = [number for number in marked if number in headed]
+        if marked and not frames:
+            is_large = not headlines or 3 * sum(page[n].prose for n in marked) >= prose
+            frames = marked + headlines[:1] if is_large else []
+        if frames:
+            cores = [_core(page, n, removed) if is_main(page[n]) else n for n in frames]
+            return Location(cores, frames)
+
+    usual = [number for number in shown if seat(page[number]) in template]
     usual = [number for number in usual if page[number].content not in template]
     best = page[usual[0] if usual else _densest(page, shown, template)]
     parts = [number for number in shown if page[number].place == best.place]
-    return (parts, True) if headed.intersection(parts) else (parts + headlines[:1], False)
+    return Location(parts, parts) if headed & set(parts) else Location(parts + headlines[:1], [0])
+
+
+def seat(element: Element) -> bytes:
+    """A hash which says that a page has its article in this element's place."""
+    return element.place[::-1]

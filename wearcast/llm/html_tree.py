@@ -12,7 +12,8 @@ from html import unescape
 from xxhash import xxh3_64_digest
 
 # Elements of HTML by how they behave: paragraphs, other blocks, those with no end, formatting.
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("p li dt dd pre blockquote figcaption caption".split())
 BLOCKS = PARAGRAPHS | frozenset(
     "address article aside center details dialog div dl fieldset figure footer form header hgroup"
     " hr legend main menu nav ol section summary table tbody td tfoot th thead tr ul".split()
@@ -45,12 +46,14 @@ _FOLDED_DIGITS = str.maketrans("", "", "0123456789")
 
 
 def _label(attributes: str) -> str:
-    """What a page calls an element: its classes, id and role without digits, and if it's hidden."""
+    """What an element is called: its classes and role, if it's hidden, and its #id. No digits."""
     found = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = [found[name] for name in ("class", "id") if name in found]
+    names = found.get("class", "").split()
     names += [f"{name}={found[name]}" for name in ("role", "itemprop") if name in found]
     if "hidden" in found or _INVISIBLE_STYLE.search(found.get("style", "")):
         names.append("[hidden]")
+    if "id" in found:
+        names.append(f"#{found['id']}")
     return " ".join(names).translate(_FOLDED_DIGITS)
 
 

@@ -4,12 +4,14 @@ A first pass hashes the subtrees of every page, both with their texts and as bar
 counts on how many of a host's pages each hash occurs. A second pass deletes the recurring subtrees.
 The layout hash catches the template's slots whose text changes, such as adverts and comments.
 
-The article's own slot recurs too, so it is spared. Inside it, a subtree goes only if nearly every
-page has it word for word, since articles do quote each other. A host may have too few pages to show
-its template; there, what the markup names as furniture has to do.
-
-Only hashes are shuffled, and they are spread by hash, so a host may have any number of pages. Its
-template is bounded: the hashes of an average page, divided by the least share that counts.
+The article's own slot recurs too, so it is spared. Inside it, only what recurs word for word goes:
+a box as readily as outside, but a plain paragraph only if nearly every page has it, since articles
+do quote each other. The markup's names clear up what the counts can't see, such as all furniture of
+a host with too few pages to show its template.
+
+The counting shuffles only hashes, spread by hash, so a host may have any number of pages. Its
+template is bounded: the hashes of an average page, divided by the least share that counts. If the
+templates of all hosts are too large to broadcast, the pages are shuffled once to meet them.
 """
 
 from __future__ import annotations
@@ -31,7 +33,6 @@ from wearcast.validation import require_columns
 
 # Every page has this stand-in for a hash, so that its count is the number of the host's pages.
 _ANY_PAGE = b"page"
-_MAX_PROSE_IN_MENU = 0.25
 
 
 def host_of(url: str | Column) -> Column:
@@ -44,9 +45,11 @@ def _subtree_hashes(pages: Iterator[tuple]) -> Iterator[tuple]:
     """Each page's host, a hash of its article, and its subtree hashes and article's place."""
     for host, html in pages:
         page = html_tree.parse(html.decode(errors="replace"))
-        parts, _ = articles.locate(page, articles.invisible(page) | articles.furniture(page))
+        hidden = articles.invisible(page)
+        parts, _ = articles.locate(page, hidden | articles.furniture(page, hidden))
         blocks = [each for each in page if each.chars and (each.tag in BLOCKS or each.label)]
-        hashes = {_ANY_PAGE, page[parts[0]].place}
+        hashes = {_ANY_PAGE, articles.seat(page[parts[0]])}
+        hashes.update(block.place for block in blocks if "#" in block.label)
         hashes.update(value for block in blocks for value in (block.content, block.layout))
         if page[0].chars:
             yield host, xxh3_64_digest(b"".join(page[n].content for n in parts)), list(hashes)
@@ -56,9 +59,9 @@ def _subtree_hashes(pages: Iterator[tuple]) -> Iterator[tuple]:
 class TemplateRemoval:
     """When a subtree belongs to its host's template. Pages with the same article count once.
 
-    Outside the article, it must recur on ``min_pages`` and ``min_share`` of the pages. Inside, it
-    must recur word for word on ``min_pages_inside`` and ``min_share_inside``. Without
-    ``markup_hints``, nothing but the template and invisible content is deleted.
+    It must recur on ``min_pages`` and ``min_share`` of the pages. A plain paragraph of the article
+    must recur on ``min_pages_inside`` and ``min_share_inside``. Without ``markup_hints``, the
+    markup only locates the article, and nothing but the template and invisible content is deleted.
     """
 
     min_pages: int = 3
@@ -99,29 +102,35 @@ class TemplateRemoval:
 
     def _main_text(self, html: str, recurring: set, constant: set) -> tuple[str, int]:
         page = html_tree.parse(html)
-        removed, furniture = articles.invisible(page), articles.furniture(page)
-        parts, is_certain = articles.locate(page, removed | furniture, constant)
+        removed = articles.invisible(page)
+        furniture = articles.furniture(page, removed)
+        parts, frames = articles.locate(page, removed | furniture, constant)
         wrappers = articles.ancestors(page, parts)
 
-        deleted = _constant_inside(page, parts, constant)
-        passed, silent = removed | set(parts), set()
+        deleted, hinted = set(), set()
+        for part in parts:
+            deleted |= _template_inside(page, part, recurring, constant)
+            hinted |= articles.slots(page, part, recurring) if part else furniture
+        passed = removed | set(parts)
         for number in articles.outside(page, passed):
             element = page[number]
-            if self.markup_hints and is_certain:
-                silent.add(number)
             if number in wrappers or not element.chars:
                 continue
             if element.content in recurring or element.layout in recurring:
                 deleted.add(number)
                 passed.add(number)
-            elif element.tag in BLOCKS and element.prose < _MAX_PROSE_IN_MENU * element.chars:
-                furniture.add(number)
-        removed |= deleted | (furniture if self.markup_hints else set())
-        return "\n\n".join(html_tree.text_blocks(page, removed, silent)), len(deleted)
+            elif number in furniture or articles.is_menu(element):
+                hinted.add(number)
+
+        silent: set[int] = set()
+        if self.markup_hints:
+            removed, silent = removed | hinted, set(articles.outside(page, set(frames)))
+        return "\n\n".join(html_tree.text_blocks(page, removed | deleted, silent)), len(deleted)
 
     def extract(self, pages: DataFrame) -> DataFrame:
-        """The ``text``, ``n_chars`` and ``n_template_subtrees`` of each ``(page_id, url, html)``.
+        """The ``text`` and ``n_chars`` of each ``(page_id, url, html)``.
 
+        ``n_template_subtrees`` were deleted; unless the host ``has_template``, markup alone served.
         Character references are decoded, white space in a block becomes one space, and blocks are
         joined by an empty line. Null or empty html gives the empty text, and a page without a host
         has no template. Repeated rows are all returned, ids play no part, other columns are
@@ -135,27 +144,32 @@ class TemplateRemoval:
             for page_id, url, html, *template in matches:
                 hashes = (set(each or ()) for each in template)
                 text, n_deleted = self._main_text(html.decode(errors="replace"), *hashes)
-                yield page_id, url, text, len(text), n_deleted
+                yield page_id, url, text, len(text), n_deleted, any(template)
 
         return map_rows(
             matched.select("page_id", "url", utf8("html"), "recurring", "constant"),
             extracted,
-            "page_id bigint, url string, text string, n_chars bigint, n_template_subtrees int",
+            "page_id bigint, url string, text string, n_chars bigint, n_template_subtrees int,"
+            " has_template boolean",
         )
 
 
-def _constant_inside(page: list[Element], parts: list[int], constant: set) -> set[int]:
-    """The template's subtrees within the article.
+def _template_inside(page: list[Element], part: int, recurring: set, constant: set) -> set[int]:
+    """The template's subtrees within one part of the article.
 
-    Where plain paragraphs that recur are most of an article, the pages are versions of one text.
+    Where plain paragraphs, or boxes that only some pages share, are most of an article, those pages
+    are versions of one text.
     """
     found: set[int] = set()
-    for part in parts if constant else ():
-        inside: set[int] = set()
-        for number in articles.outside(page, inside, part):
-            if page[number].content in constant and page[number].tag in BLOCKS:
-                inside.add(number)
-        plain = {n for n in inside if page[n].tag in PARAGRAPHS and not page[n].label}
-        is_version = len(plain) > 1 and 3 * sum(page[n].chars for n in plain) > 2 * page[part].chars
-        found |= inside - plain if is_version and part else inside
-    return found
+    for number in articles.outside(page, found, part) if recurring or constant else ():
+        element = page[number]
+        is_box = element.tag in ("div", "section") or element.tag == "p" and element.label
+        if element.content in constant and element.tag in BLOCKS:
+            found.add(number)
+        elif is_box and element.content in recurring and number != part:
+            found.add(number)
+    plain = {n for n in found if page[n].tag in PARAGRAPHS and not page[n].label}
+    boxes = {n for n in found if page[n].content not in constant}
+    if part and len(plain) > 1 and 3 * sum(page[n].chars for n in plain) > 2 * page[part].chars:
+        found -= plain
+    return found - boxes if 2 * sum(page[n].chars for n in boxes) > page[part].chars else found

@@ -16,6 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import frame, rows_of
 from wearcast.llm import licenses
 from wearcast.llm.license_texts import PROPRIETARY, TEMPLATES
+from wearcast.llm.licenses import UNKNOWN
+from wearcast.sources.tables import read_table
 
 FILES = "doc_id bigint, repo string, path string, text string"
 NOTICES = dict(reversed(TEMPLATES))
@@ -96,7 +98,59 @@ def test_a_tag_is_read_exactly_and_hides_no_notice(stated, text, name):
     ],
 )
 def test_an_unknown_licence_is_not_taken_for_one_with_like_wording(stated, text):
-    assert stated(text) == licenses.UNKNOWN
+    assert stated(text) == UNKNOWN
+
+
+FOUR_CLAUSES = NOTICES["BSD-3-Clause"].replace(
+    " 3.",
+    """\n3. All advertising materials mentioning features or use of this software must display the
+    following acknowledgement: This product includes software developed by Example Works and its
+    contributors.\n4.""",
+)
+STATEMENTS = {
+    "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0",
+    "Licensed under CC BY-NC 2.5.": UNKNOWN,
+    "// Licensed under AGPLv3": "AGPL-3.0",
+    "Released under GADGET-PL": UNKNOWN,
+    "License: Gadget": UNKNOWN,
+    "This code is NOT released under the MIT License. All rights reserved.": UNKNOWN,
+    "# This code is no longer\n# released under the MIT License": UNKNOWN,
+    "All rights reserved. Proprietary.\njQuery is released under the MIT License.": UNKNOWN,
+    "Licensed under the MIT License for non-commercial use": UNKNOWN,
+    "All rights reserved.\n\nWe thank the authors of the\n\nMIT License": PROPRIETARY,
+    "(c) Example Works. All rights reserved.\nLicensed under the MIT License.": "MIT",
+    "Copyright 2020 Example Works, released under the ISC License": "ISC",
+    "Licensed under the GNU Lesser General Public License, version 2": "LGPL-2.0",
+    "Licensed under the GNU Affero General Public License, version 2": UNKNOWN,
+    "Released under the MIT License. Licensed under the Gadget terms.": "MIT AND NOASSERTION",
+    f"Licensed under GPLv3.\n\n{NOTICES['MIT']}": "GPL-3.0 AND MIT",
+    FOUR_CLAUSES: "BSD-4-Clause",
+    "The prisoner was released under guard.": None,
+}
+
+
+@pytest.mark.parametrize("text", STATEMENTS)
+def test_a_grant_gives_its_own_licence_or_no_assertion(stated, text):
+    assert stated(text) == STATEMENTS[text]
+
+
+def test_a_template_needs_no_word_about_licences():
+    wording = "Do as you please, but do not sell it. Blame nobody."
+    index = licenses.TemplateIndex([("Gadget", wording), *TEMPLATES])
+    text = f"{prose(1, 300)}\n\n{wording}\n\n{prose(2, 300)}"
+    assert index.match(text.encode(), False, licenses.MIN_COSINE) == ("Gadget", pytest.approx(1))
+
+
+@pytest.mark.parametrize("min_cosine", [0.5, licenses.MIN_COSINE])
+def test_a_scan_without_the_prefilter_agrees(min_cosine, monkeypatch):
+    rng, index, texts = random.Random(0), licenses.TemplateIndex(), list(STATEMENTS)
+    for seed, (_, wording) in enumerate([*TEMPLATES[:30], *rng.sample(TEMPLATES, 120)]):
+        damaged = " ".join(word for word in wording.split() if rng.random() < 0.85)
+        texts.append(f"{prose(seed, 20)}\n\n{damaged}")
+    found = [index.match(text.encode(), False, min_cosine) for text in texts]
+    assert not index.can_match(prose(1, 5_000).encode().split(), min_cosine)
+    monkeypatch.setattr(index, "can_match", lambda *_: True)
+    assert [index.match(text.encode(), False, min_cosine) for text in texts] == found
 
 
 def test_every_bundled_notice_counts_but_no_mention_or_part_of_one(stated):
@@ -141,10 +195,10 @@ def test_odd_files(spark):
         ("named/LICENSE.APACHE", NOTICES["Apache-2.0"], "Apache-2.0"),
         ("named/ISC-LICENSE.txt", NOTICES["ISC"], "ISC"),
         ("named/driving_license.txt", "", "Apache-2.0 AND ISC"),
-        ("foreign.c", "// Licensed under the Gadget License.", licenses.UNKNOWN),
+        ("foreign.c", "// Licensed under the Gadget License.", UNKNOWN),
         *[("dual//deep/twice", None, "Apache-2.0 AND MIT")] * 2,
-        ("vendor/licence.txt", "Ask us first.", licenses.UNKNOWN),
-        ("vendor/file", "", licenses.UNKNOWN),
+        ("vendor/licence.txt", "Ask us first.", UNKNOWN),
+        ("vendor/file", "", UNKNOWN),
         (None, "no path", None),
         ("", "empty path", "MIT"),
         *[(f"odd/{n}", text, "MIT") for n, text in enumerate(ODD_TEXTS)],
@@ -153,3 +207,19 @@ def test_odd_files(spark):
     found = rows_of(licenses.scan_licenses(files), "path", "license")
     assert Counter(found) == Counter((path, name) for path, _, name in cases)
     assert licenses.scan_licenses(files.limit(0)).count() == 0
+
+
+def test_the_sample_documents_state_their_licences(spark, data_dir):
+    names = {
+        "General Public License, version 3": "GPL-3.0",
+        "All rights reserved": PROPRIETARY,
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "MIT License": "MIT",
+        "Apache License, Version 2.0": "Apache-2.0",
+    }
+    docs = read_table(spark, str(data_dir), "documents")
+    scanned = licenses.scan_licenses(docs.selectExpr("*", "source AS repo", "'file' AS path"))
+    assert rows_of(scanned, "doc_id", "license") == [
+        (doc_id, next((name for words, name in names.items() if words in (text or "")), None))
+        for doc_id, text in rows_of(docs, "doc_id", "text")
+    ]

@@ -10,6 +10,7 @@ _NAMES = {
     "ISC": ["ISC License"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
+    "BSD-4-Clause": ["BSD 4-Clause License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
     "Artistic-2.0": ["Artistic License 2.0"],
     "BSL-1.0": ["Boost Software License, Version 1.0"],
@@ -17,22 +18,35 @@ _NAMES = {
     "EPL-2.0": ["Eclipse Public License, Version 2.0", "Eclipse Public License - v 2.0"],
     "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "BUSL-1.1": ["Business Source License 1.1"],
+    "Elastic-2.0": ["Elastic License 2.0"],
+    "EUPL-1.2": ["European Union Public Licence 1.2", "EUPL, Version 1.2"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "SSPL-1.0": ["Server Side Public License, version 1"],
     "CC0-1.0": ["CC0 1.0 Universal"],
 }
 
+# The GNU licences, by their abbreviation, the word before "General", and their versions.
+_GNU = [("GPL", "", "2 3"), ("LGPL", "Lesser ", "2 2.1 3"), ("AGPL", "Affero ", "3")]
+_NAMES |= {
+    f"{code}-{float(version)}": [
+        f"GNU {kind}General Public License, version {version}",
+        f"{code}v{version}",
+        f"GNU {code} v{version}",
+    ]
+    for code, kind, versions in _GNU
+    for version in versions.split()
+}
+
 # The conditions that Creative Commons licences add to attribution, and their combinations.
 _CONDITIONS = dict(BY="Attribution", NC="NonCommercial", ND="NoDerivatives", SA="ShareAlike")
 _NAMES |= {
-    f"CC-{code}-4.0": [
-        f"CC {code} 4.0",
-        f"Creative Commons {'-'.join(map(_CONDITIONS.get, code.split('-')))} 4.0 International",
+    f"CC-{code}-{edition[:3]}": [
+        f"CC {code} {edition[:3]}",
+        f"Creative Commons {'-'.join(map(_CONDITIONS.get, code.split('-')))} {edition}",
     ]
     for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+    for edition in ("2.0 Generic", "3.0 Unported", "4.0 International")
 }
 
 _STATEMENTS = (
@@ -61,6 +75,10 @@ retain the above copyright notice, this list of conditions and the following dis
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may
+be used to endorse or promote products derived from this software without specific prior written
+permission."""
+
 _NOTICES = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
@@ -73,9 +91,13 @@ _NOTICES = {
     "0BSD": """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted.""",
     "BSD-2-Clause": _BSD_GRANT,
-    "BSD-3-Clause": f"""{_BSD_GRANT} 3. Neither the name of the copyright holder nor the names of
-        its contributors may be used to endorse or promote products derived from this software
-        without specific prior written permission.""",
+    "BSD-3-Clause": f"{_BSD_GRANT} 3. {_BSD_ENDORSEMENT}",
+    "BSD-4-Clause": f"""{_BSD_GRANT} 3. All advertising materials mentioning features or use of this
+        software must display the following acknowledgement: This product includes software
+        developed by the organization. 4. {_BSD_ENDORSEMENT}""",
+    "LicenseRef-Commons-Clause": """Without limiting other conditions in the License, the grant of
+        rights under the License will not include, and the License does not grant to you, the right
+        to Sell the Software.""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
         this file except in compliance with the License. You may obtain a copy of the License at""",
     "BSL-1.0": """Permission is hereby granted, free of charge, to any person or organization
@@ -132,7 +154,11 @@ _PARAGRAPHS = {
 TEMPLATES = (
     *_NOTICES.items(),
     *_PARAGRAPHS.items(),
-    *((key, f"SPDX-License-Identifier: {key}") for key in [*_NAMES, "Unlicense"]),
+    *(
+        (key, statement.format(key))
+        for key in [*_NAMES, "Unlicense"]
+        for statement in ("SPDX-License-Identifier: {}", "License: {}", "Licensed under {}")
+    ),
     *(
         (key, statement.format(name))
         for key, names in _NAMES.items()

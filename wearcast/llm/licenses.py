@@ -10,8 +10,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wearcast.llm.batches import map_rows, shared
 from wearcast.llm.license_texts import PROPRIETARY, TEMPLATES
+from wearcast.llm.license_wording import RESTRICTION, Passage, Wording, has_grant, tokens_of
 from wearcast.llm.text import or_empty, utf8
 from wearcast.operators.joins import lookup
 from wearcast.session import materialize
@@ -39,37 +40,15 @@ LICENSE_FILE = (
     rf"(\.{_FAMILY})?(\.(txt|md|rst))?$"
 )
 
-# A passage can be a notice only if it has one of these, in lower case.
-CUES = (
-    b"licen",
-    b"copyright",
-    b"rights reserved",
-    b"permission",
-    b"redistribut",
-    b"released under",
-    b"distributed under",
-    b"public domain",
-    b"creative commons",
-    b"cc by",
-    b"cc0",
-    b"gplv",
-)
-
-_TOKEN = re.compile(rb"[a-z]+|[0-9]+(?:\.[0-9]+)*")
-_STATEMENT_OPENING = re.compile(rb"(licen[sc]ed|released|distributed) under|cc by|all rights|spdx")
-_ANY_GRANT = re.compile(rb"(licen[sc]ed|released|distributed) under [^.\n]{0,80}licen[sc]e")
 _OPERAND = rb"\(*\w+(?:[.-]\w+)*\+?\)*"
 _TAG = re.compile(rb"SPDX-License-Identifier: *(%b(?: (?:AND|OR|WITH) %b)*)" % (_OPERAND, _OPERAND))
 
 
 class _Match(NamedTuple):
+    name: str
     template: int
     cosine: float
-    lines: range
-
-
-def _tokens(passage: bytes) -> list[bytes]:
-    return _TOKEN.findall(passage.replace(b"licence", b"license"))
+    passage: Passage
 
 
 def _term_counts(tokens: Sequence[bytes]) -> Counter:
@@ -77,14 +56,14 @@ def _term_counts(tokens: Sequence[bytes]) -> Counter:
     return Counter([*tokens, *map(b" ".join, pairwise(tokens))])
 
 
-def _plain(tokens: Sequence[bytes]) -> set[bytes]:
+def _plain(tokens: Iterable[bytes]) -> set[bytes]:
     """The distinct tokens, with version 2.0 as version 2."""
     return {token.removesuffix(b".0") for token in tokens}
 
 
 def _marks(name: str, tokens: Sequence[bytes]) -> set[bytes]:
     """The words and versions of a licence's identifier that its template has too."""
-    parts = [part for part in _tokens(name.encode().lower()) if not part.isdigit()]
+    parts = [part for part in tokens_of(name.encode()) if not part.isdigit()]
     return _plain(parts) & _plain(tokens)
 
 
@@ -94,15 +73,6 @@ def _tag(text: bytes) -> str | None:
     return found and re.sub(r"-only\b|-or-later\b|\+", "", found[1].decode())
 
 
-def _has_cue(passage: bytes) -> bool:
-    return any(cue in passage for cue in CUES)
-
-
-def _line_kind(line: bytes) -> tuple[bool, bool]:
-    """Whether a line has words, and whether it's a comment; a paragraph's lines agree in both."""
-    return bool(_TOKEN.search(line)), line.lstrip()[:1] in b"#/*;%"
-
-
 class TemplateIndex:
     """An inverted index of the unit TF-IDF vectors of ``(licence, wording)`` templates.
 
@@ -114,7 +84,7 @@ class TemplateIndex:
         if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_CHARS:
             raise InputError(f"Templates must have 1 to {MAX_TEMPLATE_CHARS:,} characters in all")
         self._licenses = [name for name, _ in templates]
-        worded = [_tokens(wording.encode().lower()) for _, wording in templates]
+        worded = [tokens_of(wording.encode()) for _, wording in templates]
         self._longest = max(map(len, worded))
         counts = list(map(_term_counts, worded))
         uses = {(term, name) for name, terms in zip(self._licenses, counts) for term in terms}
@@ -131,6 +101,19 @@ class TemplateIndex:
         self._postings = {term: [*map(np.array, zip(*found))] for term, found in postings.items()}
         self._marks = list(map(_marks, self._licenses, worded))
         self._is_notice = [len(tokens) >= MIN_NOTICE_WORDS for tokens in worded]
+        self._restricts = [bool(RESTRICTION.search(text.encode())) for _, text in templates]
+
+        # For each word, by template, the squared weights of the terms whose rarest word it is.
+        masses = defaultdict(lambda: np.zeros(len(templates)))
+        for term, (numbers, weights) in self._postings.items():
+            masses[max(term.split(), key=self._rarity.get)][numbers] += weights**2
+        self._masses = dict(masses)
+
+        self._name_words = defaultdict(set)
+        for name, tokens, is_notice in zip(self._licenses, worded, self._is_notice):
+            self._name_words[name] |= set() if is_notice else _plain(tokens)
+        users = Counter(word for words in self._name_words.values() for word in words)
+        self._telling = {word for word, n in users.items() if 2 * n <= len(self._name_words)}
 
     def _weights(self, counts: Counter) -> dict[bytes, float]:
         rarity, unseen = self._rarity, self._unseen
@@ -146,74 +129,82 @@ class TemplateIndex:
                 products[templates] += weight * weights
         return products / (math.hypot(*vector.values()) or 1)
 
-    def _passages(self, text: bytes, is_license_file: bool) -> Iterator[tuple[range, list[bytes]]]:
-        """A licence file whole; and each sentence, line and run of paragraphs from a cue on."""
-        lines = text.split(b"\n")
-        if is_license_file:
-            yield range(len(lines)), _tokens(text)
-        for line, at in {line: at for at, line in enumerate(lines) if _has_cue(line)}.items():
-            sentences = dict.fromkeys([line, *re.split(rb"(?<=[.!?])\s", line)])
-            for sentence in filter(_has_cue, sentences):
-                yield range(at, at + 1), _tokens(sentence)
-                if opening := _STATEMENT_OPENING.search(sentence, 1):
-                    yield range(at, at + 1), _tokens(sentence[opening.start() :])
-
-        kinds = groupby(range(len(lines)), lambda at: _line_kind(lines[at]))
-        places = [list(group) for (has_words, _), group in kinds if has_words]
-        paragraphs = [b" ".join(lines[at] for at in group) for group in places]
-        worded = list(map(_tokens, paragraphs))
-        for start in (n for n, paragraph in enumerate(paragraphs) if _has_cue(paragraph)):
-            run: list[bytes] = []
-            for last in range(start, len(worded)):
-                run = run + worded[last]
-                yield range(places[start][0], places[last][-1] + 1), run
-                if len(run) >= self._longest:
-                    break
-
-    def _matches(self, text: bytes, is_license_file: bool, min_cosine: float) -> Iterator[_Match]:
-        """Each passage's nearest template, among those whose name and version it has.
-
-        Notices of different licences can differ in nothing else, which hardly moves the cosine.
+    def can_match(self, tokens: Sequence[bytes], min_cosine: float) -> bool:
+        """False only if no passage made of these tokens can fit a template at ``min_cosine``.
+
+        A cosine is at most the norm of that part of the template whose terms the passage has.
+        """
+        words = set(tokens)
+        present = sum(map(self._masses.get, words.intersection(self._masses)), np.zeros(1))
+        near = np.flatnonzero(present >= min_cosine**2 - 1e-9)
+        words = _plain(words) if len(near) else words
+        return any(self._marks[template] <= words for template in near)
+
+    def _fits(self, template: int, passage: Passage, wording: Wording) -> bool:
+        """Whether a passage near a template states that licence, and not one that is worded alike.
+
+        It must have the licence's name and version, which hardly move the cosine. A short statement
+        must also have no word of another licence's name, and stand in no doubtful sentence.
         """
-        for lines, tokens in self._passages(text, is_license_file):
-            cosines = self.cosines(tokens)
-            near = np.flatnonzero(cosines >= min_cosine)
-            if named := [number for number in near if self._marks[number] <= _plain(tokens)]:
-                nearest = max(named, key=cosines.__getitem__)
-                yield _Match(nearest, min(1.0, float(cosines[nearest])), lines)
-
-    def _strength(self, found: _Match) -> tuple:
-        is_grant = self._licenses[found.template] != PROPRIETARY
-        return is_grant, found.cosine * self._norms[found.template], -found.template
-
-    def _chosen(self, matches: Iterator[_Match]) -> list[_Match]:
-        """The strongest match, and then each full notice on lines that no stronger one has."""
-        chosen, taken = [], set()
-        for found in sorted(matches, key=self._strength, reverse=True):
-            if not chosen or self._is_notice[found.template] and taken.isdisjoint(found.lines):
+        words, name = _plain(passage.tokens), self._licenses[template]
+        is_named = self._marks[template] <= words
+        if self._is_notice[template] or name == PROPRIETARY:
+            return is_named
+        is_plain = self._restricts[template] or not wording.is_doubtful(passage)
+        return is_named and is_plain and words & self._telling <= self._name_words[name]
+
+    def _matches(self, wording: Wording, whole: bool, min_cosine: float) -> list[_Match]:
+        """Each passage's nearest template among those that fit it, by falling matched weight."""
+        found = []
+        for passage in wording.passages(self._longest, whole):
+            if self.can_match(passage.tokens, min_cosine):
+                cosines = np.minimum(self.cosines(passage.tokens), 1)
+                near = np.flatnonzero(cosines >= min_cosine)
+                if fitting := [number for number in near if self._fits(number, passage, wording)]:
+                    best = max(fitting, key=cosines.__getitem__)
+                    found.append(_Match(self._licenses[best], best, float(cosines[best]), passage))
+        return sorted(found, key=self._weakness)
+
+    def _weakness(self, found: _Match) -> tuple[float, int]:
+        return -found.cosine * self._norms[found.template], found.template
+
+    def _stated(self, matches: list[_Match], taken: bytearray, with_grants: bool) -> list[_Match]:
+        """The notices and grants that overlap no stronger one. Their bytes are marked ``taken``."""
+        chosen = []
+        for found in matches:
+            start, end, _, grant = found.passage
+            counts = self._is_notice[found.template] or with_grants and grant is not None
+            if counts and 1 not in taken[start:end]:
                 chosen.append(found)
-                taken.update(found.lines)
+                start = start if grant is None else min(start, grant)
+                taken[start:end] = b"\1" * (end - start)
         return chosen
 
     def match(self, text: bytes, is_license_file: bool, min_cosine: float) -> tuple:
         """The licences that a whole text states and the strongest match's cosine, or two nulls.
 
-        A match is as strong as its matched weight, so a full notice beats a passing mention, and
-        any grant beats "all rights reserved". Several full notices are joined by AND. Outside
-        licence files, an SPDX tag is exact and overrules mentions. A grant that nothing identifies
-        gives NOASSERTION.
+        Full notices and the text's own grants count, joined by AND. A grant that nothing
+        identifies, that is denied or narrowed, or that is about another work gives NOASSERTION.
+        Failing these, "all rights reserved" counts before a licence's bare name, and in a licence
+        file after it. Outside licence files, an SPDX tag is exact and overrules all but notices.
         """
-        lowered = text.lower()
-        if not (is_license_file or _has_cue(lowered)):
+        tag = None if is_license_file else _tag(text)
+        if not (tag or has_grant(text) or self.can_match(tokens_of(text), min_cosine)):
             return None, None
-        chosen = self._chosen(self._matches(lowered, is_license_file, min_cosine))
-        names = {self._licenses[found.template] for found in chosen}
-        if not is_license_file and (tag := _tag(text)):
-            notices = {self._licenses[number] for number, *_ in chosen if self._is_notice[number]}
-            others = notices.difference(re.split("[ ()]", tag))
+        wording, taken = Wording(text), bytearray(len(text))
+        matches = self._matches(wording, is_license_file, min_cosine)
+        named = [found for found in matches if found.name != PROPRIETARY]
+        chosen = self._stated(named, taken, with_grants=not tag)
+        names = {found.name for found in chosen}
+        if tag:
+            others = names.difference(re.split("[ ()]", tag))
             names = {f"({tag})" if others and " OR " in tag else tag, *others}
-        elif names <= {PROPRIETARY} and _ANY_GRANT.search(lowered):
-            return UNKNOWN, None
+        # The full text of a licence speaks of many grants, and may name itself only in its title.
+        elif not (is_license_file and named or all(taken[at] for at in wording.grants)):
+            names.add(UNKNOWN)
+        if matches and not names:
+            chosen = [max(matches, key=lambda own: (own.name != PROPRIETARY) == is_license_file)]
+            names = {chosen[0].name}
         return AND.join(sorted(names)) or None, chosen[0].cosine if chosen else None
 
 

@@ -5,6 +5,7 @@ The pages are made up, and the damaged archives are corrupted on purpose, for th
 
 import base64
 import hashlib
+import random
 import struct
 from collections import Counter
 
@@ -14,6 +15,8 @@ import zstandard
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of, uses
 from wearcast.llm import queries, queries_sql, warc
+from wearcast.sources import files
+from wearcast.validation import InputError
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -76,14 +79,14 @@ def test_pages_come_back_exactly_and_copies_become_revisits(spark, tmp_path):
     assert Counter(found) == Counter(expected(page_id, html) for page_id, _, html in rows)
     stored = rows_of(records, "archive", "offset", "payload")
     assert {row[2] for row in stored} == {None, *((row[2] or "").encode() for row in rows)}
-    streamed = warc.read_archives(spark, folder, max_loaded_bytes=0)
+    streamed = warc.read_archives(spark, folder, stream_above=0)
     assert rows_of(streamed, "archive", "offset", "payload") == stored
 
 
 def test_a_large_partition_becomes_several_archives_that_each_stand_alone(spark, tmp_path):
     rows = [(n, None, prose(n, 30_000 if n == 77 else 200)) for n in range(300)]
     folder, limit = tmp_path / "archives", 50_000
-    warc.write_archives(frame(spark, PAGES, rows).coalesce(1), str(folder), max_archive_bytes=limit)
+    warc.write_archives(frame(spark, PAGES, rows).coalesce(1), tmp_path, max_archive_bytes=limit)
 
     records = rows_of(warc.read_archives(spark, str(folder)), "archive", "payload")
     assert Counter(payload for _, payload in records) == Counter(row[2].encode() for row in rows)
@@ -92,6 +95,33 @@ def test_a_large_partition_becomes_several_archives_that_each_stand_alone(spark,
     assert all((folder / name).stat().st_size <= limit or n == 1 for name, n in counts.items())
 
 
+def test_a_stopped_or_thinned_write_is_refused_until_it_is_run_again(spark, tmp_path, monkeypatch):
+    pages = frame(spark, PAGES, [(n, None, prose(n, 50)) for n in range(250)]).repartition(4)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "write_json", lambda *_: 1 / 0)
+        warc.write_archives(pages, str(tmp_path))
+    with pytest.raises(InputError, match="incomplete"):
+        warc.read_archives(spark, str(tmp_path))
+
+    warc.write_archives(pages, str(tmp_path))
+    assert warc.read_archives(spark, str(tmp_path)).count() == 250
+    next(tmp_path.glob("archives/pages*")).write_bytes(b"")
+    with pytest.raises(InputError, match="incomplete"):
+        warc.read_archives(spark, str(tmp_path))
+    assert 0 < warc.read_archives(spark, str(tmp_path), strict=False).count() < 250
+
+
+def test_a_crawl_sized_archive_is_read_from_a_path_that_only_spark_opens(spark, tmp_path):
+    bodies = [random.Random(n).randbytes(700_000) for n in range(100)]
+    content = b"".join(zstandard.compress(record(body)) for body in bodies)
+    assert (tmp_path / "crawl.warc.zst").write_bytes(content) > 64 * 2**20
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.crawls.link./mounted", tmp_path.as_uri())
+    records = warc.read_archives(session, "viewfs://crawls/mounted")
+    found = rows_of(records, "offset", "payload_digest")
+    assert [digest for _, digest in found] == [hashlib.sha256(x).hexdigest() for x in bodies]
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     warc.write_archives(frame(spark, PAGES, []), str(tmp_path / "none"))
     assert warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "none"))).count() == 0
@@ -150,7 +180,7 @@ def test_the_sample_pages_match_sql_and_any_decoder_reads_their_archives(runs, d
     expected = database.sql(queries_sql.ARCHIVE_PAGES).df()
     assert_same_rows(runs[queries.archive_pages], expected)
     n_records = 0
-    for path in runs.folder(queries.archive_pages).glob("archives/*.warc.zst"):
+    for path in runs.folder(queries.archive_pages).glob("archives/pages.warc.zst*"):
         content = path.read_bytes()
         magic, size = struct.unpack_from("<II", content)
         decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content[8 : 8 + size]))

@@ -35,9 +35,9 @@ def chat_windows(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages as web ``archives``, and list each record as it is read back."""
-    folder = Outputs(spark, output_dir).path("archives")
-    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
-    return warc.resolve_revisits(warc.read_archives(spark, folder)).drop("url")
+    outputs = Outputs(spark, output_dir)
+    warc.write_archives(read_table(spark, data_dir, "pages"), outputs.folder)
+    return warc.resolve_revisits(warc.read_archives(spark, outputs.path("archives"))).drop("url")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

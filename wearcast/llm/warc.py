@@ -9,13 +9,14 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
 import zstandard
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.llm import warc_format
@@ -25,15 +26,18 @@ from wearcast.llm.warc_format import CorruptArchive, FrameReader
 from wearcast.operators.joins import lookup
 from wearcast.session import materialize
 from wearcast.sources import files
-from wearcast.validation import require_columns
+from wearcast.validation import InputError, require_columns
+
+# Spark's writer numbers the archives behind this name; a manifest beside them is written last.
+WRITTEN_NAME = "pages.warc.zst"
+MANIFEST = "archives.json"
 
-EXTENSION = ".warc.zst"
 PAGE_HEADER = "wearcast-page-id"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 MIN_REVISIT_BYTES = 100
 MAX_ARCHIVE_BYTES = 16 * 2**20
-MAX_LOADED_BYTES = 64 * 2**20
+PIECE_BYTES = 4 * 2**20
 DICTIONARY_BYTES = 32 * 2**10
 TRAINING_BYTES = 2**20
 
@@ -108,7 +112,7 @@ def write_archives(
     captured_at: datetime | None = None,
     max_archive_bytes: int = MAX_ARCHIVE_BYTES,
 ) -> None:
-    """Write a record for each ``(page_id, url, html)`` to archives in a new folder.
+    """Write a record for each ``(page_id, url, html)`` to the folder's ``archives``.
 
     Of equal payloads of at least ``min_revisit_bytes``, the smallest ``page_id`` is the response
     and the others are revisits without a payload. Rows that tie for it, repeated rows among them,
@@ -116,10 +120,11 @@ def write_archives(
     empty payload and a null url is ``about:blank``. Other columns are ignored, and an empty table
     gives a folder without records.
 
-    An archive exceeds ``max_archive_bytes`` only if its single record does, so partitions of any
-    size give archives that Spark can load. Its text writer commits them, one to a line: any of its
-    file systems will do, and a task that is run again leaves no second copy. The line ends in an
-    empty skippable frame, which readers of the format pass over.
+    An archive exceeds ``max_archive_bytes`` only if its single record does. Spark's text writer
+    commits the archives under their final names, one to a line: any of its file systems will do,
+    and a task that is run again leaves no second copy. The line ends in an empty skippable frame,
+    which readers of the format pass over. They count only once the manifest is written, and
+    writing again replaces them.
     """
     spark = pages.sparkSession
     require_columns(pages, ["page_id", "url", "html"], "the pages")
@@ -136,12 +141,34 @@ def write_archives(
     packed = partial(_archives, date=date, max_bytes=max_archive_bytes)
     archives = map_rows(marked, packed, "archive binary").select(F.col("archive").cast("string"))
 
-    writer = archives.write.option("maxRecordsPerFile", 1)
+    folder = files.child(folder, "archives")
+    options = {"maxRecordsPerFile": 1, "mapreduce.output.basename": WRITTEN_NAME}
+    writer = archives.write.mode("overwrite").options(**options)
     writer.text(folder, compression="none", lineSep=_PADDING.decode("ascii"))
-    for name in files.list_names(spark, folder):
-        if name.endswith(".txt"):
-            written = files.child(folder, name)
-            files.rename(spark, written, written.removesuffix(".txt") + EXTENSION)
+    totals = _written_totals(spark, folder).drop("folder").first()
+    files.write_json(spark, files.child(folder, MANIFEST), totals.asDict() if totals else {})
+
+
+def _listed(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def _folder() -> Column:
+    return F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+
+
+def _written_totals(spark: SparkSession, path: str) -> DataFrame:
+    written = _listed(spark, path, f"{WRITTEN_NAME}-*").where("length > 0").groupBy(_folder())
+    return written.agg(F.count("*").alias("archives"), F.sum("length").alias("bytes"))
+
+
+def _require_complete(spark: SparkSession, path: str) -> None:
+    """Stop unless each folder that ``write_archives`` wrote holds just what its manifest counts."""
+    totals = F.from_json(F.col("content").cast("string"), "archives bigint, bytes bigint")
+    declared = _listed(spark, path, MANIFEST).select(_folder(), F.inline(F.array(totals))).dropna()
+    both = _written_totals(spark, path).union(declared)
+    if odd := both.groupBy(both.columns).count().where("count = 1").first():
+        raise InputError(f"The archives in {odd.folder} are incomplete; write them again")
 
 
 def _record_fields(record: bytes) -> tuple:
@@ -166,45 +193,71 @@ def _records_of(stream: BinaryIO) -> Iterator[tuple]:
         yield frames.frame_offset, f"{error}; the rest is unreadable", *unknown
 
 
-def _opened(archive: str) -> BinaryIO:
+class _Pieces(io.RawIOBase):
+    """Consecutive pieces of a file as one stream."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)) and (piece := next(self._pieces, b"")):
+            self._current = io.BytesIO(piece)
+        return size
+
+
+def _opened(archive: str, pieces: Iterator[bytes | None]) -> BinaryIO:
+    if (first := next(pieces)) is not None:
+        return io.BufferedReader(_Pieces(chain([first], pieces)))
     system, path = FileSystem.from_uri(quote(archive, safe=":/@"))
     return system.open_input_stream(path, compression=None, buffer_size=2**20)
 
 
 def read_archives(
-    spark: SparkSession, path: str, strict: bool = True, max_loaded_bytes: int = MAX_LOADED_BYTES
+    spark: SparkSession, path: str, strict: bool = True, stream_above: int | None = None
 ) -> DataFrame:
     """One row of ``RECORD_SCHEMA`` for each record of the archives in or below ``path``.
 
     Every frame must hold exactly one record, with the required headers, its declared length and
-    its declared digests. Damage stops the job; if not ``strict``, it gives a row with only the
-    ``archive``, the frame's ``offset`` and the ``error``. The payload is the block without its HTTP
-    headers and chunked coding; revisits have none. An empty file or folder has no records.
-
-    Spark loads archives of up to ``max_loaded_bytes``. Larger ones are streamed frame by frame, so
-    they must lie on a file system that PyArrow can open as well.
+    its declared digests. Damage stops the job, and so does a folder whose writing was stopped or
+    that has lost an archive. If not ``strict``, all that is there is read, and damage gives a row
+    with only the ``archive``, the frame's ``offset`` and the ``error``. The payload is the block
+    without its HTTP headers and chunked coding; revisits have none. An empty file or folder has no
+    records.
+
+    Spark loads each archive, of up to 2 GB, from any of its file systems, and passes it on in
+    pieces. Where executors lack the memory for that and PyArrow can open the path too, archives of
+    more than ``stream_above`` bytes are streamed instead.
     """
-    listed = spark.read.load(path, "binaryFile", pathGlobFilter="*.zst", recursiveFileLookup=True)
-    is_small = F.col("length") <= max_loaded_bytes
-    loaded = listed.where(is_small).select("path", "content")
-    named = listed.where(~is_small).select("path", F.lit(None).cast("binary"))
-
-    def records(archives: Iterator[tuple]) -> Iterator[tuple]:
-        for archive, content in archives:
-            with _opened(archive) if content is None else io.BytesIO(content) as stream:
+    if strict and not files.is_file(spark, path):
+        _require_complete(spark, path)
+    listed = _listed(spark, path, f"{{*.zst,{WRITTEN_NAME}-*}}")
+    is_streamed = F.lit(False) if stream_above is None else F.col("length") > stream_above
+    starts = F.sequence(F.lit(1), F.greatest(F.length("content"), F.lit(1)), F.lit(PIECE_BYTES))
+    loaded = listed.where(~is_streamed).withColumn("start", F.explode(starts))
+    pieces = loaded.select("path", F.substring("content", "start", PIECE_BYTES))
+    named = listed.where(is_streamed).select("path", F.lit(None).cast("binary"))
+
+    def records(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for archive, own in groupby(rows, itemgetter(0)):
+            with _opened(archive, map(itemgetter(1), own)) as stream:
                 for offset, error, *fields in _records_of(stream):
                     if error and strict:
                         raise CorruptArchive(f"{archive} at byte {offset}: {error}")
                     yield archive, offset, error, *fields
 
-    return map_rows(loaded.union(named), records, RECORD_SCHEMA)
+    return map_rows(pieces.union(named), records, RECORD_SCHEMA)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The responses and revisits among ``records``, each with its full payload's size and digest.
 
     A revisit takes them from the response that it names, whose page becomes ``refers_to``; all
-    three are null if that response is absent. Payloads are dropped before the join.
+    three are null if that response is absent. Payloads are dropped before the join. Of several
+    responses with one record id, the smallest counts. Repeated records are all returned, other
+    columns are ignored, and no records give no rows.
     """
     headers = F.col("headers")
     described = materialize(

@@ -1,6 +1,8 @@
 """Quality rules against plain counting, a sorting version of the estimator, and labels."""
 
 import math
+import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -32,7 +34,8 @@ def concentrated(points, floors, support):
         distances = (offsets @ np.linalg.inv(scatter) * offsets).sum(axis=1)
         subset = points[np.argsort(distances)[: math.ceil(support * len(points))]]
         centre = subset.mean(axis=0)
-        scatter = inflation * np.cov(subset.T, bias=True) + np.diag(floors**2)
+        spreads, axes = np.linalg.eigh(inflation * np.cov((subset / floors).T, bias=True))
+        scatter = np.outer(floors, floors) * (axes @ np.diag(np.maximum(spreads, 1)) @ axes.T)
         if before - (before := np.linalg.slogdet(scatter)[1]) < mcd.MIN_GAIN:
             return centre, scatter
 
@@ -47,7 +50,8 @@ def test_the_estimate_ignores_a_third_of_outliers_and_matches_sorting(spark):
     inliers = rng.multivariate_normal([1, -2], [[1, 0.8], [0.8, 1]], 2_000)
     points = np.rint(np.vstack([inliers, rng.normal([6, -9], 0.5, (1_000, 2))]) * 1024) / 1024
     rows = [(1, point) for point in points.tolist()] + [(2, [3.0, 4.0])] * 60 + [(3, [0.0, 0.0])]
-    fitted = mcd.fit(frame(spark, "scope bigint, vector array<double>", rows), floors, 0.6, 50)
+    vectors = frame(spark, "scope bigint, vector array<double>", rows)
+    fitted = mcd.fit(vectors.selectExpr("*", "array(0.01D, 0.01D) AS noise"), 2, 0.6, 50)
     found = {row.scope: row for row in fitted.collect()}
 
     centre, scatter = concentrated(points, floors, 0.6)
@@ -71,6 +75,25 @@ def test_each_group_is_judged_by_its_own_habits(spark):
     verdicts = QualityRules().judge(documents(spark, rows)).collect()
     assert not any(row.base_failed for row in verdicts)
     assert sorted(row.doc_id for row in verdicts if not row.kept) == [200, 201, 202, 203]
+    assert Counter(row.judged_among for row in verdicts) == {"source": 129, "corpus": 2}
+
+
+def test_an_outlier_that_only_the_covariance_reveals_is_rejected(spark):
+    def text(seed, shouted, numbered):
+        # Made up for the test: words of five letters, some in capitals and some as numbers.
+        rng = random.Random(seed)
+        words = ["".join(rng.choices(string.ascii_lowercase, k=5)) for _ in range(1_000)]
+        words[:shouted] = map(str.upper, words[:shouted])
+        words[-numbered:] = (str(rng.randrange(10_000, 99_999)) for _ in range(numbered))
+        return " ".join(words)
+
+    amounts = range(50, 350, 3)
+    rows = [(n, text(n, n, n), "en", "together") for n in amounts]
+    rows += [(-n, text(-n, n, 50 + 37 * n % 300), "en", "apart") for n in amounts]
+    lopsided = text(0, 280, 120)
+    rows += [(1_000, lopsided, "en", "together"), (1_001, lopsided, "en", "apart")]
+    verdicts = QualityRules().judge(documents(spark, rows)).collect()
+    assert [row.doc_id for row in verdicts if not row.kept] == [1_000]
 
 
 def test_odd_rows_are_counted_and_filtered(spark):

@@ -3,8 +3,9 @@
 The estimate is the mean and covariance of that share of a group's rows whose covariance has the
 least determinant, so outliers can't drag it along. It is sought by concentration steps (Rousseeuw
 and Van Driessen, 1999) from the coordinate-wise median: refit to the rows nearest to the current
-estimate, until the determinant stops falling. A fixed diagonal is added, as in the regularized
-estimator of Boudt and others (2020), because many rows may tie in a coordinate.
+estimate, until the determinant stops falling. Many rows may tie in a coordinate, so no direction is
+allowed less spread than the noise with which the group's median row is measured. Wherever the rows
+spread more than that, their covariance stands as it is.
 
 No group is gathered or sorted. One step is one aggregation that sums moments in shells of distance,
 and the nearest shells make up the subset. Shells thin out towards the subset's last known edge,
@@ -14,7 +15,6 @@ where they tell distances 0.01% apart; the shell on the edge counts in part.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations_with_replacement
 
@@ -24,16 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions import sql
-from wearcast.functions.columns import doubles
 from wearcast.operators.joins import Dimension
+from wearcast.operators.reshape import aggregate
 from wearcast.session import materialize
 
 GRID = 1_024
 MIN_GAIN = 0.01
 
 _ESTIMATE = """
-    scope bigint, centre array<double>, whitener array<double>, log_determinant double,
-    edge double, gain double
+    scope bigint, centre array<double>, floors array<double>, whitener array<double>,
+    log_determinant double, edge double, gain double
 """
 
 
@@ -82,13 +82,13 @@ def _shells(rows: DataFrame, dimensions: int) -> DataFrame:
     shell = "floor(64 * asinh(300 * ln((distance + 1e-6) / (edge + 1e-6))))"
     return (
         rows.withColumn("distance", squared_distance(dimensions))
-        .groupBy("scope", "log_determinant", F.expr(shell).alias("shell"))
+        .groupBy("scope", "floors", "log_determinant", F.expr(shell).alias("shell"))
         .agg(F.max("distance").alias("edge"), F.expr(sql.array(sums)).alias("moments"))
     )
 
 
-def _refitted(shells: pa.Table, floors: np.ndarray, support: float, inflation: float) -> pa.Table:
-    shells = shells.sort_by("shell")
+def _refitted(shells: pa.Table, support: float, inflation: float) -> pa.Table:
+    shells, floors = shells.sort_by("shell"), np.array(shells["floors"][0].as_py())
     moments = np.array(shells["moments"].to_pylist())
     counts = moments[:, 0]
     size = math.ceil(support * counts.sum())
@@ -98,12 +98,15 @@ def _refitted(shells: pa.Table, floors: np.ndarray, support: float, inflation: f
     upper[np.triu_indices(len(upper))] = weights @ moments / size
     means = upper + np.triu(upper, 1).T
     centre = means[0, 1:]
-    scatter = inflation * (means[1:, 1:] - np.outer(centre, centre)) + np.diag(floors**2)
-    root = np.linalg.cholesky(scatter)
+    scatter = inflation * (means[1:, 1:] - np.outer(centre, centre))
+    units = np.outer(floors, floors)
+    spreads, axes = np.linalg.eigh(scatter / units)
+    root = np.linalg.cholesky(units * (axes * np.maximum(spreads, 1) @ axes.T))
     log_determinant = 2 * np.log(np.diag(root)).sum()
     estimate = {
         "scope": shells["scope"][0].as_py(),
         "centre": centre,
+        "floors": floors,
         "whitener": np.linalg.inv(root).ravel(),
         "log_determinant": log_determinant,
         "edge": shells["edge"][np.count_nonzero(weights) - 1].as_py(),
@@ -112,27 +115,35 @@ def _refitted(shells: pa.Table, floors: np.ndarray, support: float, inflation: f
     return pa.Table.from_pylist([estimate])
 
 
-def fit(rows: DataFrame, floors: Sequence[float], support: float, min_rows: int) -> DataFrame:
+def fit(rows: DataFrame, dimensions: int, support: float, min_rows: int) -> DataFrame:
     """The ``centre`` and ``whitener`` of each ``scope`` that has ``min_rows`` vectors ``on_grid``.
 
-    ``floors`` are the least standard deviations of the coordinates, and ``support`` is the share
-    of rows in the subset. A scope is done once a step lowers its determinant by under 1%; the
-    floors bound the determinant from below, so that must happen.
+    A row's ``noise`` holds the positive standard errors of its coordinates, and a scope's
+    ``floors`` are their medians, to two digits. ``support`` is the share of rows in the subset. A
+    scope is done once a step lowers its determinant by under 1%; the floors bound the determinant
+    from below, so that must happen.
     """
-    dimensions = len(floors)
     # The inner rows of a normal distribution spread less than all; this factor makes up for it.
     inflation = support / chi_square_share(chi_square_quantile(support, dimensions), dimensions + 2)
 
     def refit(shells: pa.Table) -> pa.Table:
-        return _refitted(shells, np.array(floors), support, inflation)
+        return _refitted(shells, support, inflation)
 
-    medians = F.expr(sql.array(f"median(vector[{i}])" for i in range(dimensions)))
-    by_floors = doubles(np.diag(1 / np.array(floors)).ravel())
+    def two_digits(value: str) -> str:
+        unit = f"pow(10, floor(log10({value})) - 1)"
+        return f"rint({value} / {unit}) * {unit}"
+
+    axes = range(dimensions)
+    start = {
+        "centre": sql.array(f"median(vector[{i}])" for i in axes),
+        "floors": sql.array(f"median({two_digits(f'noise[{i}]')})" for i in axes),
+        "n": "count(*)",
+    }
+    by_floors = F.expr(sql.array(f"{int(i == j)} / floors[{i}]" for i in axes for j in axes))
     estimates = materialize(
-        rows.groupBy("scope")
-        .agg(medians.alias("centre"), F.count("*").alias("n"))
+        aggregate(rows, ["scope"], start)
         .where(F.col("n") >= min_rows)
-        .select("scope", "centre", by_floors.alias("whitener"))
+        .select("scope", "centre", "floors", by_floors.alias("whitener"))
         .withColumns({"log_determinant": F.lit(math.inf), "edge": F.lit(1.0)})
     )
     finished = [estimates.limit(0)]
@@ -141,4 +152,4 @@ def fit(rows: DataFrame, floors: Sequence[float], support: float, min_rows: int)
         stepped = materialize(shells.groupBy("scope").applyInArrow(refit, _ESTIMATE))
         finished.append(stepped.where(F.col("gain") < MIN_GAIN).drop("gain"))
         estimates = stepped.where(F.col("gain") >= MIN_GAIN).drop("gain")
-    return reduce(DataFrame.unionByName, finished).select("scope", "centre", "whitener")
+    return reduce(DataFrame.unionByName, finished).select("scope", "centre", "floors", "whitener")

@@ -2,7 +2,8 @@
 
 Two fixed rules first fail texts that are too short or mostly repetition. The others become vectors
 of transformed statistics. Each language and source gets a robust estimate of where its vectors lie
-(``mcd``), and a document is rejected by its Mahalanobis distance from there. Only counts are stored and
+(``mcd``), and a document is rejected by its Mahalanobis distance from there. Where a group spreads
+less than the counting noise of its own texts, that noise stands in. Only counts are stored and
 aggregated for the estimates, and each document is then judged where it lies.
 """
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.functions.columns import texts
 from wearcast.llm import mcd
 from wearcast.llm.text import utf8
 from wearcast.operators.joins import Dimension, lookup
@@ -26,26 +28,27 @@ from wearcast.validation import require_columns
 SYMBOLS = b"#*$%&|<>"
 
 # The groups that get an estimate, from the narrowest to the widest.
-SCOPES = (("lang", "source"), ("lang",), ())
+SCOPES = {"source": ("lang", "source"), "language": ("lang",), "corpus": ()}
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 COUNTS = (*BASE_COUNTS, "n_lines", "n_letters", "n_capitals")
 
 
-def _share(part: str, whole: str) -> str:
-    """A share under the arcsine root, which gives small and large shares a like spread."""
-    return f"asin(sqrt(({part}) / greatest({whole}, 1)))"
+def _share(part: str, whole: str, trials: str | None = None) -> tuple[str, str]:
+    """Anscombe's arcsine root of a share, whose standard error depends only on the trials."""
+    angle = f"asin(sqrt(({part} + 3 / 8) / ({whole} + 3 / 4)))"
+    return angle, f"1 / sqrt(4 * {trials or whole} + 2)"
 
 
-# Each coordinate, with the spread that counts as ordinary even in a group that shows none.
-COORDINATES = {
-    "ln(word_chars / n_words)": 0.05,
-    _share("n_symbols", "word_chars"): 0.03,
-    _share("word_chars - n_letters", "word_chars"): 0.06,
-    _share("n_capitals", "n_letters"): 0.06,
-    _share("n_dup_lines", "n_lines"): 0.20,
-    _share("n_repeat_words", "n_words"): 0.15,
-}
+# Each coordinate with its standard error. Words are repeated a line at a time, and not one by one.
+COORDINATES = (
+    ("ln(word_chars / n_words)", "1 / sqrt(word_chars)"),
+    _share("n_symbols", "word_chars"),
+    _share("word_chars - n_letters", "word_chars"),
+    _share("n_capitals", "n_letters"),
+    _share("n_dup_lines", "n_lines"),
+    _share("n_repeat_words", "n_words", trials="n_lines"),
+)
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -86,8 +89,8 @@ def text_counts(text: str | Column) -> Column:
     """
 
     @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}>")
-    def counted(texts: pa.Array) -> pa.Array:
-        table = np.array([_counts(text.as_py()) for text in texts], np.int64)
+    def counted(batch: pa.Array) -> pa.Array:
+        table = np.array([_counts(text.as_py()) for text in batch], np.int64)
         return pa.StructArray.from_arrays(list(table.reshape(-1, len(COUNTS)).T), COUNTS)
 
     return counted(utf8(text))
@@ -95,7 +98,7 @@ def text_counts(text: str | Column) -> Column:
 
 def _scopes() -> Column:
     """A number for each of the ``SCOPES`` that a document belongs to."""
-    numbers = (F.xxhash64(F.to_json(F.struct(F.lit(len(by)), *by))) for by in SCOPES)
+    numbers = (F.xxhash64(F.to_json(F.struct(F.lit(len(by)), *by))) for by in SCOPES.values())
     return F.array(*numbers).alias("scopes")
 
 
@@ -124,13 +127,14 @@ class QualityRules:
             raise ValueError("Need 0.5 <= support <= 1, 0 < confidence < 1 and min_words > 0")
 
     def _with_vectors(self, counted: DataFrame) -> DataFrame:
-        """Unpack ``counts``; add ``base_failed`` and, for the rows that pass, their ``vector``."""
+        """Unpack ``counts``; add ``base_failed``, or else the ``vector`` and its ``noise``."""
         failed = (F.col("n_words") < self.min_words) | (
             100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
         )
-        vector = F.array(*(mcd.on_grid(F.expr(coordinate)) for coordinate in COORDINATES))
+        vector = F.when(~failed, F.array(*(mcd.on_grid(F.expr(x)) for x, _ in COORDINATES)))
+        noise = F.when(~failed, F.array(*(F.expr(error) for _, error in COORDINATES)))
         rows = counted.select("*", "counts.*")
-        return rows.withColumns({"base_failed": failed, "vector": F.when(~failed, vector)})
+        return rows.withColumns({"base_failed": failed, "vector": vector, "noise": noise})
 
     def _measured(self, docs: DataFrame) -> DataFrame:
         require_columns(docs, ["doc_id", "text", "lang", "source"], "the documents")
@@ -140,29 +144,35 @@ class QualityRules:
     def _estimates(self, measured: DataFrame) -> Dimension:
         """For each language and source, the estimate of the narrowest scope that has one."""
         passed = measured.where("NOT base_failed")
-        members = passed.select(F.explode("scopes").alias("scope"), "vector")
-        fitted = mcd.fit(members, list(COORDINATES.values()), self.support, self.min_documents)
+        members = passed.select(F.explode("scopes").alias("scope"), "vector", "noise")
+        fitted = mcd.fit(members, len(COORDINATES), self.support, self.min_documents)
         groups = passed.select("scopes").distinct()
         choices = groups.select("scopes", F.posexplode("scopes").alias("level", "scope"))
-        narrowest = F.min_by(F.struct("centre", "whitener"), "level").alias("estimate")
+        narrowest = F.min(F.struct("level", "centre", "floors", "whitener")).alias("estimate")
         chosen = lookup(choices, fitted, ["scope"]).groupBy("scopes").agg(narrowest)
         return Dimension(chosen.select("scopes", "estimate.*"), ["scopes"])
 
     def _with_verdicts(self, rows: DataFrame) -> DataFrame:
-        """Add ``distance`` and ``kept`` to rows that have their vector and their estimate."""
+        """Add ``distance`` and ``kept`` to rows that have their vector and their estimate.
+
+        A text that is shorter than its group's median is noisier, and may stray so much farther.
+        """
         cutoff = mcd.chi_square_quantile(self.confidence, len(COORDINATES)) ** 0.5
         is_ordinary = F.coalesce(F.col("distance") <= cutoff, F.lit(True))
-        rows = rows.withColumn("distance", F.sqrt(mcd.squared_distance(len(COORDINATES))))
+        leeway = F.expr("greatest(noise[0] / floors[0], 1)")
+        rows = rows.withColumn("distance", F.sqrt(mcd.squared_distance(len(COORDINATES))) / leeway)
         return rows.withColumn("kept", ~F.col("base_failed") & is_ordinary)
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``BASE_COUNTS``, ``base_failed``, ``kept`` and ``distance``.
 
-        No other column passes. The distance is null where no estimate applies.
+        ``judged_among`` names the scope of the estimate; it and the distance are null where none
+        applies. No other column passes.
         """
         measured = self._measured(docs)
         verdicts = self._with_verdicts(self._estimates(measured).attach(measured, "left"))
-        return verdicts.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "distance")
+        scope = F.when(~F.col("base_failed"), texts(SCOPES)[F.col("level")]).alias("judged_among")
+        return verdicts.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "distance", scope)
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that ``judge`` keeps, with all their columns.

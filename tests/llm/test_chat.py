@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import nulls_last, prose, with_clashing_columns
 from tests.support import frame, rows_of
-from wearcast.llm import bpe, chat, queries
+from wearcast.llm import bpe, chat, queries, queries_sql
 from wearcast.llm.chat import WindowBudget
 from wearcast.llm.token_counts import BYTE_RANKS, TokenCounter
 from wearcast.sources.tables import read_table
@@ -91,6 +91,16 @@ def test_a_long_conversation_is_shared_among_tasks_and_keeps_every_rule(scattere
     assert taken == 400 and read_back(windows) == digests_of(rows)
 
 
+@pytest.mark.parametrize(("max_tokens", "stretch_turns"), [(120, 7), (900, 4), (128_000, 100)])
+def test_the_windows_are_the_same_for_any_stretch(spark, max_tokens, stretch_turns):
+    turns = frame(spark, TURNS, dialogue(1, 600) + dialogue(2, 90)[1:] + dialogue(3, 4))
+
+    def windows(size):
+        return rows_of(chat.format_windows(turns, len, WindowBudget(max_tokens, 3, 150, size)))
+
+    assert windows(stretch_turns) == windows(1_000)
+
+
 @pytest.mark.parametrize("stretch_turns", [3, 512])
 def test_odd_rows_come_back_whole(spark, stretch_turns):
     rows = [
@@ -109,6 +119,7 @@ def test_an_empty_table_has_no_windows(spark):
     assert read_back(chat.format_windows(frame(spark, TURNS, []), len)) == {}
 
 
-def test_the_sample_conversations_come_back_whole(spark, data_dir):
+def test_the_sample_conversations_come_back_whole(spark, data_dir, database):
     turns = read_table(spark, str(data_dir), "conversations")
-    assert read_back(queries.chat_windows(turns)) == digests_of(turns.collect())
+    stated = {row[0]: row[1:] for row in database.sql(queries_sql.CONVERSATION_DIGESTS).fetchall()}
+    assert read_back(queries.chat_windows(turns)) == digests_of(turns.collect()) == stated

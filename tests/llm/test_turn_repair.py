@@ -38,7 +38,7 @@ def all_repairs(rows, initials="", inserts=2):
         ways.append((2, "D", rows[1:], "", 2))
         if fault != "blank":
             choices = (0, "K", role[0]), (1, "R", "u"), (1, "R", "a")
-            ways += [(cost + 5 * bool(fault), edit, rows[1:], new, 2) for cost, edit, new in choices]
+            ways += [(cost + 5 * bool(fault), edit, rows[1:], to, 2) for cost, edit, to in choices]
     for cost, edit, rest, new, left in ways:
         yield from ((cost + c, edit + a) for c, a in all_repairs(rest, initials + new, left))
 

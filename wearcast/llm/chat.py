@@ -10,27 +10,33 @@ import hashlib
 import pickle
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from functools import partial
+from itertools import accumulate, groupby, starmap
 from operator import itemgetter
 
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.llm.batches import map_rows, shared
+from wearcast.llm.stretches import STRETCH, Carry, by_length, conversation
 from wearcast.llm.text import or_empty
-from wearcast.operators.joins import Dimension
 from wearcast.operators.ordering import ranked
+from wearcast.session import materialize
 from wearcast.validation import InputError, require_columns
 
 SYSTEM, ASSISTANT = "system", "assistant"
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 
-WINDOW_SCHEMA = """
+# Counts the tokens of a formatted turn, from its role and text.
+TurnCounter = Callable[[str, str], int]
+
+_WINDOWS = """
     conv_id bigint, conversation_turns bigint, first_turn bigint, n_new int, n_repeated int,
-    n_tokens bigint, over_budget boolean, text string, loss_spans array<struct<start:int,end:int>>
+    n_tokens bigint, text string, loss_spans array<struct<start:int,end:int>>
 """
 DIGEST_SCHEMA = """
     conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
@@ -42,8 +48,8 @@ DIGEST_SCHEMA = """
 class WindowBudget:
     """The size of a window, and how much of it may repeat the turns just before.
 
-    A window also ends after every ``stretch_turns`` turns, so that the stretches of a very long
-    conversation can be formatted by different tasks.
+    A very long conversation is shared among tasks in stretches of ``stretch_turns`` turns. That
+    changes no window.
     """
 
     max_tokens: int = 2_048
@@ -52,8 +58,8 @@ class WindowBudget:
     stretch_turns: int = 512
 
     def __post_init__(self):
-        if not 0 <= self.history_turns < self.stretch_turns:
-            raise ValueError("history_turns must be at least 0 and below stretch_turns")
+        if not 0 <= self.history_turns < self.stretch_turns or self.stretch_turns < 2:
+            raise ValueError("Need 0 <= history_turns < stretch_turns, and stretch_turns >= 2")
 
 
 def escape(text: str) -> str:
@@ -75,71 +81,92 @@ def parse_turns(window: str) -> list[tuple[str, str]]:
     return [(unescape(head[1]), unescape(turn[head.end() :])) for head, turn in zip(found, turns)]
 
 
+def _span(
+    before: Sequence[int], start: int, has_system: bool, budget: WindowBudget
+) -> tuple[list[int], range, int]:
+    """The repeated and the new turns of the window that opens at ``start``, and its room left.
+
+    Both ends are found by bisecting ``before``, the prefix sums of the turns' tokens. History gives
+    way to the first new turn, which is taken even if it doesn't fit.
+    """
+    pinned = int(has_system and start > 0)
+    room = budget.max_tokens - before[pinned]
+    allowance = min(budget.history_tokens, room - before[start + 1] + before[start])
+    earliest = max(pinned, start - budget.history_turns)
+    first = bisect_left(before, before[start] - allowance, earliest, start)
+    end = bisect_right(before, before[first] + room, start + 2) - 1
+    repeated = [*range(pinned), *range(first, start)]
+    return repeated, range(start, end), before[first] + room - before[end]
+
+
 def choose_spans(
     tokens: Sequence[int], start: int, has_system: bool, budget: WindowBudget
 ) -> Iterator[tuple[list[int], range]]:
-    """The repeated and the new turns of each window, for the turns from ``start`` on.
-
-    Both ends of a span are found by bisecting the prefix sums of the turns' ``tokens``. History
-    gives way to the first new turn, which is taken even if it doesn't fit.
-    """
+    """The repeated and the new turns of each window, for the turns from ``start`` on."""
     before = [0, *accumulate(tokens)]
     while start < len(tokens):
-        pinned = int(has_system and start > 0)
-        room = budget.max_tokens - before[pinned]
-        allowance = min(budget.history_tokens, room - tokens[start])
-        earliest = max(pinned, start - budget.history_turns)
-        first = bisect_left(before, before[start] - allowance, earliest, start)
-        end = bisect_right(before, before[first] + room, start + 2) - 1
-        yield [*range(pinned), *range(first, start)], range(start, end)
-        start = end
+        repeated, new, _ = _span(before, start, has_system, budget)
+        yield repeated, new
+        start = new.stop
 
 
-def _stretches(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """The turns, each with its own ``stretch`` and again with every later one that borrows it.
+def _effect(
+    budget: WindowBudget, offset: int, borrowed: int, has_system: bool, tokens: Sequence[int]
+) -> tuple[int, list[tuple[int, ...]]]:
+    """A stretch's own tokens, and its *exits*: one for each turn that may open its first window.
 
-    Only conversations of several stretches need their turns numbered beforehand.
+    An exit has the tokens up to and with that turn, and then the room left in the stretch's last
+    window and that window's first turn. Turn ``borrowed`` is at ``offset`` in the conversation.
     """
-    size = budget.stretch_turns
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    rows = turns.select(
-        F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation"),
-        "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-    lengths = rows.groupBy("conversation").count()
-    long_ones = Dimension(lengths.where(F.col("count") > size).drop("count"), ["conversation"])
+    before, ends = [0, *accumulate(tokens)], {}
+    for start in reversed(range(borrowed, len(tokens))):
+        _, new, room = _span(before, start, has_system, budget)
+        ends[start] = ends.get(new.stop, (room, offset + start - borrowed))
+    own = [total - before[borrowed] for total in before]
+    openers = (at for at in sorted(ends) if own[at] <= budget.max_tokens)
+    return own[-1], [(own[at + 1], *ends[at]) for at in openers]
 
-    own = F.expr(f"(place - 1) div {size}")
-    borrower = F.expr(f"(place - 1 + {budget.history_turns}) div {size}")
-    last = F.expr(f"(group_size - 1) div {size}")
-    is_system = (F.col("place") == 1) & (F.col("role") == SYSTEM)
-    until = F.when(is_system, last).otherwise(F.least(borrower, last))
-    divided = ranked(long_ones.attach(rows, "left_semi"), ["conversation"], order).withColumn(
-        "stretch", F.explode(F.sequence(own, until))
-    )
-    whole = long_ones.attach(rows, "left_anti").withColumn("stretch", F.lit(0))
-    return whole.unionByName(divided, allowMissingColumns=True).select(
-        "conversation.id", "stretch", "group_size", "place", "turn", "role", "text"
-    )
+
+def _passed(effect: tuple, room: int, opened: int) -> tuple[int, int]:
+    """The open window after a stretch, from the one before it."""
+    total, exits = effect
+    if total <= room:
+        return room - total, opened
+    return exits[bisect_right(exits, room, key=itemgetter(0))][1:]
+
+
+def _chained(max_tokens: int, effects: Sequence[tuple]) -> tuple:
+    """The effect of consecutive stretches. No window leaves more room than ``max_tokens``."""
+    total, exits = effects[-1]
+    for earlier, own in effects[-2::-1]:
+        beyond = [(earlier + reach, *end) for reach, *end in exits]
+        exits = [(reach, *_passed((total, exits), *end)) for reach, *end in own] + beyond
+        del exits[bisect_right(exits, max_tokens, key=itemgetter(0)) + 1 :]
+        total += earlier
+    return total, exits
+
+
+def _handed_down(effects: Sequence[tuple], room: int, opened: int) -> Iterator[tuple[int, int]]:
+    return accumulate(effects[:-1], lambda state, own: _passed(own, *state), initial=(room, opened))
 
 
 def _packed(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Compress each run of adjacent turns of a stretch into one row, for a smaller shuffle."""
+    """Compress each run of adjacent turns of a conversation into one row, for a smaller shuffle."""
     compressor = zstandard.ZstdCompressor(level=1)
-    for stretch, run in groupby(rows, itemgetter(0, 1, 2)):
-        yield *stretch, compressor.compress(pickle.dumps([row[3:] for row in run]))
+    for conv_id, run in groupby(rows, itemgetter(0)):
+        yield conv_id, compressor.compress(pickle.dumps([row[1:] for row in run]))
 
 
 def _unpacked(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Each stretch of sorted ``_packed`` rows, with the places, roles and texts of its turns."""
+    """Each conversation of sorted ``_packed`` rows, with the role and text of its turns."""
     decompressor = zstandard.ZstdDecompressor()
-    for stretch, runs in groupby(rows, itemgetter(0, 1, 2)):
-        turns = (turn for *_, run in runs for turn in pickle.loads(decompressor.decompress(run)))
-        in_order = sorted((place, turn is None, turn, *said) for place, turn, *said in turns)
-        places, _, _, roles, texts = zip(*in_order)
-        yield *stretch, places, roles, texts
+    for conv_id, runs in groupby(rows, itemgetter(0)):
+        turns = (turn for _, run in runs for turn in pickle.loads(decompressor.decompress(run)))
+        yield conv_id, [row[2:] for row in sorted((turn[0] is None, *turn) for turn in turns)]
+
+
+def _written(role: str, text: str) -> tuple[str, str, str]:
+    return role, TURN_START + escape(role).replace(":", "\\:") + ROLE_END, escape(text)
 
 
 def _render(
@@ -156,6 +183,94 @@ def _render(
     return "".join(parts), spans
 
 
+def _pieces(
+    said: Sequence[tuple[str, str]], tokens: Sequence[int], spans: Iterable[tuple[list[int], range]]
+) -> Iterator[tuple]:
+    """For each span, its first new turn, ``n_new``, ``n_repeated``, tokens, text and loss."""
+    turns = list(starmap(_written, said))
+    for repeated, new in spans:
+        size = sum(tokens[number] for number in [*repeated, *new])
+        yield new.start, len(new), len(repeated), size, *_render(turns, repeated, new)
+
+
+def _whole(rows: DataFrame, count: TurnCounter, budget: WindowBudget) -> DataFrame:
+    """The windows of short conversations, in one shuffle."""
+
+    def windows(runs: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, said in _unpacked(runs):
+            tokens = list(starmap(count, said))
+            spans = choose_spans(tokens, 0, said[0][0] == SYSTEM, budget)
+            yield from ((conv_id, len(said), *piece) for piece in _pieces(said, tokens, spans))
+
+    turns = rows.select("conversation.id", "turn", "role", "text")
+    runs = map_rows(turns, _packed, "conv_id bigint, turns binary")
+    return map_rows(runs.repartition("conv_id").sortWithinPartitions("conv_id"), windows, _WINDOWS)
+
+
+def _stretches(rows: DataFrame, count: TurnCounter, budget: WindowBudget) -> DataFrame:
+    """Each stretch's counted ``turns``: first those that it borrows to repeat, and then its own."""
+
+    @F.arrow_udf("bigint")
+    def counted(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array(map(count, roles.to_pylist(), texts.to_pylist()), pa.int64())
+
+    size = budget.stretch_turns
+    own = F.expr(f"(place - 1) div {size}")
+    borrower = F.expr(f"(place - 1 + {budget.history_turns}) div {size}")
+    last = F.expr(f"(group_size - 1) div {size}")
+    is_system = (F.col("place") == 1) & (F.col("role") == SYSTEM)
+    until = F.when(is_system, last).otherwise(F.least(borrower, last))
+    turn = F.struct("place", "tokens", "role", "text")
+    return materialize(
+        ranked(rows, ["conversation"], [F.asc_nulls_last("turn"), "role", "text"])
+        .withColumn("tokens", counted.asNondeterministic()("role", "text"))
+        .withColumn("stretch", F.explode(F.sequence(own, until)))
+        .groupBy(*STRETCH, "group_size")
+        .agg(
+            F.count_if(own < F.col("stretch")).alias("borrowed"),
+            F.any_value(F.col("stretch") * size).alias("offset"),
+            F.bool_or(is_system).alias("has_system"),
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+        )
+    )
+
+
+def _divided(stretches: DataFrame, longest: int, budget: WindowBudget) -> DataFrame:
+    """The windows of long conversations.
+
+    Each stretch learns the ``room`` that is left in the window ``opened`` before it, and formats
+    its pieces of windows. The pieces of a window are then joined.
+    """
+
+    def pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *head, room, opened, offset, borrowed, has_system, tokens, roles, texts in rows:
+            start = borrowed + bisect_right(list(accumulate(tokens[borrowed:])), room)
+            spans = [([], range(borrowed, start))] * (start > borrowed)
+            spans += choose_spans(tokens, start, has_system, budget)
+            for at, *piece in _pieces(list(zip(roles, texts)), tokens, spans):
+                yield *head, opened if at < start else offset + at - borrowed, *piece, offset
+
+    def joined(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for where, own in groupby(rows, itemgetter(0, 1, 2)):
+            *sizes, texts, losses, _ = zip(*(row[3:] for row in own))
+            loss = [
+                (shift + span["start"], shift + span["end"])
+                for shift, spans in zip(accumulate(map(len, texts), initial=0), losses)
+                for span in spans
+            ]
+            yield *where, *map(sum, sizes), "".join(texts), loss
+
+    size, counts = budget.stretch_turns, ["offset", "borrowed", "has_system", "turns.tokens"]
+    chain, effect = partial(_chained, budget.max_tokens), partial(_effect, budget)
+    carry = Carry({"room": -1, "opened": 0}, chain, _handed_down, size)
+    entered = carry.through(stretches, -(-longest // size), effect, *counts).select(
+        "conversation.id", "group_size", "room", "opened", *counts, "turns.role", "turns.text"
+    )
+    window = ["conv_id", "first_turn"]
+    parts = map_rows(entered, pieces, f"{_WINDOWS}, offset bigint").repartition(*window)
+    return map_rows(parts.sortWithinPartitions(*window, "offset"), joined, _WINDOWS)
+
+
 def format_windows(
     turns: DataFrame, count_tokens: Callable[[str], int], budget: WindowBudget = WindowBudget()
 ) -> DataFrame:
@@ -175,28 +290,17 @@ def format_windows(
     require_columns(turns, ["conv_id", "turn", "role", "text"], "the conversations")
     counter = shared(turns, count_tokens)
 
-    def windows(rows: Iterator[tuple]) -> Iterator[tuple]:
-        count = counter.value
-        for conv_id, stretch, length, places, roles, texts in _unpacked(rows):
-            offset = stretch * budget.stretch_turns
-            borrowed = bisect_right(places, offset) if stretch else 0
-            headings = [TURN_START + escape(role).replace(":", "\\:") + ROLE_END for role in roles]
-            written = list(zip(roles, headings, map(escape, texts)))
-            tokens = [count(heading + body + TURN_END) for _, heading, body in written]
-            has_system = roles[0] == SYSTEM and (not stretch or places[0] == 1)
-            for repeated, new in choose_spans(tokens, borrowed, has_system, budget):
-                size = sum(tokens[number] for number in [*repeated, *new])
-                where = (conv_id, length or len(roles), offset + new.start - borrowed)
-                sizes = (len(new), len(repeated), size, size > budget.max_tokens)
-                yield *where, *sizes, *_render(written, repeated, new)
-
-    runs = map_rows(
-        _stretches(turns, budget),
-        _packed,
-        "conv_id bigint, stretch bigint, length bigint, turns binary",
-    )
-    gathered = runs.repartition("conv_id", "stretch").sortWithinPartitions("conv_id", "stretch")
-    return map_rows(gathered, windows, WINDOW_SCHEMA)
+    def count(role: str, text: str) -> int:
+        return counter.value("".join(_written(role, text)[1:]) + TURN_END)
+
+    said = (or_empty(name).alias(name) for name in ("role", "text"))
+    rows = turns.select(conversation(), "turn", *said)
+    short, long, longest = by_length(rows, budget.stretch_turns)
+    windows = _whole(short, count, budget)
+    if longest:
+        windows = windows.union(_divided(_stretches(long, count, budget), longest, budget))
+    over_budget = (F.col("n_tokens") > budget.max_tokens).alias("over_budget")
+    return windows.select(*windows.columns[:-2], over_budget, "text", "loss_spans")
 
 
 def _read_back(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -228,6 +332,9 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     The digests show that formatting lost nothing and trains on nothing twice. A conversation of
     one window is digested before the shuffle. SHA-256 can't be computed in parts, so the windows
     of a longer one stream past a running hash.
+
+    Each window must come once, as ``format_windows`` gives it; then no two tie. A repeated window
+    counts again, other columns are ignored, and no windows give no rows.
     """
     needed = ["conv_id", "conversation_turns", "first_turn", "n_repeated", "text", "loss_spans"]
     parsed = map_rows(

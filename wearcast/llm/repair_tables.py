@@ -156,8 +156,8 @@ class BlockTables:
                 state = steps[-1].state
         if behind is not None:
             return cost - self.vectors[behind][state], steps
-        is_finished = (START, AFTER_ASSISTANT).__contains__
-        return cost, [*steps, *next(way for way, end in self._insertions(state) if is_finished(end))]
+        endings = (way for way, end in self._insertions(state) if end in (START, AFTER_ASSISTANT))
+        return cost, [*steps, *next(endings)]
 
 
 def chained(effects: Sequence[np.ndarray]) -> np.ndarray:
@@ -171,7 +171,7 @@ def chained(effects: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def borders_of(effects: Sequence[np.ndarray], state: int, behind: int) -> Iterator[tuple[int, int]]:
-    """The entry state of each consecutive run and the vector behind it, given those of the whole."""
+    """The entry state of each run and the vector behind it, given those of all runs together."""
     vectors = [behind]
     for effect in effects[:0:-1]:
         vectors.append(effect.item(vectors[-1], -1))

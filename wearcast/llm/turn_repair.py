@@ -23,8 +23,9 @@ from wearcast.functions import sql
 from wearcast.llm import repair_tables as tables
 from wearcast.llm.batches import arrow_schema, map_rows, shared
 from wearcast.llm.repair_tables import BlockTables, EditCosts
+from wearcast.llm.stretches import STRETCH, Carry, by_length, conversation
 from wearcast.llm.text import or_empty
-from wearcast.operators.joins import Dimension, lookup
+from wearcast.operators.joins import lookup
 from wearcast.operators.ordering import ranked
 from wearcast.session import materialize
 from wearcast.validation import require_columns
@@ -39,7 +40,9 @@ REPORT_SCHEMA = """
     cost bigint, audit string, repaired_sha256 string
 """
 
-_KEY = ["conversation", "stretch"]
+# The state in which a whole conversation is entered, and the cost vector behind it.
+_WHOLE = {"state": tables.START, "behind": tables.AT_END}
+
 _SYMBOLS = f"""
     transform(turns, t -> CASE WHEN t.fault IN ('blank', 'duplicate') THEN {tables.UNUSABLE} ELSE
         coalesce(nullif(array_position(split('{tables.INITIALS}', ''), left(t.role, 1)), 0) - 1,
@@ -80,18 +83,16 @@ class TurnRepair:
         require_columns(turns, ["conv_id", "turn", "role", "text"], "the conversations")
         blocks = shared(turns, BlockTables(self.costs, self.block_turns))
         rows = turns.select(
-            F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation"),
+            conversation(),
             F.col("turn").cast("long").alias("turn"),
             or_empty("role").alias("role"),
             or_empty("text").alias("text"),
         )
-        lengths = rows.groupBy("conversation").count()
-        long_ones = Dimension(lengths.where(F.col("count") > self.stretch_turns), ["conversation"])
-        longest = long_ones.rows.agg(F.max("count")).first()[0]
-        if not longest:
-            return _edited(_whole(rows), blocks)
-        short, long = (long_ones.attach(rows, how) for how in ("left_anti", "left_semi"))
-        return _edited(_whole(short).unionByName(self._divided(long, longest, blocks)), blocks)
+        short, long, longest = by_length(rows, self.stretch_turns)
+        stretches = _whole(short)
+        if longest:
+            stretches = stretches.unionByName(self._divided(long, longest, blocks))
+        return _edited(stretches, blocks)
 
     def _divided(self, rows: DataFrame, longest: int, blocks: Broadcast) -> DataFrame:
         """The stretches of long conversations, each with what it must know of the others."""
@@ -106,52 +107,10 @@ class TurnRepair:
                 "n_stretches": F.expr(f"(group_size - 1) div {self.stretch_turns} + 1"),
             }
         )
-        stretches = materialize(_gathered(marked, *_KEY, "n_stretches"))
-
-        def summarize(found: Iterator[tuple]) -> Iterator[tuple]:
-            return ((*key, blocks.value.effect(symbols).tobytes()) for *key, symbols in found)
-
-        effects = _keyed(stretches.selectExpr(*_KEY, _SYMBOLS), summarize, "effect binary")
-        borders = self._borders(effects, -(-longest // self.stretch_turns))
-        return stretches.join(borders.hint("merge"), _KEY)
-
-    def _borders(self, effects: DataFrame, most_stretches: int) -> DataFrame:
-        """The ``state`` in which each stretch is entered, and the cost vector ``behind`` it.
-
-        Effects are chained in groups, level by level, and the borders are handed down again.
-        """
-        group = F.expr(f"stretch div {self.stretch_turns}").alias("stretch")
-        members = F.sort_array(F.collect_list(F.struct("stretch", "effect")))["effect"]
-        groups = effects.groupBy("conversation", group).agg(members.alias("effects"))
-
-        def unpacked(parts: list[bytes]) -> list[np.ndarray]:
-            return [np.frombuffer(part, (np.int16, len(tables.STATES) + 1)) for part in parts]
-
-        def chain(found: Iterator[tuple]) -> Iterator[tuple]:
-            return ((*key, tables.chained(unpacked(parts)).tobytes()) for *key, parts in found)
-
-        def hand_down(found: Iterator[tuple]) -> Iterator[tuple]:
-            for conversation, number, parts, *outer in found:
-                inner = tables.borders_of(unpacked(parts), *outer)
-                for stretch, border in enumerate(inner, number * self.stretch_turns):
-                    yield conversation, stretch, *border
-
-        if most_stretches <= self.stretch_turns:
-            bordered = _from_start_to_end(groups)
-        else:
-            groups = materialize(groups)
-            most_groups = -(-most_stretches // self.stretch_turns)
-            above = self._borders(_keyed(groups, chain, "effect binary"), most_groups)
-            bordered = groups.join(above.hint("merge"), _KEY)
-        return _keyed(bordered, hand_down, "state int, behind int")
-
-
-def _keyed(frame: DataFrame, function, fields: str) -> DataFrame:
-    return map_rows(frame, function, f"conversation struct<id: bigint>, stretch bigint, {fields}")
-
-
-def _from_start_to_end(frame: DataFrame) -> DataFrame:
-    return frame.withColumns({"state": F.lit(tables.START), "behind": F.lit(tables.AT_END)})
+        stretches = materialize(_gathered(marked, *STRETCH, "n_stretches"))
+        carry = Carry(_WHOLE, tables.chained, tables.borders_of, self.stretch_turns)
+        most = -(-longest // self.stretch_turns)
+        return carry.through(stretches, most, lambda own: blocks.value.effect(own), _SYMBOLS)
 
 
 def _gathered(rows: DataFrame, *keys: str) -> DataFrame:
@@ -172,8 +131,9 @@ def _whole(rows: DataFrame) -> DataFrame:
     """Short conversations as single stretches, in one shuffle."""
     same = Window.partitionBy("conversation", "role", "text").orderBy("turn")
     marked = rows.repartition("conversation").withColumn("is_repeat", F.row_number().over(same) > 1)
-    gathered = _gathered(marked, "conversation")
-    return _from_start_to_end(gathered.selectExpr("*", "0L AS stretch", "1L AS n_stretches"))
+    alone = {"stretch": 0, "n_stretches": 1, **_WHOLE}
+    constants = {name: F.lit(value).cast("long") for name, value in alone.items()}
+    return _gathered(marked, "conversation").withColumns(constants)
 
 
 def _edited(stretches: DataFrame, blocks: Broadcast) -> DataFrame:
@@ -263,8 +223,7 @@ def repair_report(stretches: DataFrame) -> DataFrame:
     ]
     lines = "array_join(transform(repaired, t -> t.role || ':' || t.text), '\\n')"
     content = f"binary(if(n_stretches = 1, sha2({lines}, 256), {lines}))"
-    parts = stretches.selectExpr(
-        "conv_id", "stretch", "n_stretches = 1", end(1), end(-1), sql.array(counts), "audit", content
-    )
+    place = ["conv_id", "stretch", "n_stretches = 1"]
+    parts = stretches.selectExpr(*place, end(1), end(-1), sql.array(counts), "audit", content)
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "stretch")
     return map_rows(in_order, _merged, REPORT_SCHEMA)

@@ -1,14 +1,24 @@
 """Order MinHash against sorting once per order, and its response to edits."""
 
+import math
 import random
 from collections import Counter
+from itertools import batched
 
 import xxhash
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose, windows_of, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    windows_of,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import frame, rows_of
 from wearcast.llm.order_minhash import CHARACTERS, OrderMinHash, likeness, to_hex
+from wearcast.llm.revisions import compare_revisions
 from wearcast.llm.text import WORD
 
 
@@ -81,3 +91,22 @@ def test_the_plan_is_one_projection_even_of_an_empty_table(spark, capsys):
     signed.explain()
     plan = capsys.readouterr().out
     assert signed.count() == 0 and not any(step in plan for step in ("Python", "Exchange"))
+
+
+def test_both_likenesses_match_plain_signatures_of_odd_rows(scattered):
+    hasher = OrderMinHash(token_pattern=WORD)
+    rows = [(3 * n, f"{prose(0, 40 + 9 * n)} {prose(n, 12)}") for n in range(30)]
+    rows += [(100 + n // 2, text) for n, text in enumerate(ODD_TEXTS)] + [(None, "no id"), rows[7]]
+    docs = with_clashing_columns(documents(scattered, rows))
+    found = compare_revisions(docs, F.expr("text || ' ' || left(next_text, 40)"), hasher)
+
+    def near(*texts):
+        entries = (batched(plain_signature(text, hasher), 8) for text in texts)
+        return sum(a == b for a, b in zip(*entries)) / hasher.n_orders
+
+    ordered = sorted((math.inf if key is None else -key, text or "", key) for key, text in rows)
+    assert Counter(rows_of(found, "doc_id", "near_edited", "near_next")) == Counter(
+        (key, near(text, f"{text} {following[:40]}"), near(text, following))
+        for (_, text, key), (_, following, _) in zip(ordered, ordered[1:] + ordered[:1])
+    )
+    assert compare_revisions(docs.limit(0), F.col("text")).count() == 0

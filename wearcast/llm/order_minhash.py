@@ -59,7 +59,8 @@ def count_below(ascending: Column, bound: Column) -> Column:
 class OrderMinHash:
     """Signatures of ``n_orders`` entries, each made of ``tuple_size`` k-mers of ``k`` tokens.
 
-    Tokens are the matches of ``token_pattern``, such as ``WORDS`` or ``CHARACTERS``.
+    Tokens are the matches of ``token_pattern``, such as ``WORDS`` or ``CHARACTERS``. One edit
+    changes up to ``k`` k-mers, so texts of a sentence or so need a smaller ``k``, or characters.
     """
 
     k: int = 5

@@ -122,7 +122,7 @@ def base_counts(text):
 
 
 def cheapest_edits(rows, costs=(1, 2, 5, 5)):
-    """The cost, audit and result of repairing ``(role, text, fault)`` rows, by best-first search."""
+    """Cost, audit and result of repairing ``(role, text, fault)`` rows, by best-first search."""
     rerole, delete, insert, truncated = costs
     queue, seen = [(0, "", 0, ())], set()
     while True:

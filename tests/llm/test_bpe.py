@@ -18,7 +18,8 @@ from wearcast.llm.merges import Memo, MergeTable
 from wearcast.validation import InputError
 
 FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", " ", "  "]
-FRAGMENTS += ["\n", "\x1f", "\x85", "\xa0", "\u3000", "Σ", "İ", "\u0301", "\u0898\u0323", "7", "the"]
+FRAGMENTS += ["\n", "\x1f", "\x85", "\xa0", "\u3000", "Σ", "İ", "\u0301", "\u0898\u0323"]
+FRAGMENTS += ["7", "the"]
 
 
 @pytest.fixture(scope="module", params=[bpe.WORD_VOCABULARY, bpe.BYTE_VOCABULARY])

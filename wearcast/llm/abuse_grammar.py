@@ -23,7 +23,9 @@ WORD_CLASSES = {
     """,
     "harm": "kill murder hurt stab shoot strangle choke punch beat burn destroy hang torture die",
     "intent": "will shall gonna going should must deserve deserves hope go i'll we'll",
-    "target": "you you're you'll your yours yourself yourselves u ur he's she's they're him her them",
+    "target": """
+        you you're you'll your yours yourself yourselves u ur he's she's they're him her them
+    """,
     "negation": """
         not no never nobody neither nor hardly isn't aren't wasn't weren't ain't don't doesn't
         didn't won't wouldn't shouldn't can't cannot

@@ -128,7 +128,7 @@ class ToxicityLearner:
         texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
         texts = texts.withColumn("ticket", lottery("text"))
         majority = (F.avg(F.col("toxic").cast("int")) >= 0.5).alias("toxic")
-        by_id = labels.where(F.col("toxic").cast("double").isin(0, 1)).groupBy("doc_id").agg(majority)
+        by_id = labels.where("double(toxic) IN (0, 1)").groupBy("doc_id").agg(majority)
         by_text = lookup(texts.drop("text"), by_id, ["doc_id"]).groupBy("ticket").agg(majority)
         by_text = materialize(by_text)
         sizes = dict(by_text.groupBy("toxic").count().collect())
@@ -191,9 +191,10 @@ class ToxicityLearner:
         n_terms, n_arcs, n_seeds = len(terms), len(PRIOR_LOG_WEIGHTS), len(seed_terms())
         arcs_of_mask = np.arange(2**n_arcs)[:, None] >> np.arange(n_arcs) & 1
 
+        # The values are the terms' weights, the arcs' logarithms, the bias and the dilution.
         is_learnt = np.r_[np.arange(n_terms) >= n_seeds, np.zeros(n_arcs + 2, bool)]
-        prior = np.r_[np.full(n_terms, PRIOR_TERM_WEIGHT), *PRIOR_LOG_WEIGHTS.values(), PRIOR_BIAS, 0]
-        prior[is_learnt] = 0
+        seeded = np.where(is_learnt[:n_terms], 0, PRIOR_TERM_WEIGHT)
+        prior = np.r_[seeded, *PRIOR_LOG_WEIGHTS.values(), PRIOR_BIAS, 0]
         stiffness = np.r_[np.ones(n_terms), np.full(n_arcs, 4.0), 0.1, 4.0]
 
         def gradient(values: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of the documents.
+the last return the columns of the documents. Every stage reads texts of any length whole, passes
+other columns through whatever their names, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -35,29 +36,49 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive, or outliers in their language and source."""
+    """Drop documents that are short, repetitive, or outliers in their language and source.
+
+    Null and empty texts are too short. A null language or source is a group of its own, ids play no
+    part, and repeated rows stay or go together.
+    """
     return QualityRules().keep(docs)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of SimHash near duplicates."""
+    """Keep the document with the smallest id of each group of SimHash near duplicates.
+
+    Null and empty texts are copies of each other. A null id comes last. Of rows that tie for the
+    smallest id, repeated rows among them, exactly one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut from each text the passages that a document with a smaller id has."""
+    """Cut from each text the passages that a document with a smaller id has.
+
+    Every row stays, even if none of its text does. A null id comes last, and rows with equal ids,
+    repeated rows among them, cut nothing from each other. Null and empty texts have no passages.
+    """
     rest = F.struct(*columns_except(docs, "text")).alias("rest")
     cleaned = remove_repeated_passages(docs.select("doc_id", "text", rest))
     return _recounted(cleaned.select("text", "rest.*").select(*columns_except(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop, repeat and cut documents until each source has its share; repeats keep their id."""
+    """Drop, repeat and cut documents until each source has its share; repeats keep their id.
+
+    A null source is one of its own. Null and empty texts have no words to give. Repeated rows each
+    count, and rows that tie in the random order are interchangeable.
+    """
     return _recounted(CORPUS_MIX.apply(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids`` and their number."""
+    """Replace each text by its token ``ids`` and their number, ``n_tokens``.
+
+    These two replace any input columns of the same names. Null and empty texts have no tokens, and
+    repeated rows are all encoded.
+    """
     encoded = bpe.encode(docs, bpe.Tokenizer(bpe.vocabulary_path(bpe.WORD_VOCABULARY)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

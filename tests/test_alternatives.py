@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import frame, load, rows_of, to_pandas, uses
+from tests.support import frame, load, rows_of, uses
 from tests.test_training import STUMP
 from wearcast.functions.decisions import CANDIDATE_THRESHOLDS, Costs
 from wearcast.layout import FLEET_FEATURES, SPEC_COLUMNS, STUDY_LENGTH
@@ -40,13 +40,13 @@ def test_proportional_hazards_with_heavy_ties_across_blocks_and_batches(scattere
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     random = np.random.default_rng(0)
-    inputs = np.column_stack([random.normal(size=(500, 2)), random.random(500) < 0.02, np.ones(500)])
+    inputs = np.c_[random.normal(size=(500, 2)), random.random(500) < 0.02, np.ones(500)]
     lives = np.ceil(random.exponential(20 * np.exp(-inputs @ [1.5, -0.5, 5, 0])))
     times, repaired = np.minimum(lives, 25), lives <= 25
     rows = zip(range(500), times, repaired.astype(int), inputs.tolist())
-    studied = frame(session, "vehicle_id long, time double, repaired int, vector array<double>", rows)
+    schema = "vehicle_id long, time double, repaired int, vector array<double>"
 
-    coefficients, baseline = fit_cox(studied, 4)
+    coefficients, baseline = fit_cox(frame(session, schema, rows), 4)
     np.testing.assert_allclose(coefficients, plain_cox(inputs, times, repaired), atol=1e-9)
     hazards = np.exp(inputs @ coefficients)
     assert rows_of(baseline) == [
@@ -57,7 +57,7 @@ def test_proportional_hazards_with_heavy_ties_across_blocks_and_batches(scattere
 
 @pytest.mark.parametrize("n_studied", [0, 2])
 def test_without_repairs_no_vehicle_is_at_risk(spark, n_studied):
-    rows = [(0, 5.0, 0, 1.0, None, 2.0), (1, 9.0, 0, 3.0, None, None), (2, None, None, None, 1, 4.0)]
+    rows = [(0, 5, 0, 1, None, 2), (1, 9, 0, 3, None, None), (2, None, None, None, 1, 4)]
     schema = "vehicle_id long, time double, repaired int, x double, y double, age double"
     vehicles = frame(spark, schema, rows)
     model = SurvivalModel.fit(vehicles.where(f"vehicle_id < {n_studied}"), ["x", "y"], [])

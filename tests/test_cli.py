@@ -42,7 +42,8 @@ def run(spark, data_dir, tmp_path):
     """Run a command on the sample tables, and return its result."""
 
     def result_of(command):
-        assert cli.main([*command.split(), "--input", str(data_dir), "--output", str(tmp_path)]) == 0
+        folders = ["--input", str(data_dir), "--output", str(tmp_path)]
+        assert cli.main([*command.split(), *folders]) == 0
         return pd.read_parquet(tmp_path / "result")
 
     return result_of

@@ -23,7 +23,7 @@ def readouts():
     random = np.random.default_rng(0)
     times = np.sort(np.r_[random.integers(-20, 200, 150), random.integers(900, 990, 60)]) / 10
     rises = random.integers(0, 50, len(times))
-    rig = zip([1] * len(times), times, rises.cumsum() % 700, 2.0**40 + np.abs(times - 7) * 3 + rises)
+    rig = zip([1] * len(times), times, rises.cumsum() % 700, 2.0**40 + abs(times - 7) * 3 + rises)
     others = [(2, t, 5, None) for t in range(9)] + [(3, t // 2, t, INF) for t in range(10)]
     others += [(4, t, max(t, 3), NAN if t else 1) for t in range(7)]
     others += [(None, 1, 1, 1), (5, None, 1, 1), (1, NAN, 1, 1), (1, 3.05, None, 2.0**40)]

@@ -71,11 +71,12 @@ class _Likelihood:
         def derivatives(runs: Iterator[_Run]) -> Iterator[pa.RecordBatch]:
             passed, sums = 0.0, np.zeros((1 + width, width))
             for run in runs:
-                suffered = cumulative[run.batch["block"][0].as_py()] - passed - run.baseline.cumsum()
+                batch, times = run.batch, run.repairs > 0
+                suffered = cumulative[batch["block"][0].as_py()] - passed - run.baseline.cumsum()
                 passed += run.baseline.sum()
-                expected, times = run.hazards * suffered, run.repairs > 0
+                expected = run.hazards * suffered
                 means = run.at_risk[times, 1:] / run.at_risk[times, :1]
-                sums[0] += run.batch["repaired"].to_numpy() @ run.inputs - run.repairs[times] @ means
+                sums[0] += batch["repaired"].to_numpy() @ run.inputs - run.repairs[times] @ means
                 sums[1:] += (run.inputs.T * expected) @ run.inputs
                 sums[1:] -= (means.T * run.repairs[times]) @ means
             yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
@@ -92,8 +93,8 @@ class _Likelihood:
 
         def hazards(runs: Iterator[_Run]) -> Iterator[pa.RecordBatch]:
             for run in runs:
-                found = {"time": run.batch["time"], "n_repairs": run.repairs, "hazard": run.baseline}
-                yield pa.record_batch(found).filter(run.repairs > 0)
+                times = run.batch.select(["time", "n_repairs"])
+                yield times.append_column("hazard", run.baseline).filter(run.repairs > 0)
 
         return self._map(hazards, "time double, n_repairs bigint, hazard double")
 

@@ -88,7 +88,7 @@ def _gathered(steps: DataFrame, window: float) -> DataFrame:
         offsets = np.cumsum([0, *series.value_lengths().to_numpy()])
         spans = map(slice, offsets, offsets[1:])
         restarted, *rates = np.vstack([_series_rates(times[s], values[s], window) for s in spans]).T
-        columns = [times, values, restarted > 0, *(pa.array(own, from_pandas=True) for own in rates)]
+        columns = [times, values, restarted > 0, *(pa.array(x, mask=np.isnan(x)) for x in rates)]
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, names))
 
     points = F.sort_array(F.collect_list(F.struct(TIME, "value"))).alias("points")
@@ -120,7 +120,9 @@ def _divided(steps: DataFrame, window: float) -> DataFrame:
 
     # Going back in time, each row joins the block in which its window opens, and reads off its end.
     asking = headed.withColumns({"at": opening, "first": block(opening), "is_rise": F.lit(False)})
-    tails = headed.selectExpr(*series, *amounts, f"{TIME} AS at", "block AS first", "true AS is_rise")
+    tails = headed.selectExpr(
+        *series, *amounts, f"{TIME} AS at", "block AS first", "true AS is_rise"
+    )
     both = asking.drop(*amounts).unionByName(tails, allowMissingColumns=True)
     asked = accumulated(both, [*series, "first"], [F.desc("at"), "is_rise"], "tail")
     between = F.expr("if(first + 1 < block, first + 1, NULL)")
@@ -135,4 +137,5 @@ def _divided(steps: DataFrame, window: float) -> DataFrame:
 
     rise, gap = (sum(F.zeroifnull(part) for part in parts(name)) for name in ("rise", "gap"))
     rates = [F.try_divide(rise, gap), F.greatest(*parts("rate")), F.expr("life_rise / life_gap")]
-    return lookup(spanned, wholes, [*series, "between"], "left").withColumns(dict(zip(RATES, rates)))
+    covered = lookup(spanned, wholes, [*series, "between"], "left")
+    return covered.withColumns(dict(zip(RATES, rates)))

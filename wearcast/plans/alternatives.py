@@ -69,7 +69,7 @@ def challenge_stored_model(
     scored = inputs.in_split(fleet, "validation", "test")
     for name, model in models.items():
         scored = model.ensemble.score(scored, f"{name}_proba")
-    scored = materialize(scored.select(VEHICLE, SPLIT, "y_true", "stored_proba", "challenger_proba"))
+    scored = materialize(scored.select(VEHICLE, SPLIT, "y_true", *suffixed(models, ["proba"])))
 
     def judged(name: str, _: ModelBundle) -> DataFrame:
         return scored.where(is_labelled()).selectExpr(SPLIT, "y_true", f"{name}_proba AS y_proba")
@@ -77,7 +77,8 @@ def challenge_stored_model(
     costs = stored.costs.overridden(fn_cost, fp_cost)
     validation = inputs.in_split(_by_model(models, judged), "validation")
     cheapest = dict.fromkeys(models, (0, CANDIDATE_THRESHOLDS[0]))
-    for row in thresholds.sweep(validation, ["model_name"], costs=costs).where("place = 1").collect():
+    swept = thresholds.sweep(validation, ["model_name"], costs=costs)
+    for row in swept.where("place = 1").collect():
         cheapest[row.model_name] = row.cost, row.threshold
     winner = min(models, key=lambda name: cheapest[name][0])
     for name, (_, threshold) in cheapest.items():

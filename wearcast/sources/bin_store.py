@@ -81,7 +81,7 @@ class BinStore:
             return {}
         if not files.exists(self._spark, folder):
             raise InputError(f"{self._folder} has no record of its deliveries; use a new folder")
-        schema = "batch int, load_no int, version string"
-        records = self._spark.read.json(folder, schema, multiLine=True).where(f"batch < {committed}")
+        reader = self._spark.read.schema("batch int, load_no int, version string")
+        records = reader.json(folder, multiLine=True).where(F.col("batch") < committed)
         in_order = collect_bounded(records, MAX_DELIVERIES, "deliveries").sort_by("batch")
         return {record["load_no"]: record for record in in_order.to_pylist()}

@@ -46,14 +46,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
-def rename(spark: SparkSession, location: str, target: str) -> None:
-    """Give a file a name that is not yet taken."""
-    system, path = _resolve(spark, location)
-    _, target_path = _resolve(spark, target)
-    if system.exists(target_path) or not system.rename(path, target_path):
-        raise OSError(f"Could not rename {location} to {target}")
-
-
 def write_text(spark: SparkSession, location: str, content: str) -> None:
     """Write one UTF-8 file."""
     system, path = _resolve(spark, location)

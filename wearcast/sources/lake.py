@@ -87,10 +87,11 @@ class _Load:
         recorded = kept.union(literal_frame(spark, stale, _PARTITION_SCHEMA))
         self._write(PARTITIONS, recorded, [UPLOAD])
 
-        stamped = {name: rows.select("*", self._id(_content(name))) for name, rows in tables.items()}
+        stamped = {name: tables[name].select("*", self._id(_content(name))) for name in tables}
 
         def empty(upload: str, split: str, table: str) -> None:
-            folder = files.partition(spark, table_path(self.lake, table), split=split, upload=upload)
+            path = table_path(self.lake, table)
+            folder = files.partition(spark, path, split=split, upload=upload)
             stamped[table].drop(SPLIT, UPLOAD).limit(0).write.mode("overwrite").parquet(folder)
 
         def fill(table: str) -> None:

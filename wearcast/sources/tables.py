@@ -81,9 +81,10 @@ def deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
     if LOAD_ID in readouts.columns and is_lake(spark, data_dir):
         named = readouts.drop(UPLOAD).schema.add(UPLOAD, "string")
         readouts = spark.read.schema(named).parquet(table_path(data_dir, "readouts"))
-        reader = spark.read.schema(f"load_no int, {LOAD_ID} string, {UPLOAD} string, content string")
-        loads = reader.parquet(table_path(data_dir, LOADS)).where("content = 'tables'")
-        keys, listed = [UPLOAD, LOAD_ID], loads.withColumn("version", F.col(LOAD_ID))
+        fields = f"load_no int, {LOAD_ID} string, {UPLOAD} string, content string"
+        loads = spark.read.schema(fields).parquet(table_path(data_dir, LOADS))
+        listed = loads.where("content = 'tables'").withColumn("version", F.col(LOAD_ID))
+        keys = [UPLOAD, LOAD_ID]
     else:
         numbered = require_columns(readouts, ["load_no"], "readouts").dropna(subset="load_no")
         keys, listed = ["load_no"], numbered.groupBy("load_no").agg(F.count("*").alias("version"))

@@ -69,6 +69,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark drop the frame's shuffles now, and not at some later time.
+
+    For a series of large passes, whose shuffles would otherwise all stay on disk together.
+    """
+    stored = materialize(frame)
+    frame._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
 def without_estimates(stored: DataFrame) -> DataFrame:
     """A materialized frame that no longer carries the size estimate of the plan that made it.
 

@@ -52,24 +52,32 @@ def density_clusters(
     cells = Cells.fit(loose, points_per_pivot, tile_rows)
     located = cells.residents.unionByName(members, allowMissingColumns=True)
 
-    def search(seekers: DataFrame, hosts: DataFrame, one_per_ball: bool) -> tuple[DataFrame, ...]:
-        """What the balls' summaries decide, and the visits that are left to make."""
-        seekers = seekers.drop("cell", "span")
-        decided, undecided = balls.decide(seekers, hosts, one_per_ball)
-        return decided, cells.visitors(seekers, F.lit(float(radius))).unionByName(undecided)
+    decided = balls.decide(located, located)
+    fringe = balls.fringe(decided)
+
+    def visitors(seekers: DataFrame, decided: DataFrame) -> DataFrame:
+        """The visits that the balls' summaries leave to be made."""
+        visits = cells.visitors(seekers.drop("cell"), F.lit(float(radius)))
+        if fringe:
+            of_members = fringe.attach(visits.where("span IS NOT NULL"), "left_semi")
+            visits = visits.where("span IS NULL").unionByName(of_members)
+        to_rings = decided.withColumn("cell", F.explode("open_rings"))
+        return visits.union(to_rings.select(visits.columns))
 
-    decided, visitors = search(located, located, one_per_ball=False)
     counts = cells.meet(
-        visitors, located, partial(_count_near, radius=radius), f"{VEHICLE} bigint, n_near bigint"
+        visitors(located, decided),
+        located,
+        partial(_count_near, radius=radius),
+        f"{VEHICLE} bigint, n_near bigint",
     ).union(decided.select(VEHICLE, "n_sure"))
     graded = materialize(
         located.join(counts.groupBy(VEHICLE).agg(F.sum("n_near").alias("n_near")), VEHICLE)
     ).withColumn("is_core", F.col("n_near") >= min_points)
 
-    cores = graded.where("is_core")
-    decided, visitors = search(graded.where("n_near > copies"), cores, one_per_ball=True)
+    cores, seekers = graded.where("is_core"), graded.where("n_near > copies")
+    decided = balls.decide(seekers, cores, one_per_ball=True)
     links = cells.meet(
-        visitors,
+        visitors(seekers, decided),
         cores,
         partial(_link_to_cores, radius=radius),
         "a bigint, b bigint, between_cores boolean",

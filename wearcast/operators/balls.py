@@ -21,6 +21,7 @@ from wearcast.functions.distances import pair_distances, row_chunks, squared_dis
 from wearcast.functions.vectors import as_lists, as_matrix
 from wearcast.layout import VEHICLE
 from wearcast.operators.cells import TILE_ROWS, drawn_vectors, extent
+from wearcast.operators.joins import Dimension
 from wearcast.operators.pivot_tree import PivotTree
 from wearcast.session import materialize
 
@@ -95,15 +96,12 @@ class Balls:
         placed = materialize(placed)
         return placed.where("cell < 0"), placed.where("cell = 0").drop("cell", "span")
 
-    def decide(
-        self, seekers: DataFrame, hosts: DataFrame, one_per_ball: bool = False
-    ) -> tuple[DataFrame, DataFrame]:
-        """What the summaries of the members among the ``hosts`` settle, and what they leave open.
+    def decide(self, seekers: DataFrame, hosts: DataFrame, one_per_ball: bool = False) -> DataFrame:
+        """What the summaries of the members among the ``hosts`` settle for each seeker.
 
-        The first frame gives each seeker ``n_sure``, the ``copies`` in the rings that are wholly
-        near it, and ``sure_ids``, one of those hosts for each ball. The second has the seeker once
-        for each ``cell`` that it must still visit: with ``one_per_ball``, only in the balls that
-        gave it no id.
+        Adds ``n_sure``, the ``copies`` in the rings that are wholly near it, and ``sure_ids``, one
+        of those hosts for each ball. It must still visit its ``open_rings``: with ``one_per_ball``,
+        only those of the balls that gave it no id. Without any ball there are no rows.
         """
         copies = np.zeros((len(self.centres), MAX_RINGS), np.int64)
         firsts, spans = np.zeros_like(copies), np.zeros(copies.shape)
@@ -113,7 +111,7 @@ class Balls:
             for summary, values in zip((copies, firsts, spans), found):
                 summary.flat[~cells.to_numpy()] = values.to_numpy()
 
-        @F.arrow_udf("n_sure bigint, sure_ids array<bigint>, cells array<bigint>")
+        @F.arrow_udf("n_sure bigint, sure_ids array<bigint>, open_rings array<bigint>")
         def consult(vectors: pa.Array) -> pa.Array:
             rows, balls, away = self._nearby(vectors, 1.5 * self.radius)
             is_used, outer, away = copies[balls] > 0, spans[balls], away[:, None]
@@ -124,16 +122,21 @@ class Balls:
             n_sure = np.zeros(len(vectors), np.int64)
             np.add.at(n_sure, rows, (copies[balls] * has_all).sum(axis=1))
             innermost = firsts[balls, has_all.argmax(axis=1)]
+            cells = ~(balls[pairs] * MAX_RINGS + rings)
             found = {
                 "n_sure": n_sure,
                 "sure_ids": as_lists(rows[has_any], innermost[has_any], len(vectors)),
-                "cells": as_lists(rows[pairs], ~(balls[pairs] * MAX_RINGS + rings), len(vectors)),
+                "open_rings": as_lists(rows[pairs], cells, len(vectors)),
             }
             return pa.StructArray.from_arrays(list(found.values()), list(found))
 
         decided = seekers.withColumn("found", consult("vector")).select(*seekers.columns, "found.*")
-        decided = materialize(decided) if len(self.centres) else decided.limit(0)
-        return decided, decided.select(*seekers.columns, F.explode("cells").alias("cell"))
+        return materialize(decided) if len(self.centres) else decided.limit(0)
+
+    def fringe(self, decided: DataFrame) -> Dimension | None:
+        """The cells that have a loose point near some ball. Members need to visit no others."""
+        near = decided.where("cell >= 0 AND (n_sure > 0 OR size(open_rings) > 0)")
+        return Dimension(near.select("cell").distinct(), ["cell"]) if len(self.centres) else None
 
     def _nearby(self, vectors: pa.Array, reach: float) -> tuple[np.ndarray, ...]:
         """Pairs of a row and a ball, with their distance; among them all that are within reach."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -72,15 +72,13 @@ class _Load:
         writer = rows.hint("rebalance", *by).write.partitionBy(*by).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(self.lake, table))
 
-    def store(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the uploads' partitions of the tables, also those that now have no row.
+    def store(self, tables: Mapping[str, DataFrame], filled: DataFrame) -> None:
+        """Replace the uploads' partitions of the tables, also those that are no longer ``filled``.
 
         Every partition is recorded before it is first written. So the record, and not the other
         uploads' files, shows what an earlier or a stopped load has left to be emptied.
         """
         spark = self.manifest.sparkSession
-        places = (rows.select(UPLOAD, SPLIT, F.lit(name)) for name, rows in tables.items())
-        filled = reduce(DataFrame.union, places).toDF(*_PARTITION_KEYS).distinct()
         kept, stale = filled, []
         if files.exists(spark, table_path(self.lake, PARTITIONS)):
             kept, stale = self._compared_with_record(filled)
@@ -169,6 +167,17 @@ def _header_faults(headers: DataFrame) -> DataFrame:
     ).where("size(unmatched_columns) > 0 OR lacks_label")
 
 
+def _filled_partitions(report: DataFrame) -> DataFrame:
+    """The partitions that get rows from the reported files."""
+    table = F.map_from_arrays(texts(TABLE_OF_KIND), texts(TABLE_OF_KIND.values()))[F.col("kind")]
+    names = F.array(
+        F.when(F.expr("landed AND valid_rows > 0"), table),
+        F.when(F.col("rejected_rows") > 0, QUARANTINE),
+    )
+    named = report.select(UPLOAD, SPLIT, F.explode(F.array_compact(names)))
+    return named.toDF(*_PARTITION_KEYS).distinct()
+
+
 def land_uploads(lines: DataFrame, lake: str, raw_headers: bool = False) -> Landing:
     """Land the complete uploads and quarantine rejected lines.
 
@@ -188,7 +197,12 @@ def land_uploads(lines: DataFrame, lake: str, raw_headers: bool = False) -> Land
     manifest, readouts, others = concurrently(spark, preparations)
     audited = readouts.unionByName(others, allowMissingColumns=True)
     load = _Load(lake, manifest)
-    landed = Dimension(manifest.where("landed").select(UPLOAD, "load_no").distinct(), [UPLOAD])
+    numbers = manifest.where("landed").select(UPLOAD, "load_no").distinct()
+    statistics = uploads.file_statistics(audited, _FILE_KEYS)
+    described = manifest.drop("load_no").join(statistics, _FILE_KEYS, "left").fillna(0)
+    landed, report = concurrently(
+        spark, [partial(Dimension, numbers, [UPLOAD]), partial(materialize, described)]
+    )
 
     def accepted(kind: str) -> DataFrame:
         rows, added = (readouts, ["load_no"]) if kind == _READOUTS else (others, [])
@@ -197,11 +211,8 @@ def land_uploads(lines: DataFrame, lake: str, raw_headers: bool = False) -> Land
         return own.selectExpr(VEHICLE, *_COLUMNS[kind], *added, ORIGIN, SPLIT, UPLOAD)
 
     rejected = audited.where("rejected IS NOT NULL").select("rejected.*", SPLIT, UPLOAD)
-    load.store({TABLE_OF_KIND[kind]: accepted(kind) for kind in _COLUMNS} | {QUARANTINE: rejected})
+    tables = {TABLE_OF_KIND[kind]: accepted(kind) for kind in _COLUMNS} | {QUARANTINE: rejected}
+    load.store(tables, _filled_partitions(report))
     load.finish()
-    statistics = uploads.file_statistics(audited, _FILE_KEYS)
-    return Landing(
-        manifest.drop("load_no").join(statistics, _FILE_KEYS, "left").fillna(0),
-        manifest.where("NOT present").select(*_FILE_KEYS),
-        _header_faults(headers),
-    )
+    absent = manifest.where("NOT present").select(*_FILE_KEYS)
+    return Landing(report, absent, _header_faults(headers))

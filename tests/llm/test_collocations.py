@@ -62,7 +62,7 @@ def plain_collocations(rows, miner):
 
 @pytest.mark.parametrize(
     ("max_words", "min_count", "chunk_words", "max_cells"),
-    [(5, 1, 1, 2**20), (5, 3, 3, 1), (3, 2, 10**6, 2**20), (1, 2, 2, 2**20)],
+    [(5, 1, 1, 2**20), (5, 3, 3, 1), (7, 2, 10**6, 2**20), (1, 2, 2, 2**20)],
 )
 def test_every_occurrence_counts_once_for_any_parse_and_filter(
     spark, max_words, min_count, chunk_words, max_cells

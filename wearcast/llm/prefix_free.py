@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from wearcast.llm.batches import slices
 from wearcast.llm.text import utf8
-from wearcast.session import materialize, spread
+from wearcast.session import materialize_and_release, spread
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -137,7 +137,8 @@ def _marks(
 
 
 def _bloom_filter(phrases: DataFrame, length: int, max_cells: int) -> Broadcast:
-    """A filter of bounded size that passes all of these phrases, and few others until it fills."""
+    """A bounded filter that passes all phrases of this length, and few others until it fills."""
+    phrases = phrases.where(F.regexp_count(F.col("words").cast("string"), F.lit(" ")) == length)
     n_cells = min(phrases.count() // PHRASES_PER_CELL + 1, max_cells)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +147,7 @@ def _bloom_filter(phrases: DataFrame, length: int, max_cells: int) -> Broadcast:
             found = [each[words.firsts[:-1]] for each in _marks(part, words, length, n_cells)]
             yield pa.record_batch(found, names=["cell", "bits"])
 
-    marks = phrases.where("length(words) > 0").mapInArrow(mark, "cell int, bits bigint")
+    marks = phrases.mapInArrow(mark, "cell int, bits bigint")
     used, bits = marks.groupBy("cell").agg(F.bit_or("bits")).toArrow().columns
     cells = np.zeros(n_cells, np.int64)
     cells[used.to_numpy()] = bits.to_numpy()
@@ -154,23 +155,25 @@ def _bloom_filter(phrases: DataFrame, length: int, max_cells: int) -> Broadcast:
 
 
 def _phrase_counts(
-    dictionary: DataFrame, overlap: int, length: int, shorter: Broadcast | None
+    dictionary: DataFrame, overlap: int, lengths: range, parts: Broadcast | None
 ) -> DataFrame:
-    """Count the phrases of one length whose two ``shorter`` parts both pass that filter."""
+    """Count the phrases of these lengths whose ``parts``, one shorter, all pass that filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            words = _Words(part["words"].to_numpy(zero_copy_only=False))
-            is_wanted = (words.remaining > overlap) & words.are_unbroken(length)
-            if shorter:
-                cells, bits = _marks(part, words, length - 1, len(shorter.value))
-                passes = shorter.value[cells] & bits == bits
-                is_wanted &= passes & np.roll(passes, -1)
-            starts = np.flatnonzero(is_wanted)
-            rows = words.owners[starts]
-            weights = part["count"].to_numpy()[rows]
-            for size in (length,) if shorter else (0, length):
-                yield from _totals(part, rows, words.runs(starts, starts + size), weights)
+        for batch in slices(batches):
+            words = _Words(batch["words"].to_numpy(zero_copy_only=False))
+            is_wanted, passes = words.remaining > overlap, words.are_unbroken(1)
+            if parts:
+                cells, bits = _marks(batch, words, lengths[0] - 1, len(parts.value))
+                passes = parts.value[cells] & bits == bits
+            is_wanted &= passes
+            for shift, length in enumerate(lengths, 1):
+                if parts:
+                    is_wanted &= np.roll(passes, -shift) & words.are_unbroken(length)
+                starts = np.flatnonzero(is_wanted)
+                rows = words.owners[starts]
+                weights = batch["count"].to_numpy()[rows]
+                yield from _totals(batch, rows, words.runs(starts, starts + length), weights)
 
     return _summed(dictionary, count)
 
@@ -187,16 +190,20 @@ def frequent_phrases(
     A to Z are lower-cased, no phrase crosses one of ``PIECE_ENDS``, and overlapping occurrences all
     count. The empty phrase starts at every word, so its count is the language's number of words.
 
-    A phrase is no more frequent than its parts. So each length takes one pass over the dictionary,
-    and shuffles only the phrases whose parts pass a Bloom filter of the pass before. Once the
-    filter's ``max_cells`` are full, more is shuffled; the result is always the same.
+    A phrase is no more frequent than its parts. So each pass over the dictionary takes the next
+    lengths, and shuffles only the phrases whose parts pass a Bloom filter of the pass before. Once
+    the filter's ``max_cells`` are full, more is shuffled; the result is always the same.
     """
     overlap = max(max_words - 1, 1)
-    dictionary = materialize(chunk_dictionary(docs, overlap, chunk_words))
-    found: list[DataFrame] = []
-    for length in range(1, max_words + 1):
-        shorter = _bloom_filter(found[-1], length - 1, max_cells) if found else None
-        counts = _phrase_counts(dictionary, overlap, length, shorter)
-        found.append(materialize(counts.where(F.col("count") >= min_count)))
+    dictionary = materialize_and_release(chunk_dictionary(docs, overlap, chunk_words))
+    found, longest = [], 0
+    while longest < max_words:
+        parts = _bloom_filter(found[-1], longest, max_cells) if found else None
+        # Few long phrases have frequent parts, so several of their lengths can share a pass.
+        lengths = range(longest + 1, max(longest + 2, 2 * longest)) if found else range(2)
+        lengths = range(lengths.start, min(lengths.stop, max_words + 1))
+        counts = _phrase_counts(dictionary, overlap, lengths, parts)
+        found.append(materialize_and_release(counts.where(F.col("count") >= min_count)))
+        longest = lengths[-1]
     phrase = F.rtrim(F.col("words").cast("string")).alias("phrase")
     return reduce(DataFrame.union, found).select("lang", phrase, "count")

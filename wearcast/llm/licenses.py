@@ -103,10 +103,11 @@ class TemplateIndex:
         self._is_notice = [len(tokens) >= MIN_NOTICE_WORDS for tokens in worded]
         self._restricts = [bool(RESTRICTION.search(text.encode())) for _, text in templates]
 
-        # For each word, by template, the squared weights of the terms whose rarest word it is.
-        masses = defaultdict(lambda: np.zeros(len(templates)))
+        # The squared weight of each term, credited once to its rarer and once to its commoner word.
+        masses = defaultdict(lambda: np.zeros((2, len(templates))))
         for term, (numbers, weights) in self._postings.items():
-            masses[max(term.split(), key=self._rarity.get)][numbers] += weights**2
+            for side, pick in enumerate((max, min)):
+                masses[pick(term.split(), key=self._rarity.get)][side, numbers] += weights**2
         self._masses = dict(masses)
 
         self._name_words = defaultdict(set)
@@ -135,8 +136,8 @@ class TemplateIndex:
         A cosine is at most the norm of that part of the template whose terms the passage has.
         """
         words = set(tokens)
-        present = sum(map(self._masses.get, words.intersection(self._masses)), np.zeros(1))
-        near = np.flatnonzero(present >= min_cosine**2 - 1e-9)
+        present = sum(map(self._masses.get, words.intersection(self._masses)), np.zeros((2, 1)))
+        near = np.flatnonzero(present.min(axis=0) >= min_cosine**2 - 1e-9)
         words = _plain(words) if len(near) else words
         return any(self._marks[template] <= words for template in near)
 

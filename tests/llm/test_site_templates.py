@@ -100,7 +100,9 @@ WRAPPED = [
     '<div class="sidebar"><p>{c}</div><div id=comments><article><p>{d}</article></div>',
     f"<form><div class=menu>{{a}}</div><article>{BODY}</article><footer>{{b}}</footer></form>",
     f'<form><div class="page sidebar-left"><div class=menu>{{a}}</div><div>{BODY}</div></div>',
-    "<main><section><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</section><section>{5}</section></main>",
+    "<main><section id=intro><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</section>"
+    "<section id=discussion>{5}</section></main>",
+    f"<header><h1>{{a}}</h1></header><div class=text>{BODY}</div>",
 ]
 
 

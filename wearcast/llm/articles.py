@@ -29,9 +29,9 @@ _COMMENTS, _SLOT, _FURNITURE = (
     for words in (_COMMENT_WORDS, _SLOT_WORDS, f"{_SLOT_WORDS}|{_TOPIC_WORDS}")
 )
 # Classes that describe what an element has or is about, or name the article's own header.
+_ARTICLE_WORDS = "post|entry|article|story"
 _QUALIFIERS = re.compile(
-    r"(?<![a-z])(?:(?:has|with|without|no|tag|category|topic)[-_]|(?:post|entry|article|story)"
-    r"[-_]*head)\S*"
+    rf"(?<![a-z])(?:(?:has|with(out)?|no|tag|category|topic)[-_]|(?:{_ARTICLE_WORDS})[-_]*head)\S*"
 )
 
 
@@ -101,6 +101,7 @@ def furniture(page: list[Element], hidden: Collection[int]) -> set[int]:
         for number, (element, name) in enumerate(zip(page, names))
         if element.tag in SURROUNDINGS
         or element.tag == "form"
+        or (element.tag == "header" and not re.search(_ARTICLE_WORDS, element.label))
         or (name and element.tag not in HEADINGS and _FURNITURE.search(name))
     }
     headed = ancestors(page, (n for n, each in enumerate(page) if each.tag == "h1"))
@@ -186,12 +187,14 @@ def _core(page: list[Element], main: int, removed: Collection[int]) -> int:
     """
     headings = (n for n in outside(page, removed, main) if page[n].tag in HEADINGS)
     core = main
+
+    def kind(box: Element) -> tuple[str, str]:
+        return box.tag, "" if box.tag == "section" else box.label.partition("#")[0].strip()
+
     for number in sorted(n for n in ancestors(page, [next(headings, main)]) if n > main):
         box = page[number]
         others = (page[n] for n in page[core].children if isinstance(n, int) and n != number)
-        if 3 * box.prose <= 2 * page[main].prose or any(
-            (other.tag, other.label) == (box.tag, box.label) for other in others
-        ):
+        if 3 * box.prose <= 2 * page[main].prose or kind(box) in map(kind, others):
             break
         core = number
     return core

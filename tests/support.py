@@ -9,10 +9,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from wearcast.models.trees import LEAF, NODE
 from wearcast.session import literal_frame
 
 PARALLEL_JOBS = 4
 
+# A tree that raises an alarm unless the first feature is below 2.
+STUMP = np.array(
+    [(0, 2.0, 1, 2, False, 0, 1), (LEAF, 0, 0, 0, False, -1, 0), (LEAF, 0, 0, 0, False, 1, 0)], NODE
+)
+
 
 def uses(*jobs):
     """Mark a test as reading these jobs' results, so that they can be computed side by side."""

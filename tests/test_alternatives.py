@@ -5,8 +5,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import frame, load, rows_of, uses
-from tests.test_training import STUMP
+from tests.support import STUMP, frame, load, rows_of, uses
 from wearcast.functions.decisions import CANDIDATE_THRESHOLDS, Costs
 from wearcast.layout import FLEET_FEATURES, SPEC_COLUMNS, STUDY_LENGTH
 from wearcast.models import bundle

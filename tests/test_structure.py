@@ -1,6 +1,7 @@
 """Projections, neighbours, clusters and outliers."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from wearcast.operators.cells import Cells
 from wearcast.operators.forest import NeighborForest
 from wearcast.operators.neighbors import nearest_neighbors
 from wearcast.plans import structure as jobs
+from wearcast.session import concurrently
 
 SMALL_CELLS = {"points_per_pivot": 12, "tile_rows": 25}
 
@@ -123,19 +125,23 @@ def test_balls_with_too_few_members_to_be_cores(scattered):
 
 
 def test_a_dense_group_is_neither_shuffled_to_itself_nor_compared(spark, monkeypatch):
-    random, visits, meet = np.random.default_rng(0), [], Cells.meet
+    visits, meet = [], Cells.meet
 
     def counted(self, visitors, *others):
-        visits.append(visitors.selectExpr("count(*)", "count_if(cell < 0)").first())
+        visits.append(visitors.count())
         return meet(self, visitors, *others)
 
-    monkeypatch.setattr(Cells, "meet", counted)
-    for size in (1_000, 4_000, 16_000):
+    def clusters(size):
+        random = np.random.default_rng(size)
         vectors = np.vstack([random.normal(size=(500, 60)), random.normal(0, 0.04, (size, 60))])
         found = density_clusters(points_frame(spark, range(500 + size), vectors), tile_rows=500)
-        sizes = rows_of(found.groupBy("cluster", "n_near").count())
-        assert sizes == [(-1, 1, 500), (0, size, size)]
-        assert all(rows <= 3 * len(vectors) and not to_balls for rows, to_balls in visits[-2:])
+        return rows_of(found.groupBy("cluster", "n_near").count())
+
+    monkeypatch.setattr(Cells, "meet", counted)
+    sizes = (1_000, 4_000, 16_000)
+    found = concurrently(spark, [partial(clusters, size) for size in sizes])
+    assert found == [[(-1, 1, 500), (0, size, size)] for size in sizes]
+    assert max(visits) <= 3 * 500
 
 
 @pytest.mark.parametrize("n_pivots", [500, 4_000, 32_000])

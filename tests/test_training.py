@@ -7,13 +7,13 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import frame, load, rows_of, to_pandas, uses
+from tests.support import STUMP, frame, load, rows_of, to_pandas, uses
 from wearcast.functions.decisions import CANDIDATE_THRESHOLDS, Costs
 from wearcast.models import boosting, bundle, selection
 from wearcast.models.bundle import ModelBundle
 from wearcast.models.growth import BoostingSettings
 from wearcast.models.serving import decide
-from wearcast.models.trees import LEAF, NODE, TreeEnsemble
+from wearcast.models.trees import LEAF, TreeEnsemble
 from wearcast.operators.encoding import Flag
 from wearcast.plans import errors
 from wearcast.plans import training as jobs
@@ -21,9 +21,6 @@ from wearcast.sources.outputs import Outputs
 from wearcast.validation import InputError
 
 FEATURES = ["level", "gappy", "rare", "constant"]
-STUMP = np.array(
-    [(0, 2.0, 1, 2, False, 0, 1), (LEAF, 0, 0, 0, False, -1, 0), (LEAF, 0, 0, 0, False, 1, 0)], NODE
-)
 
 
 @pytest.fixture(scope="module")

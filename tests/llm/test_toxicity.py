@@ -24,6 +24,10 @@ ABUSIVE = [
     "That is not true, you moron.",
     "She said hello. You’re stupid.",
     'An open "quote\nYou clown.',
+    "I said you are an idiot.",
+    "You are not just a moron.",
+    "you stuuuupid l0ser",
+    "I will k1llll you",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -31,6 +35,9 @@ HARMLESS = [
     "I would never hurt you.",
     "The frost may kill your plants.",
     "Take the trash out.",
+    "You are not an id10t.",
+    "You are just not a fool.",
+    "I think she said you are a fool.",
     "The witness said that you are an idiot.",
     'The note read "I will kill you. You scum." and went to the police.',
 ]
@@ -66,6 +73,10 @@ def test_the_composed_machine_equals_its_five_parts_in_turn():
         ("He wrote, you are no fool", [{"insult", "targeted", "negated", "reported"}]),
         ("not that it is of any use to a fool", [{"insult"}]),
         ("pests kill crops", []),
+        ("we told them, f00ls", [{"insult"}]),
+        ("he said we called them fools", [{"insult", "targeted", "reported"}]),
+        ("not only a fool", [{"insult"}]),
+        ("n0 fool has 1337 goooals", [{"insult"}]),
     ],
 )
 def test_a_match_takes_the_weights_of_its_context(text, paths):
@@ -114,6 +125,17 @@ def test_labels_teach_the_weight_of_a_context(spark):
     assert model.log_weights["reported"] > 0
 
 
+def test_labels_without_contexts_or_threats_leave_the_grammar_in_force(spark):
+    sizes = [40, 200, 1_000, 3_000] * 25
+    examples = [(prose(n, size) + " idiot" * (size // 20), 1) for n, size in enumerate(sizes)]
+    for n, size in enumerate(sizes * 4):
+        examples.append((prose(-n, size) + " idiot" * (size // 600), 0))
+    model = ToxicityLearner(max_terms=0).fit(*labelled(spark, examples))
+    assert model.dilution > 0.3 and model.bias < -4
+    flagged = [s >= TOXIC_FROM for s in scores_of(model, spark, ABUSIVE + HARMLESS)]
+    assert flagged == [True] * len(ABUSIVE) + [False] * len(HARMLESS)
+
+
 @pytest.mark.parametrize("examples", [[], [("fine", 0)], [("same", 0), ("same", 1)]])
 def test_nothing_is_learnt_without_both_labels(spark, examples):
     assert ToxicityLearner().fit(*labelled(spark, examples)) == ToxicityModel()

@@ -30,6 +30,8 @@ WORD_CLASSES = {
         not no never nobody neither nor hardly isn't aren't wasn't weren't ain't don't doesn't
         didn't won't wouldn't shouldn't can't cannot
     """,
+    "limit": "only just merely",
+    "author": "i we i've we've",
     "report": "said says wrote writes told called claimed shouted posted reported quoted alleged",
     "quote": '" “ ” „ « »',
     "pause": ", ; : but because although",
@@ -38,7 +40,9 @@ WORD_CLASSES = {
 WORD, LINE, ABUSE = "word", "line", "abuse"
 SYMBOLS = (*WORD_CLASSES, WORD, LINE, ABUSE)
 CLAUSE_ENDS = frozenset({"quote", "pause", "stop", LINE})
-WEIGHED_CLASSES = ("insult", "harm")
+
+# The classes whose terms have weights, and the arc that marks each.
+WEIGHED_CLASSES = {"insult": "insult", "harm": "threat"}
 
 # The logarithms of the arcs' weights, before any labels are seen.
 PRIOR_LOG_WEIGHTS = {
@@ -57,6 +61,10 @@ CACHED_WORDS = 200_000
 
 _TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[.!?,;:\"“”„«»\n]")
 
+# Digits and the letters that they are written for, and a letter that is drawn out.
+_LOOKALIKES = str.maketrans("013457", "oieast")
+_DRAWN_OUT = re.compile(r"(.)\1\1+")
+
 
 def _insults(state: None, symbol: str) -> Arc:
     return Arc(state, ABUSE, ("insult",)) if symbol == "insult" else Arc(state, symbol)
@@ -79,20 +87,25 @@ def _targets(is_aimed: bool, symbol: str) -> Arc:
 
 
 def _negations(reach: int, symbol: str) -> Arc:
-    """A negation governs the next few words of its clause, and goes on over a run of abuse."""
+    """A negation governs the next few words of its clause, and goes on over a run of abuse.
+
+    A limit right after it, as in "not only", denies nothing.
+    """
     if symbol == ABUSE and reach:
         return Arc(reach, symbol, ("negated",))
-    if symbol in CLAUSE_ENDS:
+    if symbol in CLAUSE_ENDS or (symbol, reach) == ("limit", REACH):
         return Arc(0, symbol)
     return Arc(REACH if symbol == "negation" else max(reach - 1, 0), symbol)
 
 
 def _reports(state: str, symbol: str) -> Arc:
     """Speech is reported up to the sentence's end, or from a quotation mark to the next or the
-    line's end."""
+    line's end. What follows "I said" is still the author's own."""
     if symbol == "quote":
         return Arc("own" if state == "quoted" else "quoted", symbol)
-    if symbol == LINE or (symbol, state) == ("stop", "told"):
+    if (symbol, state) == ("author", "own"):
+        return Arc("author", symbol)
+    if symbol == LINE or state == "author" or (symbol, state) == ("stop", "told"):
         return Arc("own", symbol)
     if (symbol, state) == ("report", "own"):
         return Arc("told", symbol)
@@ -115,6 +128,14 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:length] + "*" for length in STEM_LENGTHS if length <= len(word))]
 
 
+def plain_spellings(word: str) -> list[str]:
+    """What a word with digits for letters, or with drawn-out letters, may stand for."""
+    if word.isalpha() and not _DRAWN_OUT.search(word):
+        return []
+    lettered = word if word.isdigit() else word.translate(_LOOKALIKES)
+    return [_DRAWN_OUT.sub(letters, lettered) for letters in (r"\1", r"\1\1")]
+
+
 def seed_terms() -> list[str]:
     """The insults and verbs of harm that are known without labels."""
     return [term for name in WEIGHED_CLASSES for term in WORD_CLASSES[name].split()]
@@ -137,7 +158,11 @@ class Grammar:
         self._symbols: dict[str, str] = {}
 
     def _terms(self, token: str) -> list[str]:
-        return [term for term in terms_of(token) if term in self._classes]
+        """The terms that match a token as it is, or else the abusive ones that it disguises."""
+        if terms := [term for term in terms_of(token) if term in self._classes]:
+            return terms
+        hidden = (term for word in plain_spellings(token) for term in terms_of(word))
+        return sorted({term for term in hidden if self._classes.get(term) in WEIGHED_CLASSES})
 
     def _classify(self, token: str) -> str:
         if len(self._symbols) >= CACHED_WORDS:

@@ -1,7 +1,7 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
 A match weighs its term's weight times those of the arcs on its path, and a clause the sum of its
-matches. A text's log-odds are a bias plus the sum of its clauses, which the text's length dilutes.
+matches. A text's log-odds are a bias plus the sum of its clauses, which a long text dilutes.
 Labels teach the grammar further insults, in any language, and all of these weights.
 """
 
@@ -21,6 +21,8 @@ from wearcast.functions.columns import lottery
 from wearcast.functions.vectors import sigmoid
 from wearcast.llm.abuse_grammar import (
     PRIOR_LOG_WEIGHTS,
+    WEIGHED_CLASSES,
+    WORD_CLASSES,
     Clause,
     Grammar,
     seed_terms,
@@ -49,6 +51,11 @@ SAME_TEXTS = 0.9
 FIT_STEPS = 400
 
 
+def _brevity(n_tokens: int | np.ndarray) -> float | np.ndarray:
+    """1 up to the usual length, so that shortness can't undo a negation, and less beyond it."""
+    return USUAL_TOKENS / np.maximum(n_tokens, USUAL_TOKENS)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The weights of the grammar. Those of ``ToxicityModel()`` need no labels, and suit English."""
@@ -61,7 +68,7 @@ class ToxicityModel:
     dilution: float = 0.0
 
     def weigh(self, clause: Clause) -> float:
-        """What a clause adds to the log-odds of a text of ``USUAL_TOKENS``."""
+        """What a clause adds to the log-odds of a text of up to ``USUAL_TOKENS``."""
         return sum(
             self.terms.get(term, 0.0) * math.exp(sum(map(self.log_weights.get, weights)))
             for term, weights in clause.matches
@@ -83,7 +90,7 @@ class ToxicityModel:
             tokens = tokens_of(text)
             clauses = list(grammar.clauses(tokens))
             weights = list(map(model.weigh, clauses))
-            margin = model.bias + sum(weights) * (USUAL_TOKENS / len(tokens)) ** model.dilution
+            margin = model.bias + sum(weights) * _brevity(len(tokens)) ** model.dilution
             return margin, len(clauses), clauses[np.argmax(weights)].text if clauses else None
 
         def scored(texts: pa.Array) -> list[pa.Array]:
@@ -184,7 +191,7 @@ class ToxicityLearner:
         the labels say nothing about them.
         """
         labels = found["toxic"].to_numpy()
-        brevity = np.log(USUAL_TOKENS / found["n_tokens"].to_numpy())
+        brevity = np.log(_brevity(found["n_tokens"].to_numpy()))
         matches = found["matches"].combine_chunks()
         rows = matches.value_parent_indices().to_numpy()
         places, masks, counts = (column.to_numpy() for column in matches.flatten().flatten())
@@ -219,7 +226,23 @@ class ToxicityLearner:
 
         *weights, bias, dilution = values.tolist()
         used = {term: weight for term, weight in zip(terms, weights) if weight > 0}
-        return ToxicityModel(used, dict(zip(PRIOR_LOG_WEIGHTS, weights[n_terms:])), bias, dilution)
+        logs = dict(zip(PRIOR_LOG_WEIGHTS, weights[n_terms:]))
+        unseen = _unseen_seeds({terms[place] for place in np.unique(places)}, logs, bias)
+        return ToxicityModel(used | unseen, logs, bias, dilution)
+
+
+def _unseen_seeds(seen: set[str], logs: Mapping[str, float], bias: float) -> dict[str, float]:
+    """Weights for the built-in terms that no example holds, as high against the bias as before.
+
+    Otherwise labels without any threat would lower the bias until no threat is flagged.
+    """
+    standing = PRIOR_TERM_WEIGHT * max(bias / PRIOR_BIAS, 1)
+    return {
+        term: standing / math.exp(logs[arc])
+        for name, arc in WEIGHED_CLASSES.items()
+        for term in WORD_CLASSES[name].split()
+        if term not in seen
+    }
 
 
 def _matches(examples: DataFrame, terms: list[str]) -> pa.Table:

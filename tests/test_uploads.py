@@ -14,6 +14,7 @@ from wearcast.models.growth import BoostingSettings
 from wearcast.plans import features, inputs, profiling, scoring, streams, training
 from wearcast.plans import ingest as jobs
 from wearcast.sources import csv_files, lake, uploads
+from wearcast.sources.files import write_text
 from wearcast.sources.keyed_table import KeyedTable
 from wearcast.sources.tables import read_table
 from wearcast.validation import InputError
@@ -136,8 +137,8 @@ def test_a_load_opens_no_file_of_another_upload_and_clears_up_after_a_stop(
 ):
     name = "week 1: 100%"
     lake.land_uploads(lines_of(spark, upload(name) | upload("other")), str(tmp_path))
-    others = {path: path.read_bytes() for path in tmp_path.glob("*/split=*/upload=other/*.parquet")}
-    assert len(others) == 9
+    others = {path: path.read_bytes() for path in tmp_path.glob("**/upload=other/**/*.parquet")}
+    assert len(others) == 12
     for path in others:
         path.write_bytes(b"unreadable")
 
@@ -156,6 +157,15 @@ def test_a_load_opens_no_file_of_another_upload_and_clears_up_after_a_stop(
     assert len(pd.read_parquet(tmp_path / "readouts.parquet")) == 5
 
 
+def test_load_numbers_go_on_after_their_note_is_torn(spark, tmp_path):
+    lake.land_uploads(lines_of(spark, upload("b") | upload("c")), str(tmp_path))
+    write_text(spark, str(tmp_path / lake.LAST_NUMBER), "")
+    lake.land_uploads(lines_of(spark, upload("a") | upload("b")), str(tmp_path))
+    loads = pd.read_parquet(tmp_path / "loads.parquet")
+    assert set(zip(loads.upload, loads.load_no)) == {("b", 1), ("c", 2), ("a", 3)}
+    assert int((tmp_path / lake.LAST_NUMBER).read_text()) == 3
+
+
 def test_stored_features_equal_one_build_after_corrections_and_stops(spark, tmp_path, monkeypatch):
     tables, stored = str(tmp_path / "lake"), str(tmp_path / "stored")
 

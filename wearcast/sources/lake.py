@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
+from json import JSONDecodeError
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.columns import texts
@@ -24,7 +26,9 @@ from wearcast.validation import collect_bounded
 
 QUARANTINE = "quarantine"
 PARTITIONS = "load_partitions"
+LAST_NUMBER = "last_load_no.json"
 MAX_EMPTIED_PARTITIONS = 100_000
+MAX_UPLOADS_PER_RELOAD = 100_000
 
 # The columns that each kind of file gives to its table, besides the vehicle and the label.
 _READOUTS = "operational_readouts"
@@ -52,6 +56,25 @@ def _content(table: str) -> str:
     return QUARANTINE if table == QUARANTINE else "tables"
 
 
+def _own_records(manifest: DataFrame, lake: str, table: str, schema: str) -> DataFrame:
+    """What a table records of the manifest's uploads. The files of all others stay closed."""
+    names = collect_bounded(manifest.select(UPLOAD).distinct(), MAX_UPLOADS_PER_RELOAD, "uploads")
+    records = manifest.sparkSession.read.schema(schema).parquet(table_path(lake, table))
+    return records.where(F.array_contains(texts(names[UPLOAD].to_pylist()), F.col(UPLOAD)))
+
+
+def _last_number(spark: SparkSession, lake: str) -> int:
+    """The highest load number given out. If its note is lost or torn, the loads themselves tell."""
+    note = files.child(lake, LAST_NUMBER)
+    if not is_lake(spark, lake):
+        return 0
+    if files.exists(spark, note):
+        with suppress(JSONDecodeError):
+            return files.read_json(spark, note)
+    numbers = spark.read.schema("load_no int").parquet(table_path(lake, LOADS))
+    return numbers.agg(F.max("load_no")).first()[0] or 0
+
+
 @dataclass(frozen=True)
 class _Load:
     """One load's writes. Its id covers either an upload's tables or the upload's quarantine."""
@@ -106,9 +129,8 @@ class _Load:
 
     def _compared_with_record(self, filled: DataFrame) -> tuple[DataFrame, list[tuple[str, ...]]]:
         """The partitions that this load's uploads have after it, and those that it must empty."""
-        reader = filled.sparkSession.read.schema(_PARTITION_SCHEMA)
         unfilled = materialize(
-            reader.parquet(table_path(self.lake, PARTITIONS))
+            _own_records(self.manifest, self.lake, PARTITIONS, _PARTITION_SCHEMA)
             .join(self.manifest.select(UPLOAD, "landed").distinct(), UPLOAD)
             .join(filled, _PARTITION_KEYS, "left_anti")
         )
@@ -128,15 +150,18 @@ class _Load:
 
 
 def _with_load_numbers(manifest: DataFrame, lake: str) -> DataFrame:
-    """Add ``load_no``. An upload gets the next free number when it first lands, and keeps it."""
+    """Add ``load_no``. An upload gets the next free number when it first lands, and keeps it.
+
+    Numbers are noted as taken before they are used, so a stop may skip some but repeats none.
+    """
     spark = manifest.sparkSession
     numbers = manifest.limit(0).select(UPLOAD, F.lit(0).alias("load_no"))
-    highest = 0
     if is_lake(spark, lake):
-        reader = spark.read.schema(f"load_no int, {UPLOAD} string, content string")
-        numbers = reader.parquet(table_path(lake, LOADS)).where("content = 'tables'")
-        highest = numbers.agg(F.max("load_no")).first()[0] or 0
+        schema = f"load_no int, {UPLOAD} string, content string"
+        numbers = _own_records(manifest, lake, LOADS, schema).where("content = 'tables'")
     new = manifest.where("landed").select(UPLOAD).distinct().join(numbers, UPLOAD, "left_anti")
+    highest = _last_number(spark, lake)
+    files.write_json(spark, files.child(lake, LAST_NUMBER), highest + new.count())
     added = ranked(new, [], [UPLOAD]).select(UPLOAD, (F.col("place") + highest).cast("int"))
     return manifest.join(numbers.select(UPLOAD, "load_no").union(added), UPLOAD, "left")
 

@@ -78,7 +78,7 @@ def test_deliveries_are_applied_once_in_any_order(spark, runs, data_dir, tmp_pat
     assert sorted((tmp_path / "out").rglob("*")) == written
 
 
-def test_a_plain_delivery_is_applied_again_when_it_grows_or_is_named(spark, tmp_path):
+def test_a_plain_delivery_is_applied_again_when_it_changes_or_is_named(spark, tmp_path):
     def refreshed(values, **options):
         rows = {"vehicle_id": 1, "time_step": 0.0, "split": "train", "load_no": 4, "s167_0": values}
         deliver(tmp_path / "in", "readouts", 0, pd.DataFrame(rows))
@@ -87,6 +87,7 @@ def test_a_plain_delivery_is_applied_again_when_it_grows_or_is_named(spark, tmp_
 
     assert refreshed([10.0]) == [(10,)]
     assert refreshed([10.0, 20.0]) == [(15,)]
+    assert refreshed([10.0, 90.0]) == [(50,)]
     assert refreshed([10.0, 30.0], reapply=[4]) == [(20,)]
 
 

@@ -69,7 +69,7 @@ OPTIONS = {
     "sensors": ("--sensors", "the sensors; by default all", {"nargs": "+"}),
     "window": ("--window", "the length of time that counts as recent", {"type": float}),
     "horizon": ("--horizon", "the length of time to look ahead", {"type": float}),
-    "reapply": ("--reapply", "deliveries corrected in place", {"nargs": "+", "type": int}),
+    "reapply": ("--reapply", "deliveries to apply anew", {"nargs": "+", "type": int}),
     "raw_headers": (
         "--raw-headers",
         "read headers such as 171_0 and Spec_0 as s171_0 and spec_0",

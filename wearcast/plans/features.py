@@ -143,8 +143,8 @@ def incremental_feature_refresh(
 
     A delivery costs its own rows and a lookup of its vehicles; earlier readouts are not read
     again. Run the job with the same ``output_dir`` to resume or to catch up. It notices a reloaded
-    upload, and a delivery whose number of rows has changed. To correct values of a plain table in
-    place, name their deliveries in ``reapply``.
+    upload, and in a plain table a delivery whose files have changed; compacting that table thus
+    costs one rebuild. The deliveries in ``reapply`` are applied anew in any case.
     """
     readouts, layout = _readouts_with_layout(spark, data_dir)
     store = BinStore(readouts, layout.bins, Outputs(spark, output_dir).path("bin_features"))

@@ -71,11 +71,20 @@ class Delivery(NamedTuple):
     read: Callable[[], DataFrame]
 
 
+def _file_versions(scanned: DataFrame, key: str) -> DataFrame:
+    """Per key, a ``version`` that changes with any of the files that hold its rows."""
+    facts = (f"_metadata.file_{fact}" for fact in ("name", "size", "modification_time"))
+    by_file = scanned.groupBy(key, *facts).count()
+    stamp = F.xxhash64(*by_file.columns).cast("decimal(20)")
+    return by_file.groupBy(key).agg(F.sum(stamp).alias("version"))
+
+
 def deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
     """The deliveries of the readouts, in order.
 
     A landed upload has the id of its last load as its version, and reads only its own partitions.
-    In a plain table the version is the number of rows, which shows added and removed ones.
+    In a plain table the version stands for the names, sizes and times of the delivery's files, as
+    no value can change unless one of those is rewritten. Only ``load_no`` is read to find them.
     """
     readouts = spark.read.parquet(table_path(data_dir, "readouts"))
     if LOAD_ID in readouts.columns and is_lake(spark, data_dir):
@@ -87,7 +96,7 @@ def deliveries(spark: SparkSession, data_dir: str) -> list[Delivery]:
         keys = [UPLOAD, LOAD_ID]
     else:
         numbered = require_columns(readouts, ["load_no"], "readouts").dropna(subset="load_no")
-        keys, listed = ["load_no"], numbered.groupBy("load_no").agg(F.count("*").alias("version"))
+        keys, listed = ["load_no"], _file_versions(numbered, "load_no")
 
     def read(load: dict) -> DataFrame:
         return reduce(lambda rows, key: rows.where(F.col(key) == load[key]), keys, readouts)

@@ -26,6 +26,10 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One wide job generates more classes than Spark keeps by default, and compiles them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session; a loader for them makes every compilation ask remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Added for a session on one machine; a cluster brings its own sizing.

@@ -136,6 +136,12 @@ def test_labels_without_contexts_or_threats_leave_the_grammar_in_force(spark):
     assert flagged == [True] * len(ABUSIVE) + [False] * len(HARMLESS)
 
 
+def test_length_never_magnifies_a_clause(spark):
+    examples = [(prose(n, 2_000) + " idiot", 1) for n in range(20)]
+    examples += [(prose(-n, 20) + " idiot", 0) for n in range(60)]
+    assert ToxicityLearner(max_terms=0).fit(*labelled(spark, examples)).dilution == 0
+
+
 @pytest.mark.parametrize("examples", [[], [("fine", 0)], [("same", 0), ("same", 1)]])
 def test_nothing_is_learnt_without_both_labels(spark, examples):
     assert ToxicityLearner().fit(*labelled(spark, examples)) == ToxicityModel()

@@ -222,7 +222,7 @@ class ToxicityLearner:
             steps = np.minimum(steps * np.select([turned, signs * before > 0], [0.5, 1.2], 1), 0.25)
             before = np.where(turned, 0, signs)
             values -= before * steps
-            values[:n_terms] = np.maximum(values[:n_terms], 0)
+            values[:n_terms], values[-1] = np.maximum(values[:n_terms], 0), max(values[-1], 0)
 
         *weights, bias, dilution = values.tolist()
         used = {term: weight for term, weight in zip(terms, weights) if weight > 0}

@@ -1,6 +1,8 @@
 """Boosting, model selection and model storage."""
 
 from dataclasses import replace
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -9,7 +11,7 @@ import pytest
 from tests import brute_force
 from tests.support import STUMP, frame, load, rows_of, to_pandas, uses
 from wearcast.functions.decisions import CANDIDATE_THRESHOLDS, Costs
-from wearcast.models import boosting, bundle, selection
+from wearcast.models import boosting, bundle, growth, selection
 from wearcast.models.bundle import ModelBundle
 from wearcast.models.growth import BoostingSettings
 from wearcast.models.serving import decide
@@ -108,6 +110,28 @@ def test_a_model_is_the_same_for_any_partitioning_and_company(spark, examples, m
     assert tuple(ranking.loc["constant"]) == (0, 0, 4)
 
 
+@pytest.mark.parametrize(("n_rows", "additions"), [(40, 5), (4_000, 3)])
+def test_a_large_block_sums_two_features_at_a_time_exactly(monkeypatch, n_rows, additions):
+    random, settings = np.random.default_rng(0), BoostingSettings(1, 3, 0.1, 1.0, 1.0, max_bins=7)
+    bins, labels = random.integers(8, size=(5, n_rows), dtype=np.uint8), random.random(n_rows) < 0.3
+    block = growth.Block(bins, labels, np.arange(n_rows, dtype=np.uint64), {})
+
+    def measured(tree):
+        return dict(growth.histograms(block, np.zeros(n_rows), [tree], {0}, settings))[0]
+
+    tree = growth.deepened(growth.Sapling(0), measured(growth.Sapling(0)), 5, settings)
+    *_, feature, last_left_bin, missing_left = tree.nodes[0]
+    sides = np.where(bins[feature] == 0, not missing_left, bins[feature] > last_left_bin)
+    expected = np.zeros((2, 5, 8), complex)
+    for side, row, label in zip(sides.astype(int), bins.T, labels):
+        expected[side, range(5), row] += 0.5 - label + 0.25j
+
+    add = Mock(wraps=np.add)
+    monkeypatch.setattr(growth, "np", SimpleNamespace(**vars(np) | {"add": add}))
+    np.testing.assert_array_equal(measured(tree), expected)
+    assert add.at.call_count == additions
+
+
 def test_each_of_twenty_rare_flags_among_many_rows_is_split_on(spark):
     flags = [f"flag_{number}" for number in range(20)]
     rows = spark.range(200_000).selectExpr(

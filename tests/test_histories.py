@@ -117,6 +117,21 @@ def test_traces_keep_gaps_and_repeats_in_time_order(scattered, readouts):
     assert traces.groupby(["vehicle_id", "sensor"]).time_step.is_monotonic_increasing.all()
 
 
+def test_long_traces_are_cut_and_ordered_while_they_are_still_wide(spark, readouts, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "11")
+    arguments = as_frame(session, readouts), ["vehicle_id"], ["b", "a"]
+    whole = sensor_traces(*arguments)
+    whole.explain()
+    assert "Sort" not in capsys.readouterr().out.partition("Generate")[0]
+
+    traces = to_pandas(sensor_traces(*arguments, stretch_steps=25))
+    assert_same_rows(traces, to_pandas(whole))
+    assert traces.groupby(["vehicle_id", "sensor"]).time_step.is_monotonic_increasing.all()
+    assert list(traces.sensor[traces.vehicle_id == 3]) == ["b"] * 10 + ["a"] * 10
+
+
 def test_no_readouts_give_no_rows_and_unknown_sensors_stop(spark):
     nothing = frame(spark, READOUTS, [])
     for operator in (sensor_traces, rolling_usage, change_points):

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions import histograms
 from wearcast.functions.columns import known, known_array
+from wearcast.functions.vectors import as_matrix
 from wearcast.layout import TIME
 from wearcast.operators.features import identified
 from wearcast.operators.joins import lookup
-from wearcast.operators.ordering import ranked
+from wearcast.operators.ordering import BLOCK_ROWS, ranked
 from wearcast.operators.reshape import name_columns
 from wearcast.session import materialize
 from wearcast.validation import require_columns
@@ -36,22 +39,89 @@ def histogram_traces(
     return traces.select(*vehicles.columns, "step_no", TIME, *totals)
 
 
-def sensor_traces(readouts: DataFrame, keys: Sequence[str], sensors: Sequence[str]) -> DataFrame:
+def sensor_traces(
+    readouts: DataFrame,
+    keys: Sequence[str],
+    sensors: Sequence[str],
+    stretch_steps: int = BLOCK_ROWS,
+) -> DataFrame:
     """One row per timed readout and ``sensor``, with its ``value`` or null, in time order.
 
-    Readouts are dealt out in ranges while they are still wide, and only then become a row per
-    sensor. A long history spans several partitions, which follow each other in time.
+    Readouts are shuffled and sorted once, while they are still wide, and only then become a row per
+    sensor. A long history is cut into stretches of ``stretch_steps`` time steps, and so spans
+    several partitions, which follow each other in time.
     """
     require_columns(readouts, sensors, "the readouts")
-    timed = identified(readouts).where(known(TIME).isNotNull())
-    steps = _with_step_numbers(timed.select(*keys, TIME, known_array(sensors).alias("row")), keys)
-    values = (
-        steps.repartitionByRange(*keys, TIME)
-        .select(*keys, F.posexplode("row").alias("column_no", "value"), "step_no", TIME)
-        .select(*keys, "column_no", "step_no", TIME, "value")
-        .sortWithinPartitions(*keys, "column_no", TIME)
+    timed = identified(readouts).where(known(TIME).isNotNull()).dropna(subset=list(keys))
+    wide = timed.select(*keys, TIME, known_array(sensors).alias("row"))
+    in_time = Window.partitionBy(*keys, "stretch").orderBy(TIME)
+    step_no = F.col("stretch") * stretch_steps + F.dense_rank().over(in_time)
+    opens = F.row_number().over(in_time) == 1
+    steps = (
+        _with_stretches(wide, keys, stretch_steps)
+        .repartitionByRange(*keys, "stretch")
+        .withColumns({"step_no": step_no, "opens": opens})
+        .sortWithinPartitions(*keys, "stretch", TIME)
+    )
+    times = f"array<{steps.schema[TIME].dataType.simpleString()}>"
+    runs = steps.mapInArrow(
+        lambda batches: (_by_sensor(batch, keys) for batch in _unbroken(batches)),
+        f"{steps.select(*keys).schema.toDDL()}, steps array<bigint>, times {times},"
+        " readings array<double>",
     )
-    return name_columns(values, sensors, "sensor")
+    step = F.col("pos") % F.size("steps")
+    values = runs.select(*keys, "steps", "times", F.posexplode_outer("readings")).select(
+        *keys,
+        F.expr("int(pos DIV size(steps))").alias("column_no"),
+        F.col("steps")[step].alias("step_no"),
+        F.col("times")[step].alias(TIME),
+        F.col("col").alias("value"),
+    )
+    return name_columns(values if sensors else values.limit(0), sensors, "sensor")
+
+
+def _with_stretches(timed: DataFrame, keys: Sequence[str], stretch_steps: int) -> DataFrame:
+    """Add ``stretch``, which numbers a history's runs of so many distinct time steps from 0."""
+    times = timed.select(*keys, TIME)
+    long = times.groupBy(*keys).count().where(F.col("count") > stretch_steps).select(*keys)
+    starts = (
+        ranked(lookup(times, long, keys, "left_semi").distinct(), keys, [TIME])
+        .where(f"place > 1 AND (place - 1) % {stretch_steps} = 0")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(TIME)).alias("starts"))
+    )
+    # A binary search for the number of starts that a row has reached.
+    passed = f"""aggregate(sequence(int(log2(size(starts))) + 1, 0), 0, (n, bit) ->
+        if(get(starts, n + shiftleft(1, bit) - 1) <= {TIME}, n + shiftleft(1, bit), n))"""
+    stretch = F.expr(f"bigint(if(starts IS NULL, 0, {passed}))")
+    return lookup(timed, starts, keys, "left").withColumn("stretch", stretch).drop("starts")
+
+
+def _unbroken(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that part no stretch unless it is longer than a batch."""
+    held = []
+    for batch in filter(len, batches):
+        starts = np.flatnonzero(batch["opens"])
+        cut = starts[-1] if len(starts) else len(batch)
+        if len(ready := pa.concat_batches([*held, batch[:cut]])):
+            yield ready
+        held = [batch[cut:]]
+    yield from filter(len, held)
+
+
+def _by_sensor(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    """One row for each stretch in a batch, whose ``readings`` go by sensor and then by time."""
+    bounds = np.unique(np.r_[0, np.flatnonzero(batch["opens"]), len(batch)])
+    matrix = as_matrix(batch["row"])
+    readings = np.concatenate([run.T.ravel() for run in np.split(matrix, bounds[1:-1])])
+    lists = {
+        "steps": pa.ListArray.from_arrays(bounds, batch["step_no"]),
+        "times": pa.ListArray.from_arrays(bounds, batch[TIME]),
+        "readings": pa.ListArray.from_arrays(
+            bounds * matrix.shape[1], pa.array(readings, from_pandas=True)
+        ),
+    }
+    return pa.record_batch({key: batch[key].take(bounds[:-1]) for key in keys} | lists)
 
 
 def _with_step_numbers(timed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -91,6 +91,36 @@ def test_a_plain_delivery_is_applied_again_when_it_changes_or_is_named(spark, tm
     assert refreshed([10.0, 30.0], reapply=[4]) == [(20,)]
 
 
+def test_a_refresh_shuffles_and_sorts_stored_rows_once(spark, tmp_path, monkeypatch, capsys):
+    rows = {"vehicle_id": 1, "time_step": 0.0, "split": "train", "load_no": [1, 2, 3]}
+    deliver(tmp_path / "in", "readouts", 0, pd.DataFrame(rows | {"s167_0": [1.0, 3.0, 5.0]}))
+    upsert, upserted = KeyedTable.upsert, {}
+
+    def noted(table, rows, batch_id):
+        upserted[table.folder] = rows
+        upsert(table, rows, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "upsert", noted)
+    table = features.incremental_feature_refresh(spark, str(tmp_path / "in"), str(tmp_path))
+    for result, expected in ((upserted[str(tmp_path / "bin_features")], 1), (table, 0)):
+        result.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == expected
+    assert rows_of(table) == [(1, "s167_0", 3, 3, 2, 1, 5, 3)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
+def test_a_keyed_table_gives_its_newest_rows_at_any_size(spark, tmp_path, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.wearcast.broadcastBytes", broadcast_bytes)
+    first = frame(session, "k int, v string", [(None, "a"), (1, "a"), (2, "a"), (2, "b")])
+    table = KeyedTable(session, str(tmp_path), ["k"], first.schema)
+    table.upsert(first, 0)
+    table.upsert(table.clustered(frame(session, "k int, v string", [(2, "c"), (2, "c")])), 1)
+    assert rows_of(table.read()) == [(None, "a"), (1, "a"), (2, "c"), (2, "c")]
+    assert rows_of(table.read(frame(session, "k int", [(2,)]))) == [(2, "c"), (2, "c")]
+
+
 def test_a_keyed_table_ignores_replays_and_unfinished_writes(spark, tmp_path):
     def rows(*pairs):
         return frame(spark, "k int, v string", pairs)

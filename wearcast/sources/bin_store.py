@@ -17,7 +17,7 @@ from wearcast.layout import VEHICLE
 from wearcast.operators.features import bin_statistics, pool_bin_statistics
 from wearcast.session import materialize
 from wearcast.sources import files
-from wearcast.sources.keyed_table import KeyedTable
+from wearcast.sources.keyed_table import BUCKET, KeyedTable
 from wearcast.sources.tables import MAX_DELIVERIES, Delivery
 from wearcast.validation import InputError, collect_bounded
 
@@ -56,7 +56,8 @@ class BinStore:
             # A vehicle that is left without readouts gets one empty row, which hides its old ones.
             rows = vehicles.join(pool_bin_statistics(parts), VEHICLE, "left")
         else:
-            rows = pool_bin_statistics(own.union(self._table.read(own.select(VEHICLE).distinct())))
+            parts = own.union(self._table.read(own.select(VEHICLE).distinct()))
+            rows = pool_bin_statistics(self._table.clustered(parts), [BUCKET, VEHICLE])
         self._table.upsert(rows, batch)
         self._applied = applied
 

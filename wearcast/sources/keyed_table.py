@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from wearcast.operators.joins import Dimension
 from wearcast.session import materialize
 from wearcast.sources import files
 
 SNAPSHOT_EVERY = 16
 BUCKETS = 4_096
+BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
@@ -46,18 +48,26 @@ class KeyedTable:
     def __contains__(self, batch_id: int) -> bool:
         return batch_id in self._markers
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``BUCKET``, partitioned by it as the table stores them.
+
+        Work that groups by the bucket and the keys then shares this one shuffle with ``upsert``.
+        """
+        return rows.withColumn(BUCKET, self._bucket()).repartition(BUCKET)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace all rows of the given rows' keys. A batch that is committed changes nothing."""
         if batch_id in self:
             return
         version = len(self._markers)
-        is_snapshot = version % self.snapshot_every == 0
-        rows = rows.withColumns({"_version": F.lit(version), "_bucket": self._bucket()})
+        is_snapshot, is_clustered = version % self.snapshot_every == 0, BUCKET in rows.columns
+        rows = rows.withColumn("_version", F.lit(version))
+        rows = rows if is_clustered else rows.withColumn(BUCKET, self._bucket())
         if is_snapshot and version:
-            rows = materialize(rows)
+            rows, is_clustered = materialize(rows), False
             rows = rows.unionByName(self._current().join(rows, list(self.keys), "left_anti"))
-        clustered = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
-        clustered.write.mode("overwrite").parquet(self._folder_of(version))
+        rows = rows if is_clustered else rows.hint("rebalance", BUCKET)
+        rows.sortWithinPartitions(BUCKET).write.mode("overwrite").parquet(self._folder_of(version))
         marker = f"{version:010d}_{'snapshot' if is_snapshot else 'changes'}_{batch_id}"
         files.write_text(self.spark, files.child(self.folder, "commits", marker), "")
         self._markers[batch_id] = marker
@@ -67,18 +77,29 @@ class KeyedTable:
         return self._current(wanted).select(self.schema.names)
 
     def _current(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's newest rows. They aren't shuffled if the keys' versions can be broadcast."""
         folders, keys = self._live_folders(), list(self.keys)
         stored = StructType(list(self.schema)).add("_version", IntegerType())
-        rows = self.spark.read.schema(stored.add("_bucket", IntegerType())).parquet(*folders)
+        rows = self.spark.read.schema(stored.add(BUCKET, IntegerType())).parquet(*folders)
         if wanted is not None and folders:
             buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
-            in_reach = rows.where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+            in_reach = rows.where(f"{BUCKET} IN ({', '.join(map(str, buckets or [-1]))})")
             # Rows stored without a bucket may have any key. An OR would keep Parquet from skipping.
-            rows = in_reach.union(rows.where("_bucket IS NULL")).join(wanted, keys, "left_semi")
-        if len(folders) <= 1:
+            rows = in_reach.union(rows.where(F.isnull(BUCKET)))
+        if not folders or (len(folders) == 1 and wanted is None):
             return rows
+
+        def chosen(frame: DataFrame) -> DataFrame:
+            return frame if wanted is None else frame.join(wanted, keys, "left_semi")
+
+        newest = Dimension(chosen(rows.groupBy(*keys).agg(F.max("_version").alias("_last"))), keys)
+        if newest.is_small:
+            names = [*keys, "_version"]
+            versions = newest.rows.toDF(*(f"_newest_{name}" for name in names))
+            matches = [F.col(name).eqNullSafe(F.col(f"_newest_{name}")) for name in names]
+            return rows.join(F.broadcast(versions), matches, "left_semi")
         age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        return chosen(rows).withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _bucket(self) -> Column:
         typed = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)

@@ -143,6 +143,28 @@ def test_each_of_twenty_rare_flags_among_many_rows_is_split_on(spark):
     assert set(np.concatenate(model.trees)["feature"]) == {LEAF, *range(20)}
 
 
+@pytest.mark.parametrize(("bits", "share"), [(0, 1 / 8), (22, 3 / 8), (52, 7 / 8)])
+def test_histograms_are_shuffled_in_fewer_bytes_without_loss(bits, share):
+    steps = np.random.default_rng(0).integers(-(2**bits), 2**bits, (2, 5, 4, 32))
+    histogram = (steps[0] + 1j * abs(steps[1])).swapaxes(0, 1) * growth.GRADIENT_STEP
+    packed = growth.PackedHistogram.of(histogram)
+    np.testing.assert_array_equal(packed.unpacked(), histogram)
+    assert len(packed.planes) == share * histogram.nbytes
+
+
+def test_rows_are_not_divided_into_blocks_that_their_histograms_outweigh(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr("id AS vehicle_id", "id AS x", "int(id % 2) AS y_true")
+    settings, grow, n_blocks = BoostingSettings(n_trees=1, seed=11), boosting._grow, {}
+
+    def noted(blocks, block_shape, boosters):
+        n_blocks[boosters[0].settings] = blocks.getNumPartitions()
+        grow(blocks, block_shape, boosters)
+
+    monkeypatch.setattr(boosting, "_grow", noted)
+    boosting.fit_ensemble(rows, ["x"], settings)
+    assert n_blocks[settings] == 1
+
+
 def test_more_bins_allow_a_split_near_the_extremes(spark):
     rows = spark.range(5_000).selectExpr("id AS vehicle_id", "id AS x", "int(id >= 4960) AS y_true")
     stump = BoostingSettings(n_trees=1, max_depth=1, min_leaf_weight=0.1)

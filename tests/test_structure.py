@@ -78,6 +78,29 @@ def test_the_forest_divides_large_nodes_and_grows_to_its_recall(scattered):
     assert 0.95 < np.mean(graph.distance <= graph.vehicle_id.map(farthest) * (1 + 1e-12)) < 1
 
 
+@pytest.mark.parametrize(("size", "tile_rows"), [(500, 250), (90, 40)])
+def test_points_are_divided_in_place_as_they_are_in_a_shuffle(spark, monkeypatch, size, tile_rows):
+    vectors = np.random.default_rng(0).normal(size=(size, 4))
+    points = points_frame(spark, np.arange(size), vectors)
+    forest = NeighborForest(k=5, leaf_rows=40, tile_rows=tile_rows)
+    in_place = rows_of(forest._grow(points, range(2)))
+    monkeypatch.setattr(NeighborForest, "_divided_in_place", NeighborForest._divided_in_tiles)
+    assert len(in_place) == 2 * size and in_place == rows_of(forest._grow(points, range(2)))
+
+
+def test_a_sweep_sends_a_block_each_position_once_and_not_for_each_link(spark, monkeypatch):
+    points = points_frame(spark, np.arange(60), np.random.default_rng(0).normal(size=(60, 3)))
+    sent = {}
+
+    def noted(rows, keys, relax, schema):
+        sent[relax.args] = rows
+        return cells.apply_per_group(rows, keys, relax, schema)
+
+    monkeypatch.setattr("wearcast.models.manifold.apply_per_group", noted)
+    assert manifold_layout(points, sweeps=1).count() == 60
+    assert sent[0, 1].count() == 3 * 60
+
+
 def test_a_forest_that_misses_its_recall_gives_way_to_the_exact_search(spark):
     ids, vectors = np.arange(300), np.random.default_rng(0).normal(size=(300, 40))
     forest = NeighborForest(k=3, min_trees=1, max_trees=1, leaf_rows=24)

@@ -3,8 +3,8 @@
 Links of the neighbour graph attract, and randomly drawn vehicles repel. Vehicles that are close
 in feature space share a block, so most links lie inside one. In each sweep every block moves its
 own vehicles for some epochs while all others are held still; one join then refreshes the
-positions at the far end of the links. Each sweep also deals all vehicles out to the blocks at
-random, as their repellers.
+positions at the far end of the links, each once for a block however many of its links end there.
+Each sweep also deals all vehicles out to the blocks at random, as their repellers.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,15 +50,17 @@ def manifold_layout(
         [partial(_initial_positions, points), partial(_links, points, forest)],
     )
     block = ["cell", "shard"]
-    numbered = ranked(links.select(*block).distinct(), [], block)
+    ends = materialize(links.select(*block, F.explode("ids").alias("neighbor_id")).distinct())
+    numbered = ranked(ends.select(*block).distinct(), [], block)
     blocks = Dimension(numbered.selectExpr(*block, "place - 1 AS block_no"), ["block_no"])
     n_blocks = blocks.rows.count()
     for sweep in range(sweeps if n_blocks else 0):
         targets = Dimension(positions.toDF("neighbor_id", "x", "y"), ["neighbor_id"])
         drawn = F.pmod(lottery("neighbor_id", seed=SEED + sweep), n_blocks)
         repellers = blocks.attach(targets.rows.withColumn("block_no", drawn))
+        placed = targets.attach(ends).unionByName(repellers, allowMissingColumns=True)
         positions = apply_per_group(
-            targets.attach(links).unionByName(repellers, allowMissingColumns=True),
+            placed.unionByName(links, allowMissingColumns=True),
             block,
             partial(_relax, sweep, sweeps),
             f"{VEHICLE} bigint, x double, y double",
@@ -78,24 +81,20 @@ def _initial_positions(points: DataFrame) -> DataFrame:
 
 
 def _links(points: DataFrame, forest: NeighborForest) -> DataFrame:
-    """Each vehicle's block and weighted links. Link 0, to itself, carries its own position."""
+    """Per vehicle: its block, the ``ids`` of itself and its neighbours, and their ``weights``."""
     graph = forest.graph(points)
     ordered = graph.groupBy(VEHICLE).agg(
         F.sort_array(F.collect_list(F.struct("place", "neighbor_id", "distance"))).alias("near")
     )
+    memberships = map_vectors("near.distance", _memberships, "array<double>")
     weighted = ordered.select(
         VEHICLE,
         F.array_prepend("near.neighbor_id", F.col(VEHICLE)).alias("ids"),
-        map_vectors("near.distance", _memberships, "array<double>").alias("weights"),
+        F.array_prepend(memberships, 0.0).alias("weights"),
     )
     cells = Cells.fit(points, POINTS_PER_BLOCK)
     blocks = cells.sharded(cells.residents.select(VEHICLE, "cell"))
-    return materialize(
-        weighted.join(blocks, VEHICLE)
-        .select("*", F.posexplode("ids").alias("place", "neighbor_id"))
-        .withColumn("weight", F.coalesce(F.get("weights", F.col("place") - 1), F.lit(0.0)))
-        .drop("ids", "weights")
-    )
+    return materialize(weighted.join(blocks, VEHICLE))
 
 
 def _memberships(distances: np.ndarray) -> np.ndarray:
@@ -135,22 +134,20 @@ def _relax(sweep: int, sweeps: int, block: pa.Table) -> pa.Table:
     Positions are complex numbers. A link inside the block pulls on both its ends with half its
     weight; a link that leaves the block pulls on its own end with all of it.
     """
-    repellers = block.filter(block["block_no"].is_valid()).sort_by("neighbor_id")
-    block = block.filter(block["block_no"].is_null())
-    block = block.sort_by([(VEHICLE, "ascending"), ("place", "ascending")])
-    ids, ends = np.unique(
-        np.concatenate([block["neighbor_id"].to_numpy(), repellers["neighbor_id"].to_numpy()]),
-        return_inverse=True,
-    )
+    links = block.filter(block[VEHICLE].is_valid()).sort_by(VEHICLE)
+    placed = block.filter(block[VEHICLE].is_null()).sort_by("neighbor_id")
+    ids, ends = np.unique(placed["neighbor_id"].to_numpy(), return_inverse=True)
     position = np.empty(len(ids), complex)
-    position[ends] = np.concatenate([_as_complex(block), _as_complex(repellers)])
-    targets, repelling = np.split(ends, [block.num_rows])
-    sources = np.searchsorted(ids, block[VEHICLE].to_numpy())
+    position[ends] = _as_complex(placed)
+    repelling = ends[placed["block_no"].is_valid().to_numpy()]
+    targets = np.searchsorted(ids, pc.list_flatten(links["ids"]).to_numpy())
+    degrees = pc.list_value_length(links["ids"]).to_numpy()
+    sources = np.searchsorted(ids, links[VEHICLE].to_numpy()).repeat(degrees)
     own = np.unique(sources)
     repelling = repelling if len(repelling) else own
 
     inside = np.isin(targets, own)
-    weights = block["weight"].to_numpy() / (1 + inside)
+    weights = pc.list_flatten(links["weights"]).to_numpy() / (1 + inside)
     sources, targets = np.append(sources, targets[inside]), np.append(targets, sources[inside])
     weights = np.append(weights, weights[inside])
     weights /= np.maximum(np.bincount(sources, weights), 1)[sources]

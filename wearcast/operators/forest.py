@@ -2,7 +2,8 @@
 
 A tree divides the points among a few random pivots, again and again, and only the points of one
 leaf are compared (Muja and Lowe, 2012). A node that is too large for a task is divided shard by
-shard, around pivots that are copied to each shard; smaller nodes are finished inside a task.
+shard; smaller nodes are finished inside a task. While the pivots of a level are few enough to go to
+every task, the points are divided where they lie. Otherwise they meet their pivots in a shuffle.
 
 How many trees are needed depends on the data. So some points are compared with all others, and the
 forest grows until it finds enough of their true neighbours.
@@ -25,7 +26,7 @@ from wearcast.functions.distances import squared_distance_bounds
 from wearcast.functions.vectors import as_matrix
 from wearcast.layout import VEHICLE
 from wearcast.operators.cells import TILE_ROWS, apply_per_group
-from wearcast.operators.joins import Dimension
+from wearcast.operators.joins import Dimension, lookup
 from wearcast.operators.neighbors import (
     LINKS,
     NEIGHBORS,
@@ -125,21 +126,54 @@ class NeighborForest:
             if large.rows.isEmpty():
                 return apply_per_group(finished.union(members), ["node"], self._search, _NEAREST)
             finished = finished.unionByName(large.attach(members, "left_anti"))
-            crowded = large.attach(members)
-            pivots = top_per_group(crowded, ["node"], [ticket, VEHICLE], FAN_OUT, "pivot_no")
-            tiles = crowded.withColumn("shard", F.pmod(ticket, F.col("n"))).unionByName(
-                pivots.withColumn("shard", F.expr("explode(sequence(0, n - 1))")),
-                allowMissingColumns=True,
-            )
-            divided = apply_per_group(tiles, ["node", "shard"], self._divide, _MEMBERS)
+            crowded = large.attach(members).withColumn("shard", F.pmod(ticket, F.col("n")))
+            drawn = crowded.select("node", VEHICLE)
+            drawn = top_per_group(drawn, ["node"], [ticket, VEHICLE], FAN_OUT, "pivot_no")
+            pivots = Dimension(lookup(crowded, drawn, ["node", VEHICLE]), ["node"])
+            divide = self._divided_in_place if pivots.is_small else self._divided_in_tiles
             node = F.xxhash64("node", "child").alias("node")
-            members = materialize(divided.select(VEHICLE, "vector", node))
+            members = materialize(divide(crowded, pivots.rows).select(VEHICLE, "vector", node))
+
+    def _divided_in_tiles(self, crowded: DataFrame, pivots: DataFrame) -> DataFrame:
+        copies = pivots.withColumn("shard", F.expr("explode(sequence(0, n - 1))"))
+        tiles = crowded.unionByName(copies, allowMissingColumns=True)
+        return apply_per_group(tiles, ["node", "shard"], self._divide, _MEMBERS)
+
+    def _divided_in_place(self, crowded: DataFrame, pivots: DataFrame) -> DataFrame:
+        """The same division without moving the points: a first scan finds the viable pivots.
+
+        Only the shards that their pivots fail to divide are gathered, to be halved.
+        """
+        listed = pivots.select("node", "pivot_no", "vector").toArrow()
+        listed = listed.sort_by([("node", "ascending"), ("pivot_no", "ascending")])
+        numbers, starts = np.unique(listed["node"].to_numpy(), return_index=True)
+        by_node = dict(zip(numbers.tolist(), np.split(as_matrix(listed["vector"]), starts[1:])))
+        shared = crowded.sparkSession.sparkContext.broadcast(by_node)
+
+        @F.arrow_udf("bigint")
+        def nearest(nodes: pa.Array, vectors: pa.Array, allowed: pa.Array) -> pa.Array:
+            columns = nodes.to_numpy(), as_matrix(vectors), allowed.to_numpy()
+            return pa.array(_nearest_pivots(shared.value, *columns))
+
+        tile = ["node", "shard"]
+        viable = F.expr(f"bit_or(if(count > {self.k}, shiftleft(1L, int(child)), 0L)) AS viable")
+        attracted = crowded.select(*tile, nearest("node", "vector", F.lit(-1)).alias("child"))
+        counts = attracted.groupBy(*tile, "child").count()
+        tiles = Dimension(counts.groupBy(*tile).agg(viable), tile)
+        judged, divides = tiles.attach(crowded), F.bit_count("viable") > 1
+        child = nearest("node", "vector", "viable").alias("child")
+        divided = judged.where(divides).select(VEHICLE, "vector", "node", child)
+        if tiles.rows.where(~divides).isEmpty():
+            return divided
+        return divided.union(self._divided_in_tiles(judged.where(~divides), pivots))
 
     def _divide(self, tile: pa.Table) -> pa.Table:
         is_pivot = pc.field("pivot_no").is_valid()
         pivots = tile.filter(is_pivot).sort_by("pivot_no")
         members = tile.filter(~is_pivot).sort_by(VEHICLE).select([VEHICLE, "vector", "node"])
-        children = self._children(as_matrix(members["vector"]), as_matrix(pivots["vector"]))
+        children = np.empty(0, np.int64)
+        if members.num_rows:
+            children = self._children(as_matrix(members["vector"]), as_matrix(pivots["vector"]))
         return members.append_column("child", pa.array(children))
 
     def _search(self, node: pa.Table) -> pa.Table:
@@ -174,6 +208,19 @@ class NeighborForest:
         return nearest.groupBy(VEHICLE).agg(F.max("distance").alias("radius"))
 
 
+def _nearest_pivots(
+    pivots: dict[int, np.ndarray], nodes: np.ndarray, points: np.ndarray, allowed: np.ndarray
+) -> np.ndarray:
+    """Each point's nearest pivot of its node, among those whose bit is set in ``allowed``."""
+    children, order = np.empty(len(nodes), np.int64), nodes.argsort()
+    numbers, starts = np.unique(nodes[order], return_index=True)
+    for node, rows in zip(numbers.tolist(), np.split(order, starts[1:])):
+        _, distances = squared_distance_bounds(points[rows], pivots[node])
+        is_allowed = (allowed[rows, None] >> np.arange(distances.shape[1])) & 1
+        children[rows] = np.where(is_allowed, distances, np.inf).argmin(axis=1)
+    return children
+
+
 def _unlimited(points: pa.Table) -> pa.Table:
     """The points as visitors that accept a neighbour at any distance."""
     return points.append_column("radius", pa.array(np.full(points.num_rows, np.inf)))

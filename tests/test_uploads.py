@@ -108,6 +108,18 @@ def test_loading_again_replaces_one_upload_and_spares_the_others(spark, tmp_path
     assert len(pd.read_parquet(tmp_path / "readouts.parquet")) == 5
 
 
+def test_many_small_uploads_and_a_long_file_are_written_by_many_tasks(spark, tmp_path):
+    delivery = {path: lines for name in "abcdef" for path, lines in upload(name).items()}
+    lines = lines_of(spark, delivery)
+    repeated = lines.where("file_path = 'a/train/train_operational_readouts.csv' AND line_no = 2")
+    places = f"explode(transform(sequence(1, 6), n -> n * {lake.LINES_PER_PART})) AS line_no"
+    later = repeated.selectExpr("file_path", places, "line_text")
+    lake.land_uploads(lines.unionByName(later), str(tmp_path))
+    for folder in ("loads.parquet", "train_tte.parquet", "readouts.parquet/split=train/upload=a"):
+        assert len({path.name.split("-")[1] for path in (tmp_path / folder).rglob("part-*")}) > 1
+    assert read_table(spark, str(tmp_path), "readouts").count() == 6 * 3 + 6
+
+
 def write_files(folder, delivery):
     for path, lines in delivery.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)

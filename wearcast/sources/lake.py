@@ -29,6 +29,7 @@ PARTITIONS = "load_partitions"
 LAST_NUMBER = "last_load_no.json"
 MAX_EMPTIED_PARTITIONS = 100_000
 MAX_UPLOADS_PER_RELOAD = 100_000
+LINES_PER_PART = 500_000
 
 # The columns that each kind of file gives to its table, besides the vehicle and the label.
 _READOUTS = "operational_readouts"
@@ -91,8 +92,17 @@ class _Load:
         concerned = self.manifest if content == QUARANTINE else self.manifest.where("landed")
         return concerned.select(UPLOAD, "load_no", self._id(content)).distinct()
 
-    def _write(self, table: str, rows: DataFrame, by: Sequence[str]) -> None:
-        writer = rows.hint("rebalance", *by).write.partitionBy(*by).mode("overwrite")
+    def _write(self, table: str, rows: DataFrame, by: Sequence[str], line_no: str = "0") -> None:
+        """Write a folder for each value of ``by``; a long file goes in parts, by its ``line_no``.
+
+        The partition count is explicit. Spark would merge small partitions by their bytes, and
+        leave one task to create the folders of all uploads, one after the other.
+        """
+        spark = rows.sparkSession
+        shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+        dealt = rows.repartition(partitions, *by, F.expr(f"{line_no} DIV {LINES_PER_PART}"))
+        writer = dealt.write.partitionBy(*by).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(table_path(self.lake, table))
 
     def store(self, tables: Mapping[str, DataFrame], filled: DataFrame) -> None:
@@ -116,7 +126,8 @@ class _Load:
             stamped[table].drop(SPLIT, UPLOAD).limit(0).write.mode("overwrite").parquet(folder)
 
         def fill(table: str) -> None:
-            self._write(table, stamped[table], [SPLIT, UPLOAD])
+            line_no = "line_no" if table == QUARANTINE else f"{ORIGIN}.line_no"
+            self._write(table, stamped[table], [SPLIT, UPLOAD], line_no)
             names = files.list_names(spark, table_path(self.lake, table))
             if not any(name.startswith(SPLIT) for name in names):
                 # A table without any rows still needs one file, for its schema.
